@@ -38,7 +38,7 @@ class FrameTable:
         self._table = UpsertTable(spark, f"{folder}/frames", schema, _FRAME)
 
     def start_from(self, history: DataFrame) -> None:
-        """Fill a new table with stored frames, the last loaded of each. Does nothing a second time."""
+        """Fill a new table with stored frames, the last loaded of each. Does nothing if the table exists."""
         stored = _winners(history.where(F.col("ts").isNotNull()), "row_id").selectExpr(
             *_FRAME,
             "'kept' AS origin",
@@ -46,15 +46,12 @@ class FrameTable:
             "bigint(NULL) AS line_no",
             *[f"{finite_sql(name)} AS {name}" for name in CHANNELS],
         )
-        self._table.upsert(stored, batch=0)
+        # In time order, so that a load can skip the row groups outside its own period.
+        self._table.upsert(stored.sortWithinPartitions("ts"), batch=0)
 
-    def merge_exports(self, lines: DataFrame, load: int | None = None) -> None:
-        """Merge the good data lines of CSV exports and quarantine the others.
-
-        Loads are numbered from 1. Passing the number again skips whatever that load had written.
-        """
-        load = max(self._table.next_batch(), 1) if load is None else load
-        good = scan_exports(lines, self.quarantine_dir, load).where(is_good_line())
+    def merge_exports(self, lines: DataFrame) -> None:
+        """Merge the good data lines of CSV exports, in one commit, and quarantine the others."""
+        good = scan_exports(lines, self.quarantine_dir).where(is_good_line())
         first_us, last_us = good.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
         if first_us is None:
             return
@@ -70,7 +67,7 @@ class FrameTable:
             .where(F.col("current_line.file_id").isNull() | (F.struct("file_id", "line_no") > F.col("current_line")))
             .withColumn("origin", F.when(origin.isin("kept", "updated"), "updated").otherwise("inserted"))
         )
-        self._table.upsert(changes, load)
+        self._table.upsert(changes)
 
     def read(self) -> DataFrame:
         """The frames, with ``origin`` (``kept``, ``inserted`` or ``updated``) and the export's ``file_id``."""

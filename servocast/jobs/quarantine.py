@@ -26,8 +26,15 @@ class Quarantine:
         self._table = AppendTable(spark, path, f"{schema}, reason string")
 
     def add(self, checked: DataFrame, rejected: Column, batch: int | None = None) -> None:
-        """Store the ``rejected`` rows, with their ``verdict`` as the reason."""
-        self._table.append(checked.where(rejected).withColumnRenamed("verdict", "reason"), batch)
+        """Store the ``rejected`` rows, with their ``verdict`` as the reason.
+
+        Repeating this adds nothing: a stream's ``batch`` is known by its number, and without one
+        the rows are compared with those that are there already.
+        """
+        rows = checked.where(rejected).withColumnRenamed("verdict", "reason")
+        if batch is None and self._table.next_batch() > 0:
+            rows = rows.select(*self._table.schema.names).subtract(self.read())
+        self._table.append(rows, batch)
 
     def read(self) -> DataFrame:
         """Everything that has been set aside."""
@@ -44,10 +51,10 @@ def scan_logs(logs: DataFrame, quarantine_dir: str) -> DataFrame:
     return files.select("file_id", "asset_id", "file_name", F.inline("raw_records"))
 
 
-def scan_exports(lines: DataFrame, quarantine_dir: str, batch: int | None = None) -> DataFrame:
+def scan_exports(lines: DataFrame, quarantine_dir: str) -> DataFrame:
     """The parsed data lines of CSV exports. Those that are not good also go to the quarantine."""
     parsed = materialize(parse_lines(lines))
-    Quarantine(lines.sparkSession, quarantine_dir, LINE_SCHEMA).add(parsed, ~is_good_line(), batch)
+    Quarantine(lines.sparkSession, quarantine_dir, LINE_SCHEMA).add(parsed, ~is_good_line())
     return parsed.drop("line")
 
 

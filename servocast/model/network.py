@@ -18,8 +18,11 @@ import numpy as np
 MAX_HIDDEN = 2048
 
 # Sequences handled at once, chosen so that the states stay in the processor's cache.
-_SCORING_SLICE = 256
-_GRADIENT_SLICE = 96
+_SLICE_ROWS = 96
+
+
+def _slices(sequences: np.ndarray) -> list[slice]:
+    return [slice(start, start + _SLICE_ROWS) for start in range(0, len(sequences), _SLICE_ROWS)]
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,17 +71,17 @@ class Network:
         count, length = sequences.shape
         inputs = np.column_stack([sequences.T.ravel(), np.ones(count * length)])
         states = (inputs @ np.vstack([self.wx, self.bh])).reshape(length, count, self.hidden)
-        previous = np.zeros((count, self.hidden))
+        # np.maximum is three times as fast against an array of zeros as against the number.
+        previous = zeros = np.zeros((count, self.hidden))
         for state in states:
             state += previous @ self.wh
-            previous = np.maximum(state, 0.0, out=state)
+            previous = np.maximum(state, zeros, out=state)
         return states
 
     def outputs(self, sequences: np.ndarray) -> np.ndarray:
         """The output at every position of every sequence."""
         result = np.empty(sequences.shape)
-        for start in range(0, len(sequences), _GRADIENT_SLICE):
-            rows = slice(start, start + _GRADIENT_SLICE)
+        for rows in _slices(sequences):
             result[rows] = (self.states(sequences[rows]) @ self.wo).T + self.bo
         return result
 
@@ -88,16 +91,15 @@ class Network:
         # With the input and a constant 1 stacked under the state, a step is a single product.
         cell = np.column_stack([self.wh.T, self.wx, self.bh])
         result = np.empty(len(windows))
-        for start in range(0, len(windows), _SCORING_SLICE):
-            rows = slice(start, start + _SCORING_SLICE)
+        for rows in _slices(windows):
             inputs = windows[rows].T
             stacked = np.zeros((hidden + 2, inputs.shape[1]))
             stacked[-1] = 1.0
             state = stacked[:hidden]
-            product = np.empty_like(state)
+            product, zeros = np.empty_like(state), np.zeros_like(state)
             for values in inputs:
                 stacked[hidden] = values
-                np.maximum(np.matmul(cell, stacked, out=product), 0.0, out=state)
+                np.maximum(np.matmul(cell, stacked, out=product), zeros, out=state)
             result[rows] = self.wo @ state + self.bo
         return result
 
@@ -107,8 +109,7 @@ class Network:
         Both are sums over the sequences, so the results of different tasks simply add up.
         """
         result = np.zeros(1 + len(self.vector()))
-        for start in range(0, len(inputs), _GRADIENT_SLICE):
-            rows = slice(start, start + _GRADIENT_SLICE)
+        for rows in _slices(inputs):
             result += self._backpropagate(inputs[rows], labels[rows])
         return result
 

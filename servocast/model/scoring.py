@@ -61,6 +61,9 @@ def screening_forecaster(network: Network, tolerance: float, stride: int = 20) -
     a little later. Where the two stay within a quarter of the ``tolerance`` for a whole stride, the
     network has forgotten how it began, and they are interpolated. All other windows are scored
     exactly, so a network with a long memory costs time rather than accuracy.
+
+    Agreement is evidence, not proof: states that run in a cycle can look alike a stride apart.
+    So windows at ever different distances from a start are audited, and one miss makes all exact.
     """
 
     def forecast(windows: np.ndarray) -> np.ndarray:
@@ -76,6 +79,9 @@ def screening_forecaster(network: Network, tolerance: float, stride: int = 20) -
         estimates = (earlier + (later - earlier) * np.arange(stride) / stride).ravel()[:count]
         settled = np.abs(later - earlier).max(axis=1) <= tolerance / 4
         doubtful = ~np.repeat(settled, stride)[:count]
+        audited = np.flatnonzero(~doubtful)[1 :: 2 * stride + 1]
+        if not np.allclose(estimates[audited], network.forecast(windows[audited]), rtol=0, atol=tolerance / 4):
+            return network.forecast(windows)
         estimates[doubtful] = network.forecast(windows[doubtful])
         return estimates
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from servocast.model.network import Network
 from servocast.operators.matrices import sum_vectors, to_matrix
 from servocast.operators.ordering import number_globally
+from servocast.storage.scratch import materialize
 from servocast.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -82,7 +83,7 @@ class TrainingSet:
     """Training blocks, cached across the cluster for as long as the ``with`` block lasts.
 
     Blocks are dealt to tasks by their rank, so partitions are even, a robot's blocks stay close
-    together, and a partition that is lost is rebuilt exactly from the checkpoint behind the cache.
+    together, and a partition that is lost is read again from the checkpoint behind the cache.
     With ``per_asset``, a network learns only from the robot whose ``asset_id`` is its key.
     """
 
@@ -96,7 +97,7 @@ class TrainingSet:
         per_task = min(max(share, _MIN_BLOCKS_PER_TASK), _MAX_BLOCKS_PER_TASK)
         self._partitions = math.ceil(self.blocks / per_task)
         self._per_asset = per_asset
-        self._rows = (
+        self._rows = materialize(
             ranked.repartitionById(self._partitions, F.expr(f"int((seq - 1) div {per_task})"))
             .sortWithinPartitions("seq")
             .select("asset_id", "x", "y")

@@ -26,10 +26,10 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits; larger scans are left unshuffled."""
+def spread(scan: DataFrame, keys: Sequence[str], splits_per_core: int = 1) -> DataFrame:
+    """Deal a scan with too few splits out to all cores by ``keys``; larger scans stay unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= splits_per_core * cores else scan.repartition(cores, *keys)
 
 
 def compute_partitions(spark: SparkSession) -> int:

@@ -36,8 +36,9 @@ def _add_by_key(vectors: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarr
     return sums
 
 
-def _add_partial_sums(rows: Iterable[tuple[int, int, bytes]]) -> dict[int, np.ndarray]:
-    return _add_by_key((key, np.frombuffer(vector)) for key, _, vector in sorted(rows))
+def _add_partial_sums(partials: pa.Table) -> dict[int, np.ndarray]:
+    rows = sorted(partials.to_pylist(), key=lambda row: row["part"])
+    return _add_by_key((row["key"], np.frombuffer(row["vector"])) for row in rows)
 
 
 def _to_batch(sums: dict[int, np.ndarray], part: int) -> pa.RecordBatch:
@@ -65,13 +66,11 @@ def sum_vectors(
         yield _to_batch(sums, TaskContext.get().partitionId())
 
     def sum_siblings(table: pa.Table) -> pa.Table:
-        columns = table.to_pydict()
-        sums = _add_partial_sums(zip(columns["key"], columns["part"], columns["vector"]))
-        return pa.Table.from_batches([_to_batch(sums, columns["parent"][0])])
+        return pa.Table.from_batches([_to_batch(_add_partial_sums(table), table["parent"][0].as_py())])
 
     partials = rows.mapInArrow(sum_partition, _PARTIAL_SUM_SCHEMA)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         siblings = partials.withColumn("parent", F.expr(f"part div {FAN_IN}")).groupBy("key", "parent")
         partials = siblings.applyInArrow(sum_siblings, _PARTIAL_SUM_SCHEMA)
-    return _add_partial_sums(partials.collect())
+    return _add_partial_sums(partials.toArrow())

@@ -9,6 +9,7 @@ from servocast.channels import CHANNELS
 from servocast.functions.times import micros_between
 from servocast.operators.ordering import sort_into_slices, with_earlier_max
 from servocast.sources.wire import WIRE_FIELDS, decode_messages
+from servocast.storage.scratch import materialize
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
@@ -33,9 +34,9 @@ def audit_delivery(messages: DataFrame) -> DataFrame:
     """
     ts = F.col("ts")
     times = decode_messages(messages, channels=()).select("asset_id", "message_id", "published_at", "file_name", ts)
-    arrivals = with_earlier_max(
-        sort_into_slices(times, ["asset_id"], ["message_id"]), ["asset_id"], ["message_id"], newest_ts=ts
-    )
+    # A range sort reads its input twice, and the payloads should be parsed only once.
+    in_arrival_order = sort_into_slices(materialize(times), ["asset_id"], ["message_id"])
+    arrivals = with_earlier_max(in_arrival_order, ["asset_id"], ["message_id"], newest_ts=ts)
     lateness = F.when(ts.isNotNull(), F.greatest(micros_between(ts, "newest_ts"), F.lit(0)))
     frames = arrivals.groupBy("asset_id", "ts", "file_name").agg(
         F.count("*").alias("copies"),

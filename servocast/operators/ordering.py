@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import broadcast_if_small, compute_partitions
 from servocast.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -30,7 +30,7 @@ def sort_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     executor is lost must see the same slices as the tasks that have finished.
     """
     return materialize(
-        rows.repartitionByRange(*keys, *order)
+        rows.repartitionByRange(compute_partitions(rows.sparkSession), *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
@@ -86,7 +86,7 @@ def number_globally(rows: DataFrame, order: Sequence[Column | str]) -> tuple[Dat
     sliced = sort_into_slices(rows, [], order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    seq = F.lit(starts).cast("array<long>")[F.col(SLICE)] + F.col(_POSITION) % _POSITIONS_PER_SLICE
+    seq = F.expr(f"array({', '.join(map(str, starts))})[{SLICE}] + {_POSITION} % {_POSITIONS_PER_SLICE}")
     return sliced.withColumn("seq", seq).drop(SLICE, _POSITION), sum(sizes.values())
 
 

@@ -11,7 +11,7 @@ from servocast.channels import CHANNELS, PERIODS
 from servocast.functions.times import micros_between
 from servocast.functions.values import is_idle, row_total
 from servocast.operators.chunks import CHUNK, IS_CONTEXT, overlapping_chunks
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import broadcast_if_small, evaluate_once
 from servocast.operators.ordering import lower_median, number_rows
 from servocast.storage.scratch import materialize
 
@@ -29,9 +29,9 @@ def earliest_frames(history: DataFrame, count: int, channels: Sequence[str]) ->
 
 def latest_frames(history: DataFrame) -> DataFrame:
     """Each robot's newest frame, with ``age_us``, how far it lags behind the fleet's newest."""
-    frame = F.struct("row_id", "ts", "file_name", "speed", row_total(CHANNELS).alias("total"))
+    frame = F.struct("row_id", "ts", "file_name", "speed", "total")
     latest = materialize(
-        history.where(F.col("ts").isNotNull())
+        evaluate_once(history.where(F.col("ts").isNotNull()), total=row_total(CHANNELS))
         .groupBy("asset_id")
         .agg(F.max_by(frame, F.struct("ts", "row_id")).alias("frame"))
         .select("asset_id", "frame.*")

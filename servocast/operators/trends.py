@@ -73,44 +73,43 @@ def roll_up_trends(history: DataFrame, channels: Sequence[str] = CHART_CHANNELS)
     )
 
 
-def _reachable(values: np.ndarray, start: int, tolerance: float) -> np.ndarray:
-    """The later positions that a straight line from ``start`` can join within the tolerance.
+def _shortcuts(values: np.ndarray, tolerance: float) -> list[int]:
+    """For each position, a bit mask of the later ones that a line can join within the tolerance.
 
-    Every skipped point narrows the range of slopes that the line may have; the search looks twice
-    as far ahead each time until that range is empty.
+    Every skipped point narrows the range of slopes that the line may have. All positions look one
+    point farther at a time, and drop out when their range is empty.
     """
-    ahead = 32
-    while True:
-        rises = values[start + 1 : start + 1 + ahead] - values[start]
-        runs = np.arange(1, len(rises) + 1)
-        least = np.maximum.accumulate((rises - tolerance) / runs)
-        most = np.minimum.accumulate((rises + tolerance) / runs)
-        if len(rises) < ahead or not least[-1] <= most[-1]:
-            slopes = rises / runs
-            return start + runs[(runs == 1) | ((least <= slopes) & (slopes <= most))]
-        ahead *= 2
+    count = len(values)
+    masks = np.zeros((count, count // 8 + 1), dtype=np.uint8)
+    starts, least, most = np.arange(count), np.full(count, -np.inf), np.full(count, np.inf)
+    for run in range(1, count):
+        still_open = (least <= most) & (starts + run < count)
+        starts, least, most = starts[still_open], least[still_open], most[still_open]
+        if not len(starts):
+            break
+        slopes = (values[starts + run] - values[starts]) / run
+        masks[starts[(run == 1) | ((least <= slopes) & (slopes <= most))], run // 8] |= 1 << run % 8
+        least, most = np.maximum(least, slopes - tolerance / run), np.minimum(most, slopes + tolerance / run)
+    return [int.from_bytes(mask.tobytes(), "little") << start for start, mask in enumerate(masks)]
 
 
 def _fewest_points(values: np.ndarray, tolerance: float) -> list[int]:
-    """The positions of a shortest path of such lines from the first value to the last (Imai and Iri, 1988)."""
-    previous = np.full(len(values), -1)
-    previous[0] = 0
-    frontier = [0]
-    while previous[-1] < 0:
-        reached = []
-        for start in sorted(frontier, reverse=True):
-            ends = _reachable(values, start, tolerance)
-            ends = ends[previous[ends] < 0]
-            previous[ends] = start
-            reached.extend(ends.tolist())
-            if previous[-1] >= 0:
-                break
-        frontier = reached
-
-    path = [len(values) - 1]
-    while path[-1] > 0:
-        path.append(int(previous[path[-1]]))
-    return path[::-1]
+    """A shortest chain of such lines from the first value to the last (Imai and Iri, 1988)."""
+    shortcuts = _shortcuts(values, tolerance)
+    previous, reached, queue = {}, 1, [0]
+    for start in queue:
+        fresh = shortcuts[start] & ~reached
+        reached |= fresh
+        while fresh:
+            end = fresh.bit_length() - 1
+            fresh ^= 1 << end
+            previous[end] = start
+            queue.append(end)
+
+    chain = [len(values) - 1]
+    while chain[-1] > 0:
+        chain.append(previous[chain[-1]])
+    return chain[::-1]
 
 
 def thin_series(series: DataFrame, tolerance: float, chunk_rows: int = _THINNING_CHUNK_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from servocast.jobs.quarantine import scan_exports, scan_logs
 from servocast.operators.execution import broadcast_if_small
 from servocast.operators.messages import audit_delivery, check_messages
 from servocast.plans.inputs import export_lines, history
-from servocast.sources.catalog import read_table
+from servocast.sources.catalog import read_table, scan_table
 from servocast.sources.csv_history import data_lines, infer_column_types
 from servocast.sources.topic import FolderTopic
 from servocast.sources.wire import decode_messages
@@ -90,6 +90,6 @@ def upsert_history_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One frame per robot and time: the stored history with the CSV exports merged in, in two loads."""
     table = FrameTable(spark, scratch_folder(spark, "frames"))
     table.start_from(history(spark, data_dir))
-    for load, files in enumerate(split_by_arrival(read_table(spark, data_dir, "history_files"), "file_id"), 1):
-        table.merge_exports(data_lines(files), load)
+    for files in split_by_arrival(scan_table(spark, data_dir, "history_files"), "file_id"):
+        table.merge_exports(data_lines(files))
     return table.read()

@@ -14,7 +14,7 @@ from servocast.functions.values import row_total
 from servocast.jobs.train import TrainingSettings, train_from_exports
 from servocast.model.store import SERVED_STEP, ModelStore
 from servocast.plans.inputs import export_lines, history, saved_model, saved_models
-from servocast.sources.catalog import read_table
+from servocast.sources.catalog import read_table, scan_table
 from servocast.sources.topic import FolderTopic
 from servocast.sources.wire import valid_frames
 from servocast.storage.scratch import scratch_folder
@@ -31,7 +31,7 @@ _OUTCOME = ("seq", "total", "forecast", "status")
 
 
 def _deliveries(spark: SparkSession, data_dir: str, table: str, arrival: str, parts: int = 2) -> list[DataFrame]:
-    return split_by_arrival(read_table(spark, data_dir, table), arrival, parts)
+    return split_by_arrival(scan_table(spark, data_dir, table), arrival, parts)
 
 
 def _messages(spark: SparkSession, data_dir: str, parts: int = 2) -> list[DataFrame]:
@@ -90,7 +90,7 @@ def monitor_restart_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor after half the messages and restart it with the newest usable model, still warm."""
     store = saved_models(spark, data_dir)
     models = (model.fed_with(WIRE_INPUTS) for model in (store.load(SERVED_STEP), store.load()))
-    halves = split_in_half(read_table(spark, data_dir, "sensor_messages"), "message_id")
+    halves = split_in_half(scan_table(spark, data_dir, "sensor_messages"), "message_id")
     monitor = replay(halves, lambda folder: Monitor(spark, folder, next(models)))
     return monitor.status.read().drop("ts")
 

@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording a call site for every column expression triples the time that plans take to build.
+    # Unlike the default encoding, this one has statistics, so filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training runs many short Python tasks, which start sooner over domain sockets than over TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Long-running streams checkpoint every micro-batch; Spark drops the ones no plan uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

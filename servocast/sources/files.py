@@ -6,8 +6,11 @@ Files don't say which robot they come from, so the caller gives an ``asset_id``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from servocast.operators.execution import broadcast_if_small
 from servocast.sources.csv_history import header_layout
@@ -36,11 +39,25 @@ def _file_columns(asset_id: Column) -> list[Column]:
     ]
 
 
-def read_xml_logs(spark: SparkSession, path: str, asset_id: Column, streaming: bool = False) -> DataFrame:
+@dataclass(frozen=True, eq=False)
+class XmlLogFolder:
     """The ``*.xml`` files below ``path``, one row each, shaped like the ``tag_logs`` table."""
-    reader = spark.readStream if streaming else spark.read
-    documents = reader.text(path, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
-    return documents.select(*_file_columns(asset_id), F.col("value").alias("xml_text"))
+
+    spark: SparkSession
+    path: str
+    asset_id: Column
+
+    def read(self) -> DataFrame:
+        """The files that are there now."""
+        return self._load(self.spark.read)
+
+    def read_stream(self) -> DataFrame:
+        """The files as they arrive."""
+        return self._load(self.spark.readStream)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        documents = reader.text(self.path, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
+        return documents.select(*_file_columns(self.asset_id), F.col("value").alias("xml_text"))
 
 
 def read_csv_lines(spark: SparkSession, path: str, asset_id: Column) -> DataFrame:

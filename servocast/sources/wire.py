@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,8 +56,10 @@ def _parse_object(payload: Column, tags: Sequence[str], value_type: str) -> Colu
     )
 
 
-def _parse_record(payload: Column, tags: Sequence[str]) -> Column:
-    """The ``file_name``, ``time_stamp`` and tag ``values`` of a JSON object; null for other payloads."""
+@cache
+def _parse_record(channels: tuple[str, ...]) -> Column:
+    """The ``file_name``, ``time_stamp`` and channel ``values`` of a JSON object; null for other payloads."""
+    payload, tags = F.col("payload"), [TAGS[name] for name in channels]
 
     def fields(record: Column, values: Column) -> Column:
         name = record[FILE_FIELD]
@@ -86,7 +89,7 @@ def decode_messages(messages: DataFrame, channels: Sequence[str] = CHANNELS) ->
     A channel is null unless its field is a finite JSON number. No payload makes the job fail.
     """
     payload, record = F.col("payload"), F.col("_record")
-    parsed = evaluate_once(messages, _record=_parse_record(payload, [TAGS[name] for name in channels]))
+    parsed = evaluate_once(messages, _record=_parse_record(tuple(channels)))
     parsed = evaluate_once(parsed, ts=parse_time(record["time_stamp"]), _values=F.transform(record["values"], finite))
     verdict = (
         F.when(payload.isNull() | (payload == ""), "empty")
@@ -94,13 +97,13 @@ def decode_messages(messages: DataFrame, channels: Sequence[str] = CHANNELS) ->
         .when(F.col("ts").isNull(), "bad_time")
         .otherwise("valid")
     )
-    return parsed.select(
+    return parsed.withColumn("verdict", verdict).selectExpr(
         *messages.columns,
-        verdict.alias("verdict"),
+        "verdict",
         "_record.file_name",
         "_record.time_stamp",
         "ts",
-        *[F.expr(f"_values[{index}] AS {channel}") for index, channel in enumerate(channels)],
+        *[f"_values[{index}] AS {channel}" for index, channel in enumerate(channels)],
     )
 
 

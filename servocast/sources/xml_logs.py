@@ -7,6 +7,7 @@ functions. Turning logs into frames needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,17 +34,28 @@ _FINAL_END_TAG = rf"(?s)</[^<>]++>{_MISC}\z"
 _CHILDLESS_DOCUMENT = rf"(?s)\A{_MISC}<[^<>]+/>{_MISC}\z"
 
 
-def _parse_records(document: Column, record_elements: Sequence[str]) -> Column:
-    """The non-empty records of a document as an array of texts, or null if it is malformed.
+def _with_end_marker(document: Column) -> Column:
+    """The document with an ``EndOfLog`` element before its final end tag.
 
-    ``from_xml`` stops reading at the end of the root. A marker is put before the document's final
-    end tag, where the parser only meets it if that tag closes the root and no damage trails it.
+    ``from_xml`` stops reading at the end of the root. It meets the marker only if that tag closes
+    the root, that is, if no damage or second document trails it.
     """
+    marker = "<EndOfLog>end</EndOfLog>"
+    tail = F.substring_index(document, "</", -1)
+    inserted = F.overlay(document, F.lit(marker), F.length(document) - F.length(tail) - 1, F.lit(0))
+    # Only documents with an unusual ending pay for a search through the whole text.
+    searched = F.regexp_replace(document, _FINAL_END_TAG, f"{marker}$0")
+    return F.when(tail.rlike(r"\A\w+>[ \t\r\n]*\z"), inserted).otherwise(searched)
+
+
+@cache
+def _parse_records(record_elements: tuple[str, ...]) -> Column:
+    """The non-empty records of ``xml_text`` as an array of texts, or null if it is malformed."""
+    text = F.col("xml_text")
     record = ", ".join(f"{element} string" for element in FIELD_ELEMENTS.values())
     fields = [f"`{element}` array<struct<{record}>>" for element in record_elements]
     schema = ", ".join([*fields, "EndOfLog string", "corrupt string"])
-    document = F.when(document.startswith("\ufeff"), F.substr(document, F.lit(2))).otherwise(document)
-    marked = F.regexp_replace(document, _FINAL_END_TAG, "<EndOfLog>end</EndOfLog>$0")
+    document = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
     def texts(raw: Column) -> Column:
         return F.struct(
@@ -58,7 +70,7 @@ def _parse_records(document: Column, record_elements: Sequence[str]) -> Column:
         children = F.flatten(F.array_compact(F.array(*[root[element] for element in record_elements])))
         return F.when(root["corrupt"].isNull() & complete, F.filter(F.transform(children, texts), has_text))
 
-    return bind(F.from_xml(marked, schema, _XML_OPTIONS), records)
+    return bind(F.from_xml(_with_end_marker(document), schema, _XML_OPTIONS), records)
 
 
 def parse_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS) -> DataFrame:
@@ -66,7 +78,7 @@ def parse_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS
 
     It is null for a malformed file. Texts are unescaped but not trimmed, and null if empty.
     """
-    return evaluate_once(logs, raw_records=_parse_records(F.col("xml_text"), record_elements))
+    return evaluate_once(logs, raw_records=_parse_records(tuple(record_elements)))
 
 
 def _moment(readings: Column) -> Column:
@@ -86,6 +98,14 @@ def _moment(readings: Column) -> Column:
     )
 
 
+@cache
+def _moments() -> Column:
+    """The readings among a file's ``raw_records``, grouped by their time text."""
+    tagged = F.filter("raw_records", lambda record: record["tag_name"].isNotNull())
+    by_time = F.transform(split_runs(sorted_distinct(tagged), "time_stamp"), _moment)
+    return F.filter(by_time, lambda moment: moment["ts"].isNotNull())
+
+
 def check_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS) -> DataFrame:
     """Add to each file its ``verdict``, the counts behind it and its ``moments``.
 
@@ -95,8 +115,6 @@ def check_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS
     ``empty``, ``bad_value``, ``conflict`` and ``ok``.
     """
     raw_records, moments = F.col("raw_records"), F.col("moments")
-    tagged = F.filter(raw_records, lambda record: record["tag_name"].isNotNull())
-    by_time = F.transform(split_runs(sorted_distinct(tagged), "time_stamp"), _moment)
     tags = F.flatten(moments["tags"])
     counts = {
         "records": F.array_size(raw_records),
@@ -113,9 +131,8 @@ def check_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS
         .when(F.col("conflicts") > 0, "conflict")
         .otherwise("ok")
     )
-    timed = F.filter(by_time, lambda moment: moment["ts"].isNotNull())
     return (
-        evaluate_once(parse_logs(logs, record_elements), moments=timed)
+        evaluate_once(parse_logs(logs, record_elements), moments=_moments())
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .withColumn("verdict", verdict)
         .drop("raw_records")

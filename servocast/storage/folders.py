@@ -27,6 +27,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._system.exists(self._location)
 
+    def create(self) -> None:
+        """Make this folder if it isn't there."""
+        self._system.mkdirs(self._location)
+
     def names_descending(self, prefix: str) -> Iterator[str]:
         """The entries that start with ``prefix``, last name first, fetched only as far as needed."""
         matches = self._system.globStatus(self.child(f"{prefix}*")._location) or []

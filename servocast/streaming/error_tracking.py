@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,10 +21,9 @@ from servocast.streaming.job import StreamJob
 # State is keyed by a run and a page of this many records, so a long run is many small groups.
 _PAGE_RECORDS = 4096
 
-_HALF_COLUMNS = ["slot", "is_forecast", "value", "window_us"]
-_STATE_SCHEMA = (
-    "paired binary, slot array<long>, is_forecast array<boolean>, value array<double>, window_us array<long>"
-)
+_HALF_COLUMNS = ["ahead", "slot", "value", "window_us"]
+_STATE_SCHEMA = "paired binary, ahead array<int>, slot array<int>, value array<double>, window_us array<long>"
+_ERROR_SCHEMA = "asset_id long, window_us long, error double"
 _WINDOW = ["asset_id", "window_start"]
 
 
@@ -33,23 +33,27 @@ def _pair_halves(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     A paired record shrinks to one bit, which is enough to ignore its repeats for good. Only the
     halves that still wait for their partner are kept in full.
     """
-    paired, halves = np.zeros(_PAGE_RECORDS, dtype=bool), None
+    # Row 0 holds the outcomes of the page and row 1 its forecasts.
+    values, windows = np.full((2, _PAGE_RECORDS), np.nan), np.zeros((2, _PAGE_RECORDS), dtype=np.int64)
+    paired = np.zeros(_PAGE_RECORDS, dtype=bool)
+
+    def place(ahead: ArrayLike, slot: ArrayLike, value: ArrayLike, window_us: ArrayLike) -> None:
+        values[ahead, slot], windows[ahead, slot] = value, window_us
+
     if state.exists:
-        bits, *columns = state.get
+        bits, *halves = state.get
         paired = np.unpackbits(np.frombuffer(bits, dtype=np.uint8)).astype(bool)
-        halves = pd.DataFrame(dict(zip(_HALF_COLUMNS, columns))) if columns[0] else None
+        place(*halves)
     for arrived in arrivals:
-        halves = pd.concat([halves, arrived[_HALF_COLUMNS]]).drop_duplicates(["slot", "is_forecast"])
+        place(*(arrived[name].to_numpy() for name in _HALF_COLUMNS))
 
-    halves = halves[~paired[halves["slot"]]]
-    forecasts = halves.loc[halves["is_forecast"], ["slot", "value"]]
-    pairs = halves[~halves["is_forecast"]].merge(forecasts, on="slot", suffixes=("", "_forecast"))
-    paired[pairs["slot"]] = True
-    waiting = halves[~paired[halves["slot"]]]
-    state.update((np.packbits(paired).tobytes(), *(waiting[name].tolist() for name in _HALF_COLUMNS)))
-    yield pd.DataFrame(
-        {"asset_id": key[0], "window_us": pairs["window_us"], "error": pairs["value"] - pairs["value_forecast"]}
-    )
+    errors = values[0] - values[1]
+    fresh = ~np.isnan(errors) & ~paired
+    paired |= fresh
+    waiting = np.nonzero(~np.isnan(values) & ~paired)
+    halves = [column.tolist() for column in (*waiting, values[waiting], windows[waiting])]
+    state.update((np.packbits(paired).tobytes(), *halves))
+    yield pd.DataFrame({"asset_id": key[0], "window_us": windows[0, fresh], "error": errors[fresh]})
 
 
 class ErrorTracker(StreamJob):
@@ -63,10 +67,9 @@ class ErrorTracker(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Split each line into an outcome and a forecast for the next line, and pair them up."""
-        is_forecast = F.col("is_forecast")
-        target = F.col("seq") + is_forecast.cast("long")
+        is_forecast, target = F.col("ahead") == 1, F.col("seq") + F.col("ahead")
         halves = (
-            stream.withColumn("is_forecast", F.explode(F.lit([False, True])))
+            stream.withColumn("ahead", F.explode(F.lit([0, 1])))
             .withColumn("slot", F.pmod(target, F.lit(_PAGE_RECORDS)))
             .withColumn("page", target - F.col("slot"))
             .withColumn("value", finite(F.when(is_forecast, F.col("predicted")).otherwise(F.col("metric"))))
@@ -75,7 +78,7 @@ class ErrorTracker(StreamJob):
             .dropna()
         )
         return halves.groupBy("asset_id", "run_id", "page").applyInPandasWithState(
-            _pair_halves, "asset_id long, window_us long, error double", _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _pair_halves, _ERROR_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

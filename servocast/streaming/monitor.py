@@ -35,7 +35,7 @@ class WindowEmitter(MessageJob):
         super().__init__(spark, folder)
         schema = "asset_id long, seq long, message_id long, ts timestamp, totals array<double>"
         self.windows = AppendTable(spark, f"{folder}/windows", schema)
-        self.state = SeriesState(spark, f"{folder}/series", keep=periods - 1)
+        self.state = SeriesState(spark, f"{folder}/series", inputs, keep=periods - 1)
         self._inputs = inputs
         self._periods = periods
 
@@ -64,7 +64,7 @@ class Monitor(MessageJob):
         self.band = band
         schema = ", ".join([STATUS_SCHEMA, *(f"{name} {kind}" for name, kind in self.lineage.items())])
         self.status = AppendTable(spark, f"{folder}/status", schema)
-        self.state = SeriesState(spark, f"{folder}/series", keep=model.periods - 1)
+        self.state = SeriesState(spark, f"{folder}/series", model.inputs, keep=model.periods - 1)
 
     def warm_start(self, history: DataFrame) -> None:
         """Take counters and windows from stored frames. Does nothing once the job has any state."""

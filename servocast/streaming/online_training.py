@@ -43,7 +43,7 @@ class LearningMonitor(Monitor):
     ) -> None:
         super().__init__(spark, folder, model, band, archive)
         # One point short of a block: enough to finish any block, too few to train on one twice.
-        self.state = SeriesState(spark, f"{folder}/series", keep=model.periods + model.horizon - 1)
+        self.state = SeriesState(spark, f"{folder}/series", model.inputs, keep=model.periods + model.horizon - 1)
         self.models = ModelStore(spark, f"{folder}/models")
         self.promotions = AppendTable(
             spark, f"{folder}/promotions", "step long, blocks long, start_mse double, mse double"

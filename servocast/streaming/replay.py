@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servocast.operators.execution import spread
 from servocast.operators.ordering import number_globally
 from servocast.sources.topic import FolderStream
 from servocast.storage.scratch import scratch_folder
@@ -35,7 +36,8 @@ def _split_after(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> list[Dat
     for cut in cuts:
         deliveries.append(rows.where(F.col(arrival) <= cut))
         rows = rows.where(F.col(arrival) > cut)
-    return [*deliveries, rows]
+    # In a table that is stored in arrival order, a delivery has only its share of the splits.
+    return [spread(delivery, [arrival], splits_per_core=len(cuts) + 1) for delivery in (*deliveries, rows)]
 
 
 def replay(deliveries: Sequence[DataFrame], make_job: Callable[[str], Job]) -> Job:

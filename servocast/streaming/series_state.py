@@ -8,9 +8,12 @@ slices and chunks.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servocast.channels import Inputs
 from servocast.operators.ordering import number_rows
 from servocast.storage.tables import SnapshotTable
 
@@ -22,10 +25,16 @@ class SeriesState:
     starts from the same state as the first time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, inputs: Inputs, keep: int) -> None:
         self.keep = max(keep, 1)
         self._table = SnapshotTable(spark, path, "asset_id long, seq long, total double, skipped long")
 
+        # Totals of different channels must never meet in one window.
+        label = f"_inputs-{zlib.crc32(repr((inputs.features, inputs.gate)).encode()):08x}"
+        if next(self._table.folder.names_descending("_inputs-"), label) != label:
+            raise ValueError(f"{path} holds totals of other features or another gate; use a new folder")
+        self._table.folder.child(label).create()
+
     def is_started(self) -> bool:
         """Whether the state has been seeded or has seen a micro-batch."""
         return self._table.next_batch() > 0

@@ -12,6 +12,10 @@ def rows_of(result):
     return table.to_pylist() if isinstance(table, pa.Table) else list(table)
 
 
+def column_of(result, name):
+    return [row[name] for row in rows_of(result.select(name))]
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row.values() if not isinstance(value, (float, list))]
     approximate = [math.inf if math.isnan(value) else value for value in row.values() if isinstance(value, float)]
