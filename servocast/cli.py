@@ -83,9 +83,10 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Archive the topic's frames, forecast each robot's next total and record its status."""
-    model = ModelStore(spark, args.models).load(args.step)
-    model = model.fed_with(WIRE_INPUTS, model.periods) if args.all_channels else model
-    job = MONITORS[args.mode](spark, args.folder, model, Band(*args.band), archive=True)
+    inputs = WIRE_INPUTS if args.all_channels else None
+    job = MONITORS[args.mode].from_store(
+        spark, args.folder, args.models, args.step, inputs, band=Band(*args.band), archive=True
+    )
     if args.warm_start:
         job.warm_start(spark.read.parquet(args.warm_start))
     job.start(_topic(spark, args.topic), args.every).awaitTermination()

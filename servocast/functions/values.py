@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from servocast.channels import TAGS
+from servocast.channels import CHANNELS, TAGS
 
 # The quantifiers are possessive so that a very long text can't make the match backtrack.
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
@@ -47,6 +47,11 @@ def channel_index(tag: Column) -> Column:
     return (F.array_position(F.lit(list(TAGS.values())), tag) - 1).cast("int")
 
 
+def channel_name(index: Column | str, channels: Sequence[str] = CHANNELS) -> Column:
+    """The name at a position among the channels; null for -1."""
+    return F.get(F.lit(list(channels)), index)
+
+
 def finite_sql(column: str, missing: str = "NULL") -> str:
     """:func:`finite` as SQL, which is much quicker to build for dozens of columns."""
     quoted = "`" + column.replace("`", "``") + "`"

@@ -103,7 +103,7 @@ def train_from_exports(
 
 
 def _test_forecasts(tests: DataFrame, networks: dict[int, Network]) -> DataFrame:
-    forecasts = [forecast_holdout(tests, network).withColumn("hidden", F.lit(size)) for size, network in networks.items()]
+    forecasts = [forecast_holdout(tests, networks[size]).withColumn("hidden", F.lit(size)) for size in networks]
     return reduce(DataFrame.union, forecasts)
 
 

@@ -1,4 +1,4 @@
-"""Judging saved models on stored history."""
+"""Testing saved models on stored history."""
 
 from __future__ import annotations
 
@@ -34,6 +34,18 @@ def block_error(blocks: DataFrame, network: Network) -> DataFrame:
     )
 
 
+def error_by_context(blocks: DataFrame, network: Network) -> DataFrame:
+    """The network's error by the number of records that it has ``seen`` since its zero state."""
+    error, change = F.col("y") - F.col("outputs"), F.col("y") - F.col("x")
+    return (
+        score_blocks(blocks, network)
+        .select(F.posexplode(F.arrays_zip("x", "y", "outputs")).alias("position", "step"))
+        .select((F.col("position") + 1).alias("seen"), "step.*")
+        .groupBy("seen")
+        .agg(F.count("*").alias("n"), F.avg(error * error).alias("mse"), F.avg(change * change).alias("naive_mse"))
+    )
+
+
 def compare_models(history: DataFrame, models: Iterable[Model]) -> DataFrame:
     """The :func:`block_error` of each model by ``step``, on blocks that are cut as it was trained.
 
@@ -64,8 +76,9 @@ def changed_alerts(history: DataFrame, served: Model, candidate: Network, band:
     forecasters = {"old_forecast": served.network.forecast, "new_forecast": candidate.forecast}
     old, new = band.excludes(F.col("old_forecast")), band.excludes(F.col("new_forecast"))
     effect = F.when(old & new, "kept").when(new, "raised").otherwise("dropped")
+    series = build_series(history, served.inputs).select("asset_id", "seq", "ts", "total")
     return (
-        with_forecasts(build_series(history, served.inputs).select("asset_id", "seq", "ts", "total"), forecasters, served.periods)
+        with_forecasts(series, forecasters, served.periods)
         .where(old | new)
         .select("asset_id", "seq", "ts", *forecasters, effect.alias("effect"))
     )

@@ -21,8 +21,10 @@ from servocast.operators.matrices import to_matrix
 from servocast.operators.ordering import number_globally
 from servocast.storage.scratch import materialize, scratch_folder
 
-# Up to here one task is done sooner than a hundred Spark jobs could be scheduled.
-MAX_BLOCKS_IN_ONE_TASK = 400
+# Up to the first number, one task is done sooner than a hundred Spark jobs could be scheduled.
+# The second, 32 MB of blocks, bounds a task however large the fleet is.
+_ALWAYS_ONE_TASK = 400
+_NEVER_ONE_TASK = 20_000
 
 # Bounds the weights that are sent out, and the gradients that are collected, in one update.
 ASSETS_PER_WAVE = 128
@@ -47,12 +49,12 @@ def _fit_in_tasks(blocks: DataFrame, start: Model, updates: int) -> DataFrame:
         state = state.with_loss(((state.network.outputs(inputs) - labels) ** 2).sum())
         return _result_row(table["asset_id"][0].as_py(), len(inputs), start, state)
 
-    schema = StructType([*MODEL_SCHEMA, *StructType.fromDDL("asset_id long, blocks long, start_sse double, sse double")])
+    outcome = StructType.fromDDL("asset_id long, blocks long, start_sse double, sse double")
     return (
         blocks.select("asset_id", "block_no", "x", "y")
         .repartition(compute_partitions(blocks.sparkSession), "asset_id")
         .groupBy("asset_id")
-        .applyInArrow(fit, schema)
+        .applyInArrow(fit, StructType([*MODEL_SCHEMA, *outcome]))
     )
 
 
@@ -64,8 +66,14 @@ def _fit_wave(blocks: DataFrame, start: Model, updates: int) -> DataFrame:
     return blocks.sparkSession.createDataFrame(pa.concat_tables(rows))
 
 
+def _one_task_limit(blocks: DataFrame) -> int:
+    """The most blocks of one robot that a task can train on without holding the others up."""
+    quarter_share = blocks.count() // (4 * blocks.sparkSession.sparkContext.defaultParallelism)
+    return min(max(quarter_share, _ALWAYS_ONE_TASK), _NEVER_ONE_TASK)
+
+
 def fit_per_asset(
-    blocks: DataFrame, start: Model, updates: int, max_blocks_in_one_task: int = MAX_BLOCKS_IN_ONE_TASK
+    blocks: DataFrame, start: Model, updates: int, max_blocks_in_one_task: int | None = None
 ) -> DataFrame:
     """Train a copy of ``start`` on each robot's blocks.
 
@@ -75,12 +83,13 @@ def fit_per_asset(
     spark = blocks.sparkSession
     scratch = scratch_folder(spark, "per-asset")
     blocks = materialize(blocks.select("asset_id", "block_no", "x", "y"))
-    sizes = blocks.groupBy("asset_id").agg(F.count("*").alias("blocks"))
+    is_large = F.col("count") > (max_blocks_in_one_task or _one_task_limit(blocks))
 
-    large, large_count = number_globally(sizes.where(F.col("blocks") > max_blocks_in_one_task), ["asset_id"])
+    large, large_count = number_globally(blocks.groupBy("asset_id").count().where(is_large), ["asset_id"])
     if large_count:
         waves = broadcast_if_small(large.selectExpr("asset_id", f"(seq - 1) div {ASSETS_PER_WAVE} AS wave"))
-        blocks.join(waves, "asset_id").hint("rebalance", "wave").write.partitionBy("wave").parquet(f"{scratch}/blocks")
+        by_wave = blocks.join(waves, "asset_id").repartitionByRange("asset_id", "block_no")
+        by_wave.write.partitionBy("wave").parquet(f"{scratch}/blocks")
         blocks = blocks.join(waves, "asset_id", "left_anti")
 
     _fit_in_tasks(blocks, start, updates).write.parquet(f"{scratch}/models")

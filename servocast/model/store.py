@@ -17,9 +17,11 @@ from servocast.functions.values import finite
 from servocast.model.network import Network
 from servocast.storage.folders import Folder
 
+# The steps that have a role in a data folder's store.
 UNTRAINED_STEP = 0
 SERVED_STEP = 100
 CANDIDATE_STEP = 200
+NEWEST = None
 
 WEIGHT_LISTS = ("wx", "wh", "bh", "wo")
 
@@ -136,9 +138,9 @@ class ModelStore:
         ranked = self.saves().withColumn("_rank", F.row_number().over(latest_first))
         return ranked.where((F.col("_rank") == 1) & (F.col("verdict") == "usable")).drop("_rank", "verdict")
 
-    def load(self, step: int | None = None) -> Model:
-        """The model of a step, or without one the usable model of the highest step."""
-        if step is None:
+    def load(self, step: int | None = NEWEST) -> Model:
+        """The validated model of a step; ``NEWEST`` is the usable model of the highest step."""
+        if step is NEWEST:
             row = self.usable().orderBy(F.desc("step")).first()
             if row is None:
                 raise UnusableModelError(f"there is no usable model in {self.path}")

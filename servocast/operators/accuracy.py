@@ -1,4 +1,4 @@
-"""How good logged forecasts were, judged by the values that were observed next.
+"""How good logged forecasts were, going by the values that were observed next.
 
 A monitor log has one line per ``run_id`` and ``seq``, with the observed ``metric`` and the value
 ``predicted`` for the next line. Lines may be repeated or lost.

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, TAG_PREFIX, TAGS
-from servocast.functions.values import is_bad_text
+from servocast.functions.values import channel_name, is_bad_text
 from servocast.operators.execution import evaluate_once
 from servocast.operators.ordering import number_rows, with_stretch
-from servocast.operators.readings import channel_name, timed_readings, valued_readings
+from servocast.operators.readings import timed_readings, valued_readings
 
 FRAME_KEYS = ("asset_id", "file_id", "ts")
 

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, TRAINING_INPUTS, Inputs
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.functions.times import utc_date
-from servocast.functions.values import channel_values, is_idle, row_total
+from servocast.functions.values import channel_name, channel_values, finite_sql, is_idle, row_total
 from servocast.operators.execution import broadcast_if_small
-from servocast.operators.ordering import lower_median
-from servocast.operators.readings import channel_name
+from servocast.operators.ordering import lower_median, sort_into_slices, with_earlier_max
 
 # A quantile sketch is off by at most n / accuracy positions.
 TAIL_ACCURACY = 10_000
@@ -105,7 +102,34 @@ def explain_breaches(
             "asset_id",
             "ts",
             total,
-            F.get(F.lit(list(inputs.features)), "culprit.index").alias("channel"),
+            channel_name("culprit.index", inputs.features).alias("channel"),
             "culprit.deviation",
         )
     )
+
+
+def zero_fill_effect(history: DataFrame, inputs: Inputs = TRAINING_INPUTS, band: Band = SAFE_BAND) -> DataFrame:
+    """Per robot, how far totals move if a missing value counts as the channel's last one instead of 0.
+
+    ``false_breaches`` are outside the band only with zeros, and ``hidden_breaches`` only without.
+    """
+    order, features = ["ts", "row_id"], inputs.features
+    frames = history.where(F.col("ts").isNotNull() & ~is_idle(inputs.gate)).selectExpr(
+        "asset_id", *order, *[f"{finite_sql(name)} AS {name}" for name in features]
+    )
+    latest = {f"last_{name}": F.expr(f"if({name} IS NULL, NULL, struct(ts, row_id, {name}))") for name in features}
+    totals = (
+        with_earlier_max(sort_into_slices(frames, ["asset_id"], order), ["asset_id"], order, **latest)
+        .withColumn("incomplete", F.size(F.array_compact(F.array(*features))) < len(features))
+        .withColumn("zeroed", row_total(features))
+        .withColumns({name: F.expr(f"coalesce({name}, last_{name}.{name})") for name in features})
+        .withColumn("carried", row_total(features))
+    )
+    zeroed, carried = F.col("zeroed"), F.col("carried")
+    return totals.groupBy("asset_id").agg(
+        F.count("*").alias("points"),
+        F.count_if("incomplete").alias("incomplete"),
+        F.max(F.abs(zeroed - carried)).alias("max_shift"),
+        F.count_if(band.excludes(zeroed) & ~band.excludes(carried)).alias("false_breaches"),
+        F.count_if(band.excludes(carried) & ~band.excludes(zeroed)).alias("hidden_breaches"),
+    )

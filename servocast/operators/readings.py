@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servocast.channels import CHANNELS
 from servocast.functions.times import parse_time
-from servocast.functions.values import channel_index, is_missing_text, parse_number
+from servocast.functions.values import channel_index, channel_name, is_missing_text, parse_number
 from servocast.operators.execution import evaluate_once
 from servocast.storage.scratch import materialize
 
@@ -21,11 +20,6 @@ UNUSABLE_VERDICTS = ("bad_time", "no_tag", "bad_value")
 _SKETCH_BITS = 14
 
 
-def channel_name(index: Column | str) -> Column:
-    """The name of the channel at a position in wire order; null for -1."""
-    return F.get(F.lit(list(CHANNELS)), index)
-
-
 def timed_readings(records: DataFrame) -> DataFrame:
     """The readings among the records, with their instant ``ts``."""
     tagged = records.where(F.col("tag_name") != "")

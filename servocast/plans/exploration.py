@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from servocast.channels import TRAINING_CHANNELS, TRAINING_INPUTS
 from servocast.functions.values import is_idle
 from servocast.jobs.history import export_in_time_order
-from servocast.operators import recording
+from servocast.operators import profiles, recording
 from servocast.operators.correlation import autocorrelate, correlate_channels
-from servocast.operators.profiles import daily_channel_quantiles, explain_breaches, profile_channels, suggest_bands
 from servocast.operators.series import to_points
 from servocast.operators.trends import roll_up_trends, thin_series, trend_points
 from servocast.plans.inputs import history, stored_series
@@ -57,7 +56,7 @@ def thin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every channel of every robot, to spot dead, stuck or noisy sensors."""
-    return profile_channels(history(spark, data_dir))
+    return profiles.profile_channels(history(spark, data_dir))
 
 
 def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,20 +65,25 @@ def channel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each robot's total predicts itself at lags 1 to 100, to judge window and horizon."""
+    """How well each robot's total predicts itself at lags 1 to 100, to choose window and horizon."""
     return autocorrelate(stored_series(spark, data_dir))
 
 
 def breach_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three channels that pushed each breaching frame out of the band, as a hint for maintenance."""
-    return explain_breaches(history(spark, data_dir))
+    return profiles.explain_breaches(history(spark, data_dir))
+
+
+def zero_fill_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much counting missing values as 0 moves each robot's totals, and the breaches it makes or hides."""
+    return profiles.zero_fill_effect(history(spark, data_dir))
 
 
 def approx_band_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A band for each robot from the quantiles of its totals, beside the share that the fixed band rejects."""
-    return suggest_bands(to_points(history(spark, data_dir), TRAINING_INPUTS))
+    return profiles.suggest_bands(to_points(history(spark, data_dir), TRAINING_INPUTS))
 
 
 def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's daily distribution of every channel, to see sensors drift."""
-    return daily_channel_quantiles(history(spark, data_dir))
+    return profiles.daily_channel_quantiles(history(spark, data_dir))

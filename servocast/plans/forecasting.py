@@ -73,6 +73,12 @@ def score_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warm_up_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served model's error after 1 to 100 records, to see how much of the warm-up is really needed."""
+    blocks = training_blocks(stored_series(spark, data_dir))
+    return backtests.error_by_context(blocks, saved_model(spark, data_dir).network)
+
+
 def holdout_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's predictions lined up with each robot's last 100 actual totals."""
     model = saved_model(spark, data_dir)

@@ -10,16 +10,16 @@ from servocast.functions.values import row_total
 from servocast.jobs import ingest
 from servocast.jobs.history import FrameTable, append_messages
 from servocast.jobs.quarantine import scan_exports, scan_logs
+from servocast.operators.deliveries import split_by_arrival
 from servocast.operators.execution import broadcast_if_small
 from servocast.operators.messages import audit_delivery, check_messages
 from servocast.plans.inputs import export_lines, history
 from servocast.sources.catalog import read_table, scan_table
-from servocast.sources.csv_history import data_lines, infer_column_types
+from servocast.sources.csv_history import data_lines, infer_column_types, inferred_totals
 from servocast.sources.topic import FolderTopic
 from servocast.sources.wire import decode_messages
 from servocast.sources.xml_logs import check_logs
 from servocast.storage.scratch import scratch_folder
-from servocast.streaming.replay import split_by_arrival
 
 
 def ingest_logs_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,11 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(export_lines(spark, data_dir))
 
 
+def inferred_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CSV frame's total over the columns inferred as floating point, beside its total of all channels."""
+    return inferred_totals(export_lines(spark, data_dir))
+
+
 def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored frames so that a monitor can catch up, and read the messages back."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servocast.channels import CHANNELS, WIRE_INPUTS
+from servocast.channels import CHANNELS, PERIODS, WIRE_INPUTS
 from servocast.functions.values import row_total
 from servocast.jobs.train import TrainingSettings, train_from_exports
-from servocast.model.store import SERVED_STEP, ModelStore
+from servocast.model.store import NEWEST, SERVED_STEP
+from servocast.operators.deliveries import split_by_arrival, split_in_half
 from servocast.plans.inputs import export_lines, history, saved_model, saved_models
 from servocast.sources.catalog import read_table, scan_table
 from servocast.sources.topic import FolderTopic
@@ -24,7 +25,7 @@ from servocast.streaming.intake import Archiver, Deduplicator, LogIngest
 from servocast.streaming.live_tables import FrameAssembler, LatestStatus, TrendWindows
 from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor, WindowEmitter
 from servocast.streaming.online_training import LearningMonitor
-from servocast.streaming.replay import replay, split_by_arrival, split_in_half
+from servocast.streaming.replay import replay
 from servocast.streaming.sessions import SessionTracker
 
 _OUTCOME = ("seq", "total", "forecast", "status")
@@ -64,8 +65,11 @@ def stream_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each frame on the topic, forecast the total of all channels and alert outside the band."""
-    model = saved_model(spark, data_dir, inputs=WIRE_INPUTS)
-    monitor = replay(_messages(spark, data_dir), lambda folder: Monitor(spark, folder, model, archive=True))
+    model_dir = saved_models(spark, data_dir).path
+    monitor = replay(
+        _messages(spark, data_dir),
+        lambda folder: Monitor.from_store(spark, folder, model_dir, SERVED_STEP, WIRE_INPUTS, PERIODS, archive=True),
+    )
     return monitor.status.read().select("message_id", "asset_id", "ts", *_OUTCOME)
 
 
@@ -78,20 +82,20 @@ def logs_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the CSV history, then monitor the topic with the features and gate of the saved model."""
-    training = scratch_folder(spark, "training")
-    store = ModelStore(spark, f"{training}/models")
+    model_dir, quarantine_dir = scratch_folder(spark, "models"), scratch_folder(spark, "quarantine")
     settings = TrainingSettings(exclude_holdout=False)
-    train_from_exports(export_lines(spark, data_dir), store.path, f"{training}/quarantine", settings)
-    monitor = replay(_messages(spark, data_dir), lambda folder: Monitor(spark, folder, store.load()))
+    train_from_exports(export_lines(spark, data_dir), model_dir, quarantine_dir, settings)
+    monitor = replay(_messages(spark, data_dir), lambda folder: Monitor.from_store(spark, folder, model_dir))
     return monitor.status.read().select("message_id", "asset_id", *_OUTCOME)
 
 
 def monitor_restart_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor after half the messages and restart it with the newest usable model, still warm."""
-    store = saved_models(spark, data_dir)
-    models = (model.fed_with(WIRE_INPUTS) for model in (store.load(SERVED_STEP), store.load()))
+    model_dir, steps = saved_models(spark, data_dir).path, iter([SERVED_STEP, NEWEST])
     halves = split_in_half(scan_table(spark, data_dir, "sensor_messages"), "message_id")
-    monitor = replay(halves, lambda folder: Monitor(spark, folder, next(models)))
+    monitor = replay(
+        halves, lambda folder: Monitor.from_store(spark, folder, model_dir, next(steps), WIRE_INPUTS, PERIODS)
+    )
     return monitor.status.read().drop("ts")
 
 

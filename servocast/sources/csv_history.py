@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, TAGS
 from servocast.functions.times import parse_time
-from servocast.functions.values import is_bad_text, is_missing_text, is_whole_number_text, parse_number
-from servocast.operators.execution import evaluate_once
+from servocast.functions.values import (
+    channel_index,
+    is_bad_text,
+    is_missing_text,
+    is_whole_number_text,
+    parse_number,
+    row_total,
+)
+from servocast.operators.execution import broadcast_if_small, evaluate_once
 from servocast.sources.wire import TIME_FIELD
 
 
@@ -101,3 +108,27 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         inferred.alias("inferred_type"),
         (F.col("column_name").isin(*TAGS.values()) & (inferred != "double")).alias("left_out"),
     )
+
+
+def inferred_totals(lines: DataFrame) -> DataFrame:
+    """Each good line's ``total`` of all channels, and its ``inferred_total`` of the floating-point ones."""
+    bit = F.expr("shiftleft(1, channel)")
+    left_out = (
+        infer_column_types(lines)
+        .groupBy("file_id", channel_index(F.col("column_name")).alias("channel"))
+        .agg(F.min_by("left_out", "column_no").alias("left_out"))
+        .where("left_out")
+        .groupBy("file_id")
+        .agg(F.bit_or(bit).alias("mask"))
+    )
+    inferred = {name: F.expr(f"if(getbit(mask, {index}) = 0, {name}, NULL)") for index, name in enumerate(CHANNELS)}
+    return (
+        parse_lines(lines)
+        .where(is_good_line())
+        .join(broadcast_if_small(left_out), "file_id", "left")
+        .fillna(0, ["mask"])
+        .withColumns({"left_out": F.bit_count("mask"), "total": row_total(CHANNELS)})
+        .withColumns(inferred)
+        .withColumn("inferred_total", row_total(CHANNELS))
+        .select("file_id", "line_no", "asset_id", "ts", "left_out", "total", "inferred_total")
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +19,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared and not (current and posixpath.normpath(urlsplit(shared).path or "/") in current):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="servocast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="servocast-"))
     return context.getCheckpointDir()
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.functions.times import micros, micros_between
 from servocast.functions.values import is_idle, row_total
 from servocast.model.scoring import with_forecasts
-from servocast.model.store import Model
+from servocast.model.store import NEWEST, Model, ModelStore
 from servocast.operators.execution import broadcast_if_small
 from servocast.operators.ordering import SLICE, sort_into_slices, with_earlier_max
 from servocast.operators.series import series_tails, sliding_windows, to_points
@@ -66,6 +66,21 @@ class Monitor(MessageJob):
         self.status = AppendTable(spark, f"{folder}/status", schema)
         self.state = SeriesState(spark, f"{folder}/series", model.inputs, keep=model.periods - 1)
 
+    @classmethod
+    def from_store(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        model_dir: str,
+        step: int | None = NEWEST,
+        inputs: Inputs | None = None,
+        periods: int | None = None,
+        **options: Any,
+    ) -> Monitor:
+        """A monitor for a validated saved model, fed as in training unless told otherwise."""
+        model = ModelStore(spark, model_dir).load(step)
+        return cls(spark, folder, model.fed_with(inputs or model.inputs, periods or model.periods), **options)
+
     def warm_start(self, history: DataFrame) -> None:
         """Take counters and windows from stored frames. Does nothing once the job has any state."""
         if not self.state.is_started():
@@ -89,7 +104,9 @@ class Monitor(MessageJob):
 class AlertNotifier(Monitor):
     """A monitor that also appends a notice to ``outbox`` when a robot's alert is raised or cleared."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: Model, band: Band = SAFE_BAND, archive: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, model: Model, band: Band = SAFE_BAND, archive: bool = False
+    ) -> None:
         super().__init__(spark, folder, model, band, archive)
         schema = "message_id long, asset_id long, seq long, ts timestamp, notice string, forecast double, alerts long"
         self.outbox = AppendTable(spark, f"{folder}/outbox", schema)
@@ -158,9 +175,9 @@ class EventTimeMonitor(Monitor):
         return final.unionByName(provisional.select(*final.columns))
 
     def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        inputs = self.model.inputs
+        total, idle = row_total(self.model.inputs.features), is_idle(self.model.inputs.gate)
         arrived = self.take_frames(batch, batch_id).select(
-            "message_id", "asset_id", "ts", row_total(inputs.features).alias("total"), is_idle(inputs.gate).alias("idle")
+            "message_id", "asset_id", "ts", total.alias("total"), idle.alias("idle")
         )
         # A robot's newest frame is always among the waiting ones, so they also carry its clock.
         rows = sort_into_slices(self._waiting.read(before=batch_id).unionByName(arrived), ["asset_id"], ["message_id"])

@@ -61,7 +61,9 @@ class SessionTracker(StreamJob):
             _with_silence(spans.unionByName(within_reach))
             .withColumn("session", breaks.over(Window.partitionBy("asset_id").orderBy("first_ts")))
             .groupBy("asset_id", "session")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("frames").alias("frames"))
+            .agg(
+                F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("frames").alias("frames")
+            )
         )
         self._table.upsert(merged, batch_id, removed=within_reach.join(merged, _SESSION, "left_anti"))
 

@@ -26,7 +26,8 @@ def test_model_store_roundtrip(spark, any_data_dir):
                 "weight_norm": math.sqrt(sum((part**2).sum() for part in weights.values())),
                 "probe": slow.outputs(weights, [[4, 8, -4]])[0, -1],
             }
-        expected.append({"step": save["step"], "verdict": slow.verdict_on(save), **fingerprint, "newest": save["step"] == newest})
+        step = save["step"]
+        expected.append({"step": step, "verdict": slow.verdict_on(save), **fingerprint, "newest": step == newest})
     assert_same_rows(forecasting.model_store_roundtrip(spark, any_data_dir), expected)
 
 
@@ -72,6 +73,14 @@ def test_score_blocks(spark, any_data_dir):
     assert_same_rows(forecasting.score_blocks(spark, any_data_dir), expected)
 
 
+def test_warm_up_error(spark, any_data_dir):
+    weights, blocks = slow.saved_weights(any_data_dir, 100), slow.blocks_of(slow.stored_series(any_data_dir))
+    inputs, labels = (np.array([block[name] for block in blocks]) for name in "xy")
+    errors, changes = (((labels - guess) ** 2).mean(axis=0) for guess in (slow.outputs(weights, inputs), inputs))
+    expected = [{"seen": n + 1, "n": len(blocks), "mse": errors[n], "naive_mse": changes[n]} for n in range(100)]
+    assert_same_rows(forecasting.warm_up_error(spark, any_data_dir), expected)
+
+
 def test_holdout_forecast_vs_actual(spark, any_data_dir):
     rows = slow.holdout(slow.stored_series(any_data_dir), slow.saved_weights(any_data_dir, 100))
     expected = slow.pick(rows, "asset_id", "period_no", "seq", "ts", "actual", "forecast", "residual")
@@ -94,8 +103,9 @@ def test_compare_saved_models(spark, any_data_dir):
 def test_model_alert_changes(spark, any_data_dir):
     effects = {("alert", "alert"): "kept", ("ok", "alert"): "raised", ("alert", "ok"): "dropped"}
     expected = [
-        slow.pick([old], "asset_id", "seq", "ts")[0]
-        | {"old_forecast": old["forecast"], "new_forecast": new["forecast"], "effect": effects[old["status"], new["status"]]}
+        slow.only(old, "asset_id", "seq", "ts")
+        | {"old_forecast": old["forecast"], "new_forecast": new["forecast"]}
+        | {"effect": effects[old["status"], new["status"]]}
         for old, new in zip(served_points(any_data_dir), served_points(any_data_dir, 200))
         if (old["status"], new["status"]) in effects
     ]
@@ -134,7 +144,8 @@ def test_rescore_late_frames(spark, any_data_dir):
     changed = [
         {**point, "old_forecast": old.get(point["row_id"])}
         for point in slow.scored(series, weights)
-        if point["seq"] >= 100 and any(held["late"] for held in series[point["asset_id"]][point["seq"] - 100 : point["seq"]])
+        if point["seq"] >= 100
+        and any(held["late"] for held in series[point["asset_id"]][point["seq"] - 100 : point["seq"]])
     ]
     expected = slow.pick(changed, "row_id", "asset_id", "seq", "late", "old_forecast", "forecast")
     assert_same_rows(forecasting.rescore_late_frames(spark, any_data_dir), expected)

@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 
 def test_xml_scan(spark, any_data_dir):
     expected = [
-        {**slow.pick([file], "file_id", "asset_id", "file_name")[0], "time_stamp": time, "tag_name": tag, "tag_value": value}
+        slow.only(file, "file_id", "asset_id", "file_name") | {"time_stamp": time, "tag_name": tag, "tag_value": value}
         for file in slow.read(any_data_dir, "tag_logs")
         for time, tag, value in slow.log_records(file["xml_text"]) or []
     ]
@@ -32,7 +32,7 @@ def test_ingest_logs_to_topic(spark, any_data_dir):
 def test_stream_ingest_logs(spark, data_dir):
     expected = [
         {
-            **slow.pick([file], "file_id", "asset_id", "file_name")[0],
+            **slow.only(file, "file_id", "asset_id", "file_name"),
             "rejected": file["verdict"] not in ("ok", "empty"),
             "messages": len(file["published"]),
             "first_ts": min((frame["ts"] for frame in file["published"]), default=None),
@@ -71,7 +71,7 @@ def test_pivot_discovered_tags(spark, any_data_dir):
 
     frames = {}
     for reading in sorted(_readings(any_data_dir), key=lambda row: row["record_no"]):
-        value, key = slow.number(reading["tag_value"]), slow.pick([reading], "asset_id", "file_id", "ts")[0]
+        value, key = slow.number(reading["tag_value"]), slow.only(reading, "asset_id", "file_id", "ts")
         if value is not slow.BAD:
             frame = frames.setdefault(tuple(key.values()), key | dict.fromkeys(column_of.values(), 0.0))
             frame[column_of[reading["tag_name"]]] = value or 0.0

@@ -96,4 +96,5 @@ def test_stream_online_training(spark, data_dir):
     assert steps == sorted(steps)
     assert steps[0] == 100 < steps[-1]
     before_switch = sorted(points, key=lambda point: point["message_id"])[: steps.count(100)]
-    assert_same_rows(slow.pick(rows[: steps.count(100)], "message_id", *OUTCOME), slow.pick(before_switch, "message_id", *OUTCOME))
+    expected = slow.pick(before_switch, "message_id", *OUTCOME)
+    assert_same_rows(slow.pick(rows[: len(expected)], "message_id", *OUTCOME), expected)

@@ -65,7 +65,9 @@ def test_search_hidden_size(spark, data_dir):
 def test_training_loss_history(spark, data_dir):
     blocks = slow.blocks_of(slow.stored_series(data_dir))
     losses, n = slow.train(slow.saved_weights(data_dir, 0), blocks, 100)[1], 100 * len(blocks)
-    expected = [{"epoch": epoch, "n": n, "sse": losses[epoch + 1], "mse": losses[epoch + 1] / n} for epoch in range(0, 100, 10)]
+    expected = [
+        {"epoch": epoch, "n": n, "sse": losses[epoch + 1], "mse": losses[epoch + 1] / n} for epoch in range(0, 100, 10)
+    ]
     assert_same_rows(training.training_loss_history(spark, data_dir), expected, TRAINED_TOLERANCE)
 
 

@@ -7,7 +7,6 @@ for a while. The others have series of lengths around the window size.
 import json
 import math
 import random
-from dataclasses import replace
 from datetime import timedelta, timezone
 
 import numpy as np
@@ -29,7 +28,12 @@ BAD_VALUES = ["Bad Quality", "0x1F", "1e999", "Infinity", "nan", "1.5d", "٣", "
 UNLISTED_TAGS = [f"{TAG_PREFIX}Speed", f"{SPEED} ", f"{TAG_PREFIX}Pick&Place.Lüfter[°C]", "ts"]
 FILE_NAMES = ["log.xml", "log.xml", "log.xml", None, "", ' Prüflauf, "1" ', "a\\b\nc"]
 
-_ARROW_TYPES = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "long": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def write_table(folder, name, rows):
@@ -122,7 +126,8 @@ def _records(rng, moments, dirty):
 
 
 def _tag_readings(rng):
-    moments_of_files = [range(6), range(5, 12), range(6), range(2, 4), range(3, 9), range(3, 9), range(14), [0, 20], [30]]
+    moments_of_files = [range(6), range(5, 12), range(6), range(2, 4), range(3, 9), range(3, 9), range(14)]
+    moments_of_files += [[0, 20], [30]]
     rows = [
         (100 * asset_id + file, record_no, asset_id, *record)
         for asset_id in (1, 2)
@@ -197,9 +202,11 @@ def write_models(folder):
     models += [Model(150, _network(3, 1), Inputs(("speed", "scara_0"), "scara_1"), periods=5000)]
     models += [Model(210, _network(4, 2), WIRE_INPUTS, periods=7)]
     saves = pa.concat_tables(model.to_arrow() for model in models).drop_columns("horizon")
-    damage = [{"wo": []}, {"hidden": 0}, {"bo": math.nan}, {"bh": [None] * 6}, {"gate": "Speed"}, {"features": ["speed"] * 2}]
-    damaged = [replace(models[0], step=300 + index).to_arrow().to_pylist()[0] | change for index, change in enumerate(damage)]
-    pq.write_table(pa.concat_tables([saves, pa.Table.from_pylist(damaged, saves.schema)]), folder / "saved_models.parquet")
+    damage = [{"wo": []}, {"hidden": 0}, {"bo": math.nan}, {"bh": [None] * 6}]
+    damage += [{"gate": "Speed"}, {"features": ["speed"] * 2}]
+    sound = saves.to_pylist()
+    damaged = [{**sound[0], "step": step, **change} for step, change in enumerate(damage, 300)]
+    pq.write_table(pa.Table.from_pylist(sound + damaged, saves.schema), folder / "saved_models.parquet")
 
 
 def write_awkward_folder(folder):

@@ -19,8 +19,12 @@ def read(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def only(row, *names):
+    return {name: row[name] for name in names}
+
+
 def pick(rows, *names):
-    return [{name: row[name] for name in names} for row in rows]
+    return [only(row, *names) for row in rows]
 
 
 def grouped(rows, key):
@@ -72,10 +76,8 @@ def log_records(document):
         root = ElementTree.fromstring(document or "")
     except ElementTree.ParseError:
         return None
-    texts = [
-        tuple(([None] + [field.text for field in record.findall(name)])[-1] for name in ("TimeStamp", "TagName", "TagValue"))
-        for record in root
-    ]
+    fields = [{field.tag: field.text for field in record} for record in root]
+    texts = [(found.get("TimeStamp"), found.get("TagName"), found.get("TagValue")) for found in fields]
     return [record for record in texts if any(record)]
 
 

@@ -19,7 +19,19 @@ from servocast.sources.catalog import read_table
 from servocast.sources.csv_history import data_lines
 from servocast.sources.topic import FolderTopic
 from tests.support import brute_force as slow
-from tests.support.builders import POSITION, RECURRENT, SPEED, at, cycle, files, history, series, table, tiny_model, xml_log
+from tests.support.builders import (
+    POSITION,
+    RECURRENT,
+    SPEED,
+    at,
+    cycle,
+    files,
+    history,
+    series,
+    table,
+    tiny_model,
+    xml_log,
+)
 from tests.support.compare import assert_same_rows, column_of, rows_of
 
 
@@ -41,7 +53,8 @@ def test_ingest_publishes_in_time_order_and_quarantines_whole_files(spark, tmp_p
 
     records = [json.loads(text) for text in column_of(topic.read().orderBy("message_id"), "payload")]
     assert report.published == 2
-    assert [(record["TimeStamp"], record[POSITION], record[SPEED]) for record in records] == [(first, 1.5, 0), (second, 0, 5)]
+    values = [(record["TimeStamp"], record[POSITION], record[SPEED]) for record in records]
+    assert values == [(first, 1.5, 0), (second, 0, 5)]
     assert all(len(record) == 30 for record in records)
     assert stored(spark, tmp_path / "quarantine", "reason", "xml_text") == sorted(rejected.items())
 
@@ -49,11 +62,13 @@ def test_ingest_publishes_in_time_order_and_quarantines_whole_files(spark, tmp_p
 def test_scans_quarantine_raw_texts_once_however_often_they_run(spark, tmp_path):
     time = at(0).isoformat()
     texts = [("?", SPEED, "1"), (time, "", "1"), (time, SPEED, "1,5"), (time, SPEED, "")]
+    records = table(spark, "tag_readings", [(1, n, 1, *raw) for n, raw in enumerate(texts)])
     for _ in range(2):
         scan_logs(files(spark, "tag_logs", [None, "<Log/>"]), str(tmp_path / "logs"))
-        scan_records(table(spark, "tag_readings", [(1, n, 1, *raw) for n, raw in enumerate(texts)]), str(tmp_path / "raw"))
+        scan_records(records, str(tmp_path / "raw"))
     assert stored(spark, tmp_path / "logs", "file_id", "reason") == [(1, "malformed")]
-    assert stored(spark, tmp_path / "raw", "reason", "tag_value") == [("bad_time", "1"), ("bad_value", "1,5"), ("no_tag", "1")]
+    set_aside = stored(spark, tmp_path / "raw", "reason", "tag_value")
+    assert set_aside == [("bad_time", "1"), ("bad_value", "1,5"), ("no_tag", "1")]
 
 
 def test_exports_merge_to_the_same_table_in_any_order_and_when_repeated(spark, tmp_path):
@@ -74,13 +89,15 @@ def test_the_export_is_in_time_order_by_file_name(spark, tmp_path, awkward_dir):
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines(keepends=True))]
     frames.sort(key=lambda frame: frame["sort_no"])
     assert len(parts) > 1
-    assert [(int(line["row_id"]), slow.instant(line["ts"])) for line in lines] == [(f["row_id"], f["ts"]) for f in frames]
+    assert [int(line["row_id"]) for line in lines] == [frame["row_id"] for frame in frames]
+    assert [slow.instant(line["ts"]) for line in lines] == [frame["ts"] for frame in frames]
 
 
 def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     backfill_forecasts(history(spark, [(2, n, 1.0) for n in range(5)]), tiny_model(), str(tmp_path))
-    result = backfill_forecasts(history(spark, [(1, n, 300.0 * n) for n in range(3)]), tiny_model(periods=2), str(tmp_path))
-    assert result.orderBy("seq").select("forecast", "status").collect() == [(None, "warmup"), (300, "ok"), (600, "alert")]
+    frames = history(spark, [(1, n, 300.0 * n) for n in range(3)])
+    result = backfill_forecasts(frames, tiny_model(periods=2), str(tmp_path)).orderBy("seq")
+    assert result.select("forecast", "status").collect() == [(None, "warmup"), (300, "ok"), (600, "alert")]
 
 
 def test_a_repair_rewrites_only_the_touched_windows_and_equals_a_full_rescoring(spark, tmp_path):

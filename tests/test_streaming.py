@@ -54,7 +54,9 @@ def test_ingest_publishes_each_file_once(spark, tmp_path):
 
 def test_the_notifier_loses_and_repeats_nothing_and_its_state_stays_small(spark, tmp_path):
     deliveries = deliveries_of(spark, [*speeds(900, 1, 1, 500, 500), "heartbeat"], speeds(500), speeds(1, -201))
-    job = run_with_failures(tmp_path, deliveries, lambda folder: AlertNotifier(spark, folder, tiny_model(), archive=True))
+    job = run_with_failures(
+        tmp_path, deliveries, lambda folder: AlertNotifier(spark, folder, tiny_model(), archive=True)
+    )
 
     assert column_of(job.status.read().orderBy("seq"), "forecast") == [None, None, 1, 500, 500, 500, 1, -201]
     notices = job.outbox.read().orderBy("seq").select("seq", "notice", "alerts").collect()
@@ -112,7 +114,8 @@ def test_the_deduplicator_forwards_first_copies_unchanged(spark, tmp_path):
 
 
 def test_an_aggregation_counts_a_repeated_batch_once_and_keeps_its_state_in_rocksdb(spark, tmp_path):
-    job = run_with_failures(tmp_path, deliveries_of(spark, speeds(1, 2), speeds(6)), lambda folder: TrendWindows(spark, folder))
+    deliveries = deliveries_of(spark, speeds(1, 2), speeds(6))
+    job = run_with_failures(tmp_path, deliveries, lambda folder: TrendWindows(spark, folder))
     assert job.table.read().select("frames", "mean").collect() == [(3, 3.0)] * 4
     assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
