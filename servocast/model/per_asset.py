@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from servocast.model.store import MODEL_SCHEMA, Model
 from servocast.model.training import TrainingSet, TrainingState
-from servocast.operators.execution import broadcast_if_small, compute_partitions
+from servocast.operators.execution import compute_partitions, join_lookup
 from servocast.operators.matrices import to_matrix
 from servocast.operators.ordering import number_globally
 from servocast.storage.scratch import materialize, scratch_folder
@@ -87,10 +87,11 @@ def fit_per_asset(
 
     large, large_count = number_globally(blocks.groupBy("asset_id").count().where(is_large), ["asset_id"])
     if large_count:
-        waves = broadcast_if_small(large.selectExpr("asset_id", f"(seq - 1) div {ASSETS_PER_WAVE} AS wave"))
-        by_wave = blocks.join(waves, "asset_id").repartitionByRange("asset_id", "block_no")
+        waves = large.selectExpr("asset_id", f"(seq - 1) div {ASSETS_PER_WAVE} AS wave")
+        blocks = join_lookup(blocks, waves, ["asset_id"], "left")
+        by_wave = blocks.where(F.col("wave").isNotNull()).repartitionByRange("asset_id", "block_no")
         by_wave.write.partitionBy("wave").parquet(f"{scratch}/blocks")
-        blocks = blocks.join(waves, "asset_id", "left_anti")
+        blocks = blocks.where(F.col("wave").isNull())
 
     _fit_in_tasks(blocks, start, updates).write.parquet(f"{scratch}/models")
     for wave in range(math.ceil(large_count / ASSETS_PER_WAVE)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +88,7 @@ def all_weights() -> Column:
     return F.concat(*WEIGHT_LISTS, F.array("bo"))
 
 
+@cache
 def model_verdict() -> Column:
     """The first that applies of ``bad_shape``, ``bad_weights``, ``bad_inputs`` and ``usable``."""
     hidden, gate, channels = F.col("hidden").cast("long"), F.col("gate"), F.lit(list(CHANNELS))

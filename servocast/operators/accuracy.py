@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.functions.times import utc_day_number
 from servocast.functions.values import finite
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import join_lookup
 from servocast.operators.profiles import BODY_ACCURACY
 from servocast.storage.scratch import materialize
 
@@ -90,7 +90,7 @@ def error_intervals(log: DataFrame, coverage: float = 0.9) -> DataFrame:
         F.count("*").alias("n"), limits[0].alias("error_low"), limits[1].alias("error_high")
     )
     return (
-        errors.join(broadcast_if_small(intervals), "asset_id")
+        join_lookup(errors, intervals, ["asset_id"])
         .groupBy(*intervals.columns)
         .agg(F.count_if(F.col("residual").between(F.col("error_low"), F.col("error_high"))).alias("covered"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from servocast.channels import CHANNELS, PERIODS
 from servocast.operators.chunks import CHUNK_ROWS, map_chunks, overlapping_chunks
-from servocast.operators.execution import small_table
+from servocast.operators.execution import join_lookup, small_table
 from servocast.storage.scratch import materialize
 
 # What a share of the rows contributes to the correlation of two variables a and b. The sums of
@@ -37,7 +37,7 @@ def _merge_moments(shares: DataFrame, keys: list[str]) -> DataFrame:
     spread = F.sqrt(pooled("squares_a", off_a * off_a)) * F.sqrt(pooled("squares_b", off_b * off_b))
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     return (
-        shares.join(means, keys)
+        join_lookup(shares, means, keys, salts=1)
         .groupBy(*keys)
         .agg(
             F.sum(n).cast("long").alias("n"),

@@ -31,4 +31,4 @@ def _split_after(rows: DataFrame, arrival: str, cuts: Sequence[int]) -> list[Dat
         deliveries.append(rows.where(F.col(arrival) <= cut))
         rows = rows.where(F.col(arrival) > cut)
     # In a table that is stored in arrival order, a delivery has only its share of the splits.
-    return [spread(delivery, [arrival], splits_per_core=len(cuts) + 1) for delivery in (*deliveries, rows)]
+    return [spread(delivery, splits_per_core=len(cuts) + 1) for delivery in (*deliveries, rows)]

@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from servocast.storage.scratch import materialize
 
-# A few dozen megabytes for the narrow summary rows that are broadcast in this library.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+POSITIONS_PER_PARTITION = 1 << 33
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -26,10 +28,17 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def spread(scan: DataFrame, keys: Sequence[str], splits_per_core: int = 1) -> DataFrame:
-    """Deal a scan with too few splits out to all cores by ``keys``; larger scans stay unshuffled."""
+def spread(scan: DataFrame, splits_per_core: int = 1) -> DataFrame:
+    """Deal a file scan with too few splits out to all cores; larger scans stay unshuffled.
+
+    Rows are dealt in runs, so that neighbours can still be aggregated before a later shuffle. The
+    runs grow with the position, which splits a few documents and a million readings evenly alike.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= splits_per_core * cores else scan.repartition(cores, *keys)
+    if scan.rdd.getNumPartitions() >= splits_per_core * cores:
+        return scan
+    run = f"int(sqrt(monotonically_increasing_id() % {POSITIONS_PER_PARTITION}))"
+    return scan.repartitionById(cores, F.expr(f"({run} + spark_partition_id()) % {cores}"))
 
 
 def compute_partitions(spark: SparkSession) -> int:
@@ -41,10 +50,20 @@ def compute_partitions(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Pin and count one side of a join: it is broadcast if small, and shuffled otherwise."""
-    pinned = materialize(rows)
-    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned.hint("merge")
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = 64, row_bytes: int = 100
+) -> DataFrame:
+    """Join rows, of which many may share a key, to a ``lookup`` that has one row per key.
+
+    The lookup is pinned and counted, and broadcast if its rows of about ``row_bytes`` are few.
+    Otherwise it is shuffled in ``salts`` copies, among which the rows of a hot key are divided.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() * row_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

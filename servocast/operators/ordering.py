@@ -14,13 +14,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from servocast.operators.execution import broadcast_if_small, compute_partitions
+from servocast.operators.execution import POSITIONS_PER_PARTITION, compute_partitions, join_lookup
 from servocast.storage.scratch import materialize
 
 SLICE = "_slice"
 _POSITION = "_position"
-# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_POSITIONS_PER_SLICE = 1 << 33
 
 
 def sort_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -41,7 +39,8 @@ def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
 
 
 def _join_summary(sliced: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    return sliced.join(broadcast_if_small(summary), [*keys, SLICE], how)
+    # Slices are even, so no key of this join is hot.
+    return join_lookup(sliced, summary, [*keys, SLICE], how, salts=1)
 
 
 def number_rows(
@@ -86,7 +85,7 @@ def number_globally(rows: DataFrame, order: Sequence[Column | str]) -> tuple[Dat
     sliced = sort_into_slices(rows, [], order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1))
-    seq = F.expr(f"array({', '.join(map(str, starts))})[{SLICE}] + {_POSITION} % {_POSITIONS_PER_SLICE}")
+    seq = F.expr(f"array({', '.join(map(str, starts))})[{SLICE}] + {_POSITION} % {POSITIONS_PER_PARTITION}")
     return sliced.withColumn("seq", seq).drop(SLICE, _POSITION), sum(sizes.values())
 
 

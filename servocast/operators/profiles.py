@@ -9,7 +9,7 @@ from servocast.channels import CHANNELS, TRAINING_INPUTS, Inputs
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.functions.times import utc_date
 from servocast.functions.values import channel_name, channel_values, finite_sql, is_idle, row_total
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import join_lookup
 from servocast.operators.ordering import lower_median, sort_into_slices, with_earlier_max
 
 # A quantile sketch is off by at most n / accuracy positions.
@@ -91,10 +91,9 @@ def explain_breaches(
         return F.struct(rank.alias("rank"), index.alias("index"), deviation.alias("deviation"))
 
     culprits = F.slice(F.sort_array(F.transform("values", candidate)), 1, places)
+    totalled = frames.withColumns({"total": row_total(inputs.features), "values": values})
     return (
-        frames.select("row_id", "asset_id", "ts", row_total(inputs.features).alias("total"), values.alias("values"))
-        .where(band.excludes(total))
-        .join(broadcast_if_small(usual), "asset_id")
+        join_lookup(totalled.where(band.excludes(total)), usual, ["asset_id"], row_bytes=300)
         .select("*", F.posexplode(culprits).alias("position", "culprit"))
         .select(
             "row_id",

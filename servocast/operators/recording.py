@@ -11,7 +11,7 @@ from servocast.channels import CHANNELS, PERIODS
 from servocast.functions.times import micros_between
 from servocast.functions.values import is_idle, row_total
 from servocast.operators.chunks import CHUNK, IS_CONTEXT, overlapping_chunks
-from servocast.operators.execution import broadcast_if_small, evaluate_once
+from servocast.operators.execution import evaluate_once, join_lookup
 from servocast.operators.ordering import lower_median, number_rows
 from servocast.storage.scratch import materialize
 
@@ -96,7 +96,7 @@ def window_gaps(series: DataFrame, periods: int = PERIODS, gap_factor: int = 10)
 
     is_gap = step > gap_factor * F.col("median")
     return (
-        steps.join(broadcast_if_small(usual), "asset_id")
+        join_lookup(steps, usual, ["asset_id"])
         .withColumn("last_gap", F.max(F.when(is_gap, seq)).over(chunk))
         .where(~F.col(IS_CONTEXT))
         .groupBy("asset_id", F.col("median").alias("usual_step_us"))

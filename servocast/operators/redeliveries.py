@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servocast.operators.execution import join_lookup
 from servocast.operators.readings import timed_readings
 from servocast.storage.scratch import materialize
 
@@ -26,7 +27,9 @@ def find_redeliveries(records: DataFrame) -> DataFrame:
     """
     held = materialize(timed_readings(records).select(*_FILE, "ts").distinct())
     owners = held.groupBy(*_MOMENT).agg(F.min("file_id").alias("first_file"), F.count("*").alias("holders"))
-    moments = materialize(held.join(owners, _MOMENT).withColumn("seen", F.col("first_file") < F.col("file_id")))
+    # With both sides pinned, adaptive execution is free to split the join of a hot moment.
+    moments = materialize(held.join(materialize(owners), _MOMENT))
+    moments = moments.withColumn("seen", F.col("first_file") < F.col("file_id"))
     files = materialize(_probe_single_source(moments))
 
     settled = files.where("settled").withColumnRenamed("source", "original_file_id")
@@ -58,7 +61,7 @@ def _probe_single_source(moments: DataFrame) -> DataFrame:
         F.struct(*[F.bit_xor(F.xxhash64(F.lit(salt), "ts")) for salt in (1, 2)]).alias("fingerprint"),
     )
     return (
-        moments.join(files, _FILE)
+        join_lookup(moments, files, _FILE, salts=1)
         .withColumn("source", F.coalesce("source", "file_id"))
         .join(_held_by_source(moments), [*_MOMENT, "source"], "left")
         .groupBy(*files.columns)

@@ -11,7 +11,7 @@ from servocast.jobs import ingest
 from servocast.jobs.history import FrameTable, append_messages
 from servocast.jobs.quarantine import scan_exports, scan_logs
 from servocast.operators.deliveries import split_by_arrival
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import join_lookup
 from servocast.operators.messages import audit_delivery, check_messages
 from servocast.plans.inputs import export_lines, history
 from servocast.sources.catalog import read_table, scan_table
@@ -64,7 +64,7 @@ def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = topic.read()
     # A robot's messages are published in one piece, so their ids are consecutive.
     first_ids = messages.groupBy("asset_id").agg(F.min("message_id").alias("first_id"))
-    return decode_messages(messages.join(broadcast_if_small(first_ids), "asset_id")).select(
+    return decode_messages(join_lookup(messages, first_ids, ["asset_id"])).select(
         "asset_id",
         (F.col("message_id") - F.col("first_id") + 1).alias("send_no"),
         "payload",

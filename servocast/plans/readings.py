@@ -8,7 +8,7 @@ from servocast.jobs.quarantine import scan_records
 from servocast.operators import pivot
 from servocast.operators.readings import dedupe_records, estimate_frames, find_conflicts, tag_inventory
 from servocast.operators.redeliveries import find_redeliveries
-from servocast.sources.catalog import read_table
+from servocast.sources.catalog import read_table, scan_table
 from servocast.storage.scratch import scratch_folder
 
 
@@ -16,19 +16,24 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tag_readings")
 
 
+def _unspread_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For plans that begin by removing repeats, which spreads the records anyway."""
+    return scan_table(spark, data_dir, "tag_readings")
+
+
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct raw records of each log file, with the number of times that each was logged."""
-    return dedupe_records(_records(spark, data_dir))
+    return dedupe_records(_unspread_records(spark, data_dir))
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings, with missing values as 0; unusable records are marked and quarantined."""
-    return scan_records(_records(spark, data_dir), scratch_folder(spark, "quarantine"))
+    return scan_records(_unspread_records(spark, data_dir), scratch_folder(spark, "quarantine"))
 
 
 def pivot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that can't be pivoted because a file has two values for one time and tag."""
-    return find_conflicts(_records(spark, data_dir))
+    return find_conflicts(_unspread_records(spark, data_dir))
 
 
 def pivot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def frames_across_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag that the fleet logs, with its coverage and range; no channel means that the wire drops it."""
-    return tag_inventory(_records(spark, data_dir))
+    return tag_inventory(_unspread_records(spark, data_dir))
 
 
 def pivot_discovered_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,8 @@ SCHEMAS = {
     "monitor_log": "run_id long, seq long, asset_id long, ts timestamp, metric double, predicted double",
 }
 
-# Raw texts compress well and are costly to parse, so even a small file is worth spreading. The
-# readings of one moment stay together, so that they can still be folded before a shuffle.
-_SPREAD_KEYS = {
-    "tag_logs": ["file_id"],
-    "history_files": ["file_id"],
-    "tag_readings": ["file_id", "time_stamp"],
-    "sensor_messages": ["message_id"],
-}
+# Raw texts compress well and are costly to parse, so even a small file is worth spreading.
+_RAW_TEXT_TABLES = ("tag_logs", "history_files", "tag_readings", "sensor_messages")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,4 +39,4 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with raw texts spread over all cores for parsing."""
     rows = scan_table(spark, data_dir, name)
-    return spread(rows, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
+    return spread(rows) if name in _RAW_TEXT_TABLES else rows

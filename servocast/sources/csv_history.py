@@ -15,7 +15,7 @@ from servocast.functions.values import (
     parse_number,
     row_total,
 )
-from servocast.operators.execution import broadcast_if_small, evaluate_once
+from servocast.operators.execution import evaluate_once, join_lookup
 from servocast.sources.wire import TIME_FIELD
 
 
@@ -123,9 +123,7 @@ def inferred_totals(lines: DataFrame) -> DataFrame:
     )
     inferred = {name: F.expr(f"if(getbit(mask, {index}) = 0, {name}, NULL)") for index, name in enumerate(CHANNELS)}
     return (
-        parse_lines(lines)
-        .where(is_good_line())
-        .join(broadcast_if_small(left_out), "file_id", "left")
+        join_lookup(parse_lines(lines).where(is_good_line()), left_out, ["file_id"], "left", salts=1)
         .fillna(0, ["mask"])
         .withColumns({"left_out": F.bit_count("mask"), "total": row_total(CHANNELS)})
         .withColumns(inferred)

@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import join_lookup
 from servocast.sources.csv_history import header_layout
 
 _PATH_HASH_BITS = 21
-
-# A split's summary carries its file's header, about a kilobyte.
-_MAX_BROADCAST_SPLITS = 50_000
+_LAYOUT_BYTES = 2000
 
 
 def asset_from_path(pattern: str) -> Column:
@@ -86,7 +84,7 @@ def read_csv_lines(spark: SparkSession, path: str, asset_id: Column) -> DataFram
         .select("file_name", "split", "shift", header_layout(F.col("header")).alias("layout"))
     )
     return (
-        lines.join(broadcast_if_small(splits, _MAX_BROADCAST_SPLITS), ["file_name", "split"])
+        join_lookup(lines, splits, ["file_name", "split"], salts=1, row_bytes=_LAYOUT_BYTES)
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
         .select("file_id", "line_no", "asset_id", "layout", "line")

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,24 @@ from servocast.streaming.job import StreamJob
 
 # State is keyed by a run and a page of this many records, so a long run is many small groups.
 _PAGE_RECORDS = 4096
+_PAGE = ["asset_id", "run_id", "page"]
 
+# A half is a record's outcome (0 ahead) or the forecast of it (1 ahead), in a slot of a page.
 _HALF_COLUMNS = ["ahead", "slot", "value", "window_us"]
-_STATE_SCHEMA = "paired binary, ahead array<int>, slot array<int>, value array<double>, window_us array<long>"
+_HALVES = "ahead array<int>, slot array<long>, value array<double>, window_us array<long>"
+_STATE_SCHEMA = f"paired binary, {_HALVES}"
 _ERROR_SCHEMA = "asset_id long, window_us long, error double"
 _WINDOW = ["asset_id", "window_start"]
 
 
+def _pack_by_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, drop repeated halves and gather those of one page in a single row."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        pages = distinct.group_by(_PAGE, use_threads=False).aggregate([(name, "list") for name in _HALF_COLUMNS])
+        yield from pages.rename_columns([*_PAGE, *_HALF_COLUMNS]).to_batches()
+
+
 def _pair_halves(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the error of each record of a page once, as soon as its forecast and outcome are both in.
 
@@ -45,7 +57,8 @@ def _pair_halves(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
         paired = np.unpackbits(np.frombuffer(bits, dtype=np.uint8)).astype(bool)
         place(*halves)
     for arrived in arrivals:
-        place(*(arrived[name].to_numpy() for name in _HALF_COLUMNS))
+        for halves in zip(*(arrived[name] for name in _HALF_COLUMNS)):
+            place(*halves)
 
     errors = values[0] - values[1]
     fresh = ~np.isnan(errors) & ~paired
@@ -74,10 +87,11 @@ class ErrorTracker(StreamJob):
             .withColumn("page", target - F.col("slot"))
             .withColumn("value", finite(F.when(is_forecast, F.col("predicted")).otherwise(F.col("metric"))))
             .withColumn("window_us", F.when(is_forecast, 0).otherwise(F.unix_micros(floor_time("ts", self._window))))
-            .select("asset_id", "run_id", "page", *_HALF_COLUMNS)
+            .select(*_PAGE, *_HALF_COLUMNS)
             .dropna()
+            .mapInArrow(_pack_by_page, f"asset_id long, run_id long, page long, {_HALVES}")
         )
-        return halves.groupBy("asset_id", "run_id", "page").applyInPandasWithState(
+        return halves.groupBy(*_PAGE).applyInPandasWithState(
             _pair_halves, _ERROR_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
 

@@ -14,7 +14,7 @@ from servocast.functions.times import micros, micros_between
 from servocast.functions.values import is_idle, row_total
 from servocast.model.scoring import with_forecasts
 from servocast.model.store import NEWEST, Model, ModelStore
-from servocast.operators.execution import broadcast_if_small
+from servocast.operators.execution import join_lookup
 from servocast.operators.ordering import SLICE, sort_into_slices, with_earlier_max
 from servocast.operators.series import series_tails, sliding_windows, to_points
 from servocast.storage.scratch import materialize
@@ -182,9 +182,9 @@ class EventTimeMonitor(Monitor):
         # A robot's newest frame is always among the waiting ones, so they also carry its clock.
         rows = sort_into_slices(self._waiting.read(before=batch_id).unionByName(arrived), ["asset_id"], ["message_id"])
         clocks = rows.groupBy("asset_id").agg(F.max("ts").alias("clock"))
+        arrivals = with_earlier_max(rows, ["asset_id"], ["message_id"], clock_on_arrival=F.col("ts"))
         timed = materialize(
-            with_earlier_max(rows, ["asset_id"], ["message_id"], clock_on_arrival=F.col("ts"))
-            .join(broadcast_if_small(clocks), "asset_id")
+            join_lookup(arrivals, clocks, ["asset_id"])
             .withColumn("lateness_us", micros_between("ts", F.coalesce("clock_on_arrival", "ts")))
             .withColumn("is_final", micros_between("ts", "clock") > self._allowance_us)
         )

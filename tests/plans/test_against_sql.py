@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from servocast.operators import execution
 from servocast.plans.listing import all_plans
 from servocast.plans.sql import duckdb_sql, stated_plans
 from servocast.sources.catalog import SCHEMAS, table_path
@@ -25,3 +26,9 @@ def test_batch_plan(spark, any_data_dir, name):
 @pytest.mark.parametrize("name", [name for name in stated_plans() if name.startswith("stream_")])
 def test_streaming_plan(spark, data_dir, name):
     check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize("name", ["window_time_gaps", "breach_channels", "zero_fill_effect", "redelivered_log_files"])
+def test_plan_when_no_lookup_is_small_enough_to_broadcast(spark, data_dir, name, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
+    check(spark, data_dir, name)

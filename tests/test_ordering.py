@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from servocast.operators.chunks import CHUNK, IS_CONTEXT, overlapping_chunks
-from servocast.operators.execution import broadcast_if_small, small_table
+from servocast.operators.execution import join_lookup, small_table
 from servocast.operators.ordering import (
     SLICE,
     lower_median,
@@ -82,7 +82,17 @@ def test_context_may_reach_across_several_chunks(spark):
     assert third == [(2, True), (3, True), (4, True), (5, False), (6, False), (7, True)]
 
 
-@pytest.mark.parametrize(("max_rows", "strategy"), [(2000, "BroadcastHashJoin"), (1999, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_it_is_counted_to_be_small(spark, rows, capsys, max_rows, strategy):
-    spark.range(10**9).join(broadcast_if_small(rows, max_rows), "id").explain()
+@pytest.mark.parametrize(("row_bytes", "strategy"), [(100, "BroadcastHashJoin"), (2**30, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_is_counted_to_be_small(rows, capsys, row_bytes, strategy):
+    lookup = rows.where("key < 9").groupBy("key").count()
+    joined = join_lookup(rows, lookup, ["key"], "left", row_bytes=row_bytes)
+    joined.explain()
     assert strategy in capsys.readouterr().out
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
+def test_a_hot_key_is_divided_among_tasks_when_its_lookup_is_too_large_to_broadcast(spark):
+    hot = spark.range(0, 3200, numPartitions=32).withColumn("key", F.expr("id div 9999"))
+    joined = join_lookup(hot, spark.range(5).toDF("key"), ["key"], row_bytes=2**30)
+    sizes = Counter(column_of(joined.withColumn("task", F.spark_partition_id()), "task"))
+    assert max(sizes.values()) <= 3200 / 2
