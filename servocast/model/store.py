@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from servocast.channels import CHANNELS, PERIODS, TRAINING_INPUTS, Inputs
+from servocast.functions.reuse import built_once
 from servocast.functions.values import finite
 from servocast.model.network import Network
 from servocast.storage.folders import Folder
@@ -88,7 +88,7 @@ def all_weights() -> Column:
     return F.concat(*WEIGHT_LISTS, F.array("bo"))
 
 
-@cache
+@built_once
 def model_verdict() -> Column:
     """The first that applies of ``bad_shape``, ``bad_weights``, ``bad_inputs`` and ``usable``."""
     hidden, gate, channels = F.col("hidden").cast("long"), F.col("gate"), F.lit(list(CHANNELS))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, TAGS
 from servocast.functions.arrays import bind
+from servocast.functions.reuse import built_once
 from servocast.functions.times import MICROSECOND_TEXT_OPTIONS, parse_time
 from servocast.functions.values import finite, finite_sql
 from servocast.operators.execution import evaluate_once
@@ -56,7 +56,7 @@ def _parse_object(payload: Column, tags: Sequence[str], value_type: str) -> Colu
     )
 
 
-@cache
+@built_once
 def _parse_record(channels: tuple[str, ...]) -> Column:
     """The ``file_name``, ``time_stamp`` and channel ``values`` of a JSON object; null for other payloads."""
     payload, tags = F.col("payload"), [TAGS[name] for name in channels]

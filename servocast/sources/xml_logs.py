@@ -7,13 +7,13 @@ functions. Turning logs into frames needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, TAGS
 from servocast.functions.arrays import array_sum, bind, sorted_distinct, split_runs
+from servocast.functions.reuse import built_once
 from servocast.functions.times import parse_time
 from servocast.functions.values import is_bad_text, parse_number
 from servocast.operators.execution import evaluate_once
@@ -48,7 +48,7 @@ def _with_end_marker(document: Column) -> Column:
     return F.when(tail.rlike(r"\A\w+>[ \t\r\n]*\z"), inserted).otherwise(searched)
 
 
-@cache
+@built_once
 def _parse_records(record_elements: tuple[str, ...]) -> Column:
     """The non-empty records of ``xml_text`` as an array of texts, or null if it is malformed."""
     text = F.col("xml_text")
@@ -98,7 +98,7 @@ def _moment(readings: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _moments() -> Column:
     """The readings among a file's ``raw_records``, grouped by their time text."""
     tagged = F.filter("raw_records", lambda record: record["tag_name"].isNotNull())

@@ -90,6 +90,12 @@ class Monitor(MessageJob):
         """Score the frames of this micro-batch."""
         self.status.append(self._score(self._advance(batch, batch_id), self.model), batch_id)
 
+    def log(self) -> DataFrame:
+        """The status table as a monitor log, for the accuracy and incident reports; a robot is one run."""
+        return self.status.read().selectExpr(
+            "asset_id AS run_id", "seq", "asset_id", "ts", "total AS metric", "forecast AS predicted"
+        )
+
     def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         points = to_points(self.take_frames(batch, batch_id), self.model.inputs, ["message_id", *self.lineage])
         return self.state.advance(points, "message_id", batch_id)

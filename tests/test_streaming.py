@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from servocast.channels import TRAINING_INPUTS
+from servocast.operators.incidents import alert_episodes
 from servocast.sources.topic import FolderStream, FolderTopic
 from servocast.streaming.error_tracking import ErrorTracker
 from servocast.streaming.intake import Deduplicator, LogIngest
@@ -61,6 +62,7 @@ def test_the_notifier_loses_and_repeats_nothing_and_its_state_stays_small(spark,
     assert column_of(job.status.read().orderBy("seq"), "forecast") == [None, None, 1, 500, 500, 500, 1, -201]
     notices = job.outbox.read().orderBy("seq").select("seq", "notice", "alerts").collect()
     assert notices == [(4, "raised", None), (7, "cleared", 3), (8, "raised", None)]
+    assert sorted(alert_episodes(job.log()).select("first_seq", "alerts").collect()) == [(4, 3), (8, 1)]
     assert job.quarantine.read().select("payload", "reason").collect() == [("heartbeat", "not_object")]
     assert job.archive.read().count() == 8
     assert sorted(column_of(job.state.read(), "seq")) == [7, 8]
