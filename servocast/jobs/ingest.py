@@ -20,6 +20,10 @@ from servocast.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The orders in which the frames of several files can be published.
+BY_ARRIVAL = ("file_id", "ts", "time_stamp")
+BY_TIME = ("ts", "file_id", "time_stamp")
+
 LEDGER_SCHEMA = (
     "file_id long, asset_id long, file_name string, rejected boolean, messages long, "
     "first_ts timestamp, last_ts timestamp, max_total double"
@@ -39,9 +43,10 @@ def ingest_logs(
     topic: Topic,
     quarantine_dir: str,
     record_elements: Sequence[str] = RECORD_ELEMENTS,
+    order: Sequence[str] = BY_ARRIVAL,
     origin: tuple[str, int] | None = None,
 ) -> IngestReport:
-    """Publish one wire record per time of each XML log, file by file and in time order.
+    """Publish one wire record per time of each XML log, each file's in time order.
 
     A file that is malformed, or holds a bad value or a conflict, is quarantined whole. A stream
     passes its name and batch number as ``origin``, so that repeating a batch repeats no write.
@@ -61,7 +66,7 @@ def ingest_logs(
     quarantine.add(files, is_rejected(), origin[1] if origin else None)
 
     frames = explode_frames(files, "frames")
-    published = topic.publish(frames, ["file_id", "ts", "time_stamp"], encode_frame("time_stamp"), origin)
+    published = topic.publish(frames, order, encode_frame("time_stamp"), origin)
     log.info("published %d messages", published)
 
     sent = frames.groupBy("file_id", "file_name").agg(

@@ -39,7 +39,11 @@ def _file_columns(asset_id: Column) -> list[Column]:
 
 @dataclass(frozen=True, eq=False)
 class XmlLogFolder:
-    """The ``*.xml`` files below ``path``, one row each, shaped like the ``tag_logs`` table."""
+    """The ``*.xml`` files below ``path``, one row each, shaped like the ``tag_logs`` table.
+
+    Move a file there only when it is complete. Spark doesn't read files of zero bytes, so they give
+    no row.
+    """
 
     spark: SparkSession
     path: str

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS
 from servocast.functions.values import row_total
-from servocast.jobs.ingest import LEDGER_SCHEMA, ingest_logs
+from servocast.jobs.ingest import BY_TIME, LEDGER_SCHEMA, ingest_logs
 from servocast.jobs.quarantine import Quarantine
 from servocast.sources.archive import frame_archive
 from servocast.sources.catalog import SCHEMAS
@@ -33,9 +33,12 @@ class LogIngest(StreamJob):
         self._record_elements = record_elements
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Ingest the files of this micro-batch. A file is one row, so no state is needed."""
+        """Ingest the files of this micro-batch. A file is one row, so no state is needed.
+
+        Files that are found together, such as a copied backlog, are sent in the order of their frames.
+        """
         quarantine_dir = f"{self.folder}/quarantine"
-        report = ingest_logs(batch, self.topic, quarantine_dir, self._record_elements, self.origin(batch_id))
+        report = ingest_logs(batch, self.topic, quarantine_dir, self._record_elements, BY_TIME, self.origin(batch_id))
         self.ledger.append(report.ledger, batch_id)
 
 

@@ -43,13 +43,14 @@ def speeds(*values):
     return [payload(0, speed) for speed in values]
 
 
-def test_ingest_publishes_each_file_once(spark, tmp_path):
+def test_ingest_publishes_each_file_once_and_a_backlog_in_time_order(spark, tmp_path):
     topic, sound = FolderTopic(spark, str(tmp_path / "topic")), xml_log((at(0).isoformat(), SPEED, "1"))
-    deliveries = [files(spark, "tag_logs", [sound, None]), files(spark, "tag_logs", [sound], first_id=3)]
+    later = xml_log((at(1).isoformat(), SPEED, "1"))
+    deliveries = [files(spark, "tag_logs", [sound, None]), files(spark, "tag_logs", [later, sound], first_id=3)]
     job = run_with_failures(tmp_path, deliveries, lambda folder: LogIngest(spark, folder, topic))
 
-    assert sorted(topic.read().select("message_id", "file_id").collect()) == [(1, 1), (2, 3)]
-    assert sorted(job.ledger.read().select("file_id", "messages").collect()) == [(1, 1), (2, 0), (3, 1)]
+    assert sorted(topic.read().select("message_id", "file_id").collect()) == [(1, 1), (2, 4), (3, 3)]
+    assert sorted(job.ledger.read().select("file_id", "messages").collect()) == [(1, 1), (2, 0), (3, 1), (4, 1)]
     assert column_of(spark.read.parquet(f"{job.folder}/quarantine"), "file_id") == [2]
 
 
