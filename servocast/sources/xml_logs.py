@@ -31,6 +31,7 @@ _XML_OPTIONS = {
 # What XML allows around the root element: white space, comments and processing instructions.
 _MISC = r"(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+"
 _FINAL_END_TAG = rf"(?s)</[^<>]++>{_MISC}\z"
+_MARKUP = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 _CHILDLESS_DOCUMENT = rf"(?s)\A{_MISC}<[^<>]+/>{_MISC}\z"
 
 
@@ -65,10 +66,14 @@ def _parse_records(record_elements: tuple[str, ...]) -> Column:
     def has_text(raw: Column) -> Column:
         return F.coalesce(*[raw[name] for name in FIELD_ELEMENTS]).isNotNull()
 
+    # Java's parser overlooks a forbidden "]]>" in text if it straddles the parser's buffer.
+    stray_bracket = document.contains("]]>") & F.regexp_replace(document, _MARKUP, " ").contains("]]>")
+
     def records(root: Column) -> Column:
         complete = root["EndOfLog"].isNotNull() | document.rlike(_CHILDLESS_DOCUMENT)
+        well_formed = root["corrupt"].isNull() & complete & ~stray_bracket
         children = F.flatten(F.array_compact(F.array(*[root[element] for element in record_elements])))
-        return F.when(root["corrupt"].isNull() & complete, F.filter(F.transform(children, texts), has_text))
+        return F.when(well_formed, F.filter(F.transform(children, texts), has_text))
 
     return bind(F.from_xml(_with_end_marker(document), schema, _XML_OPTIONS), records)
 
