@@ -71,6 +71,7 @@ def error_drift(log: DataFrame, days: int = 7) -> DataFrame:
         .groupBy("asset_id", utc_day_number("target_ts").alias("day"))
         .agg(F.count("*").alias("n"), F.sum(F.col("residual") * F.col("residual")).alias("sse"))
     )
+    # By now a robot has one row per day, however many lines it logged.
     before = Window.partitionBy("asset_id").orderBy("day").rangeBetween(-days, -1)
     return daily.select(
         "asset_id",

@@ -139,6 +139,7 @@ class UpsertTable:
         self._changes.append(changes.withColumn("_batch", F.lit(batch)), batch)
         if len(self._batches_since_snapshot()) >= self._compact_every:
             self._snapshots.replace(self.read(), batch)
+            self._changes.folder.expire_own_commits(keep=(_SNAPSHOTS_KEPT - 1) * self._compact_every)
         return True
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Continuing each robot's series from one micro-batch to the next.
 
 Keyed state would send all of a busy robot's messages through one task. Instead, the little that a
-series must remember, its last points, is kept in a table with one snapshot per micro-batch. These
-points are put in front of the new ones, and from there on the batch operators apply, with their
-slices and chunks.
+series must remember, its counter and last totals, is kept in a table. For the robots in a
+micro-batch, these totals are put in front of the new points, and from there on the batch operators
+apply, with their slices and chunks. Robots that have sent nothing are neither sorted nor rewritten.
 """
 
 from __future__ import annotations
@@ -15,25 +15,35 @@ from pyspark.sql import functions as F
 
 from servocast.channels import Inputs
 from servocast.operators.ordering import number_rows
-from servocast.storage.tables import SnapshotTable
+from servocast.operators.series import last_windows
+from servocast.storage.folders import Folder
+from servocast.storage.tables import UpsertTable
+
+_SCHEMA = "asset_id long, last_seq long, totals array<double>"
+
+# Most robots that change do so in every micro-batch, so changes are folded together often.
+_COMPACT_EVERY = 8
+
+
+def _claim_for(folder: Folder, inputs: Inputs) -> None:
+    """Label a folder with the inputs of its totals; different ones must never meet in a window."""
+    label = f"_inputs-{zlib.crc32(repr((inputs.features, inputs.gate)).encode()):08x}"
+    if next(folder.names_descending("_inputs-"), label) != label:
+        raise ValueError(f"{folder.path} holds totals of other features or another gate; use a new folder")
+    folder.child(label).create()
 
 
 class SeriesState:
-    """The last ``keep`` points of every robot, and how many came before them (``skipped``).
+    """Every robot's record counter ``last_seq`` and its last ``keep`` ``totals``.
 
-    Snapshot ``n`` is the state at the start of micro-batch ``n``, so a batch that is run again
-    starts from the same state as the first time.
+    Batch ``n`` of the table is the state at the start of micro-batch ``n``, so a micro-batch that
+    is run again starts from the same state as the first time.
     """
 
     def __init__(self, spark: SparkSession, path: str, inputs: Inputs, keep: int) -> None:
+        _claim_for(Folder(spark, path), inputs)
         self.keep = max(keep, 1)
-        self._table = SnapshotTable(spark, path, "asset_id long, seq long, total double, skipped long")
-
-        # Totals of different channels must never meet in one window.
-        label = f"_inputs-{zlib.crc32(repr((inputs.features, inputs.gate)).encode()):08x}"
-        if next(self._table.folder.names_descending("_inputs-"), label) != label:
-            raise ValueError(f"{path} holds totals of other features or another gate; use a new folder")
-        self._table.folder.child(label).create()
+        self._table = UpsertTable(spark, path, _SCHEMA, ["asset_id"], _COMPACT_EVERY)
 
     def is_started(self) -> bool:
         """Whether the state has been seeded or has seen a micro-batch."""
@@ -41,25 +51,25 @@ class SeriesState:
 
     def seed(self, series: DataFrame) -> None:
         """Start from the end of a numbered series instead of from nothing."""
-        self._save(series, snapshot=0)
+        self._table.upsert(last_windows(series, self.keep), batch=0)
 
     def continued(self, points: DataFrame, order: str, batch_id: int) -> DataFrame:
         """The remembered points followed by the new ones, numbered; ``is_new`` tells them apart."""
-        remembered = self._table.read(before=batch_id + 1).withColumnRenamed("seq", "_old_seq")
+        remembered = (
+            self._table.read(before=batch_id + 1)
+            .join(points.select("asset_id").distinct(), "asset_id", "left_semi")
+            .selectExpr("asset_id", "last_seq - size(totals) AS _skipped", "posexplode(totals) AS (_index, total)")
+        )
         rows = points.unionByName(remembered, allowMissingColumns=True)
-        series = number_rows(rows, ["asset_id"], [F.asc_nulls_last("_old_seq"), order], skipped="skipped")
-        return series.withColumn("is_new", F.col("_old_seq").isNull()).drop("_old_seq", "skipped")
+        series = number_rows(rows, ["asset_id"], [F.asc_nulls_last("_index"), order], skipped="_skipped")
+        return series.withColumn("is_new", F.col("_index").isNull()).drop("_index", "_skipped")
 
     def advance(self, points: DataFrame, order: str, batch_id: int) -> DataFrame:
         """Like :meth:`continued`, and remember the end of the result for the next micro-batch."""
         series = self.continued(points, order, batch_id)
-        self._save(series, snapshot=batch_id + 1)
+        self._table.upsert(last_windows(series, self.keep), batch_id + 1)
         return series
 
     def read(self) -> DataFrame:
-        """The points that are remembered now."""
+        """What is remembered now."""
         return self._table.read()
-
-    def _save(self, series: DataFrame, snapshot: int) -> None:
-        marked = series.withColumn("skipped", F.greatest(F.col("last_seq") - self.keep, F.lit(0)))
-        self._table.replace(marked.where(F.col("seq") > F.col("skipped")), snapshot)

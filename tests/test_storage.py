@@ -48,7 +48,7 @@ def test_snapshots_replace_each_other_and_only_a_run_s_own_are_cleared(spark, tm
     assert list(table.batches()) == [5, 4, 3, 0]
 
 
-@pytest.mark.parametrize("compact_every", [2, 64])
+@pytest.mark.parametrize("compact_every", [1, 2, 64])
 def test_upserts_read_the_same_with_and_without_compaction(spark, tmp_path, compact_every):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every)
     table.upsert(pairs(spark, a="0", b="0", c="0"))

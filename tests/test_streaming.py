@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from servocast.channels import TRAINING_INPUTS
 from servocast.operators.incidents import alert_episodes
+from servocast.sources.catalog import SCHEMAS
 from servocast.sources.topic import FolderStream, FolderTopic
 from servocast.streaming.error_tracking import ErrorTracker
 from servocast.streaming.intake import Deduplicator, LogIngest
@@ -13,8 +14,9 @@ from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor
 from servocast.streaming.online_training import LearningMonitor
 from servocast.streaming.replay import replay
 from servocast.streaming.sessions import SessionTracker
+from tests.support import brute_force as slow
 from tests.support.builders import RECURRENT, SPEED, at, files, history, messages, payload, table, tiny_model, xml_log
-from tests.support.compare import column_of, rows_of
+from tests.support.compare import assert_same_rows, column_of, rows_of
 
 
 def run_with_failures(tmp_path, deliveries, make_job):
@@ -66,7 +68,7 @@ def test_the_notifier_loses_and_repeats_nothing_and_its_state_stays_small(spark,
     assert sorted(alert_episodes(job.log()).select("first_seq", "alerts").collect()) == [(4, 3), (8, 1)]
     assert job.quarantine.read().select("payload", "reason").collect() == [("heartbeat", "not_object")]
     assert job.archive.read().count() == 8
-    assert sorted(column_of(job.state.read(), "seq")) == [7, 8]
+    assert job.state.read().collect() == [(1, 8, [1, -201])]
 
 
 def test_the_event_time_monitor_releases_frames_once_they_are_final(spark, tmp_path):
@@ -79,6 +81,22 @@ def test_the_event_time_monitor_releases_frames_once_they_are_final(spark, tmp_p
     assert job.late.read().select("message_id", "lateness_us").collect() == [(101, 10_100_000)]
 
 
+def test_a_running_monitor_gives_the_same_forecasts_over_many_small_batches(spark, tmp_path):
+    """Robot 2 falls silent while the state is compacted, and then carries on."""
+    sent = [(n, 2 if n in (0, 1, 10) else 1, at(0), payload(0, float(n * n))) for n in range(11)]
+    source = FolderStream(spark, str(tmp_path / "source"), SCHEMAS["sensor_messages"], max_files_per_batch=1)
+    for message in sent:
+        source.deliver(table(spark, "sensor_messages", [message]))
+    job = Monitor(spark, str(tmp_path / "job"), tiny_model(RECURRENT))
+    job.catch_up(source)
+
+    frames = [{"message_id": n, "asset_id": asset_id, "ts": ts, "speed": n * n} for n, asset_id, ts, _ in sent]
+    expected = slow.scored(slow.series_of(frames, order=[], gate=None), slow.weights_of(vars(RECURRENT)), periods=3)
+    columns = ["message_id", "seq", "forecast"]
+    assert job.status.next_batch() == len(sent)
+    assert_same_rows(job.status.read().select(*columns), slow.pick(expected, *columns))
+
+
 def test_a_warm_start_reads_the_history_only_once(spark):
     histories = iter([history(spark, [(1, n, 1.0) for n in range(5)]), None])
 
