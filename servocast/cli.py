@@ -124,7 +124,7 @@ _OPTIONS = {
     "--asset-pattern": {"help": r"instead, a pattern that finds the robot in a path, such as 'cell_(\d+)'"},
     "--record-elements": {"nargs": "+", "default": RECORD_ELEMENTS, "help": "the XML elements that are records"},
     "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping when caught up"},
-    "--lateness": {"help": "forget frames that are older than this, such as '7 days'"},
+    "--lateness": {"help": "forget, and drop, frames that are older than this, such as '7 days'"},
     "--hidden": {"type": int, "nargs": "+", "default": _DEFAULTS.hidden_sizes, "help": "network sizes to try"},
     "--periods": {"type": int, "default": _DEFAULTS.periods, "help": "records in a window"},
     "--horizon": {"type": int, "default": _DEFAULTS.horizon, "help": "records to look ahead"},

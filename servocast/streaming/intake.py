@@ -78,7 +78,7 @@ class Deduplicator(StreamJob):
 
     A frame is known by its robot, file name and time, and the state holds just that and the id of
     its first message. By default frames are remembered for good; ``lateness``, such as ``"7 days"``,
-    bounds the state by forgetting frames that are older than that.
+    bounds the state: older frames are forgotten, and messages that late are dropped.
     """
 
     output_mode = "update"

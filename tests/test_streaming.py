@@ -8,8 +8,8 @@ from servocast.operators.incidents import alert_episodes
 from servocast.sources.catalog import SCHEMAS
 from servocast.sources.topic import FolderStream, FolderTopic
 from servocast.streaming.error_tracking import ErrorTracker
-from servocast.streaming.intake import Deduplicator, LogIngest
-from servocast.streaming.live_tables import TrendWindows
+from servocast.streaming.intake import Archiver, Deduplicator, LogIngest
+from servocast.streaming.live_tables import FrameAssembler, TrendWindows
 from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor
 from servocast.streaming.online_training import LearningMonitor
 from servocast.streaming.replay import replay
@@ -148,6 +148,31 @@ def test_a_lateness_limit_closes_old_windows(spark):
     assert column_of(job.table.read().orderBy("window_start"), "frames") == [1, 2]
 
 
+def test_a_lateness_limit_drops_old_messages_and_readings(spark, tmp_path):
+    arrivals = [[0, 9000], [9001], [1, 8000]]
+    clean = FolderTopic(spark, str(tmp_path))
+    deliveries = deliveries_of(spark, *[map(payload, batch) for batch in arrivals])
+    replay(deliveries, lambda folder: Deduplicator(spark, folder, clean, lateness="1 hour"))
+    assert sorted(column_of(clean.read(), "message_id")) == [0, 1, 100, 201]
+
+    records = [[(1, n, 1, at(n).isoformat(), SPEED, str(n)) for n in batch] for batch in arrivals]
+    deliveries = [table(spark, "tag_readings", batch) for batch in records]
+    job = replay(deliveries, lambda folder: FrameAssembler(spark, folder, lateness="1 hour"))
+    assert sorted(column_of(job.table.read(), "speed")) == [0, 8000, 9000, 9001]
+
+
+def test_a_job_with_an_interval_waits_for_a_topic_that_is_still_empty(spark, tmp_path):
+    topic, job = FolderTopic(spark, str(tmp_path / "topic")), Archiver(spark, str(tmp_path / "job"))
+    query = job.start(topic, interval="100 milliseconds")
+    try:
+        for delivery in deliveries_of(spark, speeds(1), speeds(2)):
+            topic.forward(delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(column_of(job.archive.read(), "total")) == [1, 2]
+
+
 def test_a_late_frame_joins_two_sessions(spark, tmp_path):
     deliveries = deliveries_of(spark, [payload(seconds) for seconds in (0, 60, 160, 400)], [payload(110), payload(390)])
     job = run_with_failures(tmp_path, deliveries, lambda folder: SessionTracker(spark, folder))
