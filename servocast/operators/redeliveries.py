@@ -52,13 +52,15 @@ def _probe_single_source(moments: DataFrame) -> DataFrame:
     A file that holds all of them can't be older than the first holder of any of them. So if the
     newest of the first holders has them all, no file shares more and no older file as many.
     """
-    seen = F.col("seen")
+    seen, common = F.col("seen"), F.col("holders") > 1
+    fingerprint = F.struct(*[F.bit_xor(F.when(common, F.xxhash64(F.lit(salt), "ts"))) for salt in (1, 2)])
     files = moments.groupBy(*_FILE).agg(
         F.count("*").alias("frames"),
         F.count_if(seen).alias("seen_frames"),
         F.max(F.when(seen, F.col("first_file"))).alias("source"),
         F.max_by("ts", F.when(seen, F.col("holders"))).alias("busiest_ts"),
-        F.struct(*[F.bit_xor(F.xxhash64(F.lit(salt), "ts")) for salt in (1, 2)]).alias("fingerprint"),
+        F.count_if(common).alias("common_frames"),
+        fingerprint.alias("fingerprint"),
     )
     return (
         join_lookup(moments, files, _FILE, salts=1)
@@ -71,10 +73,11 @@ def _probe_single_source(moments: DataFrame) -> DataFrame:
 
 def _best_sources(moments: DataFrame, files: DataFrame) -> DataFrame:
     """The ``original_file_id`` of the files that are not settled."""
-    # A file that an earlier one contains, or equals, can never be the answer.
+    # A file can never be the answer if an earlier one has all that it has in common with others.
+    # That is so if it is settled and passes nothing on, or if their 128-bit fingerprints are equal.
     rivals = (
-        files.where(~F.col("settled") | (F.col("seen_frames") < F.col("frames")))
-        .groupBy("asset_id", "frames", "fingerprint")
+        files.where(~F.col("settled") | (F.col("seen_frames") < F.col("common_frames")))
+        .groupBy("asset_id", "common_frames", "fingerprint")
         .agg(F.min("file_id").alias("file_id"))
     )
     rival_moments = _held_by_source(moments.join(rivals, _FILE, "left_semi"))

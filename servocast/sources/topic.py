@@ -50,7 +50,7 @@ def _source_file(rows: DataFrame) -> Column:
 
 def _files(segment: Folder) -> list[Folder]:
     """A segment's files in the order of the partitions that they were written from."""
-    names = sorted(segment.names_descending("part-"), key=lambda name: int(name.split("-")[1]))
+    names = sorted(segment.names_descending("part-"), key=lambda name: (int(name.split("-")[1]), name))
     return [segment.child(name) for name in names]
 
 

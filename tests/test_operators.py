@@ -57,12 +57,15 @@ def test_tails_are_the_same_with_and_without_the_rank_limit(spark, threshold):
     assert sorted(tails) == [(1, 9, 10, 1.0), (1, 10, 10, 0.0), (2, 1, 1, 5.0)]
 
 
-def test_redeliveries_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("share_with_own_moment", [0.0, 0.5])
+def test_redeliveries_equal_a_comparison_of_all_pairs(spark, share_with_own_moment):
     rng = random.Random(3)
     moments = {}
     for file_id in range(300):
         own = {rng.randrange(file_id // 3 + 4) for _ in range(rng.randint(1, 6))} | ({0} if file_id % 3 else set())
         moments[file_id] = rng.choice([own, own, moments.get(rng.randrange(file_id + 1), own)])
+    for file_id in rng.sample(sorted(moments), int(share_with_own_moment * len(moments))):
+        moments[file_id] = moments[file_id] | {1000 + file_id}
 
     expected = []
     for file_id, own in moments.items():
