@@ -18,24 +18,26 @@ from servocast.jobs.ingest import publish_history
 from servocast.jobs.train import TrainingSettings, train_from_exports
 from servocast.model.store import ModelStore, UnusableModelError
 from servocast.model.training import NoTrainingBlocksError, TrainingDivergedError
+from servocast.operators.incidents import latest_reports
 from servocast.plans.listing import all_plans
 from servocast.session import build_session
 from servocast.sources.files import XmlLogFolder, asset_from_path, read_csv_lines
 from servocast.sources.topic import FolderTopic, KafkaTopic, Topic
 from servocast.sources.xml_logs import RECORD_ELEMENTS
-from servocast.storage.tables import SnapshotTable
+from servocast.storage.tables import AppendTable, SnapshotTable
 from servocast.streaming.intake import Deduplicator, LogIngest
-from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor
+from servocast.streaming.monitor import STATUS_SCHEMA, AlertNotifier, EventTimeMonitor, Monitor
 from servocast.streaming.online_training import LearningMonitor
 
 MONITORS = {"arrival": Monitor, "event-time": EventTimeMonitor, "notify": AlertNotifier, "learn": LearningMonitor}
 
 
-def _topic(spark: SparkSession, address: str) -> Topic:
+def _topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
-    return FolderTopic(spark, address)
+        options = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), options)
+    return FolderTopic(spark, address, batch_limit)
 
 
 def _asset_id(args: Namespace) -> Column:
@@ -56,7 +58,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def dedupe(spark: SparkSession, args: Namespace) -> None:
     """Copy each frame of a topic to a clean topic exactly once."""
     job = Deduplicator(spark, args.folder, FolderTopic(spark, args.clean_topic), args.lateness)
-    job.start(_topic(spark, args.topic), args.every).awaitTermination()
+    job.start(_topic(spark, args.topic, args.batch_limit), args.every).awaitTermination()
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -89,7 +91,14 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     )
     if args.warm_start:
         job.warm_start(spark.read.parquet(args.warm_start))
-    job.start(_topic(spark, args.topic), args.every).awaitTermination()
+    job.start(_topic(spark, args.topic, args.batch_limit), args.every).awaitTermination()
+
+
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Print a monitor's report on the latest record of each robot."""
+    records = AppendTable(spark, f"{args.folder}/status", STATUS_SCHEMA).read()
+    for report in latest_reports(records, Band(*args.band)).orderBy("asset_id").toLocalIterator():
+        print(f"Robot {report.asset_id}\n{report.message}\n")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +133,7 @@ _OPTIONS = {
     "--asset-pattern": {"help": r"instead, a pattern that finds the robot in a path, such as 'cell_(\d+)'"},
     "--record-elements": {"nargs": "+", "default": RECORD_ELEMENTS, "help": "the XML elements that are records"},
     "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping when caught up"},
+    "--batch-limit": {"type": int, "help": "the most files, or Kafka messages, to take in one micro-batch"},
     "--lateness": {"help": "forget, and drop, frames that are older than this, such as '7 days'"},
     "--hidden": {"type": int, "nargs": "+", "default": _DEFAULTS.hidden_sizes, "help": "network sizes to try"},
     "--periods": {"type": int, "default": _DEFAULTS.periods, "help": "records in a window"},
@@ -141,11 +151,12 @@ _OPTIONS = {
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     ingest: "--logs --topic --folder --asset-id --asset-pattern --record-elements --every",
     publish: "--history --topic",
-    dedupe: "--topic --clean-topic --folder --lateness --every",
+    dedupe: "--topic --clean-topic --folder --lateness --every --batch-limit",
     merge: "--history --exports --folder --asset-id --asset-pattern",
     train: "--exports --models --folder --asset-id --asset-pattern --hidden --periods --horizon --epochs --seed"
     " --train-on-holdout",
-    monitor: "--topic --models --folder --step --band --mode --all-channels --warm-start --every",
+    monitor: "--topic --models --folder --step --band --mode --all-channels --warm-start --every --batch-limit",
+    status: "--folder --band",
     backfill: "--history --models --folder --step --band",
     query: "name --data --output",
 }

@@ -24,6 +24,13 @@ def status_reports(log: DataFrame, band: Band = SAFE_BAND) -> DataFrame:
     )
 
 
+def latest_reports(status: DataFrame, band: Band = SAFE_BAND) -> DataFrame:
+    """The ``message`` on each robot's latest record in a monitor's status table."""
+    latest = status.groupBy("asset_id").agg(F.max(F.struct("seq", "total", "forecast")).alias("record"))
+    message = status_message(F.col("record.seq"), F.col("record.total"), F.col("record.forecast"), band)
+    return latest.select("asset_id", message.alias("message"))
+
+
 def chart_points(log: DataFrame) -> DataFrame:
     """Two whole-number points per line: the observed total, and the forecast or 0 in warm-up."""
     return log.dropDuplicates(["run_id", "seq"]).select(

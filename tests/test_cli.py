@@ -22,7 +22,7 @@ def write_export(folder):
     (folder / "export.csv").write_text("\n".join([f"TimeStamp,{SPEED}", *lines]))
 
 
-def test_train_ingest_and_monitor(spark, tmp_path, run):
+def test_train_ingest_and_monitor(spark, tmp_path, run, capsys):
     write_export(tmp_path / "exports")
     run("train --exports ~/exports --models ~/models --folder ~/training --hidden 3 --periods 4 --epochs 2")
     assert spark.read.parquet(str(tmp_path / "training" / "holdout")).count() == 4
@@ -32,12 +32,17 @@ def test_train_ingest_and_monitor(spark, tmp_path, run):
         records = [(at(3 * file + n).isoformat(), SPEED, "5") for n in range(3)]
         (tmp_path / "logs" / "cell_7" / f"{file}.xml").write_text(xml_log(*records))
         run(r"ingest --logs ~/logs --topic ~/topic --folder ~/ingest --asset-pattern cell_(\d+)")
-        run("dedupe --topic ~/topic --clean-topic ~/clean --folder ~/dedupe")
+        run("dedupe --topic ~/topic --clean-topic ~/clean --folder ~/dedupe --batch-limit 2")
         run("monitor --topic ~/clean --models ~/models --folder ~/monitor --band 1000 2000")
 
     status = spark.read.parquet(str(tmp_path / "monitor" / "status")).where("asset_id = 7").orderBy("seq")
     assert column_of(status, "status") == ["warmup"] * 3 + ["alert"] * 3
 
+    run("status --folder ~/monitor --band 1000 2000")
+    report = capsys.readouterr().out.strip().splitlines()
+    assert report[:2] == ["Robot 7", "Metric at time 6: 5.00"]
+    assert report[-1].endswith("Alert Sent!")
+
 
 def test_commands_on_stored_history(spark, tmp_path, run, awkward_dir):
     history = f"--history {awkward_dir}/sensor_history.parquet"
