@@ -21,11 +21,20 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(sizes)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would hold its peak while the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows, so that each part holds about ``max_bytes`` of a non-null text column."""
+    # Arrow's own allocator keeps freed pages to itself, beside those that NumPy gets from the system's.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         for start, stop in portions(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch.slice(start, stop - start)
+        release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

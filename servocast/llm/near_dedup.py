@@ -28,7 +28,7 @@ from servocast.llm.shingles import band_keys, first_reachable, overlaps, shingle
 from servocast.llm.shuffles import id_and_text, lookup, pin, sized, with_group_totals
 from servocast.operators.execution import compute_partitions
 
-_PORTION_BYTES = 4 * 2**20
+_PORTION_BYTES = 2 * 2**20
 # A document fills one place in a block, and one more for so many of its shingles.
 _SHINGLES_PER_PLACE = 512
 # Beyond so many blocks, shuffling a neighbourhood's shingles once costs less than sending it to every block.

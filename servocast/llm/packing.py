@@ -24,8 +24,8 @@ from servocast.operators.ordering import number_rows
 
 SEQUENCE_TOKENS = 2048
 
-_PORTION_BYTES = 32 * 2**20
-_OUTPUT_BYTES = 2 * 2**20
+_PORTION_BYTES = 16 * 2**20
+_OUTPUT_BYTES = 2**20
 _CALL_BYTES = 2**11
 _SPACE = 0x20
 # Bytes with which no white space starts: all but the ASCII controls, the space and four UTF-8 lead bytes.
@@ -44,33 +44,51 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
-def _ids_by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array) -> Iterator[pa.ListArray]:
-    """The texts' ids in consecutive portions, with each distinct word tokenized only once."""
+def _small_portions(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[start:stop] for start, stop in portions(np.diff(raw_bytes(texts)[1]), _OUTPUT_BYTES))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For every offset up to the end, whether a word starts there with its space. No token spans such a place."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == _SPACE) & _STARTS_WORD[data[1:]]
+    return starts
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all the texts, and where among them each text starts and the last ends."""
     data, offsets = raw_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == _SPACE) & _STARTS_WORD[data[1:]]
+    is_cut = _word_starts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words, first_words = cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
-    del is_cut, cuts
+    return cut_bytes(data, cuts).cast(pa.binary()), np.searchsorted(cuts, offsets)
 
-    spellings, word_offsets = words.dictionary.cast(pa.large_string()), raw_bytes(words.dictionary)[1]
+
+def _tokenize_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Each word's ids. The words are tokenized as running text and told apart again by their bytes."""
+    data, offsets = raw_bytes(words)
+    runs_on = _word_starts(data)[offsets] & (np.diff(offsets // _CALL_BYTES, prepend=-1) == 0)
     ids = [np.zeros(0, np.uint32)]
-    for start, stop in portions(np.diff(word_offsets), _CALL_BYTES):
-        some = [spellings[start:stop].to_pylist()]
-        (encoding,) = tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)
+    for text in cut_bytes(data, offsets[~runs_on]).cast(pa.large_string()):
+        (encoding,) = tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
         ids.append(np.array(encoding.ids, np.uint32))
     ids = np.concatenate(ids)
-    word_ids = pa.ListArray.from_arrays(
-        np.searchsorted(starts_of(token_bytes[ids]), word_offsets).astype(np.int32), ids
-    )
-    for start, stop in portions(np.diff(offsets), _OUTPUT_BYTES):
-        yield ids_of_texts(word_ids, words.indices, first_words[start : stop + 1])
+    return pa.ListArray.from_arrays(np.searchsorted(starts_of(token_bytes[ids]), offsets).astype(np.int32), ids)
+
+
+def _ids_by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array) -> Iterator[pa.ListArray]:
+    """The texts' ids in consecutive portions, with each distinct word tokenized only once."""
+    words, first_words = zip(*map(_split_words, _small_portions(texts)))
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    word_ids, done = _tokenize_words(tokenizer, token_bytes, words.dictionary), 0
+    for firsts in first_words:
+        yield ids_of_texts(word_ids, words.indices, done + firsts)
+        done += firsts[-1]
 
 
 def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    for start, stop in portions(np.diff(raw_bytes(texts)[1]), _OUTPUT_BYTES):
-        encodings = tokenizer.encode_batch_fast(texts[start:stop].to_pylist(), add_special_tokens=False)
+    for some in _small_portions(texts):
+        encodings = tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
         yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
 

@@ -19,7 +19,7 @@ from servocast.llm.batches import starts_of
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = 40
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**20
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

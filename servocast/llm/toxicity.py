@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from servocast.llm.batches import release_memory
 from servocast.llm.clause_grammar import FUNCTION_WORDS, Grammar, Symbol
 from servocast.llm.shuffles import id_and_text, pin, sized
 
@@ -34,7 +35,7 @@ MIN_PRECISION, MIN_EVIDENCE, TELLING_WORDS, MIN_DOCUMENTS = 0.5, 10.0, 3, 2
 
 _WORD = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
 _TOKEN = _WORD + r'|["“”„«»,:.!?;\n]'
-_MAX_REMEMBERED_WORDS = 2**19
+_MAX_REMEMBERED_WORDS = 2**16
 
 
 class _Lexicon(dict):
@@ -191,6 +192,7 @@ class ToxicityModel:
 
             for texts in batches:
                 yield pa.array([match(written.as_py()) for written in texts], kind)
+            release_memory()
 
         return F.arrow_udf(match_batches, "clauses long, weight double, tokens long")(text.cast("string"))
 
