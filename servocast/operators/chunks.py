@@ -10,12 +10,13 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from servocast.operators.execution import compute_partitions
+from servocast.storage.scratch import materialize
 
 CHUNK = "_chunk"
 IS_CONTEXT = "_is_context"
@@ -35,16 +36,27 @@ def overlapping_chunks(numbered: DataFrame, before: int = 0, after: int = 0, siz
     return copies.withColumn(IS_CONTEXT, F.col(CHUNK) != home)
 
 
-def map_chunks(chunks: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
-    """Run ``compute`` on each robot's chunks, sorted by ``seq``, and keep the columns of ``schema``."""
-    arrow_schema = to_arrow_schema(schema.toNullable())
+def map_chunks(
+    chunks: DataFrame, compute: Callable[..., pa.Table], schema: StructType, per_asset: DataFrame | None = None
+) -> DataFrame:
+    """Run ``compute`` on each robot's chunks, sorted by ``seq``, and keep the columns of ``schema``.
 
-    def apply(chunk: pa.Table) -> pa.Table:
+    With ``per_asset``, it also gets the robot's rows of that table, which travel once per chunk.
+    """
+    key, arrow_schema = ["asset_id", CHUNK], to_arrow_schema(schema.toNullable())
+
+    def conformed(result: pa.Table) -> pa.Table:
         # Times arrive labelled with the session's zone but must go back labelled as UTC.
-        return compute(chunk.sort_by("seq")).select(arrow_schema.names).cast(arrow_schema)
+        return result.select(arrow_schema.names).cast(arrow_schema)
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        return rows.repartition(compute_partitions(chunks.sparkSession), *key).groupBy(*key)
 
-    spread = chunks.repartition(compute_partitions(chunks.sparkSession), "asset_id", CHUNK)
-    return spread.groupBy("asset_id", CHUNK).applyInArrow(apply, schema.toNullable())
+    if per_asset is None:
+        return grouped(chunks).applyInArrow(lambda chunk: conformed(compute(chunk.sort_by("seq"))), schema.toNullable())
+    wanted = materialize(chunks.select(*key).distinct().toDF(*key))
+    both = grouped(chunks).cogroup(grouped(per_asset.join(wanted, "asset_id")))
+    return both.applyInArrow(lambda chunk, own: conformed(compute(chunk.sort_by("seq"), own)), schema.toNullable())
 
 
 def without_context(chunk: pa.Table) -> pa.Table:

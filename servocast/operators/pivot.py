@@ -12,10 +12,11 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from servocast.channels import CHANNELS, TAG_PREFIX, TAGS
 from servocast.functions.values import channel_name, is_bad_text
-from servocast.operators.execution import evaluate_once
+from servocast.operators.execution import evaluate_once, small_table
 from servocast.operators.ordering import number_rows, with_stretch
 from servocast.operators.readings import timed_readings, valued_readings
 
@@ -30,14 +31,13 @@ def _last_values(columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def _pivot_per_file(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    usable = readings.where(~is_bad_text(F.col("tag_value"), F.col("number")))
-    return usable.groupBy(*FRAME_KEYS).agg(*_last_values(columns)).fillna(0.0, list(columns))
+def _usable_readings(records: DataFrame) -> DataFrame:
+    return valued_readings(records).where(~is_bad_text(F.col("tag_value"), F.col("number")))
 
 
 def pivot_per_file(records: DataFrame) -> DataFrame:
     """One frame per file and instant. The last record of a tag wins, and missing values are 0."""
-    return _pivot_per_file(valued_readings(records), CHANNELS)
+    return _usable_readings(records).groupBy(*FRAME_KEYS).agg(*_last_values(CHANNELS)).fillna(0.0, list(CHANNELS))
 
 
 def channel_numbers(records: DataFrame) -> DataFrame:
@@ -77,20 +77,33 @@ def pivot_all_tags(records: DataFrame) -> DataFrame:
     """Like :func:`pivot_per_file`, with a column for every tag in the data.
 
     A column's exact tag is in its metadata under ``tag``. As with any pivot in Spark, more tags
-    than ``spark.sql.pivotMaxValues`` are an error.
+    than ``spark.sql.pivotMaxValues`` are an error. A reading costs the same however many tags there
+    are: readings are reduced to cells, and only a finished frame is spread over the columns.
     """
     most = int(records.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = timed_readings(records).select("tag_name").distinct().head(most + 1)
     if len(found) > most:
         raise ValueError(f"more than {most} distinct tags; raise spark.sql.pivotMaxValues to pivot them")
     names = column_names([row.tag_name for row in found])
-    readings = valued_readings(records).drop("channel")
-    if not names:
-        return readings.select(*FRAME_KEYS)
-
-    readings = evaluate_once(readings, channel=F.array_position(F.lit(list(names)), F.col("tag_name")) - 1)
-    described = [F.col(name).alias(name, metadata={"tag": tag}) for tag, name in names.items()]
-    return _pivot_per_file(readings, list(names.values())).select(*FRAME_KEYS, *described)
+    places = small_table(records.sparkSession, enumerate(names), "place int, tag_name string")
+
+    def with_zeros_before(cell: Column, index: Column) -> Column:
+        skipped = cell["place"] - F.coalesce(F.get("cells", index - 1)["place"] + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(0.0), skipped), cell["number"])
+
+    frames = (
+        _usable_readings(records)
+        .join(F.broadcast(places), "tag_name")
+        .groupBy(*FRAME_KEYS, "place")
+        .agg(F.max_by("number", "record_no").alias("number"))
+        .groupBy(*FRAME_KEYS)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "number"))).alias("cells"))
+    )
+    wide = evaluate_once(frames, numbers=F.flatten(F.transform("cells", with_zeros_before))).selectExpr(
+        *FRAME_KEYS, *[f"coalesce(get(numbers, {place}), 0D) AS {name}" for place, name in enumerate(names.values())]
+    )
+    described = [StructField(name, DoubleType(), metadata={"tag": tag}) for tag, name in names.items()]
+    return wide.to(StructType([*frames.select(*FRAME_KEYS).schema, *described]))
 
 
 def zero_fill_report(records: DataFrame) -> DataFrame:

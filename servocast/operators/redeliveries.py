@@ -3,12 +3,13 @@
 Pairing all files that share a moment would be quadratic in the number of copies. Instead, each file
 is tested against the one earlier file that could be the source of all its repeated moments, which
 settles copies, excerpts and split moments with one lookup per moment. Only files that are pieced
-together from several others are compared more widely, and never with mere copies.
+together from several others are compared more widely, and of all the files that are alike in their
+busy moments, such as those of stuck clocks, only with the first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servocast.operators.execution import join_lookup
@@ -53,14 +54,11 @@ def _probe_single_source(moments: DataFrame) -> DataFrame:
     newest of the first holders has them all, no file shares more and no older file as many.
     """
     seen, common = F.col("seen"), F.col("holders") > 1
-    fingerprint = F.struct(*[F.bit_xor(F.when(common, F.xxhash64(F.lit(salt), "ts"))) for salt in (1, 2)])
     files = moments.groupBy(*_FILE).agg(
         F.count("*").alias("frames"),
         F.count_if(seen).alias("seen_frames"),
         F.max(F.when(seen, F.col("first_file"))).alias("source"),
-        F.max_by("ts", F.when(seen, F.col("holders"))).alias("busiest_ts"),
         F.count_if(common).alias("common_frames"),
-        fingerprint.alias("fingerprint"),
     )
     return (
         join_lookup(moments, files, _FILE, salts=1)
@@ -71,32 +69,52 @@ def _probe_single_source(moments: DataFrame) -> DataFrame:
     )
 
 
-def _best_sources(moments: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``original_file_id`` of the files that are not settled."""
-    # A file can never be the answer if an earlier one has all that it has in common with others.
-    # That is so if it is settled and passes nothing on, or if their 128-bit fingerprints are equal.
-    rivals = (
-        files.where(~F.col("settled") | (F.col("seen_frames") < F.col("common_frames")))
-        .groupBy("asset_id", "common_frames", "fingerprint")
+def _nominations(moments: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of a file that is not settled and an earlier ``source``, among which is the file's best source.
+
+    Moments fall into tiers by the logarithm of their number of holders. Take the lowest tier in which a
+    file shares a moment with its best source: all files that equal the source from that tier up share at
+    least as much, so the source is the first of them. In each tier, only such firsts are nominated.
+    """
+    tier = F.floor(F.log2("holders")).alias("tier")
+    # A file that is settled and passes nothing on has nothing in common with others that its source lacks.
+    rivals = files.where(~F.col("settled") | (F.col("seen_frames") < F.col("common_frames")))
+    offered = moments.join(rivals, _FILE, "left_semi").select(*_FILE, "ts", tier)
+    from_the_top = Window.partitionBy(*_FILE).orderBy(F.desc("tier"))
+    halves = {f"hash_{salt}": F.xxhash64(F.lit(salt), "ts") for salt in (1, 2)}
+    firsts = (
+        offered.groupBy(*_FILE, "tier")
+        .agg(*[F.bit_xor(half).alias(name) for name, half in halves.items()])
+        .withColumns({name: F.bit_xor(name).over(from_the_top) for name in halves})
+        .groupBy("asset_id", "tier", *halves)
         .agg(F.min("file_id").alias("file_id"))
     )
-    rival_moments = _held_by_source(moments.join(rivals, _FILE, "left_semi"))
-
-    # A file's busiest moment, such as that of a stuck clock, nominates only its first holder: any
-    # other file that shares just this moment loses to that one.
-    repeated = moments.where("seen").join(files.where(~F.col("settled")).select(*_FILE, "busiest_ts"), _FILE)
-    is_busiest = F.col("ts") == F.col("busiest_ts")
-    votes = (
-        repeated.where(~is_busiest)
-        .join(rival_moments, _MOMENT)
-        .where(F.col("source") < F.col("file_id"))
-        .unionByName(repeated.where(is_busiest).withColumns({"source": F.col("first_file"), "shared": F.lit(0)}))
-        .groupBy(*_FILE, "source", F.col("busiest_ts").alias("ts"))
-        .agg(F.sum("shared").alias("votes"))
+    nominees = materialize(_held_by_source(offered.join(firsts, [*_FILE, "tier"], "left_semi")))
+    repeated = moments.where("seen").join(files.where(~F.col("settled")), _FILE, "left_semi")
+    return repeated.join(nominees, _MOMENT).where(F.col("source") < F.col("file_id")).select(*_FILE, "source")
+
+
+def _best_sources(moments: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``original_file_id`` of the files that are not settled; a pair is compared from its smaller file."""
+    common, sizes = moments.where("holders > 1"), files.select(*_FILE, "common_frames")
+    pairs = (
+        _nominations(common, files)
+        .distinct()
+        .join(sizes, _FILE)
+        .join(sizes.toDF("asset_id", "source", "source_frames"), ["asset_id", "source"])
+        .selectExpr(
+            *_FILE,
+            "source",
+            "if(common_frames <= source_frames, file_id, source) AS smaller",
+            "if(common_frames <= source_frames, source, file_id) AS larger",
+        )
     )
-    shared = F.col("votes") + F.coalesce("shared", F.lit(0))
+    held = common.select(*_FILE, "ts")
     return (
-        votes.join(_held_by_source(moments), [*_MOMENT, "source"], "left")
+        pairs.join(held.toDF("asset_id", "smaller", "ts"), ["asset_id", "smaller"])
+        .join(held.toDF("asset_id", "larger", "ts"), ["asset_id", "larger", "ts"], "left_semi")
+        .groupBy(*_FILE, "source")
+        .count()
         .groupBy(*_FILE)
-        .agg(F.min_by("source", F.struct(-shared, "source")).alias("original_file_id"))
+        .agg(F.min_by("source", F.struct(-F.col("count"), "source")).alias("original_file_id"))
     )

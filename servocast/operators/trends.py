@@ -5,21 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servocast.channels import CHART_CHANNELS, TRAINING_INPUTS, Inputs
 from servocast.functions.times import floor_time
 from servocast.functions.values import finite, is_idle, row_total
-from servocast.operators.chunks import map_chunks, overlapping_chunks, without_context
 
 GRAINS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 
-# The point between two chunks is always kept, so longer chunks thin better.
-_THINNING_CHUNK_ROWS = 8192
-
 
 def trend_points(
     history: DataFrame, channels: Sequence[str] = CHART_CHANNELS, inputs: Inputs = TRAINING_INPUTS
@@ -71,55 +65,3 @@ def roll_up_trends(history: DataFrame, channels: Sequence[str] = CHART_CHANNELS)
             (F.sum("sum") / F.sum("points")).alias("mean"),
         )
     )
-
-
-def _shortcuts(values: np.ndarray, tolerance: float) -> list[int]:
-    """For each position, a bit mask of the later ones that a line can join within the tolerance.
-
-    Every skipped point narrows the range of slopes that the line may have. All positions look one
-    point farther at a time, and drop out when their range is empty.
-    """
-    count = len(values)
-    masks = np.zeros((count, count // 8 + 1), dtype=np.uint8)
-    starts, least, most = np.arange(count), np.full(count, -np.inf), np.full(count, np.inf)
-    for run in range(1, count):
-        still_open = (least <= most) & (starts + run < count)
-        starts, least, most = starts[still_open], least[still_open], most[still_open]
-        if not len(starts):
-            break
-        slopes = (values[starts + run] - values[starts]) / run
-        masks[starts[(run == 1) | ((least <= slopes) & (slopes <= most))], run // 8] |= 1 << run % 8
-        least, most = np.maximum(least, slopes - tolerance / run), np.minimum(most, slopes + tolerance / run)
-    return [int.from_bytes(mask.tobytes(), "little") << start for start, mask in enumerate(masks)]
-
-
-def _fewest_points(values: np.ndarray, tolerance: float) -> list[int]:
-    """A shortest chain of such lines from the first value to the last (Imai and Iri, 1988)."""
-    shortcuts = _shortcuts(values, tolerance)
-    previous, reached, queue = {}, 1, [0]
-    for start in queue:
-        fresh = shortcuts[start] & ~reached
-        reached |= fresh
-        while fresh:
-            end = fresh.bit_length() - 1
-            fresh ^= 1 << end
-            previous[end] = start
-            queue.append(end)
-
-    chain = [len(values) - 1]
-    while chain[-1] > 0:
-        chain.append(previous[chain[-1]])
-    return chain[::-1]
-
-
-def thin_series(series: DataFrame, tolerance: float, chunk_rows: int = _THINNING_CHUNK_ROWS) -> DataFrame:
-    """Keep few enough points to draw, such that the line over ``seq`` is within ``tolerance`` of all.
-
-    Chunks share their end points and each keeps the fewest points possible.
-    """
-
-    def thin_chunk(chunk: pa.Table) -> pa.Table:
-        return without_context(chunk.take(_fewest_points(chunk["total"].to_numpy(), tolerance)))
-
-    points = series.select("asset_id", "seq", "ts", "total")
-    return map_chunks(overlapping_chunks(points, after=1, size=chunk_rows), thin_chunk, points.schema)

@@ -7,16 +7,17 @@ import numpy as np
 import pytest
 
 from servocast.channels import CHANNELS, TAG_PREFIX, WIRE_INPUTS
+from servocast.operators import redeliveries
 from servocast.operators.correlation import correlate_channels
 from servocast.operators.execution import small_table
 from servocast.operators.pivot import column_names, pivot_all_tags
 from servocast.operators.redeliveries import find_redeliveries
 from servocast.operators.series import holdout_examples, series_tails, sliding_windows, training_blocks
-from servocast.operators.trends import thin_series
+from servocast.operators.thinning import thin_series
 from servocast.sources.catalog import CHANNEL_COLUMNS
 from tests.support import brute_force as slow
 from tests.support.builders import SPEED, at, history, series, table
-from tests.support.compare import assert_same_rows, column_of, rows_of
+from tests.support.compare import column_of, rows_of
 from tests.support.settings import setting
 
 
@@ -77,6 +78,27 @@ def test_redeliveries_equal_a_comparison_of_all_pairs(spark, share_with_own_mome
     assert sorted(find_redeliveries(table(spark, "tag_readings", records)).collect()) == expected
 
 
+def test_stuck_times_do_not_make_redeliveries_quadratic(spark, monkeypatch):
+    joined, nominate = [], redeliveries._nominations
+    monkeypatch.setattr(redeliveries, "_nominations", lambda *args: joined.append(nominate(*args)) or joined[-1])
+    times = {file_id: [file_id, file_id + 1, *([-1, -2] if file_id % 2 else [])] for file_id in range(2000)}
+    records = [(file_id, n, 1, at(n).isoformat(), SPEED, "1") for file_id, own in times.items() for n in own]
+    found = find_redeliveries(table(spark, "tag_readings", records)).select("file_id", "original_file_id").collect()
+    assert dict(found) == {file_id: 1 if file_id % 2 and file_id > 1 else file_id - 1 for file_id in range(1, 2000)}
+    assert joined[0].count() <= len(records)
+
+
+def test_many_tags_are_pivoted_with_a_single_aggregate(spark):
+    records = [(1, n, 1, at(n % 2).isoformat(), f"tag {n % 301:03}", str(n)) for n in range(400)]
+    frames = pivot_all_tags(table(spark, "tag_readings", records))
+    last = {(n % 2, n % 301): n for n in range(400)}
+    assert [row[3:] for row in frames.orderBy("ts").collect()] == [
+        tuple(last.get((ts, tag), 0) for tag in range(301)) for ts in (0, 1)
+    ]
+    assert frames.schema[-1].metadata == {"tag": "tag 300"}
+    assert frames._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
 def test_tags_that_differ_only_in_case_get_distinct_columns():
     names = column_names([f"{TAG_PREFIX}Speed", f"{SPEED} ", SPEED, "speed 2"])
     assert list(names.values()) == ["speed", "tag_speed", "tag_speed_2", "tag_speed_2_2"]
@@ -107,7 +129,35 @@ def test_thinning_keeps_the_fewest_points_of_each_chunk(spark):
     assert kept == {asset_id: slow.fewest_points(values, 40.0) for asset_id, values in totals.items()}
 
 
-def test_thinned_chunks_share_their_end_points(spark):
-    thinned = thin_series(series(spark, {1: range(21), 2: range(20)}), 1.0, chunk_rows=10)
-    expected = [{"asset_id": asset_id, "seq": seq} for asset_id, last in [(1, 21), (2, 20)] for seq in (1, 11, last)]
-    assert_same_rows(thinned.select("asset_id", "seq"), expected)
+def zigzag(length, *calm_at):
+    totals = 100 + 35.0 * (-1) ** np.arange(length)
+    totals[list(calm_at)] = 100
+    return totals
+
+
+def thinned(spark, totals, **options):
+    """The number of points kept per robot, after checking that their lines are within the tolerance."""
+    kept = slow.grouped(rows_of(thin_series(series(spark, totals), 40.0, **options)), "asset_id")
+    for asset_id, values in totals.items():
+        places = sorted(row["seq"] - 1 for row in kept[asset_id])
+        assert (places[0], places[-1], len(set(places))) == (0, len(values) - 1, len(places))
+        assert np.abs(np.interp(range(len(values)), places, values[places]) - values).max() <= 40 + 1e-6
+    return {asset_id: len(rows) for asset_id, rows in kept.items()}
+
+
+def test_a_line_may_span_any_number_of_chunks(spark):
+    assert thinned(spark, {1: zigzag(30_000, 0, -1), 2: np.arange(4097.0)}) == {1: 2, 2: 2}
+
+
+def test_thinning_over_several_levels_stays_close_to_the_fewest_points(spark):
+    rng = np.random.default_rng(0)
+    totals = {
+        1: np.concatenate([[900, -900] * 3, zigzag(1500, 0, -1) + np.arange(1500), [900], zigzag(700, 2, 333, -3)]),
+        2: zigzag(2000, *range(3, 2000, 77)),
+        3: np.concatenate([rng.uniform(70, 130, 300), zigzag(1200), rng.uniform(70, 130, 101)]),
+        4: np.cumsum(rng.normal(0, 25, 1601)),
+        5: rng.uniform(-39, 39, 1500),
+        6: np.linspace(-30, 30, 1700) ** 2,
+    }
+    for asset_id, count in thinned(spark, totals, chunk_rows=100).items():
+        assert count <= 2 * slow.fewest_points(totals[asset_id].tolist(), 40.0), asset_id
