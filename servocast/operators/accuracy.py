@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.functions.times import utc_day_number
 from servocast.functions.values import finite
+from servocast.operators.chunks import CHUNK, overlapping_chunks
 from servocast.operators.execution import join_lookup
+from servocast.operators.ordering import number_rows
 from servocast.operators.profiles import BODY_ACCURACY
 from servocast.storage.scratch import materialize
 
@@ -83,6 +85,32 @@ def error_drift(log: DataFrame, days: int = 7) -> DataFrame:
     ).withColumn("drift", F.try_divide("mse", "prior_mse"))
 
 
+def unusual_errors(log: DataFrame, memory: int = 100, factor: float = 8.0, band: Band = SAFE_BAND) -> DataFrame:
+    """The lines whose residual exceeds ``factor`` times the median size of the ``memory`` before it in their run."""
+    run, size = ["asset_id", "run_id"], F.abs("residual")
+    numbered = number_rows(
+        _pairs(log).select(*run, "target_seq", "target_ts", "actual", "residual"), run, ["target_seq"]
+    )
+    earlier = Window.partitionBy(*run, CHUNK).orderBy("seq").rowsBetween(-memory, -1)
+    # A chunk's borrowed rows are too early in it to have a full memory, so only its own are judged.
+    return (
+        overlapping_chunks(numbered, before=memory)
+        .withColumn("sizes", F.collect_list(size).over(earlier))
+        .where(F.size("sizes") == memory)
+        .select(
+            "run_id",
+            F.col("target_seq").alias("seq"),
+            "asset_id",
+            F.col("target_ts").alias("ts"),
+            F.col("actual").alias("metric"),
+            "residual",
+            F.get(F.sort_array("sizes"), (memory - 1) // 2).alias("usual_error"),
+            (~band.excludes(F.col("actual"))).alias("in_band"),
+        )
+        .where(size > factor * F.col("usual_error"))
+    )
+
+
 def error_intervals(log: DataFrame, coverage: float = 0.9) -> DataFrame:
     """Per robot, the approximate central range of the errors and the exact count that it covers."""
     errors = materialize(_pairs(log).select("asset_id", "residual"))

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from servocast.channels import TRAINING_CHANNELS, TRAINING_INPUTS
 from servocast.functions.values import is_idle
 from servocast.jobs.history import export_in_time_order
-from servocast.operators import profiles, recording
+from servocast.operators import profiles, recording, sessions
 from servocast.operators.correlation import autocorrelate, correlate_channels
 from servocast.operators.series import to_points
-from servocast.operators.trends import roll_up_trends, thin_series, trend_points
+from servocast.operators.thinning import thin_series
+from servocast.operators.trends import roll_up_trends, trend_points
 from servocast.plans.inputs import history, stored_series
 from servocast.storage.scratch import scratch_folder
 
@@ -39,6 +40,16 @@ def idle_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return recording.idle_stretches(history(spark, data_dir))
 
 
+def resample_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every robot's latest values at each whole second of its sessions, so that a period is the same time for all."""
+    return sessions.resample(history(spark, data_dir))
+
+
+def cycle_length_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's cycle length against the robot's first, to see a machine slow down before it breaches the band."""
+    return sessions.cycle_drift(history(spark, data_dir))
+
+
 def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four charted channels and the total against time, as one long table."""
     return trend_points(history(spark, data_dir))

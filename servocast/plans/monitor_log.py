@@ -60,6 +60,11 @@ def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.error_drift(_log(spark, data_dir))
 
 
+def residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that miss their forecast by far more than usual, which shows faults inside the safe band too."""
+    return accuracy.unusual_errors(_log(spark, data_dir))
+
+
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall that alerts would have with a band up to 200 tighter or wider."""
     return accuracy.sweep_band(_log(spark, data_dir), BAND_MARGINS)

@@ -27,6 +27,9 @@ _PLACEHOLDERS = {
     "tag_rows": ", ".join(f"({place}, '{name}', '{TAGS[name]}')" for place, name in enumerate(CHANNELS)),
     "pivoted": ", ".join(f"max(number) FILTER (channel = '{name}') AS {name}" for name in CHANNELS),
     "zero_filled": ", ".join(f"coalesce({name}, 0) AS {name}" for name in CHANNELS),
+    "carried_forward": ", ".join(
+        f"last_value(if(isfinite({name}), {name}, NULL) IGNORE NULLS) OVER so_far AS {name}" for name in CHANNELS
+    ),
     "instant_of_time_stamp": r"""CASE WHEN regexp_full_match(time_stamp,
         '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?')
         THEN try_cast(time_stamp || if(regexp_matches(time_stamp, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ)
