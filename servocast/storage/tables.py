@@ -7,6 +7,7 @@ after a restart is recognised by its number and skipped. A table has one writer
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice, takewhile
 
@@ -61,26 +62,41 @@ class _BatchFolders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.load(paths, self._format, self.schema, **self._options)
 
-    def _write(self, rows: DataFrame, batch: int | None) -> bool:
-        next_batch = self.next_batch()
-        if batch is not None and batch < next_batch:
-            return False
+    def _write(self, rows: DataFrame, batch: int) -> None:
         conformed = rows.selectExpr(*self.schema.names).to(self.schema)
-        with self.folder.commit(_batch_name(next_batch if batch is None else batch)) as staging:
+        with self.folder.commit(_batch_name(batch)) as staging:
             conformed.write.save(staging.path, self._format, **self._options)
-        return True
 
 
 class AppendTable(_BatchFolders):
-    """A table that only grows, such as an archive, a status log or a quarantine."""
+    """A table that only grows, such as an archive, a status log or a quarantine.
+
+    Appending never lists the table, so it costs the same however long a job has been running.
+    """
 
     def append(self, rows: DataFrame, batch: int | None = None) -> bool:
-        """Add rows as the given batch, or as the next one. False if that batch was written before."""
-        return self._write(rows, batch)
+        """Add rows as the given batch, or under a free number. False if that batch was written before."""
+        if batch is not None and self._has(batch):
+            return False
+        self._write(rows, self._free_batch() if batch is None else batch)
+        return True
 
     def read(self) -> DataFrame:
         """All rows of the table."""
-        return self.read_batches(self.batches())
+        if not self.folder.exists():
+            return self.read_batches([])
+        return self.spark.read.load(
+            self.folder.path, self._format, self.schema, recursiveFileLookup=True, **self._options
+        )
+
+    def _has(self, batch: int) -> bool:
+        return self.folder.child(_batch_name(batch)).exists()
+
+    def _free_batch(self) -> int:
+        bound = 1
+        while self._has(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda batch: not self._has(batch))
 
 
 class SnapshotTable(_BatchFolders):
@@ -91,9 +107,12 @@ class SnapshotTable(_BatchFolders):
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Make ``rows`` the table's content. False if the given batch was written before."""
-        written = self._write(rows, batch)
+        next_batch = self.next_batch()
+        if batch is not None and batch < next_batch:
+            return False
+        self._write(rows, next_batch if batch is None else batch)
         self.folder.expire_own_commits(keep=_SNAPSHOTS_KEPT)
-        return written
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from servocast.operators.execution import small_table
+from servocast.storage.folders import Folder
 from servocast.storage.scratch import checkpoint_folder, materialize, scratch_folder
 from servocast.storage.tables import AppendTable, SnapshotTable, UpsertTable
 
@@ -29,6 +30,17 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert content(table.read()) == [("a", "0"), ("a", "1")]
 
 
+def test_appending_does_not_list_the_table(spark, tmp_path, monkeypatch):
+    for batch in range(20):
+        (tmp_path / f"batch={batch:010d}").mkdir()
+    monkeypatch.delattr(Folder, "names_descending")
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert [table.append(pairs(spark, a=str(batch)), batch) for batch in (19, 20, None, 21)] == [
+        False, True, True, False
+    ]
+    assert content(table.read()) == [("a", "20"), ("a", "None")]
+
+
 def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     failing = spark.range(4).select(F.col("id").alias("key"), F.assert_true(F.col("id") < 3).alias("value"))
