@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -13,14 +15,27 @@ _VALID_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+
 MICROSECOND_TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def parse_time(text: Column) -> Column:
+def _parse_formatted(text: Column, pattern: str) -> Column:
+    if re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+
+
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """The instant of an ISO 8601 date and time, cut to microseconds, or null if it is not valid.
 
-    Date and time may be separated by ``T`` or a space. A time without a zone is in UTC.
+    Date and time may be separated by ``T`` or a space. Other texts are tried against ``formats``,
+    Spark patterns such as ``M/d/yyyy HH:mm:ss``, in turn. A time without a zone is in UTC.
     """
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_VALID_TIME), zoned.try_cast("timestamp_ltz"))
+    standard = F.when(text.rlike(_VALID_TIME), zoned.try_cast("timestamp_ltz"))
+    return F.coalesce(standard, *[_parse_formatted(text, pattern) for pattern in formats])
+
+
+def utc_text(ts: Column, pattern: str = MICROSECOND_TEXT_OPTIONS["timestampFormat"]) -> Column:
+    """An instant as text in UTC, by default as ISO 8601; ``date_format`` would use the session's zone."""
+    return F.when(ts.isNotNull(), F.to_csv(F.struct(ts), {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}))
 
 
 def micros(duration: timedelta) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from servocast.sources.archive import LOSSLESS_CSV
 from servocast.sources.catalog import CHANNEL_COLUMNS
 from servocast.sources.csv_history import is_good_line
 from servocast.sources.wire import valid_frames
-from servocast.storage.tables import UpsertTable
+from servocast.storage.tables import SnapshotTable, UpsertTable
 
 _FRAME = ["asset_id", "ts"]
 
@@ -25,6 +27,17 @@ def _winners(frames: DataFrame, *priority: str) -> DataFrame:
     return frames.groupBy(*_FRAME).agg(winner.alias("frame")).select(*_FRAME, "frame.*")
 
 
+def load_exports(
+    lines: DataFrame, folder: str, time_formats: Sequence[str] = (), extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the table ``frames`` with the good lines of CSV exports, quarantine the others, and read it back."""
+    parsed = scan_exports(lines, f"{folder}/quarantine", time_formats, extra_columns)
+    frames = parsed.where(is_good_line()).drop("verdict")
+    table = SnapshotTable(lines.sparkSession, f"{folder}/frames", frames.schema.toNullable().toDDL())
+    table.replace(frames)
+    return table.read()
+
+
 class FrameTable:
     """One frame per robot and time, kept up to date from CSV exports.
 
@@ -49,9 +62,9 @@ class FrameTable:
         # In time order, so that a load can skip the row groups outside its own period.
         self._table.upsert(stored.sortWithinPartitions("ts"), batch=0)
 
-    def merge_exports(self, lines: DataFrame) -> None:
+    def merge_exports(self, lines: DataFrame, time_formats: Sequence[str] = ()) -> None:
         """Merge the good data lines of CSV exports, in one commit, and quarantine the others."""
-        good = scan_exports(lines, self.quarantine_dir).where(is_good_line())
+        good = scan_exports(lines, self.quarantine_dir, time_formats).where(is_good_line())
         first_us, last_us = good.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
         if first_us is None:
             return

@@ -15,7 +15,7 @@ from servocast.jobs.quarantine import Quarantine
 from servocast.sources.catalog import SCHEMAS
 from servocast.sources.topic import Topic
 from servocast.sources.wire import encode_frame
-from servocast.sources.xml_logs import RECORD_ELEMENTS, check_logs, explode_frames, is_rejected, pivoted_frames
+from servocast.sources.xml_logs import LogFormat, check_logs, explode_frames, is_rejected, pivoted_frames
 from servocast.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,10 @@ LEDGER_SCHEMA = (
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The number of messages that were published, and a ``ledger`` with one row per file."""
+    """The number of messages that were published, their ``frames``, and a ``ledger`` with one row per file."""
 
     published: int
+    frames: DataFrame
     ledger: DataFrame
 
 
@@ -42,7 +43,7 @@ def ingest_logs(
     logs: DataFrame,
     topic: Topic,
     quarantine_dir: str,
-    record_elements: Sequence[str] = RECORD_ELEMENTS,
+    log_format: LogFormat = LogFormat(),
     order: Sequence[str] = BY_ARRIVAL,
     origin: tuple[str, int] | None = None,
 ) -> IngestReport:
@@ -52,7 +53,7 @@ def ingest_logs(
     passes its name and batch number as ``origin``, so that repeating a batch repeats no write.
     """
     files = materialize(
-        check_logs(logs, record_elements).select(
+        check_logs(logs, log_format).select(
             "file_id",
             "asset_id",
             "file_name",
@@ -76,7 +77,8 @@ def ingest_logs(
         F.max(row_total(CHANNELS)).alias("max_total"),
     )
     outcomes = files.select("file_id", "asset_id", "file_name", is_rejected().alias("rejected"))
-    return IngestReport(published, outcomes.join(sent, ["file_id", "file_name"], "left").fillna(0, ["messages"]))
+    ledger = outcomes.join(sent, ["file_id", "file_name"], "left").fillna(0, ["messages"])
+    return IngestReport(published, frames, ledger)
 
 
 def publish_history(history: DataFrame, topic: Topic) -> int:

@@ -6,6 +6,8 @@ quarantine table, which keeps the raw text and the reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ class Quarantine:
         the rows are compared with those that are there already.
         """
         rows = checked.where(rejected).withColumnRenamed("verdict", "reason")
-        if batch is None and self._table.next_batch() > 0:
+        if batch is None and self._table.folder.exists():
             rows = rows.select(*self._table.schema.names).subtract(self.read())
         self._table.append(rows, batch)
 
@@ -51,9 +53,11 @@ def scan_logs(logs: DataFrame, quarantine_dir: str) -> DataFrame:
     return files.select("file_id", "asset_id", "file_name", F.inline("raw_records"))
 
 
-def scan_exports(lines: DataFrame, quarantine_dir: str) -> DataFrame:
+def scan_exports(
+    lines: DataFrame, quarantine_dir: str, time_formats: Sequence[str] = (), extra_columns: Sequence[str] = ()
+) -> DataFrame:
     """The parsed data lines of CSV exports. Those that are not good also go to the quarantine."""
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(parse_lines(lines, time_formats, extra_columns))
     Quarantine(lines.sparkSession, quarantine_dir, LINE_SCHEMA).add(parsed, ~is_good_line())
     return parsed.drop("line")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from servocast.channels import CHANNELS
 from servocast.functions.times import micros_between
 from servocast.operators.ordering import sort_into_slices, with_earlier_max
-from servocast.sources.wire import WIRE_FIELDS, decode_messages
+from servocast.sources.wire import decode_messages
 from servocast.storage.scratch import materialize
 
 
@@ -16,14 +16,13 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """Each message's verdict and, for JSON objects, how far its fields stray from the wire schema."""
     is_object = F.col("verdict").isin("valid", "bad_time")
     missing = len(CHANNELS) - F.size(F.array_compact(F.array(*CHANNELS)))
-    extra = F.size(F.array_except(F.json_object_keys("payload"), F.lit(list(WIRE_FIELDS))))
-    return decode_messages(messages).select(
+    return decode_messages(messages, count_extra=True).select(
         "message_id",
         "asset_id",
         "verdict",
         "ts",
         F.when(is_object, missing).alias("missing_channels"),
-        F.when(is_object, extra).alias("extra_fields"),
+        "extra_fields",
     )
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, TAGS
+from servocast.functions.arrays import bind
 from servocast.functions.times import parse_time
 from servocast.functions.values import (
     channel_index,
@@ -18,19 +21,40 @@ from servocast.functions.values import (
 from servocast.operators.execution import evaluate_once, join_lookup
 from servocast.sources.wire import TIME_FIELD
 
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+
+
+def split_fields(line: Column, quoting: Column) -> Column:
+    """The fields of a line. Where ``quoting`` holds, one in double quotes may contain anything, quotes doubled."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    return F.when(quoting & line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
 
-def header_layout(header_line: Column) -> Column:
+def _index_in(names: Column, name: Column | str) -> Column:
+    return (F.array_position(names, name) - 1).cast("int")
+
+
+def header_layout(header_line: Column, quoting: bool = False) -> Column:
     """A header's column ``names``, and the index of the ``time`` and of the ``tags``; -1 if absent."""
-    names = F.split(header_line, ",")
 
-    def index_of(name: Column) -> Column:
-        return (F.array_position(names, name) - 1).cast("int")
+    def layout(names: Column) -> Column:
+        return F.struct(
+            names.alias("names"),
+            _index_in(names, TIME_FIELD).alias("time"),
+            F.transform(F.lit(list(TAGS.values())), lambda tag: _index_in(names, tag)).alias("tags"),
+            F.lit(quoting).alias("quoting"),
+        )
 
-    return F.struct(
-        names.alias("names"),
-        index_of(F.lit(TIME_FIELD)).alias("time"),
-        F.transform(F.lit(list(TAGS.values())), index_of).alias("tags"),
-    )
+    return bind(split_fields(header_line, F.lit(quoting)), layout)
+
+
+def _line_fields() -> Column:
+    return split_fields(F.col("line"), F.col("layout.quoting"))
 
 
 def data_lines(files: DataFrame) -> DataFrame:
@@ -44,17 +68,19 @@ def data_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, time_formats: Sequence[str] = (), extra_columns: Sequence[str] = ()) -> DataFrame:
     """Give each data line a ``verdict`` and, if that is ``good``, its ``ts`` and channels.
 
     The verdict is the first that applies of ``field_count``, ``bad_time``, ``bad_value`` and
-    ``good``. The text of a ``line`` is kept only where it is not good.
+    ``good``. The text of a ``line`` is kept only where it is not good. Times may also be written in
+    the Spark patterns ``time_formats``. The texts under any ``extra_columns`` come in the struct ``extra``.
     """
     fields, cells, numbers = F.col("_fields"), F.col("_cells"), F.col("_numbers")
-    rows = evaluate_once(lines, _fields=F.split("line", ","))
+    rows = evaluate_once(lines, _fields=_line_fields())
+    extra = F.struct(*[F.get(fields, _index_in(F.col("layout.names"), name)).alias(name) for name in extra_columns])
     rows = evaluate_once(rows, _cells=F.transform("layout.tags", lambda index: F.get(fields, index)))
     rows = evaluate_once(
-        rows, _ts=parse_time(F.get(fields, "layout.time")), _numbers=F.transform(cells, parse_number)
+        rows, _ts=parse_time(F.get(fields, "layout.time"), time_formats), _numbers=F.transform(cells, parse_number)
     )
     verdict = (
         F.when(F.size(fields) != F.size("layout.names"), "field_count")
@@ -62,7 +88,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.array_contains(F.zip_with(cells, numbers, is_bad_text), True), "bad_value")
         .otherwise("good")
     )
-    return evaluate_once(rows, verdict=verdict).selectExpr(
+    return evaluate_once(rows, verdict=verdict).withColumn("extra", extra).selectExpr(
         "file_id",
         "line_no",
         "asset_id",
@@ -70,6 +96,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "if(verdict = 'good', _ts, NULL) AS ts",
         *[f"if(verdict = 'good', _numbers[{index}], NULL) AS {name}" for index, name in enumerate(CHANNELS)],
         "if(verdict = 'good', NULL, line) AS line",
+        *(["extra"] if extra_columns else []),
     )
 
 
@@ -84,7 +111,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     ``left_out`` marks the sensor columns that a sum over "all floating-point columns" would miss:
     those with only whole numbers and those with a stray text.
     """
-    cell, fields = F.col("cell"), F.split("line", ",")
+    cell, fields = F.col("cell"), _line_fields()
     cells = lines.where(F.size(fields) == F.size("layout.names")).select(
         "file_id", "layout.names", F.posexplode(fields).alias("index", "cell")
     )

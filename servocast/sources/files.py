@@ -1,46 +1,86 @@
 """XML logs and CSV exports that lie in a folder as plain files.
 
 Files don't say which robot they come from, so the caller gives an ``asset_id`` expression, usually
-:func:`asset_from_path`. A file's ``file_id`` rises with its modification time.
+:func:`asset_from_path`. Unless an expression is given for it too, ``file_id`` rises with a file's
+modification time.
 """
 
 from __future__ import annotations
 
+import codecs
+import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from servocast.operators.execution import join_lookup
+from servocast.operators.execution import evaluate_once, join_lookup
+from servocast.operators.ordering import SLICE, with_earlier_max
 from servocast.sources.csv_history import header_layout
+from servocast.storage.scratch import materialize
 
 _PATH_HASH_BITS = 21
 _LAYOUT_BYTES = 2000
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_DECLARED_ENCODING = r"""\A<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)"""
+# The first bytes that give an encoding away: byte order marks, and a "<" in two bytes.
+_SIGNATURES = {
+    codecs.BOM_UTF32_LE: "utf-32",
+    codecs.BOM_UTF32_BE: "utf-32",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+    b"<\0": "utf-16-le",
+    b"\0<": "utf-16-be",
+}
 
-def asset_from_path(pattern: str) -> Column:
+
+def number_from_path(pattern: str, meaning: str) -> Column:
     """The number that the first group of ``pattern`` finds in a file's path; an error if none."""
     path = F.col("_metadata.file_path")
-    asset_id = F.regexp_extract(path, pattern, 1).try_cast("long")
-    return F.coalesce(asset_id, F.raise_error(F.concat(F.lit("no asset id in the path "), path)))
+    number = F.regexp_extract(path, pattern, 1).try_cast("long")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit(f"no {meaning} in the path "), path)))
+
+
+def asset_from_path(pattern: str) -> Column:
+    """The robot that the first group of ``pattern`` finds in a file's path."""
+    return number_from_path(pattern, "asset id")
 
 
-def _file_columns(asset_id: Column) -> list[Column]:
+def _file_columns(asset_id: Column, file_id: Column | None) -> list[Column]:
     path, landed_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    path_hash = F.pmod(F.xxhash64(path), F.lit(1 << _PATH_HASH_BITS))
+    if file_id is None:
+        path_hash = F.pmod(F.xxhash64(path), F.lit(1 << _PATH_HASH_BITS))
+        file_id = F.shiftleft(F.unix_millis(landed_at), _PATH_HASH_BITS) + path_hash
     return [
-        (F.shiftleft(F.unix_millis(landed_at), _PATH_HASH_BITS) + path_hash).alias("file_id"),
+        file_id.alias("file_id"),
         asset_id.cast("long").alias("asset_id"),
         F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         landed_at.alias("landed_at"),
     ]
 
 
+def _decode_document(content: bytes) -> bytes | None:
+    """The document in UTF-8, or None if it is not in the encoding that it claims."""
+    declared = re.match(_DECLARED_ENCODING.encode(), content)
+    signed = (encoding for signature, encoding in _SIGNATURES.items() if content.startswith(signature))
+    try:
+        return content.decode(next(signed, declared[1].decode() if declared else "utf-8")).encode()
+    except (UnicodeError, LookupError):
+        return None
+
+
+def _decode_documents(contents: pa.Array) -> pa.Array:
+    return pa.array([content and _decode_document(content) for content in contents.to_pylist()], pa.string())
+
+
 @dataclass(frozen=True, eq=False)
 class XmlLogFolder:
-    """The ``*.xml`` files below ``path``, one row each, shaped like the ``tag_logs`` table.
+    """The files below ``path`` that match ``names``, one row each, shaped like the ``tag_logs`` table.
 
+    A file is decoded as its byte order mark or declaration says; if that fails, its text is null.
     Move a file there only when it is complete. Spark doesn't read files of zero bytes, so they give
     no row.
     """
@@ -48,6 +88,8 @@ class XmlLogFolder:
     spark: SparkSession
     path: str
     asset_id: Column
+    file_id: Column | None = None
+    names: str = "*.xml"
 
     def read(self) -> DataFrame:
         """The files that are there now."""
@@ -58,38 +100,88 @@ class XmlLogFolder:
         return self._load(self.spark.readStream)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        documents = reader.text(self.path, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
-        return documents.select(*_file_columns(self.asset_id), F.col("value").alias("xml_text"))
+        files = reader.load(
+            self.path, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=self.names, recursiveFileLookup=True
+        )
+        text = F.try_validate_utf8(F.col("content").cast("string"))
+        is_utf8 = F.upper(F.regexp_extract(text, _DECLARED_ENCODING, 1)).isin("", "UTF-8") & ~text.contains("\0")
+        files = evaluate_once(
+            files.select(*_file_columns(self.asset_id, self.file_id), "content"), utf8=F.when(is_utf8, text)
+        )
+        recoded = F.arrow_udf(_decode_documents, "string")(F.when(F.col("utf8").isNull(), F.col("content")))
+        return files.withColumn("xml_text", F.coalesce("utf8", recoded)).drop("content", "utf8")
+
 
+def _without_return(column: str) -> Column:
+    line = F.col(column)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-def read_csv_lines(spark: SparkSession, path: str, asset_id: Column) -> DataFrame:
-    """The data lines of the ``*.csv`` files below ``path``, ready for ``parse_lines``.
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """One row per record, with its file's ``layout``. A line after an odd number of quotes continues a field."""
+    in_split = Window.partitionBy("file_name", SLICE).orderBy("line_no")
+    quotes_before = F.col("earlier_quotes") + F.sum("quotes").over(in_split) - F.col("quotes")
+    lines = materialize(
+        lines.withColumn("opens", F.when(~F.col("quoting") | (quotes_before % 2 == 0), F.col("line_no")))
+    )
+    records = materialize(
+        with_earlier_max(lines, ["file_name"], ["line_no"], opened=F.col("opens"))
+        .groupBy("file_name", "file_id", "asset_id", F.coalesce("opens", "opened").alias("first_line"))
+        .agg(F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]).alias("line"))
+        .withColumnRenamed("first_line", "line_no")
+    )
+    layout = header_layout(_without_return("line"), quoting=True)
+    headers = records.where("line_no = 1").select("file_name", layout.alias("layout"))
+    return join_lookup(records, headers, ["file_name"], row_bytes=_LAYOUT_BYTES)
+
+
+def read_csv_lines(
+    spark: SparkSession, path: str, asset_id: Column, file_id: Column | None = None, names: str = "*.csv"
+) -> DataFrame:
+    """The data lines of the files below ``path`` that match ``names``, ready for ``parse_lines``.
 
     Large files are read in parallel splits. A first pass finds each file's header and counts the
-    lines of each split, which tells the second pass every line's number.
+    lines and quotes of each split, which tells the second pass every line's number and whether it
+    begins inside a quoted field. A record of several lines has the number of its first. Lines are
+    shuffled only if there is such a record.
     """
-    text = spark.read.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     lines = text.select(
-        *_file_columns(asset_id),
-        F.col("_metadata.file_block_start").alias("split"),
+        *_file_columns(asset_id, file_id),
+        F.col("_metadata.file_block_start").alias(SLICE),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
     )
-    up_to_split = Window.partitionBy("file_name").orderBy("split")
-    splits = (
-        lines.groupBy("file_name", "split")
+    whole_file, split = Window.partitionBy("file_name"), ["file_name", SLICE]
+    up_to_split = whole_file.orderBy(SLICE)
+    splits = materialize(
+        lines.groupBy(*split)
         .agg(
             F.count("*").alias("lines"),
             F.max("position").alias("last_position"),
             F.min_by("line", "position").alias("first_line"),
+            F.sum("quotes").alias("all_quotes"),
+            F.max(F.col("quotes") % 2 == 1).alias("unbalanced"),
+            F.max(F.col("line").startswith('"') | F.col("line").contains(',"')).alias("quoting"),
+        )
+        .select(
+            *split,
+            F.first("first_line").over(up_to_split).alias("header"),
+            (F.sum("lines").over(up_to_split) - F.col("last_position")).alias("shift"),
+            (F.sum("all_quotes").over(up_to_split) - F.col("all_quotes")).alias("earlier_quotes"),
+            F.max("quoting").over(whole_file).alias("quoting"),
+            "unbalanced",
         )
-        .withColumn("header", F.first("first_line").over(up_to_split))
-        .withColumn("shift", F.sum("lines").over(up_to_split) - F.col("last_position"))
-        .select("file_name", "split", "shift", header_layout(F.col("header")).alias("layout"))
     )
+    line_no = F.col("position") + F.col("shift")
+    if splits.where("quoting AND unbalanced").isEmpty():
+        layouts = splits.select(*split, "shift", header_layout(_without_return("header"), quoting=True).alias("layout"))
+        records = join_lookup(lines, layouts, split, salts=1, row_bytes=_LAYOUT_BYTES).withColumn("line_no", line_no)
+    else:
+        numbered = join_lookup(lines, splits.drop("header"), split, salts=1).withColumn("line_no", line_no)
+        records = _join_continued_lines(numbered)
     return (
-        join_lookup(lines, splits, ["file_name", "split"], salts=1, row_bytes=_LAYOUT_BYTES)
-        .withColumn("line_no", F.col("position") + F.col("shift"))
+        records.select("file_id", "line_no", "asset_id", "layout", _without_return("line").alias("line"))
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
-        .select("file_id", "line_no", "asset_id", "layout", "line")
     )

@@ -7,22 +7,25 @@ A message has a ``message_id`` that rises in the order of its robot's messages,
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servocast.functions.times import MICROSECOND_TEXT_OPTIONS
-from servocast.operators.ordering import number_globally
+from servocast.operators.ordering import number_globally, number_rows
 from servocast.sources.catalog import SCHEMAS
 from servocast.storage.folders import Folder
-from servocast.storage.scratch import materialize
+from servocast.storage.scratch import scratch_folder
 
 MESSAGE_SCHEMA = f"{SCHEMAS['sensor_messages']}, file_id long"
 
 _SEGMENT_PREFIX = "segment_"
 
+# The most messages of one robot, some 300 MB, that one task sends to Kafka.
+KAFKA_SLICE_MESSAGES = 200_000
+
 
 class StreamSource(Protocol):
     """Anything that a streaming job can consume."""
@@ -153,9 +156,9 @@ class FolderTopic(FolderStream):
 class KafkaTopic:
     """A Kafka topic, reached through Spark's Kafka connector. Delivery is at least once.
 
-    Kafka keeps a key's order only within one producer, so each robot's messages are sent by one
-    task, after they have been encoded in parallel. Put the deduplicator in front of the monitor
-    to remove the repeats that retries cause.
+    Kafka keeps a key's order only within one producer. So messages are sorted and encoded in
+    parallel and then sent in slices, one after the other, each with a bounded number per robot. A
+    lost task repeats only its slice; the deduplicator removes such repeats in front of the monitor.
     """
 
     def __init__(
@@ -174,26 +177,38 @@ class KafkaTopic:
         self, rows: DataFrame, order: Sequence[str], payload: Column, origin: tuple[str, int] | None = None
     ) -> int:
         """Send one message per row, each robot's in the given order, and return their number."""
-        rows = materialize(rows)
-        self.to_records(rows, order, payload).write.save(format="kafka", topic=self.name, **self.options)
-        return rows.count()
+        slices, count = self.to_slices(rows, order, payload)
+        for records in slices:
+            records.write.save(format="kafka", topic=self.name, **self.options)
+        return count
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
         """Kafka records as messages.
 
-        A robot stays on one partition, so offsets give its order. Records without a numeric key
-        count as one robot per partition.
+        A robot stays on one partition, so offsets give its order. Every key that is no number
+        is a robot of its own, as are the keyless records of each partition. Those robots get
+        negative ids, which stay the same from run to run.
         """
+        key = F.col("key").cast("string")
+        named = F.when(key.isNotNull(), F.xxhash64(key).bitwiseOR(-(2**63)))
         return records.select(
             F.col("offset").alias("message_id"),
-            F.coalesce(F.col("key").cast("string").try_cast("long"), "partition").alias("asset_id"),
+            F.coalesce(key.try_cast("long"), named, -1 - F.col("partition")).alias("asset_id"),
             F.col("timestamp").alias("published_at"),
             F.col("value").cast("string").alias("payload"),
         )
 
     @staticmethod
-    def to_records(rows: DataFrame, order: Sequence[str], payload: Column) -> DataFrame:
-        """Rows as Kafka records that are keyed by robot and sorted for sending."""
-        records = rows.select(F.col("asset_id").cast("string").alias("key"), payload.alias("value"), *order)
-        return records.repartition("key").sortWithinPartitions(*order).select("key", "value")
+    def to_slices(
+        rows: DataFrame, order: Sequence[str], payload: Column, size: int = KAFKA_SLICE_MESSAGES
+    ) -> tuple[Iterator[DataFrame], int]:
+        """Slices of Kafka records with each robot's next ``size`` rows, sorted for sending, and the rows' count."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "outgoing")
+        numbered = number_rows(rows, ["asset_id"], order)
+        count, longest = numbered.agg(F.count("*"), F.max("seq")).first()
+        records = numbered.select(F.col("asset_id").cast("string").alias("key"), payload.alias("value"), "seq")
+        records.withColumn("slice", F.expr(f"(seq - 1) div {size}")).write.partitionBy("slice").parquet(folder)
+        stored = (spark.read.parquet(f"{folder}/slice={start // size}") for start in range(0, longest or 0, size))
+        return (part.repartition("key").sortWithinPartitions("seq").drop("seq") for part in stored), count

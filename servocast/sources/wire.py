@@ -1,11 +1,20 @@
-"""The wire record: one frame as a flat JSON object of ``filename``, ``TimeStamp`` and the tags."""
+"""The wire record: one frame as a flat JSON object of ``filename``, ``TimeStamp`` and the tags.
+
+Regular payloads are parsed once, in the JVM. Its parser also refuses sound JSON, for a field of the wrong
+type or for a very long number, name or nesting, so what it refuses is judged again by the standard library.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from servocast.channels import CHANNELS, TAGS
 from servocast.functions.arrays import bind
@@ -23,6 +32,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_STRING_OR_BRACKET = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}])', re.DOTALL)
 
 
 def encode_frame(time: str) -> Column:
@@ -38,58 +48,95 @@ def encode_frame(time: str) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false", **MICROSECOND_TEXT_OPTIONS})
 
 
-def _parse_object(payload: Column, tags: Sequence[str], value_type: str) -> Column:
-    """The payload's fields, or null unless it is one JSON object whose tags have ``value_type``.
+@built_once
+def _regular_record(channels: tuple[str, ...]) -> Column:
+    """The ``file_name``, ``time_stamp`` and channel ``values`` of a regular payload; null for all others.
 
-    ``from_json`` stops reading after the first value. Inside a wrapper it has to read on to the
-    ``complete`` field, so text that trails the object is noticed.
+    ``from_json`` stops reading after the first value. In a list it has to read on to a closing element,
+    so text that trails the object is noticed. The wrapper's field has a random name, which no payload
+    can imitate.
     """
-    fields = [f"{FILE_FIELD} variant", f"{TIME_FIELD} string", *[f"`{tag}` {value_type}" for tag in tags]]
-    schema = f"records array<struct<{', '.join(fields)}>>, complete boolean, corrupt string"
-    wrapped = F.concat(F.lit('{"records":['), payload, F.lit('],"complete":true}'))
-    return bind(
-        F.from_json(wrapped, schema, _STRICT_JSON),
-        lambda parsed: F.when(
-            parsed["corrupt"].isNull() & parsed["complete"] & (F.size(parsed["records"]) == 1),
-            F.get(parsed["records"], 0),
-        ),
-    )
+    tags, key = [TAGS[name] for name in channels], f"end_{uuid.uuid4().hex}"
+    fields = [f"{FILE_FIELD} variant", f"{TIME_FIELD} string", f"{key} boolean", *[f"`{tag}` double" for tag in tags]]
+    wrapped = F.concat(F.lit(f'{{"{key}":['), "payload", F.lit(f',{{"{key}":true}}]}}'))
 
+    def unwrap(parsed: Column) -> Column:
+        record = F.get(parsed[key], 0)
+        name = record[FILE_FIELD]
+        parts = F.struct(
+            F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).alias("file_name"),
+            record[TIME_FIELD].alias("time_stamp"),
+            F.array(*[record[tag] for tag in tags]).cast("array<double>").alias("values"),
+            F.lit(None).cast("int").alias("extra_fields"),
+        )
+        return F.when(parsed["corrupt"].isNull() & (F.size(parsed[key]) == 2) & F.get(parsed[key], 1)[key], parts)
+
+    return bind(F.from_json(wrapped, f"{key} array<struct<{', '.join(fields)}>>, corrupt string", _STRICT_JSON), unwrap)
+
+
+def _load_object(payload: str) -> dict | None:
+    """The fields of a strict JSON object, with numbers as floats, or None for any other text."""
+    # As an integer, NaN or Infinity is the error that strict JSON takes it for.
+    load = json.JSONDecoder(parse_int=float, parse_constant=int).decode
+    levels: list[list[str]] = [[]]
+    try:
+        # Nested values are checked one by one, innermost first, so that no depth exhausts the stack.
+        for piece in _STRING_OR_BRACKET.split(payload):
+            if piece in ("[", "{"):
+                levels.append([])
+            levels[-1].append(piece)
+            if piece in ("]", "}") and len(levels) > 2:
+                load("".join(levels.pop()))
+                levels[-1].append("[]")
+        record = load("".join(levels[0] + levels[1])) if len(levels) == 2 else None
+    except ValueError:
+        return None
+    return record if isinstance(record, dict) else None
 
-@built_once
-def _parse_record(channels: tuple[str, ...]) -> Column:
-    """The ``file_name``, ``time_stamp`` and channel ``values`` of a JSON object; null for other payloads."""
-    payload, tags = F.col("payload"), [TAGS[name] for name in channels]
 
-    def fields(record: Column, values: Column) -> Column:
-        name = record[FILE_FIELD]
-        file_name = F.when(F.schema_of_variant(name) == "STRING", name.cast("string"))
-        parts = F.struct(file_name.alias("file_name"), record[TIME_FIELD].alias("time_stamp"), values.alias("values"))
-        return F.when(record.isNotNull(), parts)
-
-    def from_numbers(record: Column) -> Column:
-        return fields(record, F.array(*[record[tag] for tag in tags]).cast("array<double>"))
-
-    def from_any_values(record: Column) -> Column:
-        # As JSON text a string keeps its quotes, so only true numbers survive the cast.
-        values = F.array(*[record[tag] for tag in tags]).cast("array<variant>")
-        return fields(record, F.transform(values, lambda value: F.to_json(value).try_cast("double")))
-
-    # Only the few payloads that fail the typed parse pay for the slower, tolerant one.
-    return F.coalesce(
-        bind(_parse_object(payload, tags, "double"), from_numbers),
-        bind(_parse_object(payload, tags, "variant"), from_any_values),
+@built_once
+def _any_record(channels: tuple[str, ...]) -> Column:
+    """Like :func:`_regular_record`, whose result is in ``_regular``, but for every JSON object."""
+    kind = pa.struct(
+        {
+            "file_name": pa.string(),
+            "time_stamp": pa.string(),
+            "values": pa.list_(pa.float64()),
+            "extra_fields": pa.int32(),
+        }
     )
 
+    def parts(record: dict) -> tuple:
+        texts, values = map(record.get, (FILE_FIELD, TIME_FIELD)), (record.get(TAGS[name]) for name in channels)
+        return (
+            *(text.encode(errors="replace") if isinstance(text, str) else None for text in texts),
+            [value if isinstance(value, float) else None for value in values],
+            len(record.keys() - WIRE_FIELDS),
+        )
+
+    def read(payloads: pa.Array) -> pa.Array:
+        records = (_load_object(payload) if payload else None for payload in payloads.to_pylist())
+        return pa.array([None if record is None else parts(record) for record in records], kind)
+
+    doubtful = F.when(F.col("_regular").isNull(), F.col("payload"))
+    return F.coalesce("_regular", F.arrow_udf(read, from_arrow_type(kind))(doubtful))
+
 
-def decode_messages(messages: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+def decode_messages(messages: DataFrame, channels: Sequence[str] = CHANNELS, count_extra: bool = False) -> DataFrame:
     """Add each message's ``verdict``, ``file_name``, ``time_stamp`` text, ``ts`` and the given channels.
 
     The verdict is the first that applies of ``empty``, ``not_object``, ``bad_time`` and ``valid``.
     A channel is null unless its field is a finite JSON number. No payload makes the job fail.
+    ``count_extra`` adds ``extra_fields``, the number of an object's names that the wire record lacks.
     """
     payload, record = F.col("payload"), F.col("_record")
-    parsed = evaluate_once(messages, _record=_parse_record(tuple(channels)))
+    parsed = evaluate_once(messages, _regular=_regular_record(tuple(channels)))
+    parsed = evaluate_once(parsed, _record=_any_record(tuple(channels)))
+    if count_extra:
+        extra = F.array_size(F.array_except(F.json_object_keys(payload), F.lit(list(WIRE_FIELDS))))
+        parsed = parsed.withColumn(
+            "extra_fields", F.when(record.isNotNull(), F.coalesce(record["extra_fields"], extra))
+        )
     parsed = evaluate_once(parsed, ts=parse_time(record["time_stamp"]), _values=F.transform(record["values"], finite))
     verdict = (
         F.when(payload.isNull() | (payload == ""), "empty")
@@ -103,6 +150,7 @@ def decode_messages(messages: DataFrame, channels: Sequence[str] = CHANNELS) ->
         "_record.file_name",
         "_record.time_stamp",
         "ts",
+        *["extra_fields"] * count_extra,
         *[f"_values[{index}] AS {channel}" for index, channel in enumerate(channels)],
     )
 

@@ -2,25 +2,35 @@
 
 A document is a single row, so it is parsed, checked and pivoted where it is read, with array
 functions. Turning logs into frames needs no shuffle.
+
+Ordinary documents are parsed once, in the JVM. Spark's reader overlooks the case of names, turns nested
+markup into text and knows no entities, so a document that it refuses or could misread is parsed by the
+standard library instead.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from xml.etree.ElementTree import TreeBuilder
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from servocast.channels import CHANNELS, TAGS
 from servocast.functions.arrays import array_sum, bind, sorted_distinct, split_runs
 from servocast.functions.reuse import built_once
-from servocast.functions.times import parse_time
+from servocast.functions.times import parse_time, utc_text
 from servocast.functions.values import is_bad_text, parse_number
 from servocast.operators.execution import evaluate_once
 
 RECORD_ELEMENTS = ("Row", "Sample")
 FIELD_ELEMENTS = {"time_stamp": "TimeStamp", "tag_name": "TagName", "tag_value": "TagValue"}
-REJECTED_VERDICTS = ("malformed", "bad_value", "conflict")
+REJECTED_VERDICTS = ("malformed", "bad_time", "bad_value", "conflict")
 
 _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
@@ -28,36 +38,48 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# What XML allows around the root element: white space, comments and processing instructions.
-_MISC = r"(?:[ \t\r\n]++|<!--.*?-->|<\?.*?\?>)*+"
-_FINAL_END_TAG = rf"(?s)</[^<>]++>{_MISC}\z"
-_MARKUP = r"""(?s)<!\[CDATA\[.*?]]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-_CHILDLESS_DOCUMENT = rf"(?s)\A{_MISC}<[^<>]+/>{_MISC}\z"
+
+@dataclass(frozen=True)
+class LogFormat:
+    """How a fleet's controllers write their logs.
+
+    Without ``record_elements``, every child of the root is a record. With ``time_formats``, times may
+    also be written in those Spark patterns, and all are passed on as ISO 8601 in UTC. With
+    ``require_times``, a file that has records but no readable time is rejected rather than empty.
+    """
+
+    record_elements: tuple[str, ...] = RECORD_ELEMENTS
+    time_formats: tuple[str, ...] = ()
+    require_times: bool = False
+
+
+def _any_of(names: Sequence[str]) -> str:
+    return rf"(?:{'|'.join(map(re.escape, names))})[\s/>]"
 
 
 def _with_end_marker(document: Column) -> Column:
-    """The document with an ``EndOfLog`` element before its final end tag.
+    """The document with an ``EndOfLog`` element before its final end tag; null if more follows that tag.
 
     ``from_xml`` stops reading at the end of the root. It meets the marker only if that tag closes
     the root, that is, if no damage or second document trails it.
     """
-    marker = "<EndOfLog>end</EndOfLog>"
     tail = F.substring_index(document, "</", -1)
-    inserted = F.overlay(document, F.lit(marker), F.length(document) - F.length(tail) - 1, F.lit(0))
-    # Only documents with an unusual ending pay for a search through the whole text.
-    searched = F.regexp_replace(document, _FINAL_END_TAG, f"{marker}$0")
-    return F.when(tail.rlike(r"\A\w+>[ \t\r\n]*\z"), inserted).otherwise(searched)
+    marked = F.overlay(document, F.lit("<EndOfLog>end</EndOfLog>"), F.length(document) - F.length(tail) - 1, F.lit(0))
+    return F.when(tail.rlike(r"\A[^<>]+>[ \t\r\n]*\z"), marked)
 
 
 @built_once
-def _parse_records(record_elements: tuple[str, ...]) -> Column:
-    """The non-empty records of ``xml_text`` as an array of texts, or null if it is malformed."""
-    text = F.col("xml_text")
-    record = ", ".join(f"{element} string" for element in FIELD_ELEMENTS.values())
-    fields = [f"`{element}` array<struct<{record}>>" for element in record_elements]
-    schema = ", ".join([*fields, "EndOfLog string", "corrupt string"])
+def _ordinary_records(record_elements: tuple[str, ...]) -> Column:
+    """The non-empty records of ``xml_text`` as an array of texts, or null unless the JVM is sure of them."""
+    text, names, fields = F.col("xml_text"), record_elements or RECORD_ELEMENTS, tuple(FIELD_ELEMENTS.values())
+    record = ", ".join(f"{element} string" for element in fields)
+    schema = ", ".join([*(f"`{name}` array<struct<{record}>>" for name in names), "EndOfLog string", "corrupt string"])
     document = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
+    lookalike = rf"<(?!/|{_any_of(names + fields)})(?iu){_any_of([*names, *fields, 'EndOfLog', 'corrupt', '!DOCTYPE'])}"
+    # Java's parser overlooks a forbidden "]]>" in text if it straddles the parser's buffer.
+    is_ordinary = ~text.contains("]]>") & ~text.rlike(lookalike)
+
     def texts(raw: Column) -> Column:
         return F.struct(
             *[F.when(raw[element] != "", raw[element]).alias(name) for name, element in FIELD_ELEMENTS.items()]
@@ -66,24 +88,70 @@ def _parse_records(record_elements: tuple[str, ...]) -> Column:
     def has_text(raw: Column) -> Column:
         return F.coalesce(*[raw[name] for name in FIELD_ELEMENTS]).isNotNull()
 
-    # Java's parser overlooks a forbidden "]]>" in text if it straddles the parser's buffer.
-    stray_bracket = document.contains("]]>") & F.regexp_replace(document, _MARKUP, " ").contains("]]>")
+    def records(children: Column) -> Column:
+        found = F.array_compact(F.concat(*[children[element] for element in fields]))
+        is_sure = ~F.concat_ws("", found).contains("<")
+        if not record_elements:
+            is_sure &= F.size(found) == F.regexp_count(text, F.lit(f"<{_any_of(fields)}"))
+        return F.when(is_sure, F.filter(F.transform(children, texts), has_text))
+
+    def if_complete(root: Column) -> Column:
+        children = F.flatten(F.array_compact(F.array(*[root[name] for name in names])))
+        return F.when(root["corrupt"].isNull() & root["EndOfLog"].isNotNull(), bind(children, records))
+
+    return bind(F.from_xml(F.when(is_ordinary, _with_end_marker(document)), schema, _XML_OPTIONS), if_complete)
+
+
+def _read_records(document: str, record_elements: Sequence[str]) -> list[tuple] | None:
+    """The non-empty records of any document, or None if it is malformed or needs an external entity."""
+    tree, parser, unresolved = TreeBuilder(), expat.ParserCreate(), []
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    parser.ExternalEntityRefHandler = lambda *_: 0
+    parser.SkippedEntityHandler = lambda name, _: unresolved.append(name)
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return None
+    children = (child for child in tree.close() if not record_elements or child.tag in record_elements)
+    fields = ({field.tag: field.text or None for field in child} for child in children)
+    records = (tuple(map(found.get, FIELD_ELEMENTS.values())) for found in fields)
+    return None if unresolved else [record for record in records if any(record)]
 
-    def records(root: Column) -> Column:
-        complete = root["EndOfLog"].isNotNull() | document.rlike(_CHILDLESS_DOCUMENT)
-        well_formed = root["corrupt"].isNull() & complete & ~stray_bracket
-        children = F.flatten(F.array_compact(F.array(*[root[element] for element in record_elements])))
-        return F.when(well_formed, F.filter(F.transform(children, texts), has_text))
 
-    return bind(F.from_xml(_with_end_marker(document), schema, _XML_OPTIONS), records)
+@built_once
+def _all_records(record_elements: tuple[str, ...]) -> Column:
+    kind = pa.list_(pa.struct(dict.fromkeys(FIELD_ELEMENTS, pa.string())))
+
+    def read(documents: pa.Array) -> pa.Array:
+        return pa.array(
+            [_read_records(text, record_elements) if text else None for text in documents.to_pylist()], kind
+        )
+
+    doubtful = F.when(F.col("_ordinary").isNull(), F.col("xml_text"))
+    return F.coalesce("_ordinary", F.arrow_udf(read, from_arrow_type(kind))(doubtful))
 
 
 def parse_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS) -> DataFrame:
     """Add ``raw_records``: the ``time_stamp``, ``tag_name`` and ``tag_value`` texts of each record.
 
-    It is null for a malformed file. Texts are unescaped but not trimmed, and null if empty.
+    It is null for a malformed file. A field's text is what precedes its first child element, if it has
+    any. Texts are unescaped but not trimmed, and null if empty.
     """
-    return evaluate_once(logs, raw_records=_parse_records(tuple(record_elements)))
+    tried = evaluate_once(logs, _ordinary=_ordinary_records(tuple(record_elements)))
+    return evaluate_once(tried, raw_records=_all_records(tuple(record_elements))).drop("_ordinary")
+
+
+@built_once
+def _with_standard_times(time_formats: tuple[str, ...]) -> Column:
+    """The ``raw_records`` with each time as ISO 8601 in UTC, or null. Each distinct text is parsed once."""
+
+    def restamped(records: Column) -> Column:
+        def stamp_all(text: Column) -> Column:
+            return F.transform(records, lambda record: record.withField("time_stamp", text))
+
+        return bind(bind(parse_time(records[0]["time_stamp"], time_formats), lambda ts: utc_text(ts)), stamp_all)
+
+    return F.flatten(F.transform(split_runs(F.sort_array("raw_records"), "time_stamp"), restamped))
 
 
 def _moment(readings: Column) -> Column:
@@ -111,14 +179,19 @@ def _moments() -> Column:
     return F.filter(by_time, lambda moment: moment["ts"].isNotNull())
 
 
-def check_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS) -> DataFrame:
+def check_logs(logs: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
     """Add to each file its ``verdict``, the counts behind it and its ``moments``.
 
     A reading is a record with a valid time and a tag; readings with identical texts count once.
     A moment holds the readings of one time text, and a conflict is a tag with two value texts in
     one moment. The verdict is the first that applies of ``malformed`` (all counts are null),
-    ``empty``, ``bad_value``, ``conflict`` and ``ok``.
+    ``bad_time`` if the format requires times, ``empty``, ``bad_value``, ``conflict`` and ``ok``.
     """
+    parsed = parse_logs(logs, log_format.record_elements)
+    if log_format.time_formats:
+        parsed = evaluate_once(parsed, _standard=_with_standard_times(log_format.time_formats))
+        parsed = parsed.drop("raw_records").withColumnRenamed("_standard", "raw_records")
+
     raw_records, moments = F.col("raw_records"), F.col("moments")
     tags = F.flatten(moments["tags"])
     counts = {
@@ -129,15 +202,17 @@ def check_logs(logs: DataFrame, record_elements: Sequence[str] = RECORD_ELEMENTS
         "conflicts": array_sum(moments["conflicts"]),
         "absent_tags": F.array_size(F.array_except(F.lit(list(TAGS.values())), tags)),
     }
+    timeless = (F.col("records") > 0) & F.forall(raw_records["time_stamp"], lambda text: parse_time(text).isNull())
     verdict = (
         F.when(raw_records.isNull(), "malformed")
+        .when(F.lit(log_format.require_times) & timeless, "bad_time")
         .when(F.col("readings") == 0, "empty")
         .when(F.col("bad_values") > 0, "bad_value")
         .when(F.col("conflicts") > 0, "conflict")
         .otherwise("ok")
     )
     return (
-        evaluate_once(parse_logs(logs, record_elements), moments=_moments())
+        evaluate_once(parsed, moments=_moments())
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .withColumn("verdict", verdict)
         .drop("raw_records")
@@ -149,8 +224,12 @@ def is_rejected() -> Column:
     return F.col("verdict").isin(*REJECTED_VERDICTS)
 
 
+@built_once
 def pivoted_frames() -> Column:
-    """The frames of a checked file, null if it is rejected: one per moment, missing values as 0."""
+    """The frames of a checked file, null if it is rejected: one per moment, missing values as 0.
+
+    A frame's ``dropped_tags`` are those that it logs besides the listed ones.
+    """
     listed = F.lit(list(TAGS.values()))
 
     def frame(moment: Column) -> Column:
@@ -162,6 +241,7 @@ def pivoted_frames() -> Column:
             moment["time_stamp"].alias("time_stamp"),
             moment["ts"].alias("ts"),
             F.transform(listed, value).alias("_values"),
+            F.filter(moment["tags"], lambda tag: ~tag.isin(*TAGS.values())).alias("dropped_tags"),
         )
 
     return F.when(~is_rejected(), F.transform("moments", frame))
@@ -171,4 +251,4 @@ def explode_frames(files: DataFrame, frames: str) -> DataFrame:
     """One row per frame in a column of :func:`pivoted_frames`, with its file and a column per channel."""
     rows = files.select("file_id", "asset_id", "file_name", F.inline(frames))
     channels = [f"_values[{index}] AS {channel}" for index, channel in enumerate(CHANNELS)]
-    return rows.selectExpr("file_id", "asset_id", "file_name", "time_stamp", "ts", *channels)
+    return rows.selectExpr("file_id", "asset_id", "file_name", "time_stamp", "ts", "dropped_tags", *channels)

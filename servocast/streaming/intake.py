@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from servocast.sources.archive import frame_archive
 from servocast.sources.catalog import SCHEMAS
 from servocast.sources.topic import FolderTopic, Topic
 from servocast.sources.wire import decode_messages, is_valid_message, valid_frames
-from servocast.sources.xml_logs import RECORD_ELEMENTS
+from servocast.sources.xml_logs import LogFormat
 from servocast.storage.scratch import materialize
 from servocast.storage.tables import AppendTable
 from servocast.streaming.job import StreamJob
@@ -24,13 +22,11 @@ from servocast.streaming.job import StreamJob
 class LogIngest(StreamJob):
     """Publishes the frames of XML logs as the files arrive, and keeps a ``ledger`` of the files."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, topic: Topic, record_elements: Sequence[str] = RECORD_ELEMENTS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic, log_format: LogFormat = LogFormat()) -> None:
         super().__init__(spark, folder)
         self.topic = topic
         self.ledger = AppendTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
-        self._record_elements = record_elements
+        self._log_format = log_format
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Ingest the files of this micro-batch. A file is one row, so no state is needed.
@@ -38,7 +34,7 @@ class LogIngest(StreamJob):
         Files that are found together, such as a copied backlog, are sent in the order of their frames.
         """
         quarantine_dir = f"{self.folder}/quarantine"
-        report = ingest_logs(batch, self.topic, quarantine_dir, self._record_elements, BY_TIME, self.origin(batch_id))
+        report = ingest_logs(batch, self.topic, quarantine_dir, self._log_format, BY_TIME, self.origin(batch_id))
         self.ledger.append(report.ledger, batch_id)
 
 

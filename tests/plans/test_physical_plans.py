@@ -38,7 +38,16 @@ def test_csv_exports_become_frames_without_a_shuffle(spark, awkward_dir, explain
 def test_filtering_messages_does_not_parse_them_again(spark, awkward_dir, explained):
     plan = explained(valid_frames(scan_table(spark, awkward_dir, "sensor_messages")).where("speed > 0"))
     assert not re.search(r"Condition : .*from_json", plan)
-    assert "Python" not in plan
+    assert plan.count("from_json(") == 1
+
+
+def test_python_sees_only_the_texts_that_the_jvm_has_refused(spark, awkward_dir, explained):
+    for rows, tried in [
+        (valid_frames(scan_table(spark, awkward_dir, "sensor_messages")).where("speed > 0"), "_regular"),
+        (check_logs(scan_table(spark, awkward_dir, "tag_logs")).where("verdict = 'ok'"), "_ordinary"),
+    ]:
+        (call,) = re.findall(r"^\(\d+\) \w*Python.*\n.*\n(.*)", explained(rows), re.MULTILINE)
+        assert f"read(CASE WHEN isnull({tried}" in call
 
 
 @pytest.mark.parametrize("name", ["record_counts", "forecast_vs_actual", "channel_profile", "approx_band_limits"])

@@ -1,5 +1,6 @@
 """Readers, writers and topics. The damaged documents and payloads are made up for the tests."""
 
+import csv
 import json
 import os
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS
 from servocast.operators.execution import small_table
+from servocast.operators.messages import check_messages
 from servocast.sources.archive import ARCHIVE_SCHEMA, frame_archive
 from servocast.sources.csv_history import data_lines, parse_lines
 from servocast.sources.files import XmlLogFolder, asset_from_path, read_csv_lines
 from servocast.sources.topic import FolderTopic, KafkaTopic
 from servocast.sources.wire import decode_messages
-from servocast.sources.xml_logs import check_logs, parse_logs
+from servocast.sources.xml_logs import LogFormat, check_logs, parse_logs
+from tests.support import brute_force as slow
 from tests.support.builders import POSITION, SPEED, START, at, files, messages, payload, xml_log
 from tests.support.compare import assert_same_rows, column_of, rows_of
 from tests.support.settings import setting
@@ -47,6 +50,40 @@ def test_record_texts_are_unescaped_but_not_trimmed(spark):
     ]
 
 
+def test_unusual_but_sound_documents_are_read_as_the_standard_library_reads_them(spark):
+    values = [
+        "1.5<Unit/></TagValue>",
+        "<Unit>m</Unit></TagValue>",
+        "1.5</TagValue><tagvalue>9</tagvalue>",
+        "1<!---->2</TagValue>",
+    ]
+    documents = [SOUND_LOG.replace("1</TagValue>", value) for value in values]
+    documents += ['<!DOCTYPE Log [<!ENTITY v "1.5">]>' + SOUND_LOG.replace(">1<", ">&v;<"), '<Log note="a>b"/>']
+    documents += ["<!DOCTYPE Log><Log/>", "<Log><EndOfLog>x</EndOfLog></Log></Log>", "<Log><corrupt>x</corrupt></Log>"]
+    found = column_of(parse_logs(files(spark, "tag_logs", documents)), "raw_records")
+    assert [records and [tuple(raw.values()) for raw in records] for records in found] == list(
+        map(slow.log_records, documents)
+    )
+
+
+def test_a_format_may_leave_record_names_open_and_add_time_patterns(spark):
+    mixed = xml_log(("1/2/2024 10:00:00", SPEED, "1", "Rec"), ("2024-01-02T11:00:00+01:00", POSITION, "2"))
+    logs = files(spark, "tag_logs", [mixed, xml_log(("yesterday", SPEED, "1")), "<Log/>"])
+    checked = check_logs(logs, LogFormat((), ("M/d/yyyy HH:mm:ss",), require_times=True))
+    assert checked.select("verdict", "readings", "frames").collect() == [
+        ("ok", 2, 1), ("bad_time", 0, 0), ("empty", 0, 0)
+    ]
+    assert check_logs(logs).select("verdict", "readings").collect() == [("ok", 1), ("empty", 0), ("empty", 0)]
+
+
+def test_no_size_or_repeated_key_in_a_field_makes_a_message_invalid(spark):
+    fields = [f'"x": {"9" * 5000}', f'"{"n" * 60_000}": 1', f'"x": {"[" * 50_000}{"]" * 50_000}']
+    fields += ['"filename": {"a": 1, "a": 2}', f'"{SPEED}": {{"a": 1, "a": 2}}', f'"{POSITION}": 0.{"3" * 1200}']
+    checked = check_messages(messages(spark, [f"{payload(0)[:-1]}, {field}}}" for field in fields]))
+    assert column_of(checked, "verdict") == ["valid"] * len(fields)
+    assert checked.select("missing_channels", "extra_fields").collect() == [(27, 1)] * 3 + [(27, 0), (28, 0), (26, 0)]
+
+
 def test_equal_numbers_in_different_spellings_conflict(spark):
     logs = [xml_log((TIME, "unlisted", first), (TIME, "unlisted", second)) for first, second in ["11", ("1", "1.0")]]
     assert column_of(check_logs(files(spark, "tag_logs", logs)), "verdict") == ["ok", "conflict"]
@@ -54,7 +91,7 @@ def test_equal_numbers_in_different_spellings_conflict(spark):
 
 def test_only_strict_json_objects_are_messages(spark):
     sound = payload(0)
-    texts = [sound + ending for ending in ("}", "]", "]}", f",{sound}")]
+    texts = [sound + ending for ending in ("}", "]", "]}", f",{sound}", '],"complete":true}', '],"x":[1')]
     texts += [sound[:-1] + ",}", sound.replace('"', "'"), sound.replace("1.0", "NaN"), sound.replace("1.0", "01"), '""']
     verdicts = column_of(decode_messages(messages(spark, [*texts, f"\n {sound}\t"])), "verdict")
     assert verdicts == ["not_object"] * len(texts) + ["valid"]
@@ -76,6 +113,18 @@ def test_a_large_csv_file_is_read_in_splits_with_the_same_line_numbers(spark, tm
     assert_same_rows(from_disk, parse_lines(data_lines(files(spark, "history_files", [text]))).drop("file_id"))
 
 
+@pytest.mark.parametrize("note", ['a, "b"', 'a,\r\n"b"' + "\nmore" * 400], ids=["one line", "many lines"])
+def test_quoted_fields_survive_the_borders_of_splits(spark, tmp_path, note):
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        rows = [("note", "TimeStamp", SPEED), *((note, at(n).isoformat(), n) for n in range(8))]
+        csv.writer(file, quoting=csv.QUOTE_NONNUMERIC).writerows(rows)
+    (tmp_path / "plain.csv").write_text(f'note,TimeStamp,{SPEED}\n12",{TIME},8\n,{TIME},9')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        lines = parse_lines(read_csv_lines(spark, str(tmp_path), F.lit(1)), extra_columns=["note"])
+        found = sorted(lines.select("speed", "extra.note").collect())
+    assert found == [*((n, note) for n in range(8)), (8, '12"'), (9, "")]
+
+
 def test_log_files_get_their_robot_from_the_path_and_ids_by_age(spark, tmp_path):
     for modified_at, name in [(2000, "cell_7/a.xml"), (1000, "cell_8/b, c+d.xml"), (500, "cell_8/notes.txt")]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -124,14 +173,20 @@ def test_a_topic_that_is_read_file_by_file_keeps_its_order(spark, tmp_path):
     assert sum(batches, []) == [str(number) for number in range(1, 81)]
 
 
-def test_kafka_records_are_keyed_by_robot_and_map_back_to_messages(spark):
-    rows = small_table(spark, [(7, 2), (7, 1)], "asset_id long, number long")
-    records = KafkaTopic.to_records(rows, ["number"], F.to_json(F.struct(F.col("number").alias(POSITION))))
-    assert [(key, json.loads(value)[POSITION]) for key, value in records.collect()] == [("7", 1), ("7", 2)]
+def test_kafka_records_go_out_in_ordered_slices_of_bounded_size(spark):
+    rows = small_table(spark, [(7, n) for n in (5, 2, 1, 4, 3)] + [(8, 1)], "asset_id long, number long")
+    slices, count = KafkaTopic.to_slices(rows, ["number"], F.to_json(F.struct("number")), size=2)
+    sent = [slow.grouped(rows_of(records), "key") for records in slices]
+    numbers = [{key: [json.loads(row["value"])["number"] for row in own] for key, own in part.items()} for part in sent]
+    assert (numbers, count) == ([{"7": [1, 2], "8": [1]}, {"7": [3, 4]}, {"7": [5]}], 6)
 
+
+def test_kafka_keys_that_are_no_numbers_are_robots_of_their_own(spark):
     schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    polled = small_table(spark, [(b"7", b"{}", 3, 10, START), (None, None, 3, 11, START)], schema)
-    assert rows_of(KafkaTopic.to_messages(polled)) == [
-        {"message_id": 10, "asset_id": 7, "published_at": START, "payload": "{}"},
-        {"message_id": 11, "asset_id": 3, "published_at": START, "payload": None},
-    ]
+    polled = small_table(
+        spark, [(key, b"{}", 3, 10, START) for key in (b"3", b"left", b"right", b"left", None)], schema
+    )
+    numbered, *others = rows_of(KafkaTopic.to_messages(polled))
+    left, right, left_again, keyless = (row["asset_id"] for row in others)
+    assert numbered == {"message_id": 10, "asset_id": 3, "published_at": START, "payload": "{}"}
+    assert left == left_again and len({left, right, keyless}) == 3 and max(left, right, keyless) < 0
