@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.model.scoring import with_forecasts
 from servocast.model.store import Model
+from servocast.operators.execution import join_lookup
 from servocast.operators.ordering import number_rows, sort_into_slices, with_earlier_max
 from servocast.operators.series import build_series
 from servocast.storage.scratch import materialize
@@ -54,9 +55,10 @@ class ForecastTable:
         that was replaced.
         """
         stored = self.read().select("row_id", F.col("forecast").alias("old_forecast"), F.lit(False).alias("is_new"))
-        known = points.join(stored, "row_id", "left").fillna(True, ["is_new"])
+        known = materialize(points.join(stored, "row_id", "left").fillna(True, ["is_new"]))
+        affected = join_lookup(known, known.where("is_new").select("asset_id").distinct(), ["asset_id"])
         scored = with_forecasts(
-            number_rows(known, ["asset_id"], ["ts", "row_id"]),
+            number_rows(affected, ["asset_id"], ["ts", "row_id"]),
             {"forecast": self._model.network.forecast},
             self._model.periods,
             touching="is_new",

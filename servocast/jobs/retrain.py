@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from servocast.model.backtests import block_error
 from servocast.model.per_asset import fit_per_asset
 from servocast.model.scoring import own_forecast
-from servocast.model.store import Model, ModelStore
+from servocast.model.store import Model, ModelStore, model_verdict
 from servocast.model.training import TrainingCheckpoint, TrainingSet, TrainingState
 from servocast.operators.ordering import number_globally
 from servocast.operators.series import last_windows, training_blocks
@@ -60,10 +60,14 @@ def continue_training(
 def train_each_asset(series: DataFrame, start: Model, updates: int, model_dir: str) -> DataFrame:
     """Train and save a model for every robot with a block, each in ``model_dir/asset_id=N``.
 
-    Returns each robot's error before and after training and its own model's next forecast.
+    Returns each robot's error before and after training and its own model's next forecast. A robot
+    whose training diverges has its row, with values that are not finite, but no saved model.
     """
     models = fit_per_asset(training_blocks(series, start.periods, start.horizon), start, updates)
-    ModelStore(series.sparkSession, model_dir).save_rows(models.drop("blocks", "start_sse", "sse"), "asset_id")
+    sound = models.where(~F.col("diverged") & (model_verdict() == "usable")).drop(
+        "blocks", "start_sse", "sse", "diverged"
+    )
+    ModelStore(series.sparkSession, model_dir).save_rows(sound, "asset_id")
     labels = F.col("blocks") * start.periods
     return models.join(last_windows(series, start.periods), "asset_id").select(
         "asset_id",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servocast.channels import PERIODS, TRAINING_INPUTS, Inputs
@@ -17,6 +17,7 @@ from servocast.model.scoring import forecast_holdout
 from servocast.model.store import Model, ModelStore
 from servocast.model.training import LEARNING_RATE, TrainingSet, TrainingState
 from servocast.operators.series import build_series, holdout_examples, training_blocks, without_holdout
+from servocast.sources.archive import frame_archive
 from servocast.sources.csv_history import is_good_line
 from servocast.storage.scratch import materialize
 
@@ -28,7 +29,8 @@ class TrainingSettings:
     """What to train. Of several ``hidden_sizes``, the one with the least test error is saved.
 
     The test is each series' last ``periods`` points. With ``exclude_holdout`` they are kept out of
-    training, so the test error is honest; without it, the model learns from all the data.
+    training, so the test error is honest; without it, the model learns from all the data. A ``start``
+    network takes the place of the random ones.
     """
 
     inputs: Inputs = TRAINING_INPUTS
@@ -39,6 +41,7 @@ class TrainingSettings:
     learning_rate: float = LEARNING_RATE
     seed: int = 0
     exclude_holdout: bool = True
+    start: Network | None = None
 
     def __post_init__(self) -> None:
         if not self.hidden_sizes or min(*self.hidden_sizes, self.periods, self.horizon, self.epochs) < 1:
@@ -47,13 +50,14 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """The saved model and how training went.
+    """The saved model, the ``series`` that it has learned from, and how training went.
 
     ``loss_history`` holds every tenth epoch with its summed squared error. ``holdout`` sets the
     forecasts of each size (``hidden``, ``chosen``) beside the ``actual`` test points.
     """
 
     model: Model
+    series: DataFrame
     points: int
     blocks: int
     loss_history: list[tuple[int, float]]
@@ -68,7 +72,10 @@ def train_on_series(series: DataFrame, model_dir: str, settings: TrainingSetting
     if the loss stops being finite.
     """
     learnable = without_holdout(series, settings.periods) if settings.exclude_holdout else series
-    starts = {size: TrainingState.starting_from(Network.random(size, settings.seed)) for size in settings.hidden_sizes}
+    untrained = [settings.start] if settings.start else [
+        Network.random(size, settings.seed) for size in settings.hidden_sizes
+    ]
+    starts = {network.hidden: TrainingState.starting_from(network) for network in untrained}
     points = series.count()
     with TrainingSet(training_blocks(learnable, settings.periods, settings.horizon)) as examples:
         log.info("training on %d blocks from %d points", examples.blocks, points)
@@ -86,6 +93,7 @@ def train_on_series(series: DataFrame, model_dir: str, settings: TrainingSetting
     holdout = _test_forecasts(tests, {**networks, chosen: model.network})
     return TrainingReport(
         model=model,
+        series=series,
         points=points,
         blocks=examples.blocks,
         loss_history=states[chosen].loss_history(),
@@ -95,13 +103,21 @@ def train_on_series(series: DataFrame, model_dir: str, settings: TrainingSetting
 
 
 def train_from_exports(
-    lines: DataFrame, model_dir: str, quarantine_dir: str, settings: TrainingSettings
+    lines: DataFrame, model_dir: str, quarantine_dir: str, settings: TrainingSettings, time_formats: Sequence[str] = ()
 ) -> TrainingReport:
     """Train on the data lines of CSV exports, quarantining those that are not good."""
-    frames = scan_exports(lines, quarantine_dir).where(is_good_line())
+    frames = scan_exports(lines, quarantine_dir, time_formats).where(is_good_line())
     return train_on_series(build_series(frames, settings.inputs, ["file_id", "line_no"]), model_dir, settings)
 
 
+def train_from_archive(
+    spark: SparkSession, archive_dir: str, model_dir: str, settings: TrainingSettings
+) -> TrainingReport:
+    """Train on the CSV archive that a monitor has written."""
+    frames = frame_archive(spark, archive_dir).read()
+    return train_on_series(build_series(frames, settings.inputs, ["message_id"]), model_dir, settings)
+
+
 def _test_forecasts(tests: DataFrame, networks: dict[int, Network]) -> DataFrame:
     forecasts = [forecast_holdout(tests, networks[size]).withColumn("hidden", F.lit(size)) for size in networks]
     return reduce(DataFrame.union, forecasts)

@@ -14,9 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Weights travel to every task, so their size is bounded: 2,048 units take 34 MB.
-MAX_HIDDEN = 2048
-
 # Sequences handled at once, chosen so that the states stay in the processor's cache.
 _SLICE_ROWS = 96
 
@@ -35,10 +32,6 @@ class Network:
     wo: np.ndarray
     bo: float
 
-    def __post_init__(self) -> None:
-        if self.hidden > MAX_HIDDEN:
-            raise ValueError(f"a network may have {MAX_HIDDEN} units at most, not {self.hidden}")
-
     @classmethod
     def random(cls, hidden: int, seed: int) -> Network:
         """An untrained network with Glorot-uniform weights and zero biases."""
@@ -103,6 +96,10 @@ class Network:
             result[rows] = self.wo @ state + self.bo
         return result
 
+    def loss(self, inputs: np.ndarray, labels: np.ndarray) -> float:
+        """The summed squared error."""
+        return float(np.square(self.outputs(inputs) - labels).sum())
+
     def loss_and_gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The summed squared error, followed by its gradient in the order of :meth:`vector`.
 

@@ -36,6 +36,7 @@ def next_forecasts(history: DataFrame, model: Model, band: Band = SAFE_BAND) ->
 
 def roll_out(history: DataFrame, model: Model, steps: int, band: Band = SAFE_BAND) -> DataFrame:
     """Forecasts 1 to ``steps`` records ``ahead``, and the ``first_alert`` among them for each robot."""
+    model.require_next_step("feeding forecasts back in")
     first_alert = F.array_position(F.transform("forecasts", band.excludes), True).cast("int")
     ahead = F.col("position") + 1
     return (

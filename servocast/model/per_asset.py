@@ -32,7 +32,13 @@ ASSETS_PER_WAVE = 128
 
 def _result_row(asset_id: int, blocks: int, start: Model, state: TrainingState) -> pa.Table:
     row = replace(start, step=start.step + state.updates, network=state.network).to_arrow()
-    outcome = {"asset_id": asset_id, "blocks": blocks, "start_sse": state.losses[0], "sse": state.losses[-1]}
+    outcome = {
+        "asset_id": asset_id,
+        "blocks": blocks,
+        "start_sse": state.losses[0],
+        "sse": state.losses[-1],
+        "diverged": state.diverged,
+    }
     for name, value in outcome.items():
         row = row.append_column(name, pa.array([value]))
     return row
@@ -46,10 +52,10 @@ def _fit_in_tasks(blocks: DataFrame, start: Model, updates: int) -> DataFrame:
         for _ in range(updates):
             summed = state.network.loss_and_gradient(inputs, labels)
             state = state.with_loss(summed[0]).updated(summed[1:])
-        state = state.with_loss(((state.network.outputs(inputs) - labels) ** 2).sum())
+        state = state.with_loss(state.network.loss(inputs, labels))
         return _result_row(table["asset_id"][0].as_py(), len(inputs), start, state)
 
-    outcome = StructType.fromDDL("asset_id long, blocks long, start_sse double, sse double")
+    outcome = StructType.fromDDL("asset_id long, blocks long, start_sse double, sse double, diverged boolean")
     return (
         blocks.select("asset_id", "block_no", "x", "y")
         .repartition(compute_partitions(blocks.sparkSession), "asset_id")
@@ -78,7 +84,8 @@ def fit_per_asset(
     """Train a copy of ``start`` on each robot's blocks.
 
     Returns one row per robot: the columns of a saved model, ``asset_id``, the number of ``blocks``,
-    and their summed squared error before (``start_sse``) and after (``sse``) training.
+    their summed squared error before (``start_sse``) and after (``sse``) training, and whether that
+    has ``diverged``, which affects no other robot.
     """
     spark = blocks.sparkSession
     scratch = scratch_folder(spark, "per-asset")

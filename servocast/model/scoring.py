@@ -24,6 +24,13 @@ from servocast.operators.matrices import to_lists, to_matrix
 Forecaster = Callable[[np.ndarray], np.ndarray]
 
 
+def _window_forecasts(chunk: pa.Table, forecaster: Forecaster, periods: int, wanted: np.ndarray) -> pa.Array:
+    forecasts = np.zeros(len(chunk))
+    if wanted.any():
+        forecasts[wanted] = forecaster(sliding_window_view(chunk["total"].to_numpy(), periods)[wanted[periods - 1 :]])
+    return pa.array(forecasts, mask=~wanted)
+
+
 def with_forecasts(
     series: DataFrame, forecasters: Mapping[str, Forecaster], periods: int = PERIODS, touching: str | None = None
 ) -> DataFrame:
@@ -37,22 +44,39 @@ def with_forecasts(
     """
 
     def score_chunk(chunk: pa.Table) -> pa.Table:
-        totals = chunk["total"].to_numpy()
-        wanted = np.arange(len(totals)) >= periods - 1
+        wanted = np.arange(len(chunk)) >= periods - 1
         if touching:
             marked = chunk[touching].to_numpy()
             wanted &= np.convolve(marked, np.ones(periods))[: len(marked)] > 0
         for name, forecaster in forecasters.items():
-            forecasts = np.zeros(len(totals))
-            if wanted.any():
-                forecasts[wanted] = forecaster(sliding_window_view(totals, periods)[wanted[periods - 1 :]])
-            chunk = chunk.append_column(name, pa.array(forecasts, mask=~wanted))
+            chunk = chunk.append_column(name, _window_forecasts(chunk, forecaster, periods, wanted))
         return without_context(chunk)
 
     schema = StructType([*series.schema, *[StructField(name, DoubleType()) for name in forecasters]])
     return map_chunks(overlapping_chunks(series, before=periods - 1), score_chunk, schema)
 
 
+def with_own_forecasts(
+    series: DataFrame, own_models: DataFrame, fallback: Network, periods: int = PERIODS
+) -> DataFrame:
+    """Like :func:`with_forecasts`, with each robot's ``forecast`` from its row of ``own_models``, if it has one.
+
+    ``own_step`` is that model's step, and null where ``fallback`` was used. No model is collected or broadcast.
+    """
+
+    def score_chunk(chunk: pa.Table, own: pa.Table) -> pa.Table:
+        network, step = fallback, None
+        if len(own):
+            network = Network.from_vector(own["hidden"][0].as_py(), own["weights"][0].values.to_numpy())
+            step = own["step"][0].as_py()
+        forecasts = _window_forecasts(chunk, network.forecast, periods, np.arange(len(chunk)) >= periods - 1)
+        steps = pa.array([step] * len(chunk), pa.int64())
+        return without_context(chunk.append_column("forecast", forecasts).append_column("own_step", steps))
+
+    schema = StructType([*series.schema, *StructType.fromDDL("forecast double, own_step long")])
+    return map_chunks(overlapping_chunks(series, before=periods - 1), score_chunk, schema, own_models)
+
+
 def screening_forecaster(network: Network, tolerance: float, stride: int = 20) -> Forecaster:
     """An approximation of ``network.forecast`` for consecutive windows, at a fraction of the work.
 

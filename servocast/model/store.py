@@ -67,6 +67,11 @@ class Model:
         """The same network, to be fed other inputs or windows than those that it was saved with."""
         return replace(self, inputs=inputs, periods=periods)
 
+    def require_next_step(self, purpose: str) -> None:
+        """Raise ``UnusableModelError`` unless the model forecasts the very next record."""
+        if self.horizon != 1:
+            raise UnusableModelError(f"{purpose} needs a horizon of 1, but step {self.step} has one of {self.horizon}")
+
     def to_arrow(self) -> pa.Table:
         """The model as a row of the store, saved now."""
         row = {
@@ -140,6 +145,22 @@ class ModelStore:
         ranked = self.saves().withColumn("_rank", F.row_number().over(latest_first))
         return ranked.where((F.col("_rank") == 1) & (F.col("verdict") == "usable")).drop("_rank", "verdict")
 
+    def newest_per_asset(self, like: Model) -> DataFrame:
+        """From a store that is divided by robot, each one's newest usable model that is fed ``like`` the given one.
+
+        A row has ``asset_id``, ``step``, ``hidden`` and all ``weights``. A damaged file costs only its own model.
+        """
+        reader = self.spark.read.schema(f"{MODEL_SCHEMA.toDDL()}, asset_id long").option("ignoreCorruptFiles", True)
+        fits = (
+            (F.sort_array("features") == F.lit(sorted(like.inputs.features)))
+            & F.col("gate").eqNullSafe(like.inputs.gate)
+            & (F.col("periods") == like.periods)
+            & (F.coalesce("horizon", F.lit(1)) == like.horizon)
+        )
+        newest = F.max_by(F.struct("step", "hidden", all_weights().alias("weights")), F.struct("step", "saved_at"))
+        saves = reader.parquet(self.path).where(fits & (model_verdict() == "usable"))
+        return saves.groupBy("asset_id").agg(newest.alias("model")).select("asset_id", "model.*")
+
     def load(self, step: int | None = NEWEST) -> Model:
         """The validated model of a step; ``NEWEST`` is the usable model of the highest step."""
         if step is NEWEST:

@@ -14,11 +14,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from servocast.model.network import Network
+from servocast.operators.execution import compute_partitions
 from servocast.operators.matrices import sum_vectors, to_matrix
-from servocast.operators.ordering import number_globally
 from servocast.storage.scratch import materialize
 from servocast.storage.tables import SnapshotTable
 
@@ -59,10 +58,13 @@ class TrainingState:
         zeros = np.zeros_like(network.vector())
         return cls(network, zeros, zeros)
 
+    @property
+    def diverged(self) -> bool:
+        """Whether a loss has not been finite."""
+        return not all(map(math.isfinite, self.losses))
+
     def with_loss(self, loss: float) -> TrainingState:
-        """Record the loss of the current weights, or raise ``TrainingDivergedError``."""
-        if not math.isfinite(loss):
-            raise TrainingDivergedError(f"the loss is {loss} after {self.updates} updates")
+        """Record the loss of the current weights."""
         return replace(self, losses=(*self.losses[: self.updates], float(loss)))
 
     def updated(self, gradient: np.ndarray, rate: float = LEARNING_RATE) -> TrainingState:
@@ -82,26 +84,24 @@ class TrainingState:
 class TrainingSet:
     """Training blocks, cached across the cluster for as long as the ``with`` block lasts.
 
-    Blocks are dealt to tasks by their rank, so partitions are even, a robot's blocks stay close
-    together, and a partition that is lost is read again from the checkpoint behind the cache.
-    With ``per_asset``, a network learns only from the robot whose ``asset_id`` is its key.
+    Blocks are dealt to tasks by a hash of their key and sorted there, however they arrive, and a
+    partition that is lost is read again from the checkpoint behind the cache. With ``per_asset``,
+    a network learns only from the robot whose ``asset_id`` is its key, and one that diverges
+    doesn't stop the others.
     """
 
     def __init__(self, blocks: DataFrame, per_asset: bool = False) -> None:
-        ranked, self.blocks = number_globally(
-            blocks.select("asset_id", "block_no", "x", "y"), ["asset_id", "block_no"]
-        )
+        spark, key = blocks.sparkSession, ["asset_id", "block_no"]
+        stored_in = compute_partitions(spark)
+        rows = materialize(blocks.repartition(stored_in, *key).sortWithinPartitions(*key).select("asset_id", "x", "y"))
+        self.blocks = rows.count()
         if self.blocks == 0:
             raise NoTrainingBlocksError("there is no complete training block: every series is too short")
-        share = math.ceil(self.blocks / blocks.sparkSession.sparkContext.defaultParallelism)
+        share = math.ceil(self.blocks / spark.sparkContext.defaultParallelism)
         per_task = min(max(share, _MIN_BLOCKS_PER_TASK), _MAX_BLOCKS_PER_TASK)
-        self._partitions = math.ceil(self.blocks / per_task)
+        self._partitions = min(math.ceil(self.blocks / per_task), stored_in)
         self._per_asset = per_asset
-        self._rows = materialize(
-            ranked.repartitionById(self._partitions, F.expr(f"int((seq - 1) div {per_task})"))
-            .sortWithinPartitions("seq")
-            .select("asset_id", "x", "y")
-        )
+        self._rows = rows.coalesce(self._partitions)
 
     def __enter__(self) -> TrainingSet:
         self._rows.persist()
@@ -117,25 +117,30 @@ class TrainingSet:
     def fit_many(
         self, states: Mapping[int, TrainingState], updates: int, rate: float = LEARNING_RATE
     ) -> dict[int, TrainingState]:
-        """Train a few networks side by side, so that they share each pass over the blocks."""
+        """Train a few networks side by side, so that they share each pass over the blocks.
+
+        Raises ``TrainingDivergedError`` if the loss of a fleet's network stops being finite.
+        """
         states = dict(states)
         for made in range(updates + 1):
-            sums = self._losses_and_gradients({key: state.network for key, state in states.items()})
+            sums = self._sum_over_blocks({key: state.network for key, state in states.items()}, made < updates)
             for key, summed in sums.items():
                 state = states[key].with_loss(summed[0])
+                if state.diverged and not self._per_asset:
+                    raise TrainingDivergedError(f"the loss is {summed[0]} after {state.updates} updates")
                 if state.updates % REPORT_EVERY == 1:
                     log.info("network %d, epoch %d: summed squared error %.6g", key, state.updates - 1, summed[0])
                 states[key] = state.updated(summed[1:], rate) if made < updates else state
         return states
 
-    def _losses_and_gradients(self, networks: Mapping[int, Network]) -> dict[int, np.ndarray]:
-        per_asset = self._per_asset
+    def _sum_over_blocks(self, networks: Mapping[int, Network], with_gradient: bool) -> dict[int, np.ndarray]:
+        per_asset, measure = self._per_asset, Network.loss_and_gradient if with_gradient else Network.loss
 
         def compute(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             inputs, labels, owners = to_matrix(batch["x"]), to_matrix(batch["y"]), batch["asset_id"].to_numpy()
             for key in np.unique(owners).tolist() if per_asset else networks:
                 own = owners == key if per_asset else slice(None)
-                yield key, networks[key].loss_and_gradient(inputs[own], labels[own])
+                yield key, np.atleast_1d(measure(networks[key], inputs[own], labels[own]))
 
         return sum_vectors(self._rows, self._partitions, compute)
 

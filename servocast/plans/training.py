@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from servocast.jobs import train
 from servocast.jobs.retrain import continue_training, train_each_asset, walk_forward
 from servocast.jobs.train import TrainingSettings, train_from_exports, train_on_series
+from servocast.model.backtests import score_blocks
 from servocast.model.linear import fit_linear
+from servocast.model.scoring import outputs_of
 from servocast.model.store import UNTRAINED_STEP
 from servocast.model.training import NoTrainingBlocksError
+from servocast.operators.deliveries import split_by_arrival
 from servocast.operators.execution import small_table
-from servocast.operators.series import build_series
+from servocast.operators.series import build_series, last_windows, training_blocks
 from servocast.plans.inputs import export_lines, saved_model, stored_series
-from servocast.sources.catalog import read_table
+from servocast.sources.catalog import read_table, scan_table
 from servocast.sources.wire import valid_frames
 from servocast.storage.scratch import materialize, scratch_folder
+from servocast.streaming.intake import Archiver
+from servocast.streaming.replay import replay
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -101,6 +107,26 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "updates int, n long, sse double").selectExpr("*", "sse / n AS mse")
 
 
+@_reports("asset_id long, archived long, blocks long, mse double, forecast double")
+def train_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic as the monitor does and train on that archive; each robot's error and next forecast."""
+    messages = split_by_arrival(scan_table(spark, data_dir, "sensor_messages"), "message_id")
+    archive = replay(messages, lambda folder: Archiver(spark, folder)).archive
+    settings = TrainingSettings(exclude_holdout=False, start=saved_model(spark, data_dir, UNTRAINED_STEP).network)
+    report = train.train_from_archive(spark, archive.folder.path, scratch_folder(spark, "models"), settings)
+    network = report.model.network
+    errors = (
+        score_blocks(training_blocks(report.series), network)
+        .groupBy("asset_id")
+        .agg(F.count("*").alias("blocks"), (F.avg("sse") / settings.periods).alias("mse"))
+    )
+    return (
+        errors.join(archive.read().groupBy("asset_id").agg(F.count("*").alias("archived")), "asset_id")
+        .join(last_windows(report.series, settings.periods), "asset_id")
+        .withColumn("forecast", F.element_at(outputs_of(network, "totals"), -1))
+    )
+
+
 def train_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a forecaster of its own for every robot, and give each one's next forecast."""
     start = saved_model(spark, data_dir, UNTRAINED_STEP)

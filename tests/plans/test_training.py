@@ -78,6 +78,23 @@ def test_resume_training(spark, data_dir):
     assert_same_rows(training.resume_training(spark, data_dir), expected, TRAINED_TOLERANCE)
 
 
+def test_train_from_archive(spark, data_dir):
+    frames = slow.message_frames(data_dir)
+    series = slow.series_of(frames, order=["ts", "message_id"])
+    weights = slow.train(slow.saved_weights(data_dir, 0), slow.blocks_of(series), 100)[0]
+    expected = [
+        {
+            "asset_id": asset_id,
+            "archived": sum(frame["asset_id"] == asset_id for frame in frames),
+            "blocks": len(blocks),
+            "mse": slow.loss(weights, blocks) / (100 * len(blocks)),
+            "forecast": slow.outputs(weights, [slow.totals_of(series[asset_id][-100:])])[0, -1],
+        }
+        for asset_id, blocks in slow.grouped(slow.blocks_of(series), "asset_id").items()
+    ]
+    assert_same_rows(training.train_from_archive(spark, data_dir), expected, TRAINED_TOLERANCE)
+
+
 def test_train_per_asset(spark, data_dir):
     series, start, expected = slow.stored_series(data_dir), slow.saved_weights(data_dir, 0), []
     for asset_id, blocks in slow.grouped(slow.blocks_of(series), "asset_id").items():

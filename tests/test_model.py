@@ -8,14 +8,16 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from servocast.channels import Inputs
+from servocast.jobs.retrain import train_each_asset
 from servocast.model import per_asset
-from servocast.model.network import MAX_HIDDEN, Network
+from servocast.model.network import Network
+from servocast.model.outlook import roll_out
 from servocast.model.scoring import screening_forecaster, with_forecasts
 from servocast.model.store import Model, ModelStore, UnusableModelError
 from servocast.model.training import NoTrainingBlocksError, TrainingDivergedError, TrainingSet, TrainingState
 from servocast.operators import matrices
 from servocast.operators.series import training_blocks
-from tests.support.builders import PERSISTENCE, RECURRENT, cycle, series, tiny_model
+from tests.support.builders import PERSISTENCE, RECURRENT, cycle, history, series, tiny_model
 from tests.support.compare import assert_same_rows, column_of
 
 
@@ -39,9 +41,14 @@ def test_the_gradient_matches_finite_differences():
     assert Network.from_vector(4, weights).loss_and_gradient(inputs, labels)[1:] == pytest.approx(numeric, abs=1e-4)
 
 
-def test_a_network_too_large_to_send_to_tasks_is_refused():
-    with pytest.raises(ValueError, match="units at most"):
-        Network.random(MAX_HIDDEN + 1, seed=0)
+def test_a_large_network_is_stored_and_used_like_any_other(spark, tmp_path):
+    weights = np.zeros(2049 * 2052 + 1)
+    weights[[0, -2]] = 1.0
+    weights[2049 + 2048] = 0.5
+    store = ModelStore(spark, str(tmp_path))
+    store.save(tiny_model(Network.from_vector(2049, weights)))
+    scored = with_forecasts(series(spark, {1: [6, 8]}), {"forecast": store.load(100).network.forecast}, periods=2)
+    assert column_of(scored.orderBy("seq"), "forecast") == [None, 3.0]
 
 
 @pytest.mark.parametrize("memory", [0.5, 0.94, 1.0, -1.0])
@@ -120,3 +127,19 @@ def test_large_robots_train_in_waves_to_the_same_weights_as_small_ones_do_in_a_t
     start = tiny_model(Network.random(3, seed=0), periods=5)
     in_waves = per_asset.fit_per_asset(blocks, start, updates=3, max_blocks_in_one_task=2)
     assert_same_rows(in_waves.drop("saved_at"), per_asset.fit_per_asset(blocks, start, updates=3).drop("saved_at"))
+
+
+@pytest.mark.parametrize("blocks_in_one_task", [1, 400])
+def test_a_robot_that_diverges_affects_no_other(spark, tmp_path, monkeypatch, blocks_in_one_task):
+    monkeypatch.setattr(per_asset, "_NEVER_ONE_TASK", blocks_in_one_task)
+    start, sound = tiny_model(Network.random(3, seed=0), periods=5), {1: cycle(21)}
+    alone = train_each_asset(series(spark, sound), start, 2, str(tmp_path / "alone"))
+    together = train_each_asset(series(spark, {**sound, 2: [1e200, *cycle(20)]}), start, 2, str(tmp_path / "both"))
+    assert_same_rows(together.where("asset_id = 1"), alone)
+    assert not math.isfinite(together.where("asset_id = 2").first().mse)
+    assert_same_rows(*(ModelStore(spark, str(tmp_path / name)).newest_per_asset(start) for name in ("both", "alone")))
+
+
+def test_forecasts_of_a_later_record_are_not_fed_back_as_the_next(spark):
+    with pytest.raises(UnusableModelError, match="horizon"):
+        roll_out(history(spark, []), replace(tiny_model(), horizon=10), steps=2)
