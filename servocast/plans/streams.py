@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS, PERIODS, WIRE_INPUTS
 from servocast.functions.values import row_total
+from servocast.jobs.retrain import train_each_asset
 from servocast.jobs.train import TrainingSettings, train_from_exports
-from servocast.model.store import NEWEST, SERVED_STEP
+from servocast.model.store import NEWEST, SERVED_STEP, UNTRAINED_STEP
 from servocast.operators.deliveries import split_by_arrival, split_in_half
-from servocast.plans.inputs import export_lines, history, saved_model, saved_models
+from servocast.plans.inputs import export_lines, history, saved_model, saved_models, stored_series
 from servocast.sources.catalog import read_table, scan_table
 from servocast.sources.topic import FolderTopic
 from servocast.sources.wire import valid_frames
@@ -23,10 +24,18 @@ from servocast.streaming.end_to_end import alert_on_logs
 from servocast.streaming.error_tracking import ErrorTracker
 from servocast.streaming.intake import Archiver, Deduplicator, LogIngest
 from servocast.streaming.live_tables import FrameAssembler, LatestStatus, TrendWindows
-from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor, WindowEmitter
+from servocast.streaming.monitor import (
+    AlertNotifier,
+    EventTimeMonitor,
+    Monitor,
+    PerAssetMonitor,
+    WindowEmitter,
+    read_status,
+)
 from servocast.streaming.online_training import LearningMonitor
 from servocast.streaming.replay import replay
 from servocast.streaming.sessions import SessionTracker
+from servocast.streaming.silences import SilenceWatch
 
 _OUTCOME = ("seq", "total", "forecast", "status")
 
@@ -99,6 +108,26 @@ def monitor_restart_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.status.read().drop("ts")
 
 
+def monitor_per_asset_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model per robot and monitor the topic with those, or with the fleet's where a robot has none."""
+    fleet_dir, own_dir = saved_models(spark, data_dir).path, scratch_folder(spark, "models")
+    start = saved_model(spark, data_dir, UNTRAINED_STEP)
+    train_each_asset(stored_series(spark, data_dir), start, TrainingSettings.epochs, own_dir)
+
+    def from_stores(folder: str) -> Monitor:
+        return PerAssetMonitor.from_store(
+            spark, folder, fleet_dir, SERVED_STEP, start.inputs, PERIODS, own_models_dir=own_dir
+        )
+
+    status = replay(_messages(spark, data_dir), from_stores).status.read()
+    return status.select("message_id", "asset_id", "seq", "total", "model_source", "forecast", "status")
+
+
+def stream_silent_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a robot fell silent for a minute or more: when it was noticed, and when it ended."""
+    return replay(_messages(spark, data_dir), lambda folder: SilenceWatch(spark, folder)).silences()
+
+
 def stream_warm_start_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the monitor from the stored history, so that known robots get forecasts at once."""
     model = saved_model(spark, data_dir)
@@ -115,7 +144,7 @@ def stream_event_time_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor in the order of event time: wait ten seconds for stragglers, drop replays and late frames."""
     model = saved_model(spark, data_dir)
     monitor = replay(_messages(spark, data_dir), lambda folder: EventTimeMonitor(spark, folder, model))
-    return monitor.status_with_waiting().select("message_id", "asset_id", "ts", *_OUTCOME)
+    return read_status(spark, monitor.folder).select("message_id", "asset_id", "ts", *_OUTCOME)
 
 
 def stream_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:

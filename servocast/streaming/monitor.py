@@ -7,18 +7,21 @@ from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from servocast.channels import PERIODS, WIRE_INPUTS, Inputs
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.functions.times import micros, micros_between
 from servocast.functions.values import is_idle, row_total
-from servocast.model.scoring import with_forecasts
+from servocast.model.scoring import with_forecasts, with_own_forecasts
 from servocast.model.store import NEWEST, Model, ModelStore
 from servocast.operators.execution import join_lookup
 from servocast.operators.ordering import SLICE, sort_into_slices, with_earlier_max
 from servocast.operators.series import series_tails, sliding_windows, to_points
+from servocast.sources.topic import StreamSource
+from servocast.storage.folders import Folder
 from servocast.storage.scratch import materialize
-from servocast.storage.tables import AppendTable, SnapshotTable
+from servocast.storage.tables import AppendTable, UpsertTable
 from servocast.streaming.intake import MessageJob
 from servocast.streaming.series_state import SeriesState
 
@@ -27,6 +30,20 @@ STATUS_SCHEMA = (
     "model_step long, forecast double, status string"
 )
 
+# Tables in which most of a micro-batch's robots change are folded together often.
+_COMPACT_EVERY = 8
+
+
+def _waiting_table(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/waiting", f"{STATUS_SCHEMA}, idle boolean", ["asset_id", "ts"], _COMPACT_EVERY)
+
+
+def read_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every status that a monitor has stored; ``provisional`` marks frames that still wait for stragglers."""
+    final = AppendTable(spark, f"{folder}/status", STATUS_SCHEMA).read().withColumn("provisional", F.lit(False))
+    waiting = _waiting_table(spark, folder).read().where(~F.col("idle")).drop("idle")
+    return final.unionByName(waiting.withColumn("provisional", F.lit(True)))
+
 
 class WindowEmitter(MessageJob):
     """Writes every full window of totals, in arrival order, to ``windows`` for any scorer to use."""
@@ -35,7 +52,7 @@ class WindowEmitter(MessageJob):
         super().__init__(spark, folder)
         schema = "asset_id long, seq long, message_id long, ts timestamp, totals array<double>"
         self.windows = AppendTable(spark, f"{folder}/windows", schema)
-        self.state = SeriesState(spark, f"{folder}/series", inputs, keep=periods - 1)
+        self.state = SeriesState(spark, f"{folder}/series", inputs, periods)
         self._inputs = inputs
         self._periods = periods
 
@@ -55,6 +72,8 @@ class Monitor(MessageJob):
 
     # Further columns of the decoded messages to copy to the status table, with their types.
     lineage: ClassVar[dict[str, str]] = {}
+    # Further columns that scoring adds to it.
+    outcomes: ClassVar[dict[str, str]] = {}
 
     def __init__(
         self, spark: SparkSession, folder: str, model: Model, band: Band = SAFE_BAND, archive: bool = False
@@ -62,9 +81,11 @@ class Monitor(MessageJob):
         super().__init__(spark, folder, archive)
         self.model = model
         self.band = band
-        schema = ", ".join([STATUS_SCHEMA, *(f"{name} {kind}" for name, kind in self.lineage.items())])
+        schema = ", ".join(
+            [STATUS_SCHEMA, *(f"{name} {kind}" for name, kind in (self.lineage | self.outcomes).items())]
+        )
         self.status = AppendTable(spark, f"{folder}/status", schema)
-        self.state = SeriesState(spark, f"{folder}/series", model.inputs, keep=model.periods - 1)
+        self.state = SeriesState(spark, f"{folder}/series", model.inputs, model.periods)
 
     @classmethod
     def from_store(
@@ -92,6 +113,7 @@ class Monitor(MessageJob):
 
     def log(self) -> DataFrame:
         """The status table as a monitor log, for the accuracy and incident reports; a robot is one run."""
+        self.model.require_next_step("a monitor log")
         return self.status.read().selectExpr(
             "asset_id AS run_id", "seq", "asset_id", "ts", "total AS metric", "forecast AS predicted"
         )
@@ -107,6 +129,38 @@ class Monitor(MessageJob):
         )
 
 
+class PerAssetMonitor(Monitor):
+    """A monitor that uses each robot's own model where it has a usable one, and else the fleet's.
+
+    ``own_models_dir`` is a store that is divided by robot. It is read once per start, and a model in it
+    counts only if it is fed as the fleet's is. ``model_source`` in the status table is ``own`` or ``fleet``.
+    """
+
+    outcomes = {"model_source": "string"}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: Model,
+        own_models_dir: str,
+        band: Band = SAFE_BAND,
+        archive: bool = False,
+    ) -> None:
+        super().__init__(spark, folder, model, band, archive)
+        self._own_models = materialize(ModelStore(spark, own_models_dir).newest_per_asset(like=model))
+
+    def _score(self, series: DataFrame, model: Model) -> DataFrame:
+        scored = with_own_forecasts(series, self._own_models, model.network, model.periods).where("is_new")
+        return scored.withColumns(
+            {
+                "model_step": F.coalesce("own_step", F.lit(model.step)),
+                "model_source": F.when(F.col("own_step").isNull(), "fleet").otherwise("own"),
+                "status": self.band.status(F.col("forecast")),
+            }
+        )
+
+
 class AlertNotifier(Monitor):
     """A monitor that also appends a notice to ``outbox`` when a robot's alert is raised or cleared."""
 
@@ -116,7 +170,9 @@ class AlertNotifier(Monitor):
         super().__init__(spark, folder, model, band, archive)
         schema = "message_id long, asset_id long, seq long, ts timestamp, notice string, forecast double, alerts long"
         self.outbox = AppendTable(spark, f"{folder}/outbox", schema)
-        self._last_calm = SnapshotTable(spark, f"{folder}/last_calm", "asset_id long, calm_seq long")
+        self._last_calm = UpsertTable(
+            spark, f"{folder}/last_calm", "asset_id long, calm_seq long", ["asset_id"], _COMPACT_EVERY
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Score this micro-batch and compare each status with the run of alerts that precedes it."""
@@ -128,6 +184,7 @@ class AlertNotifier(Monitor):
         first_seen = scored.groupBy("asset_id").agg((F.min(seq) - 1).alias("calm_seq"))
         carried = (
             self._last_calm.read(before=batch_id)
+            .join(first_seen, "asset_id", "left_semi")
             .unionByName(first_seen)
             .groupBy("asset_id")
             .agg(F.min("calm_seq").alias("calm_seq"), F.lit(-1).alias(SLICE))
@@ -142,7 +199,7 @@ class AlertNotifier(Monitor):
             .withColumn("alerts", F.when(~alerting, alerts_before))
         )
         self.outbox.append(notices, batch_id)
-        self._last_calm.replace(rows.groupBy("asset_id").agg(F.max("calm_seq").alias("calm_seq")), batch_id)
+        self._last_calm.upsert(rows.groupBy("asset_id").agg(F.max("calm_seq").alias("calm_seq")), batch_id)
 
 
 class EventTimeMonitor(Monitor):
@@ -151,7 +208,10 @@ class EventTimeMonitor(Monitor):
     Each robot has its own clock: the newest time that it has sent. Spark's watermark is shared by
     the whole stream, so one robot that runs ahead would make all others late. A message more than
     ``allowance`` behind its robot's clock goes to the table ``late``. Of the others, the first for
-    each time waits until nothing can come before it any more, and is then scored.
+    each time waits until nothing can come before it any more, and then goes to ``status``.
+
+    A robot that faults and stops sends nothing that would release its last frames. So waiting frames
+    are scored at once, as if no straggler will come, and kept with that status in the table ``waiting``.
     """
 
     def __init__(
@@ -164,29 +224,55 @@ class EventTimeMonitor(Monitor):
         allowance: timedelta = timedelta(seconds=10),
     ) -> None:
         super().__init__(spark, folder, model, band, archive)
-        frame = "message_id long, asset_id long, ts timestamp, total double"
-        self.late = AppendTable(spark, f"{folder}/late", f"{frame}, lateness_us long")
-        self._waiting = SnapshotTable(spark, f"{folder}/waiting", f"{frame}, idle boolean")
+        schema = "message_id long, asset_id long, ts timestamp, total double, lateness_us long"
+        self.late = AppendTable(spark, f"{folder}/late", schema)
+        self.waiting = _waiting_table(spark, folder)
+        self._finished = Folder(spark, f"{folder}/finished")
         self._allowance_us = micros(allowance)
 
-    def status_with_waiting(self) -> DataFrame:
-        """The status table plus the waiting frames, scored as if the stream had ended here.
+    def start(self, source: StreamSource, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job, unless its stream has been declared finished."""
+        if self.is_finished():
+            raise ValueError(f"the stream of {self.folder} has ended; use a new folder")
+        return super().start(source, interval)
 
-        Nothing is written, so the job can still be resumed.
-        """
-        final = self.status.read()
-        batch_id = self.status.next_batch()
-        waiting = self._waiting.read(before=batch_id).where(~F.col("idle"))
-        provisional = self._score(self.state.continued(waiting, "ts", batch_id), self.model)
-        return final.unionByName(provisional.select(*final.columns))
+    def is_finished(self) -> bool:
+        """Whether :meth:`finish` has been called."""
+        return self._finished.exists()
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def finish(self) -> None:
+        """After catching up with a stream that has ended, move all waiting frames to ``status``. May be repeated."""
+        self._finished.create()
+        batch_id, waiting = self.waiting.next_batch(), self.waiting.read()
+        self.status.append(waiting.where(~F.col("idle")), batch_id)
+        self.waiting.upsert(waiting.limit(0), batch_id, removed=waiting)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Score the new and the waiting frames of this micro-batch's robots. Other robots are not touched."""
+        is_final, idle = F.col("is_final"), F.col("idle")
+        frames = materialize(self._punctual_frames(batch, batch_id))
+        series = self.state.continued(frames.where(~idle), "ts", batch_id)
+        scored = materialize(self._score(series, self.model))
+        self.status.append(scored.where(is_final), batch_id)
+
+        settled = series.where(is_final | ~F.col("is_new")).drop("last_seq")
+        ends = settled.groupBy("asset_id").agg(F.max("seq").alias("last_seq"))
+        self.state.remember(join_lookup(settled, ends, ["asset_id"]), batch_id)
+        waiting = scored.unionByName(frames.where(idle), allowMissingColumns=True).where(~is_final)
+        self.waiting.upsert(waiting, batch_id, removed=frames.where(is_final & F.col("has_waited")))
+
+    def _punctual_frames(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Set late messages aside; of the others and the frames that wait with them, the first per time."""
         total, idle = row_total(self.model.inputs.features), is_idle(self.model.inputs.gate)
         arrived = self.take_frames(batch, batch_id).select(
-            "message_id", "asset_id", "ts", total.alias("total"), idle.alias("idle")
+            "message_id", "asset_id", "ts", total.alias("total"), idle.alias("idle"), F.lit(False).alias("has_waited")
         )
         # A robot's newest frame is always among the waiting ones, so they also carry its clock.
-        rows = sort_into_slices(self._waiting.read(before=batch_id).unionByName(arrived), ["asset_id"], ["message_id"])
+        waiting = self.waiting.read(before=batch_id).join(
+            arrived.select("asset_id").distinct(), "asset_id", "left_semi"
+        )
+        waiting = waiting.withColumn("has_waited", F.lit(True)).select(*arrived.columns)
+        rows = sort_into_slices(arrived.union(waiting), ["asset_id"], ["message_id"])
         clocks = rows.groupBy("asset_id").agg(F.max("ts").alias("clock"))
         arrivals = with_earlier_max(rows, ["asset_id"], ["message_id"], clock_on_arrival=F.col("ts"))
         timed = materialize(
@@ -197,7 +283,7 @@ class EventTimeMonitor(Monitor):
         is_late = F.col("lateness_us") > self._allowance_us
         self.late.append(timed.where(is_late), batch_id)
 
-        first_copy = [F.min_by(name, "message_id").alias(name) for name in ("message_id", "total", "idle")]
-        frames = timed.where(~is_late).groupBy("asset_id", "ts", "is_final").agg(*first_copy)
-        self._waiting.replace(frames.where(~F.col("is_final")), batch_id)
-        return self.state.advance(frames.where(F.col("is_final") & ~F.col("idle")), "ts", batch_id)
+        first_copy = [
+            F.min_by(name, "message_id").alias(name) for name in ("message_id", "total", "idle", "has_waited")
+        ]
+        return timed.where(~is_late).groupBy("asset_id", "ts", "is_final").agg(*first_copy)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servocast.functions.alerts import SAFE_BAND, Band
+from servocast.model.backtests import block_error
 from servocast.model.store import Model, ModelStore
 from servocast.model.training import NoTrainingBlocksError, TrainingDivergedError, TrainingSet, TrainingState
+from servocast.operators.ordering import number_globally
 from servocast.operators.series import training_blocks
-from servocast.storage.tables import AppendTable
+from servocast.storage.tables import AppendTable, SnapshotTable
 from servocast.streaming.monitor import Monitor
 from servocast.streaming.series_state import SeriesState
 
@@ -21,14 +23,17 @@ log = logging.getLogger(__name__)
 # A trained model is near a minimum, which Adam's first steps at the usual rate would overshoot.
 FINE_TUNING_RATE = 0.00002
 
+# One in so many blocks judges the new weights instead of training them.
+HELD_OUT_EVERY = 4
+
 
 class LearningMonitor(Monitor):
     """Scores each micro-batch, then trains on the blocks that it has completed.
 
     Scoring comes first, so no forecast is made by a model that has seen its outcome. If training
-    lowers the error on the new blocks, the model is saved to ``models``, recorded in ``promotions``
-    and used from the next micro-batch on. Otherwise, as when a faulty sensor makes training diverge,
-    the model in service stays.
+    lowers the error on the new blocks that were held out of it, the model is saved to ``models``,
+    recorded in ``promotions`` and used from the next micro-batch on. Otherwise, as when a faulty
+    sensor makes training diverge, the model in service stays. A single block waits for a second.
     """
 
     def __init__(
@@ -43,11 +48,13 @@ class LearningMonitor(Monitor):
     ) -> None:
         super().__init__(spark, folder, model, band, archive)
         # One point short of a block: enough to finish any block, too few to train on one twice.
-        self.state = SeriesState(spark, f"{folder}/series", model.inputs, keep=model.periods + model.horizon - 1)
+        self.state = SeriesState(spark, f"{folder}/series", model.inputs, model.periods, spare=model.horizon)
         self.models = ModelStore(spark, f"{folder}/models")
         self.promotions = AppendTable(
             spark, f"{folder}/promotions", "step long, blocks long, start_mse double, mse double"
         )
+        block = "asset_id long, block_no long, x array<double>, y array<double>"
+        self._spare = SnapshotTable(spark, f"{folder}/spare_block-{model.periods}-{model.horizon}", block)
         self._updates = updates_per_batch
         self._rate = learning_rate
 
@@ -68,19 +75,27 @@ class LearningMonitor(Monitor):
         return self.models.load(self.promotions.read_batches([promoted_in]).first().step)
 
     def _learn(self, series: DataFrame, model: Model, batch_id: int) -> None:
-        with TrainingSet(training_blocks(series, model.periods, model.horizon)) as examples:
-            state = examples.fit(TrainingState.starting_from(model.network), self._updates, self._rate)
-        if state.losses[-1] >= state.losses[0]:
-            log.info("step %d stays in service after batch %d: training didn't improve it", model.step, batch_id)
+        new_blocks = training_blocks(series, model.periods, model.horizon).select(*self._spare.schema.names)
+        blocks, count = number_globally(new_blocks.union(self._spare.read(before=batch_id)), ["asset_id", "block_no"])
+        self._spare.replace(blocks.where(F.lit(count == 1)), batch_id)
+        held_out = (count - F.col("seq")) % HELD_OUT_EVERY == 0
+        with TrainingSet(blocks.where(~held_out)) as examples:
+            trained = examples.fit(TrainingState.starting_from(model.network), self._updates, self._rate).network
+        before, after = (
+            block_error(blocks.where(held_out), network).first().mse for network in (model.network, trained)
+        )
+        if not after < before:
+            log.info(
+                "step %d stays in service after batch %d: held-out error %s, then %s",
+                model.step,
+                batch_id,
+                before,
+                after,
+            )
             return
 
-        step, labels = model.step + self._updates, examples.blocks * model.periods
-        self.models.save(replace(model, step=step, network=state.network))
-        record = {
-            "step": step,
-            "blocks": examples.blocks,
-            "start_mse": state.losses[0] / labels,
-            "mse": state.losses[-1] / labels,
-        }
+        step = model.step + self._updates
+        self.models.save(replace(model, step=step, network=trained))
+        record = {"step": step, "blocks": examples.blocks, "start_mse": before, "mse": after}
         row = self.spark.range(1).select(*[F.lit(value).alias(name) for name, value in record.items()])
         self.promotions.append(row, batch_id)

@@ -25,24 +25,32 @@ _SCHEMA = "asset_id long, last_seq long, totals array<double>"
 _COMPACT_EVERY = 8
 
 
-def _claim_for(folder: Folder, inputs: Inputs) -> None:
-    """Label a folder with the inputs of its totals; different ones must never meet in a window."""
+def _claim_for(folder: Folder, inputs: Inputs, periods: int) -> None:
+    """Label a folder with what its totals are fit for.
+
+    Totals of different inputs must never meet in a window, and those that were kept for short windows
+    would send every robot back to warm-up if they were used for longer ones.
+    """
     label = f"_inputs-{zlib.crc32(repr((inputs.features, inputs.gate)).encode()):08x}"
     if next(folder.names_descending("_inputs-"), label) != label:
         raise ValueError(f"{folder.path} holds totals of other features or another gate; use a new folder")
+    shortest = min((int(name.split("-")[1]) for name in folder.names_descending("_periods-")), default=periods)
+    if shortest < periods:
+        raise ValueError(f"{folder.path} holds windows of {shortest}, not {periods}; warm-start a new folder")
     folder.child(label).create()
+    folder.child(f"_periods-{periods}").create()
 
 
 class SeriesState:
-    """Every robot's record counter ``last_seq`` and its last ``keep`` ``totals``.
+    """Every robot's record counter ``last_seq`` and the last ``totals`` that a window of ``periods`` needs.
 
     Batch ``n`` of the table is the state at the start of micro-batch ``n``, so a micro-batch that
-    is run again starts from the same state as the first time.
+    is run again starts from the same state as the first time. ``spare`` more totals are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, inputs: Inputs, keep: int) -> None:
-        _claim_for(Folder(spark, path), inputs)
-        self.keep = max(keep, 1)
+    def __init__(self, spark: SparkSession, path: str, inputs: Inputs, periods: int, spare: int = 0) -> None:
+        _claim_for(Folder(spark, path), inputs, periods)
+        self.keep = max(periods - 1 + spare, 1)
         self._table = UpsertTable(spark, path, _SCHEMA, ["asset_id"], _COMPACT_EVERY)
 
     def is_started(self) -> bool:
@@ -67,9 +75,13 @@ class SeriesState:
     def advance(self, points: DataFrame, order: str, batch_id: int) -> DataFrame:
         """Like :meth:`continued`, and remember the end of the result for the next micro-batch."""
         series = self.continued(points, order, batch_id)
-        self._table.upsert(last_windows(series, self.keep), batch_id + 1)
+        self.remember(series, batch_id)
         return series
 
+    def remember(self, series: DataFrame, batch_id: int) -> None:
+        """Keep the end of a numbered series for the next micro-batch."""
+        self._table.upsert(last_windows(series, self.keep), batch_id + 1)
+
     def read(self) -> DataFrame:
         """What is remembered now."""
         return self._table.read()

@@ -40,6 +40,17 @@ def test_monitor_restart_new_model(spark, data_dir):
     assert_same_rows(streams.monitor_restart_new_model(spark, data_dir), expected)
 
 
+def test_monitor_per_asset_models(spark, data_dir):
+    blocks, points = slow.grouped(slow.blocks_of(slow.stored_series(data_dir)), "asset_id"), []
+    for asset_id, own in slow.series_of(slow.message_frames(data_dir), order=[]).items():
+        source, weights = "fleet", slow.saved_weights(data_dir, 100)
+        if asset_id in blocks:
+            source, weights = "own", slow.train(slow.saved_weights(data_dir, 0), blocks[asset_id], 100)[0]
+        points += [{**point, "model_source": source} for point in slow.scored({asset_id: own}, weights)]
+    expected = slow.pick(points, "message_id", "asset_id", "seq", "total", "model_source", "forecast", "status")
+    assert_same_rows(streams.monitor_per_asset_models(spark, data_dir), expected, tolerance=1e-6)
+
+
 def test_stream_warm_start_monitor(spark, data_dir):
     stored = [point for points in slow.stored_series(data_dir).values() for point in points]
     series = slow.series_of(stored + slow.message_frames(data_dir), order=[])

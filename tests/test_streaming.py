@@ -1,19 +1,23 @@
 """Streaming jobs under failure: each micro-batch is written, fails before its commit and runs again."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from servocast.channels import TRAINING_INPUTS
+from servocast.model.store import ModelStore, UnusableModelError
 from servocast.operators.incidents import alert_episodes
 from servocast.sources.catalog import SCHEMAS
 from servocast.sources.topic import FolderStream, FolderTopic
 from servocast.streaming.error_tracking import ErrorTracker
 from servocast.streaming.intake import Archiver, Deduplicator, LogIngest
 from servocast.streaming.live_tables import FrameAssembler, TrendWindows
-from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor
+from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor, PerAssetMonitor, read_status
 from servocast.streaming.online_training import LearningMonitor
 from servocast.streaming.replay import replay
 from servocast.streaming.sessions import SessionTracker
+from servocast.streaming.silences import SilenceWatch
 from tests.support import brute_force as slow
 from tests.support.builders import RECURRENT, SPEED, at, files, history, messages, payload, table, tiny_model, xml_log
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -77,10 +81,57 @@ def test_the_event_time_monitor_releases_frames_once_they_are_final(spark, tmp_p
     job = run_with_failures(tmp_path, deliveries, lambda folder: EventTimeMonitor(spark, folder, tiny_model()))
 
     assert column_of(job.status.read().orderBy("seq"), "total") == [101, 103, 110]
-    assert column_of(job.status_with_waiting().orderBy("seq"), "message_id") == [1, 0, 102, 100, 2, 104]
+    assert column_of(read_status(spark, job.folder).orderBy("seq"), "message_id") == [1, 0, 102, 100, 2, 104]
     assert job.late.read().select("message_id", "lateness_us").collect() == [(101, 10_100_000)]
 
 
+def test_the_last_alert_of_a_robot_that_stops_is_stored_and_then_left_alone(spark):
+    faulting = messages(spark, [payload(seconds, speed) for seconds, speed in enumerate([1, 1, 900])])
+    deliveries = [faulting, messages(spark, [payload(500)], first_id=10, asset_id=2)]
+    job = replay(deliveries, lambda folder: EventTimeMonitor(spark, folder, tiny_model()))
+
+    def alerts():
+        return read_status(spark, job.folder).where("status = 'alert'").select("message_id", "provisional").collect()
+
+    assert alerts() == [(3, True)]
+    assert column_of(spark.read.parquet(f"{job.folder}/waiting/changes"), "asset_id") == [2]
+    for _ in range(2):
+        job.finish()
+        assert (alerts(), job.status.read().count()) == ([(3, False)], 4)
+    with pytest.raises(ValueError, match="has ended"):
+        job.catch_up(None)
+
+
+def test_a_robot_falls_back_on_the_fleet_model_unless_its_own_is_usable(spark, tmp_path):
+    for asset_id, periods in [(1, 3), (2, 4), (3, 3)]:
+        ModelStore(spark, f"{tmp_path}/asset_id={asset_id}").save(tiny_model(RECURRENT, periods))
+    next(tmp_path.glob("asset_id=3/*/*.parquet")).write_text("made-up damage")
+    sent = [
+        (3 * asset_id + n, asset_id, at(0), payload(0, speed))
+        for asset_id in range(1, 5)
+        for n, speed in enumerate([4, 8, -4])
+    ]
+    job = replay(
+        [table(spark, "sensor_messages", sent)],
+        lambda folder: PerAssetMonitor(spark, folder, tiny_model(), str(tmp_path)),
+    )
+    found = job.status.read().where("seq = 3").orderBy("asset_id").select("model_source", "forecast").collect()
+    assert found == [("own", -3.25)] + [("fleet", -4.0)] * 3
+
+
+def test_a_silence_is_announced_before_the_robot_returns_and_only_once(spark, tmp_path):
+    arrivals = [[(1, 1, 0), (2, 2, 30)], [(3, 2, 61), (4, 2, 50)], [(5, 2, 80), (6, 1, 75)]]
+    deliveries = [
+        table(spark, "sensor_messages", [(n, asset_id, at(time), payload(0)) for n, asset_id, time in sent])
+        for sent in arrivals
+    ]
+    job = run_with_failures(tmp_path, deliveries, lambda folder: SilenceWatch(spark, folder))
+    assert [column_of(job.outbox.read_batches([batch]), "notice") for batch in range(3)] == [
+        [], ["silent"], ["resumed"]
+    ]
+    assert [tuple(row.values()) for row in rows_of(job.silences())] == [(1, 1, at(0), at(61), 6, 80_000_000)]
+
+
 def test_a_running_monitor_gives_the_same_forecasts_over_many_small_batches(spark, tmp_path):
     """Robot 2 falls silent while the state is compacted, and then carries on."""
     sent = [(n, 2 if n in (0, 1, 10) else 1, at(0), payload(0, float(n * n))) for n in range(11)]
@@ -115,16 +166,39 @@ def test_a_monitor_refuses_to_mix_totals_of_different_inputs(spark, tmp_path):
         Monitor(spark, str(tmp_path), tiny_model(inputs=TRAINING_INPUTS))
 
 
+def test_a_monitor_refuses_a_longer_window_than_it_has_totals_for(spark, tmp_path):
+    Monitor(spark, str(tmp_path), tiny_model(periods=4))
+    Monitor(spark, str(tmp_path), tiny_model(periods=3))
+    with pytest.raises(ValueError, match="windows of 3, not 4"):
+        Monitor(spark, str(tmp_path), tiny_model(periods=4))
+
+
+def test_forecasts_of_a_later_record_are_not_logged_as_those_of_the_next(spark, tmp_path):
+    with pytest.raises(UnusableModelError, match="horizon"):
+        Monitor(spark, str(tmp_path), replace(tiny_model(), horizon=10)).log()
+
+
 def test_the_learning_monitor_trains_on_each_block_once_and_then_switches(spark, tmp_path):
-    deliveries = deliveries_of(spark, speeds(1, 2, 3, 4), speeds(5), speeds(6, 7))
+    """Blocks 1, 5 and 9 are held out. The last is unlike the blocks that are trained on, so it vetoes them."""
+    totals = [*range(1, 29), -30, 30, -30]
+    deliveries = deliveries_of(
+        spark, speeds(*totals[:7]), speeds(*totals[7:8]), speeds(*totals[8:19]), speeds(*totals[19:])
+    )
     job = run_with_failures(
         tmp_path, deliveries, lambda folder: LearningMonitor(spark, folder, tiny_model(RECURRENT), updates_per_batch=1)
     )
 
-    assert column_of(job.status.read().orderBy("seq"), "model_step") == [100] * 4 + [101] * 3
+    rows = rows_of(job.status.read().orderBy("seq"))
+    assert [row["model_step"] for row in rows] == [100] * 7 + [101] * 12 + [102] * 12
     promotions = rows_of(job.promotions.read().orderBy("step"))
-    assert [(row["step"], row["blocks"]) for row in promotions] == [(101, 1), (102, 1)]
+    assert [(row["step"], row["blocks"]) for row in promotions] == [(101, 1), (102, 3)]
     assert all(row["mse"] < row["start_mse"] for row in promotions)
+    networks = {100: RECURRENT, **{step: job.models.load(step).network for step in (101, 102)}}
+    for row in rows[2:]:
+        expected = slow.outputs(
+            slow.weights_of(vars(networks[row["model_step"]])), [totals[row["seq"] - 3 : row["seq"]]]
+        )
+        assert row["forecast"] == pytest.approx(expected[0, -1], abs=1e-12)
 
 
 def test_the_deduplicator_forwards_first_copies_unchanged(spark, tmp_path):
