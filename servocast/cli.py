@@ -13,23 +13,32 @@ from pyspark.sql import functions as F
 from servocast.channels import WIRE_INPUTS
 from servocast.functions.alerts import SAFE_BAND, Band
 from servocast.jobs.backfill import backfill_forecasts
-from servocast.jobs.history import FrameTable
+from servocast.jobs.history import FrameTable, load_exports
 from servocast.jobs.ingest import publish_history
-from servocast.jobs.train import TrainingSettings, train_from_exports
+from servocast.jobs.retrain import train_each_asset
+from servocast.jobs.train import TrainingSettings, train_from_archive, train_from_exports
 from servocast.model.store import ModelStore, UnusableModelError
 from servocast.model.training import NoTrainingBlocksError, TrainingDivergedError
 from servocast.operators.incidents import latest_reports
+from servocast.operators.series import build_series
 from servocast.plans.listing import all_plans
 from servocast.session import build_session
 from servocast.sources.files import XmlLogFolder, asset_from_path, read_csv_lines
 from servocast.sources.topic import FolderTopic, KafkaTopic, Topic
-from servocast.sources.xml_logs import RECORD_ELEMENTS
-from servocast.storage.tables import AppendTable, SnapshotTable
+from servocast.sources.xml_logs import LogFormat
+from servocast.storage.tables import SnapshotTable
 from servocast.streaming.intake import Deduplicator, LogIngest
-from servocast.streaming.monitor import STATUS_SCHEMA, AlertNotifier, EventTimeMonitor, Monitor
+from servocast.streaming.monitor import AlertNotifier, EventTimeMonitor, Monitor, PerAssetMonitor, read_status
 from servocast.streaming.online_training import LearningMonitor
-
-MONITORS = {"arrival": Monitor, "event-time": EventTimeMonitor, "notify": AlertNotifier, "learn": LearningMonitor}
+from servocast.streaming.silences import SilenceWatch
+
+MONITORS = {
+    "arrival": Monitor,
+    "event-time": EventTimeMonitor,
+    "notify": AlertNotifier,
+    "learn": LearningMonitor,
+    "per-asset": PerAssetMonitor,
+}
 
 
 def _topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
@@ -46,7 +55,8 @@ def _asset_id(args: Namespace) -> Column:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish the frames of XML logs to the topic, each file once."""
-    job = LogIngest(spark, args.folder, _topic(spark, args.topic), args.record_elements)
+    log_format = LogFormat(tuple(args.record_elements), tuple(args.time_formats), require_times=True)
+    job = LogIngest(spark, args.folder, _topic(spark, args.topic), log_format)
     job.start(XmlLogFolder(spark, args.logs, _asset_id(args)), args.every).awaitTermination()
 
 
@@ -65,11 +75,16 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV exports into a table of one frame per robot and time."""
     table = FrameTable(spark, args.folder)
     table.start_from(spark.read.parquet(args.history))
-    table.merge_exports(read_csv_lines(spark, args.exports, _asset_id(args)))
+    table.merge_exports(read_csv_lines(spark, args.exports, _asset_id(args)), args.time_formats)
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV exports into a typed table with one frame per good line."""
+    load_exports(read_csv_lines(spark, args.exports, _asset_id(args)), args.folder, args.time_formats)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
-    """Train a forecaster on CSV exports, save it and store its forecasts for the last points."""
+    """Train a forecaster on CSV exports or a monitor's archive, save it and store its forecasts for the last points."""
     settings = TrainingSettings(
         hidden_sizes=args.hidden,
         periods=args.periods,
@@ -78,25 +93,47 @@ def train(spark: SparkSession, args: Namespace) -> None:
         seed=args.seed,
         exclude_holdout=not args.train_on_holdout,
     )
-    lines = read_csv_lines(spark, args.exports, _asset_id(args))
-    holdout = train_from_exports(lines, args.models, f"{args.folder}/quarantine", settings).holdout
+    if args.archive:
+        holdout = train_from_archive(spark, args.archive, args.models, settings).holdout
+    else:
+        lines = read_csv_lines(spark, args.exports, _asset_id(args))
+        holdout = (
+            train_from_exports(lines, args.models, f"{args.folder}/quarantine", settings, args.time_formats).holdout
+        )
     SnapshotTable(spark, f"{args.folder}/holdout", holdout.schema.toDDL()).replace(holdout)
 
 
+def specialise(spark: SparkSession, args: Namespace) -> None:
+    """Train a copy of a saved model for each robot on its own stored frames, and store their errors."""
+    start = ModelStore(spark, args.models).load(args.step)
+    series = build_series(spark.read.parquet(args.history), start.inputs)
+    errors = train_each_asset(series, start, args.epochs, f"{args.folder}/models")
+    SnapshotTable(spark, f"{args.folder}/errors", errors.schema.toDDL()).replace(errors)
+
+
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Archive the topic's frames, forecast each robot's next total and record its status."""
     inputs = WIRE_INPUTS if args.all_channels else None
+    options = {"own_models_dir": args.own_models} if args.own_models else {}
     job = MONITORS[args.mode].from_store(
-        spark, args.folder, args.models, args.step, inputs, band=Band(*args.band), archive=True
+        spark, args.folder, args.models, args.step, inputs, band=Band(*args.band), archive=True, **options
     )
     if args.warm_start:
         job.warm_start(spark.read.parquet(args.warm_start))
-    job.start(_topic(spark, args.topic, args.batch_limit), args.every).awaitTermination()
+    if not (args.finish and job.is_finished()):
+        job.start(_topic(spark, args.topic, args.batch_limit), args.every).awaitTermination()
+    if args.finish:
+        job.finish()
+
+
+def silences(spark: SparkSession, args: Namespace) -> None:
+    """Write a notice when a robot has been silent for a minute, and when it sends again."""
+    SilenceWatch(spark, args.folder).start(_topic(spark, args.topic, args.batch_limit), args.every).awaitTermination()
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
     """Print a monitor's report on the latest record of each robot."""
-    records = AppendTable(spark, f"{args.folder}/status", STATUS_SCHEMA).read()
+    records = read_status(spark, args.folder)
     for report in latest_reports(records, Band(*args.band)).orderBy("asset_id").toLocalIterator():
         print(f"Robot {report.asset_id}\n{report.message}\n")
 
@@ -124,6 +161,7 @@ _OPTIONS = {
     "--output": {"help": "new folder for the result, as Parquet"},
     "--logs": {"required": True, "help": "folder of XML logs"},
     "--exports": {"required": True, "help": "folder of CSV exports"},
+    "--archive": {"help": "instead, the CSV archive of a monitor"},
     "--history": {"required": True, "help": "Parquet table of stored frames"},
     "--topic": {"required": True, "help": "a folder, or kafka://SERVERS/NAME"},
     "--clean-topic": {"required": True, "help": "folder for the topic without repeats"},
@@ -131,7 +169,8 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "where this job keeps its tables and its position"},
     "--asset-id": {"type": int, "default": 1, "help": "the robot that all files come from"},
     "--asset-pattern": {"help": r"instead, a pattern that finds the robot in a path, such as 'cell_(\d+)'"},
-    "--record-elements": {"nargs": "+", "default": RECORD_ELEMENTS, "help": "the XML elements that are records"},
+    "--record-elements": {"nargs": "+", "default": (), "help": "the XML elements that are records; by default all"},
+    "--time-formats": {"nargs": "+", "default": (), "help": "patterns besides ISO 8601, such as 'M/d/yyyy HH:mm:ss'"},
     "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping when caught up"},
     "--batch-limit": {"type": int, "help": "the most files, or Kafka messages, to take in one micro-batch"},
     "--lateness": {"help": "forget, and drop, frames that are older than this, such as '7 days'"},
@@ -144,18 +183,24 @@ _OPTIONS = {
     "--step": {"type": int, "help": "the model to serve; by default the newest usable one"},
     "--band": {"type": float, "nargs": 2, "default": (SAFE_BAND.low, SAFE_BAND.high), "help": "the safe range"},
     "--mode": {"choices": list(MONITORS), "default": "arrival", "help": "the kind of monitor"},
+    "--own-models": {"help": "for --mode per-asset, the models that the command specialise has saved"},
+    "--finish": {"action": "store_true", "help": "for --mode event-time: the stream has ended, make all frames final"},
     "--all-channels": {"action": "store_true", "help": "feed all 28 channels and idle frames, whatever was trained"},
     "--warm-start": {"help": "Parquet table of stored frames to take the first windows from"},
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    ingest: "--logs --topic --folder --asset-id --asset-pattern --record-elements --every",
+    ingest: "--logs --topic --folder --asset-id --asset-pattern --record-elements --time-formats --every",
     publish: "--history --topic",
     dedupe: "--topic --clean-topic --folder --lateness --every --batch-limit",
-    merge: "--history --exports --folder --asset-id --asset-pattern",
-    train: "--exports --models --folder --asset-id --asset-pattern --hidden --periods --horizon --epochs --seed"
-    " --train-on-holdout",
-    monitor: "--topic --models --folder --step --band --mode --all-channels --warm-start --every --batch-limit",
+    merge: "--history --exports --folder --asset-id --asset-pattern --time-formats",
+    load: "--exports --folder --asset-id --asset-pattern --time-formats",
+    train: "--exports|--archive --models --folder --asset-id --asset-pattern --time-formats --hidden --periods"
+    " --horizon --epochs --seed --train-on-holdout",
+    specialise: "--history --models --folder --step --epochs",
+    monitor: "--topic --models --folder --step --band --mode --own-models --finish --all-channels --warm-start"
+    " --every --batch-limit",
+    silences: "--topic --folder --every --batch-limit",
     status: "--folder --band",
     backfill: "--history --models --folder --step --band",
     query: "name --data --output",
@@ -170,8 +215,18 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options.split():
-            subparser.add_argument(option, **_OPTIONS[option])
-    return parser.parse_args(argv)
+            if "|" in option:
+                one_of = subparser.add_mutually_exclusive_group(required=True)
+                for choice in option.split("|"):
+                    one_of.add_argument(choice, help=_OPTIONS[choice]["help"])
+            else:
+                subparser.add_argument(option, **_OPTIONS[option])
+    args = parser.parse_args(argv)
+    if args.command is monitor and (args.mode == "per-asset") != bool(args.own_models):
+        parser.error("--mode per-asset and --own-models go together")
+    if args.command is monitor and args.finish and (args.mode != "event-time" or args.every):
+        parser.error("--finish needs --mode event-time and no --every")
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,8 +1,14 @@
 """The commands, from files on disk to alerts. The logs and exports are made up for the test."""
 
+import shlex
+
 import pytest
+from pyspark.sql import functions as F
 
 from servocast.cli import parse_arguments
+from servocast.sources.files import XmlLogFolder
+from servocast.sources.topic import FolderTopic
+from servocast.sources.wire import valid_frames
 from tests.support.builders import SPEED, at, cycle, xml_log
 from tests.support.compare import column_of
 
@@ -10,7 +16,7 @@ from tests.support.compare import column_of
 @pytest.fixture
 def run(spark, tmp_path):
     def run_command(line):
-        args = parse_arguments(line.replace("~", str(tmp_path)).split())
+        args = parse_arguments(shlex.split(line.replace("~", str(tmp_path))))
         args.command(spark, args)
 
     return run_command
@@ -31,7 +37,7 @@ def test_train_ingest_and_monitor(spark, tmp_path, run, capsys):
     for file in range(2):
         records = [(at(3 * file + n).isoformat(), SPEED, "5") for n in range(3)]
         (tmp_path / "logs" / "cell_7" / f"{file}.xml").write_text(xml_log(*records))
-        run(r"ingest --logs ~/logs --topic ~/topic --folder ~/ingest --asset-pattern cell_(\d+)")
+        run(r"ingest --logs ~/logs --topic ~/topic --folder ~/ingest --asset-pattern 'cell_(\d+)'")
         run("dedupe --topic ~/topic --clean-topic ~/clean --folder ~/dedupe --batch-limit 2")
         run("monitor --topic ~/clean --models ~/models --folder ~/monitor --band 1000 2000")
 
@@ -43,6 +49,38 @@ def test_train_ingest_and_monitor(spark, tmp_path, run, capsys):
     assert report[:2] == ["Robot 7", "Metric at time 6: 5.00"]
     assert report[-1].endswith("Alert Sent!")
 
+    run("train --archive ~/monitor/archive --models ~/next --folder ~/again --hidden 3 --periods 2 --epochs 1")
+    assert column_of(spark.read.parquet(str(tmp_path / "again" / "holdout")), "actual") == [5.0, 5.0]
+    run("monitor --topic ~/clean --models ~/models --folder ~/ordered --mode event-time --finish")
+    assert spark.read.parquet(str(tmp_path / "ordered" / "status")).count() == 6
+
+
+def test_ingest_takes_other_encodings_record_names_and_time_formats(spark, tmp_path, run):
+    (tmp_path / "logs").mkdir()
+    for speed, (declared, actual) in enumerate([("UTF-16", "utf-16"), ("ISO-8859-1", "latin-1"), ("UTF-8", "latin-1")]):
+        log = xml_log((f"1/1/2024 00:00:0{speed}", SPEED, str(speed), "Prüfung"))
+        (tmp_path / "logs" / f"{speed}.xml").write_text(f'<?xml version="1.0" encoding="{declared}"?>{log}', actual)
+    (tmp_path / "logs" / "undated.xml").write_text(xml_log(("2024.01.01", SPEED, "9")))
+    run("ingest --logs ~/logs --topic ~/topic --folder ~/ingest --time-formats 'M/d/yyyy HH:mm:ss'")
+
+    frames = valid_frames(FolderTopic(spark, str(tmp_path / "topic")).read()).orderBy("speed")
+    assert column_of(frames, "ts") == [at(0), at(1)]
+    assert (
+        sorted(column_of(spark.read.parquet(str(tmp_path / "ingest" / "quarantine")), "reason"))
+        == ["bad_time", "malformed"]
+    )
+    assert XmlLogFolder(spark, str(tmp_path / "logs"), F.lit(1)).read().where("xml_text LIKE '%Prüfung%'").count() == 2
+
+
+def test_quoted_exports_with_their_own_time_format_are_loaded_and_trained_on(spark, tmp_path, run):
+    lines = [f'"a ""note"",\nin two lines","1/1/2024 00:00:{n:02}","{n + 1}"' for n in range(12)]
+    (tmp_path / "export.csv").write_text("\n".join([f'"note","TimeStamp","{SPEED}"', *lines]))
+    source = "--exports ~/export.csv --time-formats 'M/d/yyyy HH:mm:ss'"
+    run(f"load {source} --folder ~/loaded")
+    run(f"train {source} --models ~/models --folder ~/training --hidden 2 --periods 3 --epochs 1")
+    assert spark.read.parquet(str(tmp_path / "loaded" / "frames")).count() == 12
+    assert sorted(column_of(spark.read.parquet(str(tmp_path / "training" / "holdout")), "actual")) == [10, 11, 12]
+
 
 def test_commands_on_stored_history(spark, tmp_path, run, awkward_dir):
     history = f"--history {awkward_dir}/sensor_history.parquet"
@@ -50,10 +88,16 @@ def test_commands_on_stored_history(spark, tmp_path, run, awkward_dir):
     run(f"backfill {history} --models {awkward_dir}/saved_models.parquet --folder ~/backfill")
     run(f"publish {history} --topic ~/topic")
     run(f"merge {history} --exports ~/exports --folder ~/merged --asset-id 55")
+    models = f"--models {awkward_dir}/saved_models.parquet --step 100"
+    run(f"specialise {history} {models} --folder ~/own --epochs 1")
+    run(f"monitor --topic ~/topic {models} --folder ~/monitor --mode per-asset --own-models ~/own/models")
+    run("silences --topic ~/topic --folder ~/silences")
     run(f"query head_preview --data {awkward_dir} --output ~/preview")
 
     timed = spark.read.parquet(f"{awkward_dir}/sensor_history.parquet").where("ts IS NOT NULL").count()
     assert spark.read.parquet(str(tmp_path / "backfill" / "forecasts")).count() == timed
     assert spark.read.text(str(tmp_path / "topic" / "*")).count() == timed
     assert spark.read.parquet(str(tmp_path / "merged" / "frames" / "changes")).count() == 40
+    assert set(column_of(spark.read.parquet(str(tmp_path / "monitor" / "status")), "model_step")) == {100, 101}
+    assert spark.read.parquet(str(tmp_path / "silences" / "outbox")).count() == 0
     assert spark.read.parquet(str(tmp_path / "preview")).count() == 5
