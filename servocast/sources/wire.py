@@ -69,7 +69,8 @@ def _regular_record(channels: tuple[str, ...]) -> Column:
             F.array(*[record[tag] for tag in tags]).cast("array<double>").alias("values"),
             F.lit(None).cast("int").alias("extra_fields"),
         )
-        return F.when(parsed["corrupt"].isNull() & (F.size(parsed[key]) == 2) & F.get(parsed[key], 1)[key], parts)
+        is_alone = (F.size(parsed[key]) == 2) & F.get(parsed[key], 1)[key]
+        return F.when(parsed["corrupt"].isNull() & record.isNotNull() & is_alone, parts)
 
     return bind(F.from_json(wrapped, f"{key} array<struct<{', '.join(fields)}>>, corrupt string", _STRICT_JSON), unwrap)
 
