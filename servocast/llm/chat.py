@@ -16,10 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servocast.functions.arrays import array_sum, bind
+from servocast.llm.shuffles import pin, sized
+from servocast.operators.ordering import number_rows
 
 PART_TYPE = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TRAINED_ROLE = "assistant"
+SEGMENT_TURNS = 1024
 
+_EXAMPLE = ("conv_id", "segment", "n_segments")
 _TAG_AHEAD = r"(?=\\*/?(?:turn|role|image|audio|document)/?>)"
 _TURN = r"(?s)<turn><role>(.*?)</role>(.*?)</turn>\n"
 
@@ -84,36 +88,56 @@ class PartVisitor:
         return F.struct(F.lit(kind).alias("kind"), surface.alias("surface"), tokens.cast("long").alias("tokens"))
 
 
+def _in_segments(turns: DataFrame, limit: int) -> DataFrame:
+    """Add each turn's ``segment`` and its conversation's ``n_segments``. Only long conversations are sorted for it."""
+    long = pin(turns.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > limit).drop("count"))
+    whole = {"segment": F.lit(0).cast("long"), "n_segments": F.lit(1).cast("long")}
+    if long.isEmpty():
+        return turns.withColumns(whole)
+    long, is_long = sized(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
+    # Unlike the id itself, a struct of it is never null.
+    numbered = number_rows(
+        turns.join(long, is_long, "left_semi").withColumn("key", F.struct("conv_id")), ["key"], _turn_order()
+    )
+    cut = numbered.selectExpr(
+        *turns.columns, f"(seq - 1) div {limit} AS segment", f"(last_seq - 1) div {limit} + 1 AS n_segments"
+    )
+    return turns.join(long, is_long, "left_anti").withColumns(whole).unionByName(cut)
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("parts")]
+
+
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int | None = None
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
     """One training example per conversation, from rows of ``conv_id``, ``turn``, ``role`` and ``parts``.
 
-    A row has ``conv_id``, ``segment``, the formatted ``text``, ``loss_spans`` (start and length of every text
-    of the assistant), ``attachments`` (kind, reference, start and tokens, in order) and ``attachment_tokens``.
-    An example is one value and so is made by one task. For logs with conversations too long for that, pass
-    ``segment_turns``: every so many turn numbers then form an example of their own.
+    A row has ``conv_id``, the formatted ``text``, ``loss_spans`` (start and length of every text of the
+    assistant), ``attachments`` (kind, reference, start and tokens, in order) and ``attachment_tokens``. A
+    conversation of more than ``segment_turns`` turns is spread over the cluster and comes as ``n_segments``
+    rows, numbered by ``segment`` from 0, whose texts add up to the whole.
 
     Turns are ordered by number, a null one last, then by role and parts; a repeated row is a repeated turn.
     A null role is empty, null or no parts are an empty text, and rows without an id form one conversation.
     Texts of any length are kept whole, other columns are ignored, and an empty table gives an empty result.
     """
-    segment = F.expr(f"turn div {segment_turns}") if segment_turns else F.lit(0).cast("long")
-    example = Window.partitionBy("conv_id", "segment")
-    ordered = turns.select(
-        "conv_id", segment.alias("segment"), "turn", F.coalesce("role", F.lit("")).alias("role"), "parts"
-    ).withColumn("rank", F.row_number().over(example.orderBy(F.asc_nulls_last("turn"), "role", "parts")))
+    turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    example = Window.partitionBy(*_EXAMPLE)
+    ordered = _in_segments(turns, segment_turns).withColumn(
+        "rank", F.row_number().over(example.orderBy(*_turn_order()))
+    )
     visited = (
         ordered.select("*", F.size("parts").alias("count"))
-        .select("conv_id", "segment", "rank", "role", "count", F.posexplode_outer("parts").alias("place", "part"))
+        .select(*_EXAMPLE, "rank", "role", "count", F.posexplode_outer("parts").alias("place", "part"))
         .withColumn("flat", visitor.visit(F.col("part")))
     )
     header = F.concat(F.lit("<turn><role>"), escaped(F.col("role")), F.lit("</role>"))
     lead = F.when(F.col("place") > 0, F.lit("\n")).otherwise(header)
     trail = F.when(F.col("place") < F.col("count") - 1, F.lit("")).otherwise(F.lit("</turn>\n"))
     written = visited.select(
-        "conv_id",
-        "segment",
+        *_EXAMPLE,
         "rank",
         "place",
         F.concat(lead, "flat.surface", trail).alias("written"),
@@ -134,14 +158,13 @@ def format_conversations(
 
     return (
         written.withColumn("start", end - F.col("after") - F.col("length"))
-        .groupBy("conv_id", "segment")
+        .groupBy(*_EXAMPLE)
         .agg(
             F.sort_array(F.collect_list(F.struct("start", "length", "written", "trained", "kind", "uri", "tokens")))
             .alias("parts")
         )
         .select(
-            "conv_id",
-            "segment",
+            *_EXAMPLE,
             F.concat_ws("", parts["written"]).alias("text"),
             only(trained, "start", "length").alias("loss_spans"),
             only(attached, "kind", "uri", "start", "tokens").alias("attachments"),

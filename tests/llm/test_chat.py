@@ -87,7 +87,13 @@ def test_odd_turns_have_a_fixed_order(spark):
     assert formatted(spark, []).collect() == []
 
 
-def test_segments_of_a_long_conversation_add_up_to_it(spark):
-    rows = [(1, turn, "user", f"line {turn}") for turn in range(25)]
-    segments = tuples(formatted(spark, rows, segment_turns=10), "segment", "text")
-    assert len(segments) == 3 and "".join(text for _, text in segments) == formatted(spark, rows).first().text
+def test_segments_of_a_long_conversation_are_bounded_and_add_up_to_it(spark):
+    rows = [
+        (conv_id, turn if turn < 5 else None, "user", f"line {turn}") for conv_id in (None, 1) for turn in range(25)
+    ]
+    segments = tuples(
+        formatted(spark, [*rows, (2, 0, "user", "short")], segment_turns=10), "conv_id", "segment", "n_segments", "text"
+    )
+    expected = [(conv_id, segment, 3, turns) for conv_id in (None, 1) for segment, turns in enumerate([10, 10, 5])]
+    assert [(*row[:3], row[3].count("<turn>")) for row in segments] == [*expected, (2, 0, 1, 1)]
+    assert "".join(row[3] for row in segments[:3]) == formatted(spark, rows).first().text
