@@ -72,9 +72,11 @@ def sketch(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
         hashed = _mix(elements + (_GOLDEN * (turn + 1) % 2**64))
         places = ((hashed >> _VALUE_BITS) * size >> (64 - _VALUE_BITS)).astype(np.int64) if turn < size else turn - size
         np.minimum.at(bins.reshape(-1), owners * size + places, hashed % 2**_VALUE_BITS | turn << _VALUE_BITS)
-        unfinished[unfinished] = bins[unfinished].max(axis=1) == _EMPTY
-        still_needed = unfinished[owners]
-        elements, owners = elements[still_needed], owners[still_needed]
+        # A needless pass changes nothing, and for small sets it costs less than looking at all their bins.
+        if turn < 8 or turn % 8 == 0:
+            unfinished[unfinished] = bins[unfinished].max(axis=1) == _EMPTY
+            still_needed = unfinished[owners]
+            elements, owners = elements[still_needed], owners[still_needed]
     return bins
 
 
