@@ -24,7 +24,7 @@ SMOOTHING_LINES = 1.0
 _REACH = 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_REACH, _REACH + 1) / SMOOTHING_LINES) ** 2)
 # How much more a character counts in the choice of a region if it is dense, marked up as an article, or titled.
-_DENSE_BONUS, _LANDMARK_BONUS, _HEADLINE_BONUS = 4, 4, 4
+_DENSE_BONUS, _LANDMARK_BONUS, _HEADLINE_BONUS = 4, 4, 8
 _MENU_LINK_SHARE = 0.6
 _PORTION_BYTES = 4 * 2**20
 
@@ -49,6 +49,7 @@ def _readable_lines(lines: Sequence[Line], elements: Sequence[Element]) -> tuple
     readable, landmarks = [True] * len(lines), [None] * len(lines)
     text_before = np.cumsum([0, *(len(line.text) - line.linked for line in lines)]).tolist()
     centres = [element.start for element in elements if element.tag in ("h1", "main")]
+    centres = centres or [element.start for element in elements if element.tag in ("h2", "article")][:1]
     for element in elements:
         start, stop, word = element.start, element.stop, element.furniture
         if start == stop or not readable[start]:
