@@ -6,15 +6,19 @@ last return the columns that they were given, extra ones included, and an empty
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from servocast.llm.exact_dedup import drop_exact_copies
 from servocast.llm.near_dedup import drop_near_duplicates
-from servocast.llm.plans import packing_list, read_corpus, toxicity_model
+from servocast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from servocast.llm.plans import TRAINING_TOKENIZER, packing_list, read_corpus, tokenizer_file, toxicity_model
 from servocast.llm.secret_examples import starter_findings
 from servocast.llm.secret_scan import SecretScanner
 from servocast.llm.shuffles import pin
 from servocast.llm.toxicity import drop_toxic
+from servocast.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +55,31 @@ STAGES = [
 ]
 
 
+def clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The folder's documents after all stages but packing, each of which reads the table that the last one wrote."""
+    docs = read_corpus(spark, sf_dir)
+    for _, stage in STAGES[:-1]:
+        docs = pin(stage(spark, docs, sf_dir))
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each reading the Parquet table that the one before it wrote."""
-    rows = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = pin(stage(spark, rows, sf_dir))
-    return rows
+    """Apply all stages to the folder's documents: where each piece of each remaining document goes."""
+    _, last_stage = STAGES[-1]
+    return last_stage(spark, clean(spark, sf_dir), sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Write the cleaned ``documents``, and the packed ``sequences`` with their token ids, as new tables."""
+    docs = clean(spark, sf_dir)
+    docs.write.parquet(f"{output_dir}/documents.parquet")
+    placed = pack_pieces(cut_pieces(docs, tokenizer_file(TRAINING_TOKENIZER)))
+    assemble_sequences(placed).write.parquet(f"{output_dir}/sequences.parquet")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=export.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the two new tables")
+    arguments = parser.parse_args()
+    export(build_session("corpus pipeline"), arguments.data, arguments.output)
