@@ -38,9 +38,14 @@ def test_an_empty_table_passes_every_stage(spark):
         assert stage(spark, documents(spark, []), sample_folder("sf0.001")).collect() == []
 
 
-def test_the_run_packs_no_toxic_document_and_no_text_twice(spark):
+def test_the_run_packs_no_toxic_document_and_no_text_twice(spark, tmp_path):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, sample_folder("sf0.001")).collect()}
     texts = {row["doc_id"]: row["text"] for row in stored("documents", "sf0.001")}
     toxic = {row["doc_id"] for row in stored("labels", "sf0.001") if row["toxic"] and "idiot" in texts[row["doc_id"]]}
     assert toxic and not toxic & packed
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.7 * len(texts)
+
+    corpus_pipeline.export(spark, sample_folder("sf0.001"), str(tmp_path))
+    sequences = spark.read.parquet(str(tmp_path / "sequences.parquet")).collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == packed
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 2048 for row in sequences)
