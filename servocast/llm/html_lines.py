@@ -148,7 +148,9 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     parser = _LineParser()
     # A number beyond any code point would exceed the digits that Python is willing to convert.
     parser.feed(re.sub(r"&#\d{20,};?", "\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
+    # A tag or comment that the page ends in is no text. Closing would make it one, in quadratic time.
+    if not parser.rawdata.startswith("<"):
+        parser.close()
     while parser.current:
         parser.close_current()
     return parser.lines, parser.elements

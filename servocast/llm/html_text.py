@@ -89,19 +89,27 @@ def _kind(element: Element) -> tuple:
     return element.parent, element.tag, element.classes
 
 
-def _span_of_box(best: Element, placed: dict[int, tuple[Element, Element]], dense: Sequence[bool]) -> tuple[int, int]:
+def _span_of_box(
+    best: Element, placed: dict[int, tuple[Element, Element]], lengths: Sequence[int], dense: Sequence[bool]
+) -> tuple[int, int]:
     """The first and last content line of a plain container and of its dense siblings of the same kind."""
-    is_repeatable = best.tag == "section" or bool(best.classes)
-    chosen = {best} | {
-        box for at, (box, _) in placed.items() if is_repeatable and dense[at] and _kind(box) == _kind(best)
-    }
-    inside = {at: (box, branch) for at, (box, branch) in placed.items() if box in chosen}
-    dense_kinds = {_kind(branch) for at, (_, branch) in inside.items() if dense[at] and branch.classes}
-    prose = [at for at, (box, branch) in inside.items() if branch is box or branch.tag in PROSE]
-    # Where the text is in paragraphs, other children of the container don't extend it.
-    if 2 * sum(dense[at] for at in prose) <= sum(dense[at] for at in inside):
-        prose += [at for at, (_, branch) in inside.items() if dense[at] or _kind(branch) in dense_kinds]
-    return min(prose or inside), max(prose or inside)
+    chosen = {best}
+    if best.tag == "section" or best.classes:
+        chosen |= {box for at, (box, _) in placed.items() if dense[at] and _kind(box) == _kind(best)}
+    branches = {at: branch for at, (box, branch) in placed.items() if box in chosen}
+    content = {at for at, branch in branches.items() if branch in chosen or branch.tag in PROSE}
+    # Other children count only where they, rather than paragraphs, hold the text.
+    others: Counter[tuple] = Counter()
+    for at in branches.keys() - content:
+        others[_kind(branches[at])] += lengths[at]
+    if others and others.total() > sum(lengths[at] for at in content if branches[at].tag in ("p", best.tag)):
+        usual, starts_with_text = max(others, key=others.get), best.start in placed
+        content |= {
+            at
+            for at, branch in branches.items()
+            if dense[at] or _kind(branch) == usual and (branch.classes or starts_with_text)
+        }
+    return min(content or branches), max(content or branches)
 
 
 def main_text(html: str) -> str:
@@ -110,7 +118,8 @@ def main_text(html: str) -> str:
     readable, landmarks = _readable_lines(lines, elements)
     if not any(readable):
         return ""
-    ratios = np.array([(len(line.text) - line.linked) / max(line.tags, 1) for line in lines]) * readable
+    lengths = [len(line.text) - line.linked for line in lines]
+    ratios = np.divide(lengths, [max(line.tags, 1) for line in lines]) * readable
     density = smoothed(np.log1p(ratios))
     dense = (density >= cluster_threshold(density)).tolist()
 
@@ -119,14 +128,16 @@ def main_text(html: str) -> str:
     votes: Counter[Element] = Counter()
     for at, (box, _) in placed.items():
         weight = (_DENSE_BONUS if dense[at] else 1) * (_LANDMARK_BONUS if landmarks[at] else 1)
-        votes[landmarks[at] or box] += weight * (len(lines[at].text) - lines[at].linked)
+        votes[landmarks[at] or box] += weight * lengths[at]
     headline = next((at for at in placed if lines[at].owner.tag == "h1"), None)
     if headline is not None:
         opening = next((at for at in placed if at > headline and dense[at]), headline)
         votes[landmarks[headline] or landmarks[opening] or placed[opening][0]] *= _HEADLINE_BONUS
 
     best = max(votes, key=votes.get)
-    first, last = (best.start, best.stop - 1) if best.tag in ("article", "main") else _span_of_box(best, placed, dense)
+    first, last = (best.start, best.stop - 1) if best.tag in ("article", "main") else _span_of_box(
+        best, placed, lengths, dense
+    )
     before = max((at for at in placed if at < first), default=first)
     if lines[before].owner.tag == "h1" and lines[first].owner.tag != "h1":
         first = before

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from servocast.llm import plans
@@ -26,6 +26,7 @@ LAYOUTS = {
         <div class="cookie-notice"><p>{OTHER}</p></div><div id="comments">{f"<p>{OTHER}</p>" * 30}</div>""",
     "unnamed": f"""<div>{MENU}</div><div><div><h1>Title</h1>{BODY}</div><div><h3>More</h3><p>{OTHER}</p>{MENU}</div>
         </div><div><div><b>Ann</b><p>{OTHER}</p></div><div><b>Bo</b><p>{OTHER}</p></div></div><div>Imprint</div>""",
+    "divisions": f"<div>{MENU}</div><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>Imprint</div>",
     "flat": f"<div>{MENU}</div><div>Buy now</div><h1>Title</h1>{BODY}<div>All rights kept</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br>Part two<br><br>{TWO}<br>End.<tr><td>Imprint</table>",
     "sections": f"""<div>{MENU}</div><div><h1>Title</h1><section><p>{ONE}</p><h2>Part two</h2></section>
@@ -49,6 +50,11 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "Fish & chips! See <this>"
 
 
+@pytest.mark.parametrize("ending", ['<a href="x', "<a " * 20_000, "<!-- open"], ids=["tag", "tags", "comment"])
+def test_markup_that_is_cut_off_is_no_text(ending):
+    assert main_text(f"<p>Fish &amp; chips{ending}") == "Fish & chips"
+
+
 def test_smoothing_bridges_a_short_line_and_clustering_separates_the_rest():
     density = smoothed(np.array([0, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0, 0.0]))
     assert np.flatnonzero(density >= cluster_threshold(density)).tolist() == [4, 5, 6, 7, 8]
@@ -62,6 +68,7 @@ SCRAPS = (
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS.split("|")), max_size=25))
+@example(["<div>", "<h1>", "<a href>", "text "])
 def test_broken_markup_never_fails(scraps):
     assert all(line == " ".join(line.split()) for line in main_text("".join(scraps)).split("\n"))
 
