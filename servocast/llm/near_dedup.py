@@ -29,7 +29,7 @@ from servocast.llm.shuffles import id_and_text, lookup, pin, sized, with_group_t
 from servocast.operators.execution import compute_partitions
 
 _PORTION_BYTES = 2 * 2**20
-# A document fills one place in a block, and one more for so many of its shingles.
+# A document fills one place in a block, and one more for so many of its shingles, up to a quarter of the block.
 _SHINGLES_PER_PLACE = 512
 # Beyond so many blocks, shuffling a neighbourhood's shingles once costs less than sending it to every block.
 _BLOCKS_WORTH_SIFTING = 16
@@ -81,8 +81,8 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch_batches, "doc_id long, n_shingles long, set_key binary, buckets array<long>")
 
 
-def _places() -> Column:
-    return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+def _places(similarity: Similarity) -> Column:
+    return 1 + F.least(F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(similarity.block_places // 4))
 
 
 def _dealt_among(blocks: Column) -> Column:
@@ -99,7 +99,7 @@ def _neighbourhoods(sketched: DataFrame, similarity: Similarity) -> DataFrame:
         .drop("last")
     )
     members = pin(lookup(banded, pin(shared), ["bucket"], "doc_id").drop("bucket").distinct())
-    return with_group_totals(members, ["anchor"], "doc_id", places=(F.sum, _places())).select(
+    return with_group_totals(members, ["anchor"], "doc_id", places=(F.sum, _places(similarity))).select(
         *members.columns, F.ceil(F.col("places") / similarity.block_places).alias("blocks")
     )
 
@@ -128,10 +128,8 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Each block as a tile of its own. The anchor joins them all, to connect them."""
-    block = _dealt_among(F.col("blocks"))
-    joins = (
-        F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    )
+    own, every = F.array(_dealt_among(F.col("blocks"))), F.sequence(F.lit(0), F.col("blocks") - 1)
+    joins = F.when(F.col("doc_id") == F.col("anchor"), every).otherwise(own)
     return members.select("anchor", "doc_id", F.explode(joins).alias("low")).withColumn("high", F.col("low"))
 
 
@@ -169,7 +167,7 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which every member outside its neighbourhood's largest component meets all other members."""
     layout = (
         members.groupBy("anchor", "component_id")
-        .agg(F.sum(_places()).alias("places"))
+        .agg(F.sum(_places(similarity)).alias("places"))
         .groupBy("anchor")
         .agg(
             F.max_by("component_id", "places").alias("largest"),
@@ -189,9 +187,8 @@ def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(sized(components), "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
+    joined = rows.join(sized(components), "doc_id", "left")
+    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

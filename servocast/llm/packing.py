@@ -163,6 +163,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}")
 
     schema = "length long, first_rank long, pieces long, first_sequence long, per_sequence long"
+    # The number of runs depends on the capacity, not on the number of pieces: some thousands for 2,048 tokens.
     runs = small_table(pieces.sparkSession, plan_sequences(histogram, capacity), schema)
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "seq")
     places = (
