@@ -6,7 +6,7 @@ weight of a document's clauses becomes a probability. Only the text is ever an i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
@@ -86,11 +86,12 @@ def _training_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
     return pin(drawn.groupBy("text", "toxic", "stands_for").agg(F.min("doc_id").alias("doc_id")))
 
 
-def _learn_insults(sample: DataFrame) -> dict[str, float]:
+def _learn_insults(sample: DataFrame, known: Iterable[str]) -> dict[str, float]:
     """The words and stems that mark toxic documents, each with the share of its documents that are toxic.
 
     Near copies of a toxic document make all its rare words look toxic. Its insults are still more telling,
     since they occur elsewhere too, so each document only speaks for its few most telling words.
+    ``known`` words are weighed too, so that one which this corpus uses harmlessly stops counting.
     """
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     words = sample.select("doc_id", "toxic", "stands_for", F.explode(distinct_words).alias("word"))
@@ -125,7 +126,8 @@ def _learn_insults(sample: DataFrame) -> dict[str, float]:
         .agg(F.count_distinct("doc_id").alias("documents"))
         .where(F.col("documents") >= MIN_DOCUMENTS)
     )
-    return {row.term: round(row.precision, 6) for row in learned.collect()}
+    reweighed = by_word.where(F.col("word").isin(*known)).selectExpr("word", "(all_hits + 1) / (all_uses + 1)")
+    return {term: round(weight, 6) for term, weight, *_ in [*reweighed.collect(), *learned.collect()]}
 
 
 def _features(matched: Column) -> list[Column]:
@@ -162,7 +164,7 @@ class ToxicityModel:
         document that has both labels is toxic. Without examples of both classes the model stays as it is.
         """
         sample = _training_sample(docs, labels, per_class)
-        extended = replace(self, insults={**self.insults, **_learn_insults(sample)})
+        extended = replace(self, insults={**self.insults, **_learn_insults(sample, self.insults)})
         rows = sample.select("toxic", "stands_for", *_features(extended.matches(F.col("text")))).collect()
         if len({row.toxic for row in rows}) < 2:
             return self

@@ -33,13 +33,14 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_toxic_text(spark):
     copied = f"{prose('copied', 60)} zorbaka zorbaku zorbaki"
     toxic = [f"{prose(seed, 40)} zorbak{prose(seed, 1)} and zorbak{prose(-seed - 1, 1)}x" for seed in range(30)]
     toxic += [reworded(copied, 1, seed) for seed in range(40)]
-    docs = table(spark, enumerate(toxic + [prose(seed, 40) for seed in range(100, 400)]))
+    docs = table(spark, enumerate(toxic + [f"{prose(seed, 40)} trash" for seed in range(100, 400)]))
     labels = table(
         spark, [(doc_id, int(doc_id < 70)) for doc_id in range(370)] + [(0, 0), (1, None), (None, 1), (999, 1)], LABELS
     )
     model = ToxicityModel().fit(docs, labels, per_class=200)
     unseen, same_words = scores(spark, model, [f"{prose(500, 30)} zorbakel zorbakon", prose("copied", 60)])
     assert "zorbak*" in model.insults and unseen > 0.5 > same_words
+    assert model.insults["trash"] < 0.01 and model.insults["idiot"] == 1
 
 
 def test_without_labels_the_model_stays_as_it_is(spark):
