@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from servocast.llm.batches import cut_bytes, ids_of_texts, in_portions, portions, raw_bytes, starts_of
 from servocast.llm.length_patterns import plan_sequences
@@ -34,12 +35,15 @@ _STARTS_WORD = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1,
 
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer is a plain byte-level one, which never joins a word to what precedes its space."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )
 
