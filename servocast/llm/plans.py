@@ -95,7 +95,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies up to white space, whether it stays, and the digest of its text."""
     docs = read_corpus(spark, data_dir)
-    digests = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"))
+    digests = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256")).dropDuplicates(["doc_id"])
     return find_exact_copies(docs).join(digests.hint("merge"), "doc_id", "left")
 
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from servocast.llm import plans
 from servocast.llm.secret_examples import starter_findings
 from servocast.llm.secret_scan import REDACTED, SecretScanner
 from tests.llm.support import documents, prose, runs_python, sample_folder, stored, table, tuples
@@ -70,12 +71,12 @@ def test_a_team_s_own_findings_teach_it_the_path(spark):
     assert tuples(SecretScanner.fit(findings).find(docs, path="file"), "doc_id") == [(1,)]
 
 
-def test_every_credential_of_the_sample_corpus_is_found(spark, scanner):
+def test_the_query_finds_every_credential_of_the_sample_corpus_and_nothing_else(spark):
     planted = re.compile(r'AKIA[A-Z0-9]{16}|(?<=password=)[0-9a-f]{18}|(?<=token = ")[0-9a-f]{40}', re.IGNORECASE)
     expected = [
         (row["doc_id"], match.start())
         for row in stored("documents", "sf0.1")
         for match in planted.finditer(row["text"])
     ]
-    found = scanner.find(spark.read.parquet(f"{sample_folder('sf0.1')}/documents.parquet"))
+    found = plans.secret_findings(spark, sample_folder("sf0.1"))
     assert tuples(found, "doc_id", "start") == sorted(expected)
