@@ -191,6 +191,22 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def _links_in_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough true links to connect all similar documents of each neighbourhood. The corpus is read once for them."""
+    most_blocks = members.agg(F.max("blocks")).first()[0] or 0
+    if most_blocks <= 1:
+        return _verified_links(_own_blocks(members), texts, similarity)
+
+    texts = pin(texts.join(sized(members), "doc_id", "left_semi"))
+    components = connected_components(_verified_links(_own_blocks(members), texts, similarity))
+    crowded = _with_components(members.where("blocks > 1"), components)
+    if most_blocks > _BLOCKS_WORTH_SIFTING:
+        huge = F.col("blocks") > _BLOCKS_WORTH_SIFTING
+        crowded = pin(crowded.where(~huge).unionByName(_sifted(crowded.where(huge), texts, similarity)))
+    across = _verified_links(pin(_open_tiles(crowded, similarity)), texts, similarity)
+    return components.toDF("doc_id", "other_id").unionByName(across)
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -205,18 +221,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keyed = linkable.select("doc_id", "set_key")
     copies = pin(with_group_totals(keyed, ["set_key"], "doc_id", other_id=(F.min, "doc_id")).where("other_id < doc_id"))
     members = pin(_neighbourhoods(linkable.join(sized(copies), ["doc_id", "set_key"], "left_anti"), similarity))
-    links = _verified_links(_own_blocks(members), texts, similarity)
-
-    most_blocks = members.agg(F.max("blocks")).first()[0] or 0
-    if most_blocks > 1:
-        components = connected_components(links)
-        crowded = _with_components(members.where("blocks > 1"), components)
-        if most_blocks > _BLOCKS_WORTH_SIFTING:
-            huge = F.col("blocks") > _BLOCKS_WORTH_SIFTING
-            crowded = pin(crowded.where(~huge).unionByName(_sifted(crowded.where(huge), texts, similarity)))
-        across = _verified_links(pin(_open_tiles(crowded, similarity)), texts, similarity)
-        links = components.toDF("doc_id", "other_id").unionByName(across)
-
+    links = _links_in_neighbourhoods(members, texts, similarity)
     components = connected_components(links.unionByName(copies.drop("set_key")))
     verdicts = _with_components(sketched.select("doc_id", "n_shingles"), components)
     return verdicts.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
