@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than the default cache holds, so each would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint every micro-batch; Spark drops the ones no plan uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -37,6 +37,10 @@ def spark(tmp_path_factory):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny inputs, most time goes into compiling, describing plans and writing checksum files.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     # Workers start in a folder from which they can't import the package, as on a cluster.
     with pytest.MonkeyPatch.context() as patch:
