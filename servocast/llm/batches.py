@@ -8,6 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = 14 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# What a row counts for besides its text, so that a portion of empty texts is bounded too.
+_BYTES_PER_ROW = 256
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -27,14 +33,33 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, let it send texts to Python in batches of ``BATCH_BYTES``.
+
+    At Spark's default, every task holds several copies of up to 64 MB outside the heap. The setting stays,
+    since a plan runs only after the function that built it has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batches cut between rows, so that each part holds about ``max_bytes`` of a non-null text column."""
+    """The batches' rows, regrouped so that each portion holds about ``max_bytes`` of a non-null text column."""
     # Arrow's own allocator keeps freed pages to itself, beside those that NumPy gets from the system's.
     pa.set_memory_pool(pa.system_memory_pool())
+    parts, held = [], 0
     for batch in batches:
-        for start, stop in portions(pc.binary_length(batch[column]).to_numpy(), max_bytes):
-            yield batch.slice(start, stop - start)
-        release_memory()
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+        for start, stop in portions(sizes, max_bytes // 8):
+            parts.append(batch.slice(start, stop - start))
+            held += sizes[start:stop].sum()
+            if held >= max_bytes:
+                parts, held = [pa.concat_batches(parts)], 0
+                yield parts.pop()
+    if parts:
+        parts = [pa.concat_batches(parts)]
+        yield parts.pop()
+    release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servocast.llm.batches import cut_bytes, ids_of_texts, in_portions, portions, raw_bytes, starts_of
+from servocast.llm.batches import (
+    cut_bytes,
+    ids_of_texts,
+    in_portions,
+    keep_batches_small,
+    portions,
+    raw_bytes,
+    starts_of,
+)
 from servocast.llm.shuffles import id_and_text
 
 # The split pattern that the public 50k rank files were made with.
@@ -188,6 +196,7 @@ class BytePairCodec:
             with closing(_Database(*tables.value)) as database:
                 yield from map(pa.record_batch, work(database, batches))
 
+        keep_batches_small(rows.sparkSession)
         return rows.mapInArrow(run_partition, schema)
 
     def encode(self, docs: DataFrame, decode_again: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servocast.llm.batches import in_portions
+from servocast.llm.batches import in_portions, keep_batches_small
 from servocast.llm.html_lines import CONTAINERS, HEADINGS, PROSE, Element, Line, parse_lines
 
 SMOOTHING_LINES = 1.0
@@ -157,6 +157,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array(map(main_text, batch["html"].to_pylist()), pa.string())
             yield batch.drop_columns("html").append_column("text", texts)
 
+    keep_batches_small(pages.sparkSession)
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     return (
         pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servocast.llm.batches import in_portions
+from servocast.llm.batches import in_portions, keep_batches_small
 from servocast.llm.components import connected_components
 from servocast.llm.shingles import band_keys, first_reachable, overlaps, shingle_sets, sketch
 from servocast.llm.shuffles import id_and_text, lookup, pin, sized, with_group_totals
@@ -215,6 +215,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     one document, linked by each of its texts. A row without an id has no links and no component and is
     kept. Other columns are ignored, and an empty table gives an empty result.
     """
+    keep_batches_small(docs.sparkSession)
     texts = id_and_text(docs)
     sketched = pin(_sketched(texts, similarity))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from servocast.llm.batches import cut_bytes, ids_of_texts, in_portions, portions, raw_bytes, starts_of
+from servocast.llm.batches import (
+    cut_bytes,
+    ids_of_texts,
+    in_portions,
+    keep_batches_small,
+    portions,
+    raw_bytes,
+    starts_of,
+)
 from servocast.llm.length_patterns import plan_sequences
 from servocast.llm.shuffles import id_and_text, pin
 from servocast.operators.execution import small_table
@@ -25,7 +33,7 @@ from servocast.operators.ordering import number_rows
 
 SEQUENCE_TOKENS = 2048
 
-_PORTION_BYTES = 16 * 2**20
+_PORTION_BYTES = 10 * 2**20
 _OUTPUT_BYTES = 2**20
 _CALL_BYTES = 2**11
 _SPACE = 0x20
@@ -146,6 +154,7 @@ def cut_pieces(
                 yield _pieces_of(batch["doc_id"].slice(done, len(ids)), ids, capacity, separator)
                 done += len(ids)
 
+    keep_batches_small(docs.sparkSession)
     return id_and_text(docs).mapInArrow(cut_batches, "doc_id long, piece int, start long, length long, ids binary")
 
 

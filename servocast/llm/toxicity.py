@@ -13,10 +13,10 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servocast.llm.batches import release_memory
+from servocast.llm.batches import keep_batches_small, release_memory
 from servocast.llm.clause_grammar import FUNCTION_WORDS, Grammar, Symbol
 from servocast.llm.shuffles import id_and_text, pin, sized
 
@@ -196,6 +196,7 @@ class ToxicityModel:
                 yield pa.array([match(written.as_py()) for written in texts], kind)
             release_memory()
 
+        keep_batches_small(SparkSession.active())
         return F.arrow_udf(match_batches, "clauses long, weight double, tokens long")(text.cast("string"))
 
     def score(self, text: Column) -> Column:
