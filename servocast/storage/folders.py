@@ -60,6 +60,13 @@ class Folder:
             raise OSError(f"could not rename {staging.path} to {target.path}")
         self._own_commits.append(target)
 
+    @contextmanager
+    def commit_in_place(self) -> Iterator[Folder]:
+        """Yield a folder to write to under a new, random name, which no reader knows and so needs no rename."""
+        target = self.child(uuid.uuid4().hex)
+        yield target
+        self._own_commits.append(target)
+
     def expire_own_commits(self, keep: int) -> None:
         """Remove all but the last ``keep`` subfolders that this very object has committed."""
         while len(self._own_commits) > keep:

@@ -84,3 +84,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_folder_expires_only_what_it_has_written_in_place_itself(spark, tmp_path):
+    (tmp_path / "foreign").mkdir()
+    folder, written = Folder(spark, str(tmp_path)), []
+    for _ in range(3):
+        with folder.commit_in_place() as table:
+            table.create()
+        written.append(table)
+    folder.expire_own_commits(keep=1)
+    assert [table.exists() for table in written] == [False, False, True] and (tmp_path / "foreign").exists()
