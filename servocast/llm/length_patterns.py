@@ -9,6 +9,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -101,6 +102,16 @@ class _Plan:
                     gaps.append(filled)
         self.gaps += gaps
 
+    def repeat_exactly(self, pattern: list[range], wanted: int) -> None:
+        """Like :meth:`repeat`, but only full sequences: the last piece is one of just the length that is missing."""
+        for leading in product(*map(reversed, pattern[:-1])):
+            lengths = [*leading, self.capacity - sum(leading)]
+            if count := min(wanted, *(self.left[length] // uses for length, uses in Counter(lengths).items())):
+                gap = self.open(count)
+                for length in lengths:
+                    gap, _ = self.fill(gap, length, 1)
+                wanted -= count
+
     def best_fit(self) -> None:
         """Put all remaining pieces, longest first, into the tightest gap that takes them."""
         self.gaps.sort()
@@ -114,15 +125,11 @@ class _Plan:
                         insort(self.gaps, part)
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int, depth: int = 3, classes: int = 512) -> list[Run]:
-    """Runs that place every piece of a histogram of lengths from 1 to ``capacity``.
-
-    Lengths are rounded up into at most ``classes`` classes, and a pattern is up to ``depth`` classes that
-    fill a sequence. Sequences of more pieces come from the leftovers.
-    """
-    width = -(-capacity // classes)
-    top = capacity // width
-    members = [range((size - 1) * width + 1, (size * width if size < top else capacity) + 1) for size in range(top + 1)]
+def _fitted_plan(histogram: Mapping[int, int], capacity: int, depth: int, width: int, exact: bool) -> _Plan:
+    """A plan from patterns over classes of ``width`` lengths, which are rounded up unless the fit is ``exact``."""
+    top, overhang = capacity // width, (width - 1) // 2 if exact else 0
+    limits = [0, 0, *range(width + overhang, top * width, width), capacity]
+    members = [range(shorter + 1, longest + 1) for shorter, longest in pairwise(limits)]
     demand = np.array([sum(histogram.get(length, 0) for length in lengths) for lengths in members], float)
     # Pieces that fill a sequence by themselves need no pattern.
     demand[top] = 0
@@ -130,7 +137,22 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int, depth: int = 3,
     # A short piece that is left over is easier to place than a long one, so its error counts less.
     repeats = fit_repeats(patterns, demand, np.sqrt(np.arange(top + 1) / top))
     plan = _Plan(histogram, capacity)
+    repeat = plan.repeat_exactly if exact else plan.repeat
     for row in sorted(repeats, key=repeats.get, reverse=True):
-        plan.repeat([members[size] for size in patterns[row] if size], round(repeats[row]))
+        repeat([members[size] for size in patterns[row] if size], round(repeats[row]))
     plan.best_fit()
-    return plan.runs
+    return plan
+
+
+def plan_sequences(histogram: Mapping[int, int], capacity: int, depth: int = 3, classes: int = 512) -> list[Run]:
+    """Runs that place every piece of a histogram of lengths from 1 to ``capacity``.
+
+    Lengths are rounded into at most ``classes`` classes, and a pattern is up to ``depth`` classes that fill
+    a sequence. Sequences of more pieces come from the leftovers. Making only those that are full to the token
+    wastes least, if there are short pieces to go with the leftovers; otherwise rounding up may do better.
+    """
+    width = -(-capacity // classes)
+    plans = [_fitted_plan(histogram, capacity, depth, width, exact=True)]
+    if plans[0].sequences * capacity - sum(length * count for length, count in histogram.items()) >= capacity:
+        plans.append(_fitted_plan(histogram, capacity, depth, width, exact=False))
+    return min(plans, key=lambda plan: plan.sequences).runs

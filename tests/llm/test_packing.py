@@ -64,6 +64,13 @@ def test_patterns_find_a_perfect_packing_that_best_fit_misses():
     assert len(filled(plan_sequences({800: 1000, 624: 2000}, 2048))[0]) == 1000
 
 
+def test_rounding_lengths_into_classes_wastes_no_room():
+    lengths = np.random.default_rng(0).lognormal(6, 1, 200_000).astype(int) % 2048 + 1
+    tokens, _ = filled(plan_sequences(Counter(lengths.tolist()), 2048))
+    assert max(tokens.values()) <= 2048 and tokens.total() == lengths.sum()
+    assert len(tokens) <= 1.0003 * lengths.sum() / 2048
+
+
 @pytest.mark.parametrize("lower_case", [False, True])
 def test_pieces_of_odd_rows_come_back_from_their_sequences(spark, tmp_path, lower_case):
     definition = json.loads(plans.tokenizer_file(plans.TRAINING_TOKENIZER).read_text())
