@@ -27,11 +27,16 @@ _RANDOM = (
     "`base64:20-60`=",
     "`hex:8`-`hex:4`-`hex:4`-`hex:4`-`hex:12`",
 )
-_CHOSEN = ("`alnum:8-16`", "`hex:8-20`", "`letters:5-9``digits:2-4`", "`capitals:1``letters:4-8``digits:1-4`!")
+_CHOSEN = (
+    "`alnum:8-16`", "`hex:8-20`", "`letters:5-9``digits:2-4`", "`capitals:1``letters:4-8``digits:1-4`!",
+    "`alnum:3-8`#`alnum:3-8`",
+)
+_PLAIN = ("`letters:6-14`", "`capitals:1``letters:5-13`", "`letters:3-8`-`letters:4-9`")
 _PLACEHOLDERS = (
     "changeme", "your_`word`_here", "YOUR_API_KEY", "${`word`_`word`}", "$`capitals:6-12`", "<`word`-`word`>", REDACTED,
     "{{`word`}}", "xxxxxxxxxxxxxxxx", "********", "000000000000", "os.environ[", "get_`word`()", "`word`.`word`_`word`",
     "`word`", "`Word`", "`word``word`", "AKIA`upper:9`EXAMPLE", "ghp_xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx",
+    "/`letters:3-5`/`word`/`letters:4-8``digits:1`.pem", "`letters:4`.`word``Word`",
 )
 _ORDINARY = (
     "`digits:13-19`", "`capitals:16-30`", "`letters:6-24`", "`Word``Word``Word``Word`", "`word`_`word`_`digits:1-4`",
@@ -43,11 +48,13 @@ _ORDINARY = (
 # What stands before and after a value, and where it is found.
 _AS_SECRET = (
     "password=", "DB_PASSWORD=", 'passwd: "', "pwd=", 'token = "', "access_token=", "api_key: ", '"client_secret": "',
-    "export SECRET_KEY='", "Authorization: Bearer ", "postgres://app:", "the key is ",
+    "export SECRET_KEY='", "Authorization: Bearer ", "postgres://app:", "the key is ", "--password ",
 )
 _AS_HARMLESS = (
-    "commit ", "sha256: ", "md5=", 'checksum = "', "request_id=", '"uuid": "', "ETag: ", "build ", "public_key = "
+    "commit ", "sha256: ", "md5=", 'checksum = "', "request_id=", '"uuid": "', "ETag: ", "build ", "public_key = ",
+    "pageToken=", 'cache_key: "',
 )
+_AS_TOPIC = ("the password is ", "a password ", "Secret: ", "the key: ")
 _IN_PASSING = ("", "and then ", "see ", "it was.\n", "name: ", 'value="', "| ")
 _AFTER = ("", "\n", '"\n', " and more", ", which")
 _AS_ILLUSTRATION = ('" # dummy value', " (example only)", " // replace this", " is a fake")
@@ -59,9 +66,11 @@ _CASES = (
     (True, _ISSUED, _AS_SECRET + _AS_HARMLESS + 3 * _IN_PASSING, _AFTER, _PATHS),
     (True, _RANDOM, _AS_SECRET, _AFTER, _PATHS),
     (True, _RANDOM + _CHOSEN, _AS_SECRET, _AFTER + _AS_ILLUSTRATION[:1], _PATHS[:6]),
+    (True, _CHOSEN + _PLAIN[:2], _AS_SECRET[:4], _AFTER, _PATHS[:6]),
     (False, _RANDOM, _AS_HARMLESS + _IN_PASSING, _AFTER, _PATHS),
     (False, _PLACEHOLDERS, _AS_SECRET + _IN_PASSING[:3], _AFTER, _PATHS),
     (False, _ORDINARY + _CHOSEN, _AS_HARMLESS + 3 * _IN_PASSING, _AFTER, _PATHS),
+    (False, _PLAIN, _AS_TOPIC + _IN_PASSING[4:6], _AFTER, _PATHS),
     (False, _RANDOM + _CHOSEN + _PLACEHOLDERS, _AS_SECRET, _AS_ILLUSTRATION, _SAMPLE_PATHS),
 )
 

@@ -23,31 +23,49 @@ from servocast.operators.execution import evaluate_once
 REDACTED = "<SECRET>"
 CONTEXT_CHARS = 48
 
-# What is worth judging: a private key, the password of a URL, an assigned value in quotes or without,
-# and any long token that has a digit or an inner capital.
-CANDIDATE = "|".join(
-    (
-        r"-----BEGIN[A-Z ]{1,20}PRIVATE KEY[A-Z ]{0,10}-----(?s:.*?)(?:-----END[A-Z ]{1,40}-----|(?=-----BEGIN)|\z)",
-        r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
-        r"""(?<=["'])(?<=[=:] ?.)[^\s"']{6,}+""",
-        r"""(?<=[=:] ?)(?!//)(?>[^\s"',;:=&]{5,}[^\s"',;:=&.])(?:==?(?![^\s"',;]))?(?! ?[=:])""",
-        r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=.[a-z_+/.-]*+[A-Z0-9])(?>[\w+/.-]{15,}[\w+/-])(?:==?(?![^\s\"',;]))?",
-    )
-)
+# What is worth judging. A short look behind comes before any long one, to rule out most places cheaply.
+_CANDIDATES = {
+    "private key": (
+        r"-----BEGIN[A-Z ]{1,20}PRIVATE KEY[A-Z ]{0,10}-----(?s:.*?)(?:-----END[A-Z ]{1,40}-----|(?=-----BEGIN)|\z)"
+    ),
+    "password of a URL": r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]{4,}+(?=@)",
+    "quoted value": r"""(?<=[=:>(,\s]["'])[^\s"']{6,}+""",
+    "content of an element": r"(?<=>)[^\s<>]{6,}+(?=</)",
+    "assigned value": (
+        r"(?<=[=:]|[=: \t][ \t])(?<=[=:][ \t]{0,16})(?!//)"
+        r"""(?>[^\s"',;:=&]{5,}[^\s"',;:=&.])(?:==?(?![^\s"',;]))?(?! ?[=:])"""
+    ),
+    "word after the word password": (
+        r"""(?<=[dstDST] )(?<=(?i:password|passwort|password is|passwort ist) )(?>[^\s"',;:=]{5,}[^\s"',;:=.])"""
+    ),
+    "long token with a digit or an inner capital": (
+        r"""(?<![\w+/.-])(?=[\w+/.-]{16})(?=.[a-z_+/.-]*+[A-Z0-9])(?>[\w+/.-]{15,}[\w+/-])(?:==?(?![^\s"',;]))?"""
+    ),
+}
+CANDIDATE = "|".join(_CANDIDATES.values())
 
 # The prefixes and shapes that services give their credentials.
 _ISSUED = (
     r"\b(?:A[KS]IA[A-Z0-9]{16}\b|gh[pousr]_\w{30}|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-[\w-]{32}|AIza[\w-]{35}"
-    r"|npm_\w{30}|hf_\w{30}|SG\.[\w-]{20}|eyJ[\w-]{8,512}\.eyJ)|PRIVATE KEY"
+    r"|(?:npm|hf|shpat|dop_v1|whsec)_\w{30}|pypi-AgE|GOCSPX-|ya29\.[\w-]{20}|SG\.[\w-]{20}|eyJ[\w-]{8,512}\.eyJ"
+    r"|hooks\.slack\.com/services/\w+/\w+/\w{20})|PRIVATE KEY"
 )
-# Words that, right before a value, call it a credential or something harmless.
+# Words that, right before a value, call it a credential or something harmless. Short ones must stand alone.
 _SECRET_NAME = (
-    r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|bearer|basic|auth(?:orization)?)(?: is)?\W{0,5}$"
-    r"|://[^\s:/]+:$"
+    r"(?:pass(?:word|wd|phrase|wort)|kennwort|mot de passe|contraseña|identified by|secret|token|credentials?"
+    r"|(?<![a-z])(?:pass|pwd|(?:api|access|secret|private)?key|bearer|basic|auth|authorization))"
+    r"(?:[_.-](?:base|prod|production|live|staging|dev)|[\W_]{1,4}value|_?\d)?(?: ist?)?\W{0,24}$"
+    r"|(?:://|curl .*(?:-u|--user) )[^\s:/]*:$"
 )
 _HARMLESS_NAME = (
-    r"(?:commit|sha\d*|md5|hash|checksum|digest|etag|uuid|[\W_]id|version|build|revision|order|public.?key)\W{0,5}$"
+    r"(?:commit|sha\d*|md5|hash|checksum|digest|etag|uuid|[\W_]id|version|build|revision|order"
+    r"|(?:public|primary|foreign|sort|partition|cache|idempotency).?key|(?:page|continuation).?token)\W{0,24}$"
 )
+# What directly precedes a value that is written out in code or configuration, rather than mentioned in prose.
+_LITERAL = r"""[=:"'>]\z"""
+# Values that point to a credential: variables, templates, calls and files.
+_REFERENCE = r"^[$%<{\[*]|[(\[]|^[~.]?/[\w.-]+/[\w./-]*\.\w+$"
+_PLAIN_WORD = r"^\p{Lu}?[\p{Ll}-]++[!?)]?$"
 _ILLUSTRATION = r"\b(?:example|sample|dummy|fake|placeholder|replace)\b(?![.@]\w)"
 _SENSITIVE_PATH = r"\.env|config|secret|credential|deploy|prod"
 _SAMPLE_PATH = r"test|example|sample|fixture|mock|docs?/|\.lock"
@@ -67,7 +85,8 @@ DICTIONARY = tuple(
 
 def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """The numbers by which a candidate ``value`` between the texts ``before`` and ``after`` it is judged."""
-    value, before, after, path = finding["value"], F.lower(finding["before"]), F.lower(finding["after"]), F.lower(path)
+    value, after, path = finding["value"], F.lower(finding["after"]), F.lower(path)
+    before = F.lower(F.regexp_replace(finding["before"], "(?<=[a-z])(?=[A-Z])", "_"))
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str) -> Column:
@@ -81,10 +100,12 @@ def _features(finding: Column, path: Column, dictionary: Sequence[str]) -> Colum
         share("[0-9]"),
         share("(?i)" + "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))),
         value.rlike(_ISSUED) & ~value.rlike("(?i)example|x{8}"),
-        value.rlike(r"^[$%<{\[*]|[(\[]"),
+        value.rlike(_REFERENCE),
+        value.rlike(_PLAIN_WORD),
         F.coalesce(path.rlike(_SENSITIVE_PATH).cast("int") - path.rlike(_SAMPLE_PATH).cast("int"), F.lit(0)),
         before.rlike(_SECRET_NAME),
         before.rlike(_HARMLESS_NAME),
+        before.rlike(_LITERAL),
         F.concat_ws(" ", before, after).rlike(_ILLUSTRATION),
     )
     return F.array(*[feature.cast("double") for feature in features])
@@ -116,9 +137,12 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, max_findings: int = 50_000, trees: int = 21, depth: int = 8, dictionary: Sequence[
-            str
-        ] = DICTIONARY
+        cls,
+        findings: DataFrame,
+        max_findings: int = 50_000,
+        trees: int = 21,
+        depth: int = 8,
+        dictionary: Sequence[str] = DICTIONARY,
     ) -> SecretScanner:
         """Train on at most ``max_findings`` rows of ``path``, ``before``, ``value``, ``after`` and ``is_secret``.
 

@@ -13,6 +13,21 @@ from tests.llm.support import documents, prose, runs_python, sample_folder, stor
 HEX = hashlib.sha256(b"made up").hexdigest()
 ACCESS_KEY = "AKIA" + HEX[:16].upper()
 KEY_BLOCK = f"-----BEGIN RSA PRIVATE KEY-----\n{HEX}\n-----END RSA PRIVATE KEY-----"
+PASSWORD = "Vq9zL#p2xKe"
+SETTINGS = [
+    'password   =   "{}"',
+    "'password' => '{}',",
+    "<password>{}</password>",
+    "login --password {} db",
+    "my password is {}.",
+    "define('DB_PASSWORD', '{}');",
+    'user.setPassword("{}")',
+    "Passwort:\t{}",
+    "redis://:{}@cache",
+    '<add key="ApiKey" value="{}"/>',
+    "curl -u admin:{} example.org",
+    "CREATE USER app IDENTIFIED BY '{}';",
+]
 
 SECRETS = {
     f"config: password={HEX[:18]} here": HEX[:18],
@@ -21,6 +36,9 @@ SECRETS = {
     f"Authorization: Bearer {HEX[8:48]}": HEX[8:48],
     "mysql://root:k3Vq9zLp2x@db/main": "k3Vq9zLp2x",
     f"key:\n{KEY_BLOCK}\nend": KEY_BLOCK,
+    f"SECRET_KEY_BASE={HEX}": HEX,
+    f"use shpat_{HEX[:32]} now": f"shpat_{HEX[:32]}",
+    **{setting.format(PASSWORD): PASSWORD for setting in SETTINGS},
 }
 HARMLESS = [
     f"fixed in commit {HEX[:40]}",
@@ -30,6 +48,10 @@ HARMLESS = [
     f"password={REDACTED}",
     "card 4000123412341234 of AbstractConnectionFactory DONAUDAMPFSCHIFFFAHRT",
     "https://example.org/docs/version2/index.html",
+    "Turkey: 2019-2023, hotkey: Ctrl+Shift+F5",
+    f"next_page_token: {HEX[:24]}",
+    "The password is incorrect. Secret: Ingredients of a password manager",
+    "private_key: /etc/ssl/server2.pem",
 ]
 
 
