@@ -1,6 +1,6 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Five small transducers read the classes of a text's words. Each rewrites a class for the next one and gives
+Six small transducers read the classes of a text's words. Each rewrites a class for the next one and gives
 a factor. Composed, they are a single table; an arc's weight is the product of its factors, and a clause
 weighs the sum of its arcs that end in a match.
 """
@@ -23,8 +23,15 @@ class Symbol(IntEnum):
     WORD = 0
     INSULT = auto()
     VIOLENCE = auto()
+    KILLING = auto()
+    DYING = auto()
     INTENT = auto()
+    WISH = auto()
     TARGET = auto()
+    OBJECT = auto()
+    SELF = auto()
+    SPEAKER = auto()
+    FILLER = auto()
     NEGATOR = auto()
     REPORTER = auto()
     QUOTE = auto()
@@ -35,20 +42,32 @@ class Symbol(IntEnum):
 
 
 _ENDS = (Symbol.CLAUSE_END, Symbol.LINE_END)
+_VIOLENT = (Symbol.VIOLENCE, Symbol.KILLING)
+_PERSONS = (Symbol.TARGET, Symbol.OBJECT)
+# No clause matches without an insult or a word of one of these classes.
+CUE_CLASSES = (*_VIOLENT, Symbol.WISH)
+QUOTES = '"“”„«»'
 
-# The closed word classes, in English, German, French and Spanish.
+# The closed word classes, in English, German, French and Spanish. An object may stand before its verb.
 FUNCTION_WORDS = {
-    Symbol.VIOLENCE: "kill murder stab shoot strangle hurt beat punch rape lynch töten umbringen tuer matar",
-    Symbol.INTENT: "will i'll we'll gonna going shall should werde werden vais allons voy vamos",
-    Symbol.TARGET: "you you're your yourself u him her them they they're she he du dich ihr toi vous tu tú eres",
+    Symbol.VIOLENCE: "stab shoot strangle hurt punch rape",
+    Symbol.KILLING: "kill murder lynch töten umbringen tuer matar",
+    Symbol.DYING: "die rot choke",
+    Symbol.INTENT: "will i'll we'll gonna going shall werde werden vais allons voy vamos",
+    Symbol.WISH: "hope wish should deserve deserves",
+    Symbol.TARGET: "you you're your u him her them they they're she he du ihr toi tu tú eres",
+    Symbol.OBJECT: "dich euch te vous os",
+    Symbol.SELF: "yourself yourselves",
+    Symbol.SPEAKER: "i we ich wir j'ai yo",
+    Symbol.FILLER: "all both every one of to a alle tous todos",
     Symbol.NEGATOR: (
         "not no never nobody isn't aren't wasn't don't doesn't won't wouldn't nicht kein keine nie pas jamais nunca"
     ),
     Symbol.REPORTER: (
         "said says wrote writes called calls calling claimed shouted sagte schrieb nannte dit écrit dijo llamó"
     ),
-    Symbol.QUOTE: '" “ ” „ « »',
-    Symbol.PAUSE: ", : but aber mais pero",
+    Symbol.QUOTE: " ".join(QUOTES),
+    Symbol.PAUSE: ", : but just only aber nur mais seulement pero solo",
     Symbol.CLAUSE_END: ". ! ? ;",
 }
 
@@ -72,12 +91,13 @@ class Transducer(NamedTuple):
         return Transducer((self.start, other.start), step)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """Discounts what is quoted, or follows a verb of saying within its clause."""
-    quoted, reported = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """Discounts what is quoted, or follows a verb of saying within its clause, unless the speaker said it."""
+    quoted, reported, after_speaker = state
     factor = REPORTED if quoted or reported else 1.0
     quoted = symbol != Symbol.LINE_END and quoted != (symbol == Symbol.QUOTE)
-    return (quoted, symbol not in _ENDS and (reported or symbol == Symbol.REPORTER)), symbol, factor
+    reported = symbol not in _ENDS and (reported or symbol == Symbol.REPORTER and not after_speaker)
+    return (quoted, reported, symbol == Symbol.SPEAKER), symbol, factor
 
 
 def _negation(scope: int, symbol: Symbol) -> Arc:
@@ -88,17 +108,36 @@ def _negation(scope: int, symbol: Symbol) -> Arc:
 
 def _target(scope: int, symbol: Symbol) -> Arc:
     """Raises an insult that closely follows the person it is aimed at."""
-    left = SCOPE_WORDS if symbol == Symbol.TARGET else 0 if symbol in _ENDS else max(scope - 1, 0)
+    left = SCOPE_WORDS if symbol in (*_PERSONS, Symbol.SELF) else 0 if symbol in _ENDS else max(scope - 1, 0)
     return left, symbol, AIMED if scope and symbol == Symbol.INSULT else 1.0
 
 
-def _threat(state: tuple[int, bool], symbol: Symbol) -> Arc:
-    """Matches a violent verb with a person as its object, most strongly after a word of intent."""
-    intent, after_verb = state
-    if after_verb and symbol == Symbol.TARGET:
-        return (0, False), Symbol.MATCH, ANNOUNCED_THREAT if intent else THREAT
-    left = SCOPE_WORDS if symbol == Symbol.INTENT else 0 if symbol in _ENDS else max(intent - 1, 0)
-    return (left, symbol == Symbol.VIOLENCE), symbol, 1.0
+def _threat(state: tuple[int, Symbol | None], symbol: Symbol) -> Arc:
+    """Matches a violent verb with a person as its object, most strongly after a word of intent.
+
+    ``waiting`` is the verb or the object that has yet to meet the other.
+    """
+    intent, waiting = state
+    if waiting in _VIOLENT and symbol in _PERSONS or waiting == Symbol.OBJECT and symbol in _VIOLENT:
+        return (0, None), Symbol.MATCH, ANNOUNCED_THREAT if intent else THREAT
+    if waiting == Symbol.KILLING and symbol == Symbol.SELF:
+        return (0, None), Symbol.MATCH, ANNOUNCED_THREAT
+    if symbol == Symbol.FILLER:
+        return state, symbol, 1.0
+    if symbol in (Symbol.INTENT, Symbol.WISH):
+        return (SCOPE_WORDS, waiting if waiting == Symbol.OBJECT else None), symbol, 1.0
+    left = 0 if symbol in _ENDS else max(intent - 1, 0)
+    return (left, symbol if symbol in (*_VIOLENT, Symbol.OBJECT) else None), symbol, 1.0
+
+
+def _ill_wish(state: tuple[bool, bool], symbol: Symbol) -> Arc:
+    """Matches a verb of dying right after a wish and a person, in either order."""
+    wished, aimed = state
+    if wished and aimed and symbol == Symbol.DYING:
+        return (False, False), Symbol.MATCH, ANNOUNCED_THREAT
+    if symbol not in (Symbol.WISH, Symbol.TARGET, Symbol.FILLER):
+        return (False, False), symbol, 1.0
+    return (wished or symbol == Symbol.WISH, aimed or symbol == Symbol.TARGET), symbol, 1.0
 
 
 def _insult(after_insult: bool, symbol: Symbol) -> Arc:
@@ -109,10 +148,11 @@ def _insult(after_insult: bool, symbol: Symbol) -> Arc:
 
 
 CASCADE = (
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, False), _reported_speech),
     Transducer(0, _negation),
     Transducer(0, _target),
-    Transducer((0, False), _threat),
+    Transducer((0, None), _threat),
+    Transducer((False, False), _ill_wish),
     Transducer(False, _insult),
 )
 

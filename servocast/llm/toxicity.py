@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servocast.llm.batches import keep_batches_small, release_memory
-from servocast.llm.clause_grammar import FUNCTION_WORDS, Grammar, Symbol
+from servocast.llm.clause_grammar import CUE_CLASSES, FUNCTION_WORDS, QUOTES, Grammar, Symbol
 from servocast.llm.shuffles import id_and_text, pin, sized
+from servocast.llm.spelling import PlainSpelling
 
 # Common insults, which the grammar knows without any labels.
 KNOWN_INSULTS = """
@@ -34,7 +35,9 @@ STEM_LENGTHS = range(4, 9)
 MIN_PRECISION, MIN_EVIDENCE, TELLING_WORDS, MIN_DOCUMENTS = 0.5, 10.0, 3, 2
 
 _WORD = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
-_TOKEN = _WORD + r'|["“”„«»,:.!?;\n]'
+_TOKEN = rf"{_WORD}|[{QUOTES},:.!?;\n]"
+# A whole quotation, or a stray mark, which would otherwise excuse the rest of its line.
+_QUOTATION = rf"([{QUOTES}][^{QUOTES}\n]*+[{QUOTES}])|[{QUOTES}]"
 _MAX_REMEMBERED_WORDS = 2**16
 
 
@@ -59,6 +62,28 @@ class _Lexicon(dict):
         return entry
 
 
+class _ClauseMatcher:
+    """One task's means to run the grammar over texts."""
+
+    def __init__(self, grammar: Grammar, insults: Mapping[str, float]) -> None:
+        terms = [*insults, *(word for symbol in CUE_CLASSES for word in FUNCTION_WORDS[symbol].split())]
+        self.grammar, self.lexicon = grammar, _Lexicon(insults)
+        self.spell_plainly = PlainSpelling(term for term in terms if not term.endswith("*"))
+        self.token, self.quotation = regex.compile(_TOKEN), regex.compile(_QUOTATION)
+        self.cues = ahocorasick.Automaton()
+        for term in terms:
+            self.cues.add_word(term.rstrip("*"), term)
+        self.cues.make_automaton()
+
+    def match(self, written: str | None) -> tuple[int, float, int]:
+        plain = self.spell_plainly(written or "")
+        if next(self.cues.iter(plain), None) is None:
+            return 0, 0.0, 0
+        tokens = self.token.findall(self.quotation.sub(r"\1 ", plain))
+        weights = list(self.grammar.clause_weights(map(self.lexicon.__getitem__, tokens)))
+        return len(weights), sum(weights, 0.0), len(tokens) if weights else 0
+
+
 def _terms(word: Column) -> Column:
     """The lexicon entries that would cover a word, the most specific last: its stems and the word itself."""
     stems = [
@@ -178,22 +203,9 @@ class ToxicityModel:
         kind = pa.struct({"clauses": pa.int64(), "weight": pa.float64(), "tokens": pa.int64()})
 
         def match_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon, tokenizer, cues = _Lexicon(insults), regex.compile(_TOKEN), ahocorasick.Automaton()
-            for term in [*insults, *FUNCTION_WORDS[Symbol.VIOLENCE].split()]:
-                cues.add_word(term.rstrip("*"), term)
-            cues.make_automaton()
-
-            def match(written: str | None) -> tuple[int, float, int]:
-                lowered = (written or "").lower()
-                # No clause can match without one of these words, and most texts have none.
-                if next(cues.iter(lowered), None) is None:
-                    return 0, 0.0, 0
-                tokens = tokenizer.findall(lowered.replace("’", "'"))
-                weights = list(grammar.clause_weights(map(lexicon.__getitem__, tokens)))
-                return len(weights), sum(weights, 0.0), len(tokens) if weights else 0
-
+            matcher = _ClauseMatcher(grammar, insults)
             for texts in batches:
-                yield pa.array([match(written.as_py()) for written in texts], kind)
+                yield pa.array([matcher.match(written.as_py()) for written in texts], kind)
             release_memory()
 
         keep_batches_small(SparkSession.active())

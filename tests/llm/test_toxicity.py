@@ -29,6 +29,41 @@ def test_the_same_words_weigh_differently_in_different_clauses(spark):
     assert [score >= 0.5 for score in found] == [True] * len(abusive) + [False] * len(harmless)
 
 
+def test_threats_are_matched_in_the_word_order_of_each_language(spark):
+    threats = [
+        "I will kill all of you.",
+        "Ich werde dich töten.",
+        "Je vais te tuer.",
+        "Te voy a matar.",
+        "I hope you die.",
+        "They all deserve to die.",
+        "Go kill yourself.",
+    ]
+    harmless = [
+        "Je ne vais pas te tuer.",
+        "Ich werde dich nicht töten.",
+        "Wir werden ihr die Karte geben.",
+        "I hope you find out why the plants die.",
+        "You could hurt yourself.",
+        "We will beat them in the final.",
+    ]
+    found = scores(spark, ToxicityModel(), threats + harmless)
+    assert [score >= 0.5 for score in found] == [True] * len(threats) + [False] * len(harmless)
+
+
+def test_a_disguised_insult_scores_like_the_plain_one(spark):
+    disguises = ["1d10t", "id!ot", "idiooooot", "ｉｄｉｏｔ", "id\u200biot", "i.d.i.o.t", "I D I O T", "id**t"]
+    look_alikes = ["looser", "10537", "x*y", "b2b", "a" * 200_000 + "1" + "!" * 200_000]
+    plain, *found = scores(spark, ToxicityModel(), [f"You are one {word}." for word in ["idiot", *disguises]])
+    assert plain > 0.5 and found == [plain] * len(disguises)
+    assert max(scores(spark, ToxicityModel(), [f"You are one {word}." for word in look_alikes])) < 0.01
+
+
+def test_abuse_is_not_excused_by_a_stray_quote_or_an_apparent_denial(spark):
+    texts = ['A 5" nail. You are an idiot.', "You are not just an idiot, you fool.", "I said you are an idiot."]
+    assert min(scores(spark, ToxicityModel(), texts)) > 0.5
+
+
 def test_stems_are_learned_but_not_the_words_of_a_much_copied_toxic_text(spark):
     copied = f"{prose('copied', 60)} zorbaka zorbaku zorbaki"
     toxic = [f"{prose(seed, 40)} zorbak{prose(seed, 1)} and zorbak{prose(-seed - 1, 1)}x" for seed in range(30)]
