@@ -16,7 +16,7 @@ from servocast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from servocast.llm.plans import TRAINING_TOKENIZER, packing_list, read_corpus, tokenizer_file, toxicity_model
 from servocast.llm.secret_examples import starter_findings
 from servocast.llm.secret_scan import SecretScanner
-from servocast.llm.shuffles import pin
+from servocast.llm.shuffles import pin, workspace
 from servocast.llm.toxicity import drop_toxic
 from servocast.session import build_session
 
@@ -56,10 +56,15 @@ STAGES = [
 
 
 def clean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The folder's documents after all stages but packing, each of which reads the table that the last one wrote."""
+    """The folder's documents after all stages but packing, each of which reads the table that the last one wrote.
+
+    Once a stage's table is complete, the scratch tables before it go, so at most two copies of the corpus are held.
+    """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = pin(stage(spark, docs, sf_dir))
+    with workspace(spark) as tables:
+        for _, stage in STAGES[:-1]:
+            docs = pin(stage(spark, docs, sf_dir))
+            tables.expire_own_commits(keep=1)
     return docs
 
 

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servocast.operators.execution import compute_partitions
+from servocast.storage.folders import Folder
 from servocast.storage.scratch import scratch_folder
 
 # Only rows of a few numbers are ever broadcast, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 2**19
 
 _SALT = "_salt"
+_WORKSPACE: ContextVar[Folder | None] = ContextVar("workspace", default=None)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Folder]:
+    """A new scratch folder for all that is pinned meanwhile, so that a job can expire the tables it is done with."""
+    folder = Folder(spark, scratch_folder(spark, "corpus"))
+    outer = _WORKSPACE.set(folder)
+    try:
+        yield folder
+    finally:
+        _WORKSPACE.reset(outer)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -22,9 +37,10 @@ def pin(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has true size statistics and can be read column by column.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "corpus")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _WORKSPACE.get() or Folder(spark, scratch_folder(spark, "corpus"))
+    with folder.commit_in_place() as table:
+        rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
 
 
 def sized(table: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Every stage's decisions reach the packed sequences. The abuse and the password are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import corpus_pipeline
 from servocast.llm.shuffles import pin
 from tests.llm.support import documents, prose, sample_folder, stored, tuples
@@ -38,6 +41,14 @@ def test_an_empty_table_passes_every_stage(spark):
         assert stage(spark, documents(spark, []), sample_folder("sf0.001")).collect() == []
 
 
+def test_cleaning_leaves_only_its_last_table_and_touches_no_other(spark):
+    earlier = pin(documents(spark, [(1, "pinned before")]))
+    cleaned = corpus_pipeline.clean(spark, sample_folder("sf0.001"))
+    last_table = Path(urlsplit(cleaned.inputFiles()[0]).path).parent
+    assert list(last_table.parent.iterdir()) == [last_table]
+    assert cleaned.count() > 0 and tuples(earlier, "text") == [("pinned before",)]
+
+
 def test_the_run_packs_no_toxic_document_and_no_text_twice(spark, tmp_path):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, sample_folder("sf0.001")).collect()}
     texts = {row["doc_id"]: row["text"] for row in stored("documents", "sf0.001")}
