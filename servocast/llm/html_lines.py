@@ -24,12 +24,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Words in a class, id or role that mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
-    header masthead footer contentinfo copyright sidebar aside complementary widget
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar topbar
+    banner header masthead footer contentinfo copyright sidebar aside complementary widget
     cookie cookies consent notice alert newsletter subscribe signup popup modal dialog
-    share sharing social related recommended comment comments reply replies""".split()
+    share sharing social related recommended comment comments commentlist disqus reply replies""".split()
 )
 # A name such as "has-sidebar" or "tag-social" describes the content instead.
 _DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
@@ -62,15 +62,28 @@ class Line(NamedTuple):
     owner: Element
 
 
-def _furniture_word(attributes: dict[str, str | None]) -> str:
-    names = _DESCRIBING_NAME.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    return next((word for word in map(str.lower, _NAME_WORD.findall(names)) if word in _FURNITURE_WORDS), "")
+def _furniture_word(tag: str, attributes: dict[str, str | None]) -> str:
+    if tag in _FURNITURE or tag == "form":
+        return tag
+    if not attributes:
+        return ""
+    # The id of a heading and a label of several words say what the content is about, not what it is.
+    names = [attributes.get("class"), None if tag in HEADINGS else attributes.get("id"), attributes.get("role")]
+    if (label := attributes.get("aria-label")) and label.isalpha():
+        names.append(label)
+    words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", " ".join(filter(None, names))))
+    return next((word for word in map(str.lower, words) if word in _FURNITURE_WORDS), "")
+
+
+def _is_block(tag: str, furniture: str) -> bool:
+    """Whether an element holds whole lines. A custom element does if it is named like a part of the page."""
+    return tag in _BLOCKS or bool(furniture) and "-" in tag
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(
-        _INVISIBLE.search(attributes.get("style") or "")
-    )
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    return "style" in attributes and bool(_INVISIBLE.search(attributes["style"] or ""))
 
 
 class _LineParser(HTMLParser):
@@ -93,7 +106,7 @@ class _LineParser(HTMLParser):
 
     def close_current(self) -> None:
         element = self.current
-        if element.tag in _BLOCKS:
+        if _is_block(element.tag, element.furniture):
             self.end_line()
         element.stop, self.current = len(self.lines), element.parent
         self._open[element.tag] -= 1
@@ -104,17 +117,17 @@ class _LineParser(HTMLParser):
             if tag in ("br", "hr") and not self.current.unread:
                 self.end_line()
             return
-        attributes = dict(attrs)
-        furniture = tag if tag in _FURNITURE or tag == "form" else _furniture_word(attributes) if attrs else ""
-        unread = tag in _UNREAD or bool(attrs) and _is_hidden(attributes)
-        if tag in _BLOCKS:
+        # What the root elements carry is the state of the page, such as an open menu or a fade-in.
+        attributes = {} if tag in ("html", "body") else dict(attrs)
+        furniture, unread = _furniture_word(tag, attributes), tag in _UNREAD or _is_hidden(attributes)
+        if _is_block(tag, furniture):
             while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, "").split():
                 self.close_current()
             self.end_line()
         else:
             self._in_link |= tag == "a" and "href" in attributes
-            # Within prose, such a name is more likely to be syntax highlighting than an advert.
-            unread |= bool(furniture) and self.current.tag not in PROSE
+            # Within prose, a name such as "comment" is more likely to be syntax highlighting.
+            unread |= furniture in _ADVERT_WORDS or bool(furniture) and self.current.tag not in PROSE
             if not (unread or self._open[tag]):
                 return
         parent = self.current

@@ -7,6 +7,7 @@ the page that is its content. The whole region is kept, so that its headings and
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -26,8 +27,18 @@ _KERNEL = np.exp(-0.5 * (np.arange(-_REACH, _REACH + 1) / SMOOTHING_LINES) ** 2)
 # How much more a character counts in the choice of a region if it is dense, marked up as an article, or titled.
 _DENSE_BONUS, _LANDMARK_BONUS, _HEADLINE_BONUS = 4, 4, 8
 _MENU_LINK_SHARE = 0.6
+_ADVERT_LINES = 3
 _PORTION_BYTES = 4 * 2**20
 
+# Lines that announce an advert or the readers' comments, and classes that make a header an article's own.
+_ADVERT_LABEL = re.compile(r"(?:advertisement|sponsored(?: content| links?)?|anzeige|publicité|publicidad):?", re.I)
+_COMMENTS_LABEL = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|responses?|replies)|leave a (?:comment|reply)",
+    re.I,
+)
+_ARTICLE_CLASS = re.compile(r"\b(?:article|entry|post|story)(?![a-z])")
+
 
 def smoothed(values: np.ndarray) -> np.ndarray:
     """The Gaussian mean of each value's neighbourhood."""
@@ -44,6 +55,28 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[separation.argmax() + 1]
 
 
+def _heads_article(header: Element) -> bool:
+    """Whether a header outside any ``article`` or ``main`` element is still an article's, rather than the site's."""
+    return header.tag in HEADINGS - {"h1"} or bool(_ARTICLE_CLASS.search(f"{header.classes} {header.parent.classes}"))
+
+
+def _announced_furniture(lines: Sequence[Line], readable: Sequence[bool]) -> Iterator[tuple[int, int]]:
+    """The ranges of lines that nothing but their first line gives away as an advert or as comments."""
+    next_of_kind: dict[str, int] = {}
+    for at, (text, _, _, owner) in reversed(list(enumerate(lines))):
+        box = owner if owner.tag in CONTAINERS else owner.parent
+        if readable[at] and owner.tag != "h1":
+            is_titled = next_of_kind.get("h1", len(lines)) < box.stop
+            if _ADVERT_LABEL.fullmatch(text):
+                is_advert = box.tag in ("div", "section") and box.start == at and box.stop - at <= _ADVERT_LINES
+                yield at, box.stop if is_advert and not is_titled else at + 1
+            # A section about comments is followed by the article's next one; the readers' comments come last.
+            elif owner.tag in HEADINGS and _COMMENTS_LABEL.fullmatch(text) and not is_titled:
+                if next_of_kind.get(owner.tag, len(lines)) >= box.stop:
+                    yield at, box.stop
+        next_of_kind[owner.tag] = at
+
+
 def _readable_lines(lines: Sequence[Line], elements: Sequence[Element]) -> tuple[list[bool], list[Element | None]]:
     """Whether each line lies outside the page's furniture, and the ``article`` or ``main`` element that it is in."""
     readable, landmarks = [True] * len(lines), [None] * len(lines)
@@ -55,7 +88,7 @@ def _readable_lines(lines: Sequence[Line], elements: Sequence[Element]) -> tuple
         if start == stop or not readable[start]:
             continue
         outer = landmarks[start]
-        if word == "header" and outer:
+        if word == "header" and (outer or _heads_article(element)):
             readable[start:stop] = [line.owner.tag in HEADINGS for line in lines[start:stop]]
             continue
         # An element around the headline and most of the text is the page's frame, whatever its name.
@@ -66,6 +99,8 @@ def _readable_lines(lines: Sequence[Line], elements: Sequence[Element]) -> tuple
             readable[start:stop] = [False] * (stop - start)
         elif element.tag in ("article", "main"):
             landmarks[start:stop] = [element] * (stop - start)
+    for start, stop in _announced_furniture(lines, readable):
+        readable[start:stop] = [False] * (stop - start)
     for place, (line, landmark) in enumerate(zip(lines, landmarks)):
         is_written = line.owner.tag == "h1" or landmark and (line.owner.tag == "p" or line.owner.tag in HEADINGS)
         if line.linked > _MENU_LINK_SHARE * len(line.text) and not is_written:
@@ -135,9 +170,8 @@ def main_text(html: str) -> str:
         votes[landmarks[headline] or landmarks[opening] or placed[opening][0]] *= _HEADLINE_BONUS
 
     best = max(votes, key=votes.get)
-    first, last = (best.start, best.stop - 1) if best.tag in ("article", "main") else _span_of_box(
-        best, placed, lengths, dense
-    )
+    is_landmark = best.tag in ("article", "main")
+    first, last = (best.start, best.stop - 1) if is_landmark else _span_of_box(best, placed, lengths, dense)
     before = max((at for at in placed if at < first), default=first)
     if lines[before].owner.tag == "h1" and lines[first].owner.tag != "h1":
         first = before

@@ -36,6 +36,15 @@ LAYOUTS = {
     "teasers": f"<div><h1>Title</h1>{BODY}</div>{MENU}<div><article><h3>Next</h3><p>{OTHER}</p></article></div>",
     "unclosed": f"""<article><h1>Title</h1><p><b>{ONE}<br><p class="ad">{OTHER}
         <h2>Part two</h2><p>{TWO}<p hidden>no<p>End.""",
+    "stateful": f'<html class="nav-open"><body style="display: none"><article><h1>Title</h1>{BODY}</article>',
+    "custom": f"""<app-root class="sidebar-open"><x-menu class="menu">{OTHER}</x-menu>
+        <article><h1>Title</h1>{BODY}</article></app-root>""",
+    "blog": f"""<header><h1>Site</h1></header><div class="post"><div class="entry-header"><h1>Title</h1></div>
+        <div>{BODY.replace("<h2>", '<h2 id="related-work" class="section-header">')}</div></div>""",
+    "labelled": f"""<main><h1>Title <span class="ad">Buy</span></h1><div aria-label="Advertisement">{OTHER}</div>
+        <div><small>Advertisement</small><p>{OTHER}</p></div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p></main>""",
+    "discussed": f"""<div><p>Advertisement</p><h2>Title</h2>{BODY}</div>
+        <div><h3>Comments (30)</h3>{f"<p>{TWO}</p>" * 30}</div>""",
 }
 
 
@@ -45,6 +54,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(head + LAYOUTS[layout]) == ARTICLE
 
 
+def test_a_section_about_comments_is_part_of_the_article():
+    page = f"<article><h1>Title</h1><h2>Comments</h2>{BODY}</article>"
+    assert main_text(page) == ARTICLE.replace("Title", "Title\nComments")
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp;\n\tch<b>i</b>ps&#33; <a href="x">See &lt;this&gt;</a><!-- no --><button>Like</button></p>'
     assert main_text(page) == "Fish & chips! See <this>"
@@ -62,7 +76,7 @@ def test_smoothing_bridges_a_short_line_and_clustering_separates_the_rest():
 
 SCRAPS = (
     "<p>|</p>|<div>|</div>|<article>|</body>|<body>|<h1>|<header>|<main>|<td>|<a href>|<nav>|<br>|</span>"
-    "|<span hidden>|<![x|<!--|<|&#|&|text "
+    "|<span hidden>|<![x|<!--|<|&#|&|text |<h2>|Comments|Advertisement|<x-y class=header>"
 )
 
 
