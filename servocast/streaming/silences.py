@@ -52,9 +52,8 @@ class SilenceWatch(StreamJob):
 
         heard = ticks.where("valid").drop("valid")
         senders = heard.select("asset_id").distinct().withColumn("has_sent", F.lit(True))
-        known = self._hearings.read(before=batch_id).join(senders, "asset_id", "left").where(
-            F.col("has_sent") | is_overdue
-        )
+        stored = self._hearings.read(before=batch_id)
+        known = stored.join(senders, "asset_id", "left").where(F.col("has_sent") | is_overdue)
         hearings = sort_into_slices(heard.unionByName(known, allowMissingColumns=True), ["asset_id"], ["message_id"])
         latest = hearings.groupBy("asset_id").agg(F.max(F.struct(*_HEARING)).alias("last")).select("asset_id", "last.*")
         ended = (
@@ -111,8 +110,6 @@ class SilenceWatch(StreamJob):
         described = silences.withColumnRenamed("message_id", "last_message_id").withColumns(
             {"last_heard": F.timestamp_micros("clock"), "noticed_at": F.timestamp_micros("noticed")}
         )
-        opened = described.where("is_new").drop("resumed_message_id", "silence_us").withColumn(
-            "notice", F.lit("silent")
-        )
+        opened = described.where("is_new").withColumn("notice", F.lit("silent"))
         closed = described.where("resumed_message_id IS NOT NULL").withColumn("notice", F.lit("resumed"))
-        return closed.unionByName(opened, allowMissingColumns=True)
+        return closed.unionByName(opened.drop("resumed_message_id", "silence_us"), allowMissingColumns=True)
