@@ -1,17 +1,17 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013). Linked
-documents start in even shards and repeatedly ask to move to where most of their neighbours are. Requests
-are granted from a summary whose size depends only on the number of shards. Unlinked documents come last
-and level the shards.
+documents start in even shards and repeatedly ask to move to where most of their neighbours are. Each shard
+admits requests by priority as far as it has room, and only a few totals per shard are ever collected.
+Unlinked documents come last and level the shards.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,20 +20,12 @@ from servocast.llm.shuffles import MAX_BROADCAST_ROWS, id_and_text, lookup, pin,
 from servocast.operators.execution import small_table
 from servocast.operators.ordering import number_rows
 
-# The summary of requests has rows for every pair of shards.
-MAX_SHARDS = math.isqrt(MAX_BROADCAST_ROWS)
+# A row per shard is collected and broadcast.
+MAX_SHARDS = MAX_BROADCAST_ROWS
 
 _LOTS = 2**14
-_MAX_TIERS = 64
-
-
-class _Request(NamedTuple):
-    """The documents of one priority tier that want to make the same move."""
-
-    tier: int
-    shard: int
-    target: int
-    size: int
+_TIERS = 64
+_REQUEST = ["tier", "shard", "target"]
 
 
 def text_size(text: Column) -> Column:
@@ -52,15 +44,21 @@ def _pour(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
     """Add a ``shard`` to rows of ``doc_id``, ``row`` and ``size`` so that the emptiest shards reach one level."""
     rows = rows.withColumn("lot", F.pmod(F.xxhash64(F.coalesce("doc_id", "row")), F.lit(_LOTS)))
     lots = dict(sorted(rows.groupBy("lot").agg(F.sum("size")).collect()))
-    level = min((sum(lots.values()) + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
-    limits = list(accumulate(max(0.0, level - load) for load in loads))
-    starts = small_table(rows.sparkSession, zip(lots, accumulate(lots.values(), initial=0)), "lot long, start long")
+    starts = list(accumulate(lots.values(), initial=0))
+    level = min((starts[-1] + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
+    limits = list(accumulate(max(0.0, level - load) for load in loads[:-1]))
+    firsts = [bisect_right(limits, start) for start in starts]
+    layout = small_table(
+        rows.sparkSession,
+        zip(lots, starts, firsts, (limits[first:last] for first, last in pairwise(firsts))),
+        "lot long, start long, first_shard int, limits array<double>",
+    )
     middle = F.col("start") + F.sum("size").over(Window.partitionBy("lot").orderBy("doc_id", "row")) - F.col("size") / 2
     return (
-        rows.join(F.broadcast(starts), "lot")
+        rows.join(F.broadcast(layout), "lot")
         .withColumn("middle", middle)
-        .withColumn("shard", F.size(F.filter(F.lit(limits), lambda limit: limit <= F.col("middle"))))
-        .drop("lot", "start", "middle")
+        .withColumn("shard", F.col("first_shard") + F.size(F.filter("limits", lambda limit: limit <= F.col("middle"))))
+        .drop("middle", *layout.columns)
     )
 
 
@@ -69,7 +67,7 @@ def _loads(labels: DataFrame, shards: int) -> list[int]:
     return [held.get(shard, 0) for shard in range(shards)]
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, turn: int, tiers: int) -> DataFrame:
+def _wishes(edges: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     """The documents with more neighbours in a ``target`` shard than in their own, and their ``tier`` of priority.
 
     Two neighbours would swap places for ever. So a document only follows one with a smaller id in even
@@ -79,7 +77,7 @@ def _wishes(edges: DataFrame, labels: DataFrame, turn: int, tiers: int) -> DataF
     neighbours = labels.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target"))
     gain = F.col("best.votes") - F.col("at_home")
     chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(_LOTS)) / _LOTS
-    tier = F.when(F.col("best.led"), F.floor(tiers * (1 - 1 / (gain + chance))).cast("int"))
+    tier = F.when(F.col("best.led"), F.floor(_TIERS * (1 - 1 / (gain + chance))).cast("int"))
     return (
         lookup(edges, neighbours, ["other_id"], "doc_id")
         .groupBy("doc_id", "target")
@@ -95,26 +93,29 @@ def _wishes(edges: DataFrame, labels: DataFrame, turn: int, tiers: int) -> DataF
     )
 
 
-def _grant(requests: Sequence[_Request], loads: Sequence[int], quota: float) -> tuple[list[_Request], list[int]]:
-    """The requests that leave no shard over its quota, and the loads after them.
+def _requests(wishes: DataFrame) -> DataFrame:
+    """The wishes summed by move and tier, with the room that the target ``needs`` for each and all before it."""
+    by_priority = Window.partitionBy("target").orderBy(F.desc("tier"), F.desc("shard"))
+    summed = wishes.dropna(subset="tier").groupBy(*_REQUEST).agg(F.sum("size").alias("size"))
+    return summed.withColumn("needs", F.sum("size").over(by_priority))
+
+
+def _grant(requests: DataFrame, loads: Sequence[int], quota: float) -> tuple[DataFrame, dict[int, int]]:
+    """The requests that leave no shard over its quota, and the change in load of each shard that they touch.
 
     All are granted at first, so that departures make room for arrivals. A shard that is then too full turns
     away its least important arrivals, which may in turn overfill the shards that they stay in.
     """
-    loads, arrivals = list(loads), [[] for _ in loads]
-    for request in sorted(requests, reverse=True):
-        arrivals[request.target].append(request)
-        loads[request.shard] -= request.size
-        loads[request.target] += request.size
-    unchecked = list(range(len(loads)))
-    while unchecked:
-        shard = unchecked.pop()
-        while loads[shard] > quota and arrivals[shard]:
-            refused = arrivals[shard].pop()
-            loads[shard] -= refused.size
-            loads[refused.shard] += refused.size
-            unchecked.append(refused.shard)
-    return [request for granted in arrivals for request in granted], loads
+    rooms = [math.inf] * len(loads)
+    while True:
+        offers = small_table(requests.sparkSession, enumerate(rooms), "target int, room double")
+        granted = requests.join(F.broadcast(offers), "target").where("needs <= room")
+        ends = granted.selectExpr("stack(2, shard, size, 0L, target, 0L, size) AS (shard, leaving, arriving)")
+        traffic = ends.groupBy("shard").sum("leaving", "arriving").collect()
+        for shard, leaving, _ in traffic:
+            rooms[shard] = quota - loads[shard] + leaving
+        if all(arriving <= max(rooms[shard], 0) for shard, _, arriving in traffic):
+            return granted.select(*_REQUEST), {shard: arriving - leaving for shard, leaving, arriving in traffic}
 
 
 def _propagate(
@@ -122,17 +123,18 @@ def _propagate(
 ) -> tuple[DataFrame, list[int]]:
     loads, idle_turns = _loads(labels, shards), 0
     for turn in range(turns):
-        wishes = pin(_wishes(edges, labels, turn, min(_MAX_TIERS, MAX_BROADCAST_ROWS // shards**2)))
-        summary = wishes.groupBy("tier", "shard", "target").agg(F.sum("size")).collect()
-        granted, loads = _grant([_Request(*row) for row in summary if row.tier is not None], loads, quota)
-        idle_turns = 0 if granted else idle_turns + 1
-        if not summary or idle_turns == 2:
+        wishes = pin(_wishes(edges, labels, turn))
+        if wishes.isEmpty():
+            break
+        granted, changes = _grant(pin(_requests(wishes)), loads, quota)
+        idle_turns = 0 if changes else idle_turns + 1
+        if idle_turns == 2:
             break
-        if granted:
-            grants = small_table(edges.sparkSession, granted, "tier int, shard int, target int")
-            moves = wishes.join(F.broadcast(grants), grants.columns).select("doc_id", "target")
+        if changes:
+            moves = lookup(wishes, granted, _REQUEST, "doc_id", at_most=_TIERS * shards**2).select("doc_id", "target")
             moved = labels.join(moves.hint("merge"), "doc_id", "left")
             labels = pin(moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")))
+            loads = [load + changes.get(shard, 0) for shard, load in enumerate(loads)]
     return labels, loads
 
 
@@ -147,7 +149,7 @@ def assign_shards(
     Other columns are kept, unless they have the names of the two new ones. No items give no rows.
     """
     if not 1 <= shards <= MAX_SHARDS:
-        raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}; divide each shard again for more")
+        raise ValueError(f"the number of shards must be from 1 to {MAX_SHARDS}")
     rows = pin(
         items.drop("shard", "slot").select(
             F.col("doc_id").cast("long"),

@@ -49,6 +49,17 @@ def test_a_group_larger_than_a_shard_is_split(spark, without_broadcasts):
     assert sum(shard[doc_id] == shard[0] for doc_id in range(320)) > 110
 
 
+def test_thousands_of_shards_are_even_and_keep_pairs_together(spark):
+    items = spark.range(100_000).selectExpr("id AS doc_id", "1 + id % 5 AS size")
+    links = spark.range(5000).selectExpr("2 * id AS doc_id", "2 * id + 1 AS other_id")
+    placed = tuples(assign_shards(items, links, 2000, turns=2), "doc_id", "size", "shard")
+    loads = Counter()
+    for _, size, shard in placed:
+        loads[shard] += size
+    assert sorted(loads) == list(range(2000)) and all(abs(load - 150) <= 5 for load in loads.values())
+    assert all(placed[doc_id][2] == placed[doc_id + 1][2] for doc_id in range(0, 10_000, 2))
+
+
 def test_odd_rows_are_all_placed(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (None, "a"), (3, None), (4, ""), (5, "x" * 1_000_000)])
     items = docs.withColumn("size", F.when(F.col("doc_id") != 4, text_size(F.col("text"))))
