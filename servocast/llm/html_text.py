@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _KERNEL = np.exp(-0.5 * (np.arange(-_REACH, _REACH + 1) / SMOOTHING_LINES) ** 2)
 _DENSE_BONUS, _LANDMARK_BONUS, _HEADLINE_BONUS = 4, 4, 8
 _MENU_LINK_SHARE = 0.6
 _ADVERT_LINES = 3
+_SIGNATURE_CHARS = 80
 _PORTION_BYTES = 4 * 2**20
 
 # Lines that announce an advert or the readers' comments, and classes that make a header an article's own.
@@ -38,6 +40,10 @@ _COMMENTS_LABEL = re.compile(
     re.I,
 )
 _ARTICLE_CLASS = re.compile(r"\b(?:article|entry|post|story)(?![a-z])")
+# What stands above or below a reader's comment: who wrote it, how long ago, or a link to answer it.
+_SIGNATURE = re.compile(
+    r"\b(?:says|said|wrote|schrieb|a écrit|escribió) ?:$|\d ?\w+ ago\b|^(?:reply|antworten|répondre|responder)$", re.I
+)
 
 
 def smoothed(values: np.ndarray) -> np.ndarray:
@@ -77,6 +83,42 @@ def _announced_furniture(lines: Sequence[Line], readable: Sequence[bool]) -> Ite
         next_of_kind[owner.tag] = at
 
 
+def _signed_comments(lines: Sequence[Line], elements: Sequence[Element]) -> Iterator[tuple[int, int]]:
+    """The ranges of sibling elements of one kind that each hold a text and a signature, as readers' comments do."""
+    signed = [
+        owner
+        for text, _, linked, owner in lines
+        if len(text) <= _SIGNATURE_CHARS and (linked or owner.tag in ("div", "li")) and _SIGNATURE.search(text)
+    ]
+    if len(signed) < 2:
+        return
+    entries: dict[Element, Element] = {}
+    for element in elements:
+        is_whole = element.parent is None or element.stop - element.start > 1
+        entries[element] = element if is_whole else entries[element.parent]
+    threads = defaultdict(list)
+    titles = [at for at, line in enumerate(lines) if line.owner.tag in ("h1", "h2")]
+    for entry in {entries[owner] for owner in signed}:
+        if entry.tag in ("div", "li") and bisect_left(titles, entry.start) == bisect_left(titles, entry.stop):
+            threads[_kind(entry)].append((entry.start, entry.stop))
+    for thread in threads.values():
+        yield from thread if len(thread) > 1 else ()
+
+
+def _menu_lines(lines: Sequence[Line], landmarks: Sequence[Element | None]) -> Iterator[int]:
+    """The lines that are mostly links, but for headings and paragraphs in an article or amid running text."""
+    is_link = [line.linked > _MENU_LINK_SHARE * len(line.text) for line in lines]
+    running_text: dict[Element, range] = {}
+    for at, (_, _, _, owner) in enumerate(lines):
+        if owner.tag == "p" and not is_link[at]:
+            running_text[owner.parent] = range(running_text.get(owner.parent, range(at, at)).start, at)
+    for at, (_, _, _, owner) in enumerate(lines):
+        if is_link[at] and owner.tag != "h1":
+            is_enclosed = landmarks[at] or at in running_text.get(owner.parent, ())
+            if not (is_enclosed and (owner.tag == "p" or owner.tag in HEADINGS)):
+                yield at
+
+
 def _readable_lines(lines: Sequence[Line], elements: Sequence[Element]) -> tuple[list[bool], list[Element | None]]:
     """Whether each line lies outside the page's furniture, and the ``article`` or ``main`` element that it is in."""
     readable, landmarks = [True] * len(lines), [None] * len(lines)
@@ -99,12 +141,10 @@ def _readable_lines(lines: Sequence[Line], elements: Sequence[Element]) -> tuple
             readable[start:stop] = [False] * (stop - start)
         elif element.tag in ("article", "main"):
             landmarks[start:stop] = [element] * (stop - start)
-    for start, stop in _announced_furniture(lines, readable):
+    for start, stop in chain(_announced_furniture(lines, readable), _signed_comments(lines, elements)):
         readable[start:stop] = [False] * (stop - start)
-    for place, (line, landmark) in enumerate(zip(lines, landmarks)):
-        is_written = line.owner.tag == "h1" or landmark and (line.owner.tag == "p" or line.owner.tag in HEADINGS)
-        if line.linked > _MENU_LINK_SHARE * len(line.text) and not is_written:
-            readable[place] = False
+    for at in _menu_lines(lines, landmarks):
+        readable[at] = False
     return readable, landmarks
 
 

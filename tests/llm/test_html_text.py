@@ -45,6 +45,9 @@ LAYOUTS = {
         <div><small>Advertisement</small><p>{OTHER}</p></div>{BODY}<h3>2 Comments</h3><p>{OTHER}</p></main>""",
     "discussed": f"""<div><p>Advertisement</p><h2>Title</h2>{BODY}</div>
         <div><h3>Comments (30)</h3>{f"<p>{TWO}</p>" * 30}</div>""",
+    "signed": f"""<main><h1>Title</h1>{BODY}<div>{f"<div><b>Ann</b> says:<p>{OTHER}</p></div>" * 30}</div></main>""",
+    "answerable": f"""<main><div><h1>Title</h1>{BODY}</div>
+        <ol>{f'<li><p>Bo</p><p>{OTHER}</p><p><a href="#new">Reply</a></p></li>' * 2}</ol></main>""",
 }
 
 
@@ -59,6 +62,17 @@ def test_a_section_about_comments_is_part_of_the_article():
     assert main_text(page) == ARTICLE.replace("Title", "Title\nComments")
 
 
+def test_reported_speech_in_an_article_is_no_comment():
+    quotes = f"<div><p>Ann said:</p><blockquote>{OTHER}</blockquote></div>" * 2
+    assert main_text(f"<main><h1>Title</h1>{BODY}{quotes}</main>") == ARTICLE + f"\nAnn said:\n{OTHER}" * 2
+
+
+def test_a_linked_paragraph_stays_amid_running_text_but_not_after_it():
+    link = '<p><a href="/report">The whole report</a></p>'
+    page = f"<div>{MENU}</div><div><h1>Title</h1>{BODY.replace('<h2>', f'{link}<h2>')}{link}</div>"
+    assert main_text(page) == ARTICLE.replace("Part two", "The whole report\nPart two")
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp;\n\tch<b>i</b>ps&#33; <a href="x">See &lt;this&gt;</a><!-- no --><button>Like</button></p>'
     assert main_text(page) == "Fish & chips! See <this>"
@@ -76,7 +90,7 @@ def test_smoothing_bridges_a_short_line_and_clustering_separates_the_rest():
 
 SCRAPS = (
     "<p>|</p>|<div>|</div>|<article>|</body>|<body>|<h1>|<header>|<main>|<td>|<a href>|<nav>|<br>|</span>"
-    "|<span hidden>|<![x|<!--|<|&#|&|text |<h2>|Comments|Advertisement|<x-y class=header>"
+    "|<span hidden>|<![x|<!--|<|&#|&|text |<h2>|Comments|Advertisement|<x-y class=header>|<li>|Reply"
 )
 
 
