@@ -173,7 +173,7 @@ _OPTIONS = {
     "--time-formats": {"nargs": "+", "default": (), "help": "patterns besides ISO 8601, such as 'M/d/yyyy HH:mm:ss'"},
     "--every": {"help": "keep running at this interval, such as '30 seconds', instead of stopping when caught up"},
     "--batch-limit": {"type": int, "help": "the most files, or Kafka messages, to take in one micro-batch"},
-    "--lateness": {"help": "forget, and drop, frames that are older than this, such as '7 days'"},
+    "--lateness": {"help": "forget frames older than this, such as '7 days', and set later messages aside"},
     "--hidden": {"type": int, "nargs": "+", "default": _DEFAULTS.hidden_sizes, "help": "network sizes to try"},
     "--periods": {"type": int, "default": _DEFAULTS.periods, "help": "records in a window"},
     "--horizon": {"type": int, "default": _DEFAULTS.horizon, "help": "records to look ahead"},

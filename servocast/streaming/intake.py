@@ -9,6 +9,7 @@ from servocast.channels import CHANNELS
 from servocast.functions.values import row_total
 from servocast.jobs.ingest import BY_TIME, LEDGER_SCHEMA, ingest_logs
 from servocast.jobs.quarantine import Quarantine
+from servocast.operators.execution import join_lookup
 from servocast.sources.archive import frame_archive
 from servocast.sources.catalog import SCHEMAS
 from servocast.sources.topic import FolderTopic, Topic
@@ -18,6 +19,9 @@ from servocast.storage.scratch import materialize
 from servocast.storage.tables import AppendTable
 from servocast.streaming.job import StreamJob
 
+# Unlike its parts, the struct is equal to itself where the file name is null.
+_FRAME = "struct(file_name, ts) AS frame"
+
 
 class LogIngest(StreamJob):
     """Publishes the frames of XML logs as the files arrive, and keeps a ``ledger`` of the files."""
@@ -74,7 +78,7 @@ class Deduplicator(StreamJob):
 
     A frame is known by its robot, file name and time, and the state holds just that and the id of
     its first message. By default frames are remembered for good; ``lateness``, such as ``"7 days"``,
-    bounds the state: older frames are forgotten, and messages that late are dropped.
+    bounds the state: older frames are forgotten, and messages that late go to the table ``late``.
     """
 
     output_mode = "update"
@@ -82,6 +86,7 @@ class Deduplicator(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, clean: FolderTopic, lateness: str | None = None) -> None:
         super().__init__(spark, folder)
         self.clean = clean
+        self.late = AppendTable(spark, f"{folder}/late", SCHEMAS["sensor_messages"])
         self._lateness = lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -90,11 +95,14 @@ class Deduplicator(StreamJob):
         frames = frames.withWatermark("ts", self._lateness) if self._lateness else frames
         # dropDuplicates would keep an arbitrary one of the copies within a micro-batch.
         firsts = frames.groupBy("asset_id", "file_name", "ts").agg(F.min("message_id").alias("first_id"))
-        return stream.unionByName(firsts.select("asset_id", "first_id"), allowMissingColumns=True)
+        return stream.unionByName(firsts.selectExpr("asset_id", _FRAME, "first_id"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Forward the messages of this micro-batch that are the first of their frame."""
         batch = materialize(batch)
-        firsts = batch.where(F.col("first_id").isNotNull()).selectExpr("asset_id", "first_id AS message_id")
-        messages = batch.where(F.col("first_id").isNull()).drop("first_id")
+        firsts = batch.where(F.col("first_id").isNotNull()).selectExpr("asset_id", "frame", "first_id AS message_id")
+        messages = batch.where(F.col("first_id").isNull()).drop("frame", "first_id")
+        if self._lateness:
+            frames = decode_messages(messages, channels=()).where(is_valid_message()).selectExpr("*", _FRAME)
+            self.late.append(join_lookup(frames, firsts, ["asset_id", "frame"], "left_anti", row_bytes=300), batch_id)
         self.clean.forward(messages.join(firsts, ["message_id", "asset_id"], "left_semi"), self.origin(batch_id))

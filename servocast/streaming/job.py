@@ -6,11 +6,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from servocast.sources.topic import StreamSource
-from servocast.storage.tables import UpsertTable
+from servocast.storage.scratch import materialize
+from servocast.storage.tables import AppendTable, UpsertTable
 
 # Keyed state outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 _STATE_STORE_DEFAULTS = {
@@ -90,3 +92,33 @@ class AggregationJob(StreamJob):
         if not self.table.upsert(batch, batch_id):
             # The table has this batch already, but the state only advances if the rows are read.
             batch.write.save(format="noop", mode="append")
+
+
+class EventTimeAggregation(AggregationJob):
+    """An aggregation by robot and time, whose groups stay open for good or for as long as ``lateness`` says.
+
+    Rows that come for a closed group are counted in the table ``late``, which thus says what to repair.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str, lateness: str | None) -> None:
+        super().__init__(spark, folder, schema, ["asset_id", time])
+        self.late = AppendTable(spark, f"{folder}/late", f"asset_id long, {time} timestamp, missed long")
+        self._lateness = lateness
+
+    def aggregate(self, rows: DataFrame, period: Column, *aggregates: Column) -> DataFrame:
+        """Group the rows by robot and a ``period`` of their ``ts``. With a limit, each row's keys are passed on too."""
+        if not self._lateness:
+            return rows.groupBy("asset_id", period).agg(*aggregates)
+        groups = rows.withWatermark("ts", self._lateness).groupBy("asset_id", period).agg(*aggregates)
+        arrivals = rows.select("asset_id", period, F.lit(True).alias("arrived"))
+        return groups.unionByName(arrivals, allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the changed groups. A row whose group is not among them has come too late."""
+        groups = batch
+        if self._lateness:
+            batch = materialize(batch)
+            groups = batch.where("arrived IS NULL")
+            arrivals = batch.where("arrived").groupBy(*self.table.keys).agg(F.count("*").alias("missed"))
+            self.late.append(arrivals.join(groups, self.table.keys, "left_anti"), batch_id)
+        super().process(groups, batch_id)

@@ -1,7 +1,7 @@
 """Tables that streaming aggregations keep current.
 
 By default a row counts however late it comes, so no group is ever closed. Where the groups are
-times, ``lateness``, such as ``"3 days"``, bounds the state at the price of ignoring later rows.
+times, ``lateness``, such as ``"3 days"``, bounds the state; later rows are then only counted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from servocast.functions.values import is_idle, row_total
 from servocast.operators.pivot import channel_numbers
 from servocast.sources.catalog import CHANNEL_COLUMNS
 from servocast.sources.wire import valid_frames
-from servocast.streaming.job import AggregationJob
+from servocast.streaming.job import AggregationJob, EventTimeAggregation
 
 
 class LatestStatus(AggregationJob):
@@ -44,7 +44,7 @@ class LatestStatus(AggregationJob):
         )
 
 
-class TrendWindows(AggregationJob):
+class TrendWindows(EventTimeAggregation):
     """Each robot's totals, summarised over sliding windows of event time."""
 
     def __init__(
@@ -60,10 +60,9 @@ class TrendWindows(AggregationJob):
             "asset_id long, window_start timestamp, frames long, idle long, breaches long, "
             "low double, high double, mean double"
         )
-        super().__init__(spark, folder, schema, ["asset_id", "window_start"])
+        super().__init__(spark, folder, schema, "window_start", lateness)
         self._window = F.window("ts", length, slide)
         self._band = band
-        self._lateness = lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Aggregate the valid messages by robot and window."""
@@ -71,34 +70,28 @@ class TrendWindows(AggregationJob):
         points = valid_frames(stream).select(
             "asset_id", "ts", is_idle("speed").alias("is_idle"), row_total(CHANNELS).alias("total")
         )
-        return (
-            (points.withWatermark("ts", self._lateness) if self._lateness else points)
-            .groupBy("asset_id", self._window)
-            .agg(
-                F.count("*").alias("frames"),
-                F.count_if("is_idle").alias("idle"),
-                F.count_if(self._band.excludes(total)).alias("breaches"),
-                F.min(total).alias("low"),
-                F.max(total).alias("high"),
-                F.avg(total).alias("mean"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-        )
-
-
-class FrameAssembler(AggregationJob):
+        return self.aggregate(
+            points,
+            self._window,
+            F.count("*").alias("frames"),
+            F.count_if("is_idle").alias("idle"),
+            F.count_if(self._band.excludes(total)).alias("breaches"),
+            F.min(total).alias("low"),
+            F.max(total).alias("high"),
+            F.avg(total).alias("mean"),
+        ).withColumn("window_start", F.col("window.start"))
+
+
+class FrameAssembler(EventTimeAggregation):
     """Frames built from readings that arrive one by one; a channel is null until it has a number."""
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None) -> None:
-        super().__init__(spark, folder, f"asset_id long, ts timestamp, {CHANNEL_COLUMNS}", ["asset_id", "ts"])
-        self._lateness = lateness
+        super().__init__(spark, folder, f"asset_id long, ts timestamp, {CHANNEL_COLUMNS}", "ts", lateness)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Keep each channel's number from the last record of the last file, whenever that arrives."""
-        readings = channel_numbers(stream)
         winners = [
             F.expr(f"max(if(channel = {index}, struct(file_id, record_no, number), NULL)).number AS {name}")
             for index, name in enumerate(CHANNELS)
         ]
-        readings = readings.withWatermark("ts", self._lateness) if self._lateness else readings
-        return readings.groupBy("asset_id", "ts").agg(*winners)
+        return self.aggregate(channel_numbers(stream), F.col("ts"), *winners)

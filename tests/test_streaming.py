@@ -216,23 +216,28 @@ def test_an_aggregation_counts_a_repeated_batch_once_and_keeps_its_state_in_rock
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_lateness_limit_closes_old_windows(spark):
+def test_a_lateness_limit_closes_old_windows_and_counts_what_they_miss_once(spark, tmp_path):
     deliveries = deliveries_of(spark, [payload(0), payload(9000)], [payload(9000)], [payload(0)])
-    job = replay(deliveries, lambda folder: TrendWindows(spark, folder, slide="60 seconds", lateness="1 hour"))
+    job = run_with_failures(
+        tmp_path, deliveries, lambda folder: TrendWindows(spark, folder, slide="60 seconds", lateness="1 hour")
+    )
     assert column_of(job.table.read().orderBy("window_start"), "frames") == [1, 2]
+    assert rows_of(job.late.read().drop("asset_id")) == [{"window_start": at(0), "missed": 1}]
 
 
-def test_a_lateness_limit_drops_old_messages_and_readings(spark, tmp_path):
-    arrivals = [[0, 9000], [9001], [1, 8000]]
+def test_a_lateness_limit_sets_old_messages_and_readings_aside(spark, tmp_path):
+    arrivals = [[0, 9000], [9001], [1, 8000, 9000]]
     clean = FolderTopic(spark, str(tmp_path))
-    deliveries = deliveries_of(spark, *[map(payload, batch) for batch in arrivals])
-    replay(deliveries, lambda folder: Deduplicator(spark, folder, clean, lateness="1 hour"))
+    deliveries = deliveries_of(spark, *[[payload(n, file_name=None) for n in batch] for batch in arrivals])
+    job = replay(deliveries, lambda folder: Deduplicator(spark, folder, clean, lateness="1 hour"))
     assert sorted(column_of(clean.read(), "message_id")) == [0, 1, 100, 201]
+    assert job.late.read().select("message_id", "payload").collect() == [(200, payload(1, file_name=None))]
 
     records = [[(1, n, 1, at(n).isoformat(), SPEED, str(n)) for n in batch] for batch in arrivals]
     deliveries = [table(spark, "tag_readings", batch) for batch in records]
     job = replay(deliveries, lambda folder: FrameAssembler(spark, folder, lateness="1 hour"))
     assert sorted(column_of(job.table.read(), "speed")) == [0, 8000, 9000, 9001]
+    assert rows_of(job.late.read()) == [{"asset_id": 1, "ts": at(1), "missed": 1}]
 
 
 def test_a_job_with_an_interval_waits_for_a_topic_that_is_still_empty(spark, tmp_path):
