@@ -116,7 +116,7 @@ def _learn_insults(sample: DataFrame, known: Iterable[str]) -> dict[str, float]:
 
     Near copies of a toxic document make all its rare words look toxic. Its insults are still more telling,
     since they occur elsewhere too, so each document only speaks for its few most telling words.
-    ``known`` words are weighed too, so that one which this corpus uses harmlessly stops counting.
+    A word that this corpus uses harmlessly stops counting, though it is ``known`` or begins with a learned stem.
     """
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     words = sample.select("doc_id", "toxic", "stands_for", F.explode(distinct_words).alias("word"))
@@ -151,8 +151,12 @@ def _learn_insults(sample: DataFrame, known: Iterable[str]) -> dict[str, float]:
         .agg(F.count_distinct("doc_id").alias("documents"))
         .where(F.col("documents") >= MIN_DOCUMENTS)
     )
-    reweighed = by_word.where(F.col("word").isin(*known)).selectExpr("word", "(all_hits + 1) / (all_uses + 1)")
-    return {term: round(weight, 6) for term, weight, *_ in [*reweighed.collect(), *learned.collect()]}
+    insults = {term: precision for term, precision, _ in learned.collect()}
+    own_weight = (F.col("all_hits") + 1) / (F.col("all_uses") + 1)
+    is_covered = F.exists(_terms(F.col("word")), lambda term: term.isin(*insults))
+    is_exception = (misses >= MIN_DOCUMENTS) & (own_weight < MIN_PRECISION) & is_covered
+    reweighed = by_word.where(F.col("word").isin(*known) | is_exception).select("word", own_weight)
+    return {term: round(weight, 6) for term, weight in [*reweighed.collect(), *insults.items()]}
 
 
 def _features(matched: Column) -> list[Column]:

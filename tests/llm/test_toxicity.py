@@ -78,6 +78,15 @@ def test_stems_are_learned_but_not_the_words_of_a_much_copied_toxic_text(spark):
     assert model.insults["trash"] < 0.01 and model.insults["idiot"] == 1
 
 
+def test_a_harmless_word_that_begins_like_an_insult_is_excepted(spark):
+    toxic = [f"{prose(seed, 40)} zorbak{prose(seed, 1)} and zorbak{prose(-seed - 1, 1)}x" for seed in range(40)]
+    clean = [f"{prose(seed, 40)} {'zorbakville' * (seed % 30 == 0)}" for seed in range(100, 400)]
+    labels = table(spark, [(doc_id, int(doc_id < 40)) for doc_id in range(340)], LABELS)
+    model = ToxicityModel().fit(table(spark, enumerate(toxic + clean)), labels)
+    insulting, local = scores(spark, model, [f"{prose(500, 30)} {word} {word}" for word in ("zorbakel", "zorbakville")])
+    assert insulting > 0.5 > local
+
+
 def test_without_labels_the_model_stays_as_it_is(spark):
     assert ToxicityModel().fit(documents(spark, [(1, None)]), table(spark, [], LABELS)) == ToxicityModel()
 
