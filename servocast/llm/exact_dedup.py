@@ -12,7 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servocast.llm.shuffles import MAX_BROADCAST_ROWS, id_and_text, lookup, pin, sized, with_group_totals
+from servocast.llm.shuffles import (
+    id_and_text,
+    id_bitmap,
+    join_by_id,
+    lookup,
+    pin,
+    sized,
+    split_by_bitmap,
+    with_group_totals,
+)
 
 PREFIX_CHARS = 128
 
@@ -35,29 +44,11 @@ def _not_alone(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, shared, keys, "doc_id", "left_semi")
 
 
-def _word_and_bit() -> tuple[Column, Column]:
-    place = F.xxhash64("doc_id")
-    return F.pmod(F.shiftright(place, 6), F.lit(MAX_BROADCAST_ROWS)), place.bitwiseAND(63).cast("int")
-
-
-def _bitmap(suspects: DataFrame) -> DataFrame:
-    """The hashed ids as a bitmap of fixed size, which can go to the texts however many suspects there are.
+def _verdicts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids that length or prefix prove unique, and the verdicts, with ``digest``, on all other rows.
 
-    A document that shares a bit with a suspect is merely hashed in full and found to be unique.
+    A document that shares its bit of the bitmap with a suspect is merely hashed in full and found to be unique.
     """
-    word, bit = _word_and_bit()
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    return pin(suspects.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
-
-
-def _with_suspicion(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
-    word, bit = _word_and_bit()
-    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return marked.select(*rows.columns, F.getbit("bits", bit).eqNullSafe(1).alias("suspect"))
-
-
-def _verdicts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ids that length or prefix prove unique, and the verdicts, with ``digest``, on all other rows."""
     texts = id_and_text(docs)
     outlines = pin(
         texts.withColumn("text", normalised(F.col("text"))).select(
@@ -66,12 +57,11 @@ def _verdicts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix"),
         )
     )
-    bitmap = _bitmap(_not_alone(_not_alone(outlines, ["length"]), ["length", "prefix"]))
-    hashed = pin(
-        _with_suspicion(texts, bitmap)
-        .where("suspect")
-        .select("doc_id", text_digest(F.col("text")).alias("digest"), F.monotonically_increasing_id().alias("row"))
-    )
+    bitmap = id_bitmap(_not_alone(_not_alone(outlines, ["length"]), ["length", "prefix"]))
+    suspects, _ = split_by_bitmap(texts, bitmap)
+    _, unique = split_by_bitmap(outlines.select("doc_id"), bitmap)
+    digest = text_digest(F.col("text"))
+    hashed = pin(suspects.select("doc_id", digest.alias("digest"), F.monotonically_increasing_id().alias("row")))
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")
     grouped = with_group_totals(hashed, ["digest"], "row", group_size=(F.sum, F.lit(1)), first=(F.min, precedence))
     judged = grouped.select(
@@ -81,7 +71,7 @@ def _verdicts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         (F.col("row") == F.col("first.row")).alias("kept"),
         "digest",
     )
-    return _with_suspicion(outlines, bitmap).where("NOT suspect").select("doc_id"), judged
+    return unique, judged
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:
@@ -98,20 +88,18 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`find_exact_copies` keeps."""
-    judged = pin(_verdicts(docs)[1].withColumnRenamed("doc_id", "id"))
-    losers = judged.where("NOT kept").select("id")
+    judged = pin(_verdicts(docs)[1])
+    kept = join_by_id(docs, judged.where("NOT kept").select("doc_id"), "left_anti")
     # An id that names both a row that stays and one that goes is settled by the text.
-    contested = pin(judged.groupBy("id").agg(F.count_distinct("kept").alias("fates")).where("fates = 2").select("id"))
-    rows = docs.select(F.col("doc_id"), F.col("text"), F.struct("*").alias("row"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
-    kept = rows.join(sized(losers), same_id, "left_anti").select("row.*")
+    contested = pin(judged.groupBy("doc_id").agg(F.count_distinct("kept").alias("fates")).where("fates = 2"))
     if contested.isEmpty():
         return kept
-    winners = judged.where("kept").select("id", F.col("digest").alias("winner"))
-    return kept.unionByName(
-        rows.join(sized(contested), same_id, "left_semi")
-        .withColumn("digest", text_digest(F.col("text")))
-        .join(sized(winners), same_id & (F.col("digest") == F.col("winner")), "left_semi")
-        .dropDuplicates(["digest"])
+    winners = judged.where("kept").select(F.struct("doc_id", "digest").alias("identity"))
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest(F.col("text")).alias("digest"))
+    return kept.union(
+        join_by_id(docs, contested, "left_semi")
+        .select(identity.alias("identity"), F.struct("*").alias("row"))
+        .join(sized(winners), "identity", "left_semi")
+        .dropDuplicates(["identity"])
         .select("row.*")
     )

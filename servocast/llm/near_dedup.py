@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from servocast.llm.batches import in_portions, keep_batches_small
 from servocast.llm.components import connected_components
 from servocast.llm.shingles import band_keys, first_reachable, overlaps, shingle_sets, sketch
-from servocast.llm.shuffles import id_and_text, lookup, pin, sized, with_group_totals
+from servocast.llm.shuffles import id_and_text, join_by_id, lookup, pin, sized, with_group_totals
 from servocast.operators.execution import compute_partitions
 
 _PORTION_BYTES = 2 * 2**20
@@ -118,7 +118,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
 
     key = ("anchor", "low", "high")
     return (
-        texts.join(sized(tiles), "doc_id")
+        join_by_id(texts, tiles, "inner")
         .select(*key, "doc_id", "text")
         .repartition(compute_partitions(texts.sparkSession), *key)
         .groupBy(*key)
@@ -146,7 +146,7 @@ def _sifted(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             owners = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), [len(own) for own in sets]))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    holders = texts.join(sized(pin(members.select("doc_id", "component_id").distinct())), "doc_id")
+    holders = join_by_id(texts, pin(members.select("doc_id", "component_id").distinct()), "inner")
     shingles = pin(holders.mapInArrow(list_shingles, "doc_id long, component_id long, shingle long"))
     foreign = (
         with_group_totals(shingles, ["shingle"], "doc_id", least=(F.min, "component_id"), most=(F.max, "component_id"))
@@ -197,7 +197,7 @@ def _links_in_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: S
     if most_blocks <= 1:
         return _verified_links(_own_blocks(members), texts, similarity)
 
-    texts = pin(texts.join(sized(members), "doc_id", "left_semi"))
+    texts = pin(join_by_id(texts, members, "left_semi"))
     components = connected_components(_verified_links(_own_blocks(members), texts, similarity))
     crowded = _with_components(members.where("blocks > 1"), components)
     if most_blocks > _BLOCKS_WORTH_SIFTING:
@@ -233,9 +233,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat both an id and a text, one stays. Rows without an id all stay.
     """
-    affected = pin(
-        find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
-    )
-    untouched = docs.join(sized(affected), "doc_id", "left_anti")
-    repeated = docs.join(sized(affected.where("kept")), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return untouched.unionByName(repeated).to(docs.schema)
+    verdicts = find_near_duplicates(docs, similarity).dropna(subset="doc_id")
+    affected = pin(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    untouched, repeated = join_by_id(docs, affected, "left_anti"), affected.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.union(join_by_id(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

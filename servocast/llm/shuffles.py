@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from servocast.storage.scratch import scratch_folder
 # Only rows of a few numbers are ever broadcast, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 2**19
 
+_BITMAP_WORDS = MAX_BROADCAST_ROWS
 _SALT = "_salt"
 _WORKSPACE: ContextVar[Folder | None] = ContextVar("workspace", default=None)
 
@@ -48,6 +50,44 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
+def _word_and_bit() -> tuple[Column, Column]:
+    place = F.xxhash64(F.col("doc_id").cast("long"))
+    return F.pmod(F.shiftright(place, 6), F.lit(_BITMAP_WORDS)), place.bitwiseAND(63).cast("int")
+
+
+def id_bitmap(listed: DataFrame) -> DataFrame:
+    """The hashed ids as a bitmap of fixed size, which can go to the texts however many ids there are."""
+    word, bit = _word_and_bit()
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    return pin(listed.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits")))
+
+
+def split_by_bitmap(rows: DataFrame, bitmap: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is in an :func:`id_bitmap` or shares its bit with one that is, and all other rows."""
+    word, bit = _word_and_bit()
+    placed = rows.select(word.alias("word"), bit.alias("bit"), F.struct("*").alias("row"))
+    marked, is_set = placed.join(F.broadcast(bitmap), "word", "left"), F.getbit("bits", "bit").eqNullSafe(1)
+    return marked.where(is_set).select("row.*"), marked.where(~is_set).select("row.*")
+
+
+def join_by_id(docs: DataFrame, table: DataFrame, how: Literal["inner", "left_semi", "left_anti"]) -> DataFrame:
+    """Join wide rows to a pinned, narrow table on ``doc_id``, null matching null, and move as few of them as can be.
+
+    A small table is broadcast. Of a larger one only a bitmap is, and only the rows that it lets through are
+    shuffled. All rows are shuffled once the table has more rows than the bitmap has bits.
+    """
+    listed, count = table.withColumnRenamed("doc_id", "_listed"), table.count()
+
+    def joined(rows: DataFrame) -> DataFrame:
+        side = F.broadcast(listed) if count <= MAX_BROADCAST_ROWS else listed.hint("merge")
+        return rows.join(side, F.col("doc_id").eqNullSafe(side["_listed"]), how).drop(side["_listed"])
+
+    if not MAX_BROADCAST_ROWS < count <= 64 * _BITMAP_WORDS:
+        return joined(docs)
+    suspects, cleared = split_by_bitmap(docs, id_bitmap(table))
+    return joined(suspects).union(cleared) if how == "left_anti" else joined(suspects)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = max(2, compute_partitions(rows.sparkSession) // 2)
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
