@@ -21,16 +21,16 @@ from servocast.operators.profiles import BODY_ACCURACY
 from servocast.storage.scratch import materialize
 
 
-def match_forecasts(log: DataFrame) -> DataFrame:
-    """Each finite ``forecast`` with the ``actual`` value and ``target_ts`` of the very next line.
+def match_forecasts(log: DataFrame, horizon: int = 1) -> DataFrame:
+    """Each finite ``forecast`` with the ``actual`` value and ``target_ts`` of the line exactly ``horizon`` later.
 
     ``previous`` is the metric at the time of the forecast, and ``residual`` is actual minus forecast.
-    Every line plays two parts, forecast for the next ``seq`` and outcome for its own, so a single
+    Every line plays two parts, forecast for a later ``seq`` and outcome for its own, so a single
     aggregation both drops repeated lines and pairs them, with one scan and one shuffle.
     """
-    is_forecast = F.col("ahead") == 1
+    is_forecast = F.col("ahead") == horizon
     return (
-        log.withColumn("ahead", F.explode(F.lit([0, 1])))
+        log.withColumn("ahead", F.explode(F.lit([0, horizon])))
         .groupBy("run_id", (F.col("seq") + F.col("ahead")).alias("target_seq"), "asset_id")
         .agg(
             F.max(F.when(~is_forecast, F.col("ts"))).alias("target_ts"),
@@ -43,15 +43,15 @@ def match_forecasts(log: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(log: DataFrame) -> DataFrame:
-    return match_forecasts(log).where(F.col("actual").isNotNull())
+def _pairs(log: DataFrame, horizon: int = 1) -> DataFrame:
+    return match_forecasts(log, horizon).where(F.col("actual").isNotNull())
 
 
-def error_summary(log: DataFrame) -> DataFrame:
-    """Each robot's forecast error, beside the fleet's and that of forecasting no change."""
+def error_summary(log: DataFrame, horizon: int = 1) -> DataFrame:
+    """Each robot's error ``horizon`` lines ahead, beside the fleet's and that of forecasting no change."""
     error, change = F.col("residual"), F.col("actual") - F.col("previous")
     per_asset = materialize(
-        _pairs(log)
+        _pairs(log, horizon)
         .groupBy("asset_id")
         .agg(
             F.count("*").alias("n"),

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from servocast.channels import CHANNELS, PERIODS, WIRE_INPUTS
 from servocast.functions.values import row_total
 from servocast.jobs.retrain import train_each_asset
-from servocast.jobs.train import TrainingSettings, train_from_exports
+from servocast.jobs.train import TrainingSettings, train_from_exports, train_on_series
 from servocast.model.store import NEWEST, SERVED_STEP, UNTRAINED_STEP
 from servocast.operators.deliveries import split_by_arrival, split_in_half
 from servocast.plans.inputs import export_lines, history, saved_model, saved_models, stored_series
+from servocast.plans.training import LONG_HORIZON
 from servocast.sources.catalog import read_table, scan_table
 from servocast.sources.topic import FolderTopic
 from servocast.sources.wire import valid_frames
@@ -98,6 +99,13 @@ def train_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.status.read().select("message_id", "asset_id", *_OUTCOME)
 
 
+def horizon_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train to look ten records ahead and monitor the topic with that model; each robot's error that far ahead."""
+    model_dir = scratch_folder(spark, "models")
+    train_on_series(stored_series(spark, data_dir), model_dir, TrainingSettings(horizon=LONG_HORIZON))
+    return replay(_messages(spark, data_dir), lambda folder: Monitor.from_store(spark, folder, model_dir)).errors()
+
+
 def monitor_restart_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor after half the messages and restart it with the newest usable model, still warm."""
     model_dir, steps = saved_models(spark, data_dir).path, iter([SERVED_STEP, NEWEST])

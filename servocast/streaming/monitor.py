@@ -15,6 +15,7 @@ from servocast.functions.times import micros, micros_between
 from servocast.functions.values import is_idle, row_total
 from servocast.model.scoring import with_forecasts, with_own_forecasts
 from servocast.model.store import NEWEST, Model, ModelStore
+from servocast.operators.accuracy import error_summary
 from servocast.operators.execution import join_lookup
 from servocast.operators.ordering import SLICE, sort_into_slices, with_earlier_max
 from servocast.operators.series import series_tails, sliding_windows, to_points
@@ -114,6 +115,13 @@ class Monitor(MessageJob):
     def log(self) -> DataFrame:
         """The status table as a monitor log, for the accuracy and incident reports; a robot is one run."""
         self.model.require_next_step("a monitor log")
+        return self._lines()
+
+    def errors(self) -> DataFrame:
+        """Each robot's error so far, judged as many records ahead as the model looks."""
+        return error_summary(self._lines(), self.model.horizon)
+
+    def _lines(self) -> DataFrame:
         return self.status.read().selectExpr(
             "asset_id AS run_id", "seq", "asset_id", "ts", "total AS metric", "forecast AS predicted"
         )

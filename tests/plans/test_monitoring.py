@@ -5,6 +5,7 @@ from datetime import timedelta
 import numpy as np
 
 from servocast.channels import CHANNELS
+from servocast.model.network import Network
 from servocast.plans import streams
 from tests.support import brute_force as slow
 from tests.support.compare import assert_same_rows, rows_of
@@ -97,6 +98,19 @@ def test_train_then_monitor(spark, data_dir):
         assert np.mean((actual - [row["forecast"] for row in tested]) ** 2) < actual.var()
 
 
+def test_horizon_forecast_error(spark, data_dir):
+    known = {asset_id: points[:-100] for asset_id, points in slow.stored_series(data_dir).items()}
+    weights, _ = slow.train(slow.weights_of(vars(Network.random(100, seed=0))), slow.blocks_of(known, horizon=10), 100)
+    points, expected = slow.scored(slow.series_of(slow.message_frames(data_dir), order=[]), weights), []
+    for asset_id, own in slow.grouped(points, "asset_id").items():
+        pairs = zip(own[99:], own[109:])
+        if misses := [(then["total"] - now["forecast"], then["total"] - now["total"]) for now, then in pairs]:
+            mse, naive_mse = np.square(misses).mean(axis=0)
+            expected.append({"asset_id": asset_id, "n": len(misses), "mse": mse, "naive_mse": naive_mse})
+    found = streams.horizon_forecast_error(spark, data_dir).select(*expected[0])
+    assert_same_rows(found, expected, tolerance=1e-6)
+
+
 def test_stream_online_training(spark, data_dir):
     points = slow.scored(slow.series_of(slow.message_frames(data_dir), order=[]), slow.saved_weights(data_dir, 100))
     rows = sorted(rows_of(streams.stream_online_training(spark, data_dir)), key=lambda row: row["message_id"])
