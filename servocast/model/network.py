@@ -10,6 +10,7 @@ Spark tasks call these methods on the sequences they hold, one sequence per matr
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +18,24 @@ import numpy as np
 # Sequences handled at once, chosen so that the states stay in the processor's cache.
 _SLICE_ROWS = 96
 
+# From this many sequences on, skipping the silent units saves more than it costs to find them.
+_SPARSE_FROM_ROWS = 128
+# The states of one position, units times sequences, that are handled at once when doing so.
+_SPARSE_STATES = 40_000
+
 
 def _slices(sequences: np.ndarray) -> list[slice]:
     return [slice(start, start + _SLICE_ROWS) for start in range(0, len(sequences), _SLICE_ROWS)]
 
 
+def _alike_groups(sequences: np.ndarray, size: int) -> list[np.ndarray]:
+    """The row numbers, in groups of at most ``size`` that are negative in similar places and so wake the same units."""
+    peaks = np.maximum(np.abs(sequences).max(axis=1), np.finfo(float).tiny)
+    signs = np.packbits(sequences < 0, axis=1)
+    order = np.lexsort((sequences.min(axis=1) / peaks, *signs.T[::-1]))
+    return np.array_split(order, math.ceil(len(order) / size))
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """The weights of a network; ``wh[i, j]`` runs from unit ``i`` to unit ``j``."""
@@ -106,8 +120,12 @@ class Network:
         Both are sums over the sequences, so the results of different tasks simply add up.
         """
         result = np.zeros(1 + len(self.vector()))
-        for rows in _slices(inputs):
-            result += self._backpropagate(inputs[rows], labels[rows])
+        if len(inputs) < _SPARSE_FROM_ROWS:
+            for rows in _slices(inputs):
+                result += self._backpropagate(inputs[rows], labels[rows])
+        else:
+            for rows in _alike_groups(inputs, max(_SPARSE_STATES // self.hidden, _SPARSE_FROM_ROWS)):
+                result += self._backpropagate_sparsely(inputs[rows], labels[rows])
         return result
 
     def _backpropagate(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -132,3 +150,43 @@ class Network:
             bo=2.0 * errors.sum(),
         )
         return np.concatenate([[errors @ errors], gradient.vector()])
+
+    def _active_states(self, inputs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Before every input and after the last: the units that are not 0 in all sequences, and their states.
+
+        A sequence is a column. The input and a constant 1 follow the units as two more of them.
+        """
+        hidden, (count, length) = self.hidden, inputs.shape
+        cell = np.vstack([self.wh, self.wx, self.bh])
+        stacked, zeros = np.zeros((hidden + 2, count)), np.zeros((hidden, count))
+        stacked[-1] = 1.0
+        state, active, steps = stacked[:hidden], np.arange(hidden + 2) >= hidden, []
+        for values, space in zip(inputs.T, np.empty((length, hidden + 2, count))):
+            stacked[hidden] = values
+            (units,) = active.nonzero()
+            # In its default mode, take would copy through a buffer.
+            kept = stacked.take(units, axis=0, out=space[: len(units)], mode="clip")
+            steps.append((units, kept))
+            np.maximum(np.matmul(cell[units].T, kept, out=state), zeros, out=state)
+            active[:hidden] = state @ stacked[-1] != 0.0
+        return [*steps, (np.flatnonzero(active), stacked[active])]
+
+    def _backpropagate_sparsely(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The same over many sequences. A unit that is 0 in all of them adds nothing to a step and is left out."""
+        hidden, steps = self.hidden, self._active_states(inputs)
+        # The output is treated as one more unit that the state feeds, so its slope is the last row.
+        backward, head = np.column_stack([self.wh, self.wo]), np.append(self.wo, [0.0, self.bo])
+        fed, slopes = np.array([hidden]), np.empty((1, len(inputs)))
+        loss, sums = 0.0, np.zeros((hidden + 2, hidden + 1))
+        for position, (units, states) in reversed(list(enumerate(steps))):
+            errors = head[units] @ states - labels[:, position - 1] if position else np.zeros(len(inputs))
+            loss += errors @ errors
+            slopes[-1] = 2.0 * errors
+            np.add.at(sums.ravel(), np.add.outer(units * (hidden + 1), fed).ravel(), (states @ slopes.T).ravel())
+            earlier = np.empty((len(units) - 1, len(inputs)))
+            np.matmul(backward[units[:-2]].take(fed, axis=1), slopes, out=earlier[:-1])
+            earlier[:-1] *= states[:-2] > 0.0
+            fed, slopes = units[:-1], earlier
+
+        gradient = Network(wx=sums[-2, :-1], wh=sums[:-2, :-1], bh=sums[-1, :-1], wo=sums[:-2, -1], bo=sums[-1, -1])
+        return np.concatenate([[loss], gradient.vector()])

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import codecs
 import re
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,6 +25,7 @@ from servocast.storage.scratch import materialize
 
 _PATH_HASH_BITS = 21
 _LAYOUT_BYTES = 2000
+_FILE_OPEN_COST = "16k"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DECLARED_ENCODING = r"""\A<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)"""
@@ -62,6 +65,22 @@ def _file_columns(asset_id: Column, file_id: Column | None) -> list[Column]:
     ]
 
 
+def _packed_scan(spark: SparkSession, scan: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """A scan whose tasks are filled by the size of the files rather than by their number.
+
+    Spark counts 4 MB for opening a file, which leaves a task with 32 small files at most. A scan takes
+    that setting from the session that made it, so it is made in a copy and the caller's stays as it is.
+    """
+    packing, view = spark.newSession(), f"files_{uuid.uuid4().hex}"
+    for name, value in spark.conf.getAll.items() - packing.conf.getAll.items():
+        packing.conf.set(name, value)
+    packing.conf.set("spark.sql.files.openCostInBytes", _FILE_OPEN_COST)
+    scan(packing.read).createGlobalTempView(view)
+    files = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return files
+
+
 def _decode_document(content: bytes) -> bytes | None:
     """The document in UTF-8, or None if it is not in the encoding that it claims."""
     declared = re.match(_DECLARED_ENCODING.encode(), content)
@@ -93,7 +112,7 @@ class XmlLogFolder:
 
     def read(self) -> DataFrame:
         """The files that are there now."""
-        return self._load(self.spark.read)
+        return _packed_scan(self.spark, self._load)
 
     def read_stream(self) -> DataFrame:
         """The files as they arrive."""
@@ -117,7 +136,7 @@ def _without_return(column: str) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
+def _join_continued_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per record, with its file's ``layout``. A line after an odd number of quotes continues a field."""
     in_split = Window.partitionBy("file_name", SLICE).orderBy("line_no")
     quotes_before = F.col("earlier_quotes") + F.sum("quotes").over(in_split) - F.col("quotes")
@@ -127,12 +146,17 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     records = materialize(
         with_earlier_max(lines, ["file_name"], ["line_no"], opened=F.col("opens"))
         .groupBy("file_name", "file_id", "asset_id", F.coalesce("opens", "opened").alias("first_line"))
-        .agg(F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]).alias("line"))
+        .agg(
+            F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]).alias("line"),
+            F.min(SLICE).alias(SLICE),
+        )
         .withColumnRenamed("first_line", "line_no")
     )
     layout = header_layout(_without_return("line"), quoting=True)
     headers = records.where("line_no = 1").select("file_name", layout.alias("layout"))
-    return join_lookup(records, headers, ["file_name"], row_bytes=_LAYOUT_BYTES)
+    # A split is bounded, so one copy of the header per split keeps a large file from making a key hot.
+    layouts = headers.join(splits.select("file_name", SLICE), "file_name")
+    return join_lookup(records, layouts, ["file_name", SLICE], salts=1, row_bytes=_LAYOUT_BYTES)
 
 
 def read_csv_lines(
@@ -145,14 +169,17 @@ def read_csv_lines(
     begins inside a quoted field. A record of several lines has the number of its first. Lines are
     shuffled only if there is such a record.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
-    lines = text.select(
-        *_file_columns(asset_id, file_id),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-    )
+
+    def scan(reader: DataFrameReader) -> DataFrame:
+        return reader.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
+            *_file_columns(asset_id, file_id),
+            F.col("_metadata.file_block_start").alias(SLICE),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        )
+
+    lines = _packed_scan(spark, scan)
     whole_file, split = Window.partitionBy("file_name"), ["file_name", SLICE]
     up_to_split = whole_file.orderBy(SLICE)
     splits = materialize(
@@ -180,7 +207,7 @@ def read_csv_lines(
         records = join_lookup(lines, layouts, split, salts=1, row_bytes=_LAYOUT_BYTES).withColumn("line_no", line_no)
     else:
         numbered = join_lookup(lines, splits.drop("header"), split, salts=1).withColumn("line_no", line_no)
-        records = _join_continued_lines(numbered)
+        records = _join_continued_lines(numbered, splits)
     return (
         records.select("file_id", "line_no", "asset_id", "layout", _without_return("line").alias("line"))
         .where((F.col("line_no") > 1) & (F.col("line") != ""))

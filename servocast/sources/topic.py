@@ -1,4 +1,4 @@
-"""The sensor topic, carried by a folder of JSON lines or by Kafka.
+"""The sensor topic, carried by a folder of gzipped JSON lines or by Kafka.
 
 A message has a ``message_id`` that rises in the order of its robot's messages, the robot's
 ``asset_id`` as its key, ``published_at``, the ``payload`` and, if it stems from a log, a ``file_id``.
@@ -6,9 +6,10 @@ A message has a ``message_id`` that rises in the order of its robot's messages,
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ _SEGMENT_PREFIX = "segment_"
 # The most messages of one robot, some 300 MB, that one task sends to Kafka.
 KAFKA_SLICE_MESSAGES = 200_000
 
+# The most messages, some 70 MB before compression, in one file of a folder topic. One task reads it whole.
+FILE_MESSAGES = 50_000
+
 
 class StreamSource(Protocol):
     """Anything that a streaming job can consume."""
@@ -53,8 +57,11 @@ def _source_file(rows: DataFrame) -> Column:
 
 def _files(segment: Folder) -> list[Folder]:
     """A segment's files in the order of the partitions that they were written from."""
-    names = sorted(segment.names_descending("part-"), key=lambda name: (int(name.split("-")[1]), name))
-    return [segment.child(name) for name in names]
+
+    def place(name: str) -> tuple[int, ...]:
+        return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()))
+
+    return [segment.child(name) for name in sorted(segment.names_descending("part-"), key=place)]
 
 
 class FolderStream:
@@ -64,6 +71,8 @@ class FolderStream:
     and, within a delivery, in the order of the partitions that they were written from.
     """
 
+    write_options: ClassVar[dict[str, str]] = MICROSECOND_TEXT_OPTIONS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -98,7 +107,7 @@ class FolderStream:
         index = int(last_segment.split("_")[1]) + 1 if last_segment else 0
         previous_stamp = _files(self.folder.child(last_segment))[-1].modified_at() if last_segment else 0
         with self.folder.commit(f"{_SEGMENT_PREFIX}{index:010d}_{batch}_{sender}") as staging:
-            rows.write.save(staging.path, self._format, **MICROSECOND_TEXT_OPTIONS)
+            rows.write.save(staging.path, self._format, **self.write_options)
             # The file source goes by modification time, and tasks finish in any order.
             first_stamp = max(previous_stamp + 1, time.time_ns() // 1_000_000)
             for stamp, file in enumerate(_files(staging), first_stamp):
@@ -118,7 +127,17 @@ class FolderStream:
 
 
 class FolderTopic(FolderStream):
-    """A topic in a folder of JSON lines, with one publisher at a time. Delivery is exactly once."""
+    """A topic in a folder of JSON lines, with one publisher at a time. Delivery is exactly once.
+
+    Every message repeats all tag names, so the files are gzipped. Uncompressed segments are read as well.
+    """
+
+    write_options = {
+        **MICROSECOND_TEXT_OPTIONS,
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": str(FILE_MESSAGES),
+    }
 
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> None:
         super().__init__(spark, path, MESSAGE_SCHEMA, "json", max_files_per_batch)

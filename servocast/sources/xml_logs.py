@@ -3,9 +3,10 @@
 A document is a single row, so it is parsed, checked and pivoted where it is read, with array
 functions. Turning logs into frames needs no shuffle.
 
-Ordinary documents are parsed once, in the JVM. Spark's reader overlooks the case of names, turns nested
-markup into text and knows no entities, so a document that it refuses or could misread is parsed by the
-standard library instead.
+Ordinary documents are read once, in the JVM: flat lists of records by regular expressions, which is much
+cheaper, and others by Spark's XML reader. That reader overlooks the case of names, turns nested markup into
+text and knows no entities, so a document that it refuses or could misread is parsed by the standard
+library instead.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ _XML_OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The ampersand comes last, so that nothing is unescaped twice.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
+
 
 @dataclass(frozen=True)
 class LogFormat:
@@ -68,6 +72,48 @@ def _with_end_marker(document: Column) -> Column:
     return F.when(tail.rlike(r"\A[^<>]+>[ \t\r\n]*\z"), marked)
 
 
+def _has_text(raw: Column) -> Column:
+    return F.coalesce(*[raw[name] for name in FIELD_ELEMENTS]).isNotNull()
+
+
+def _is_flat(document: Column, record_elements: Sequence[str]) -> Column:
+    """Whether a document is well-formed and holds only records, whose children hold only plain text."""
+    space, name = r"[ \t\r\n]*+", r"[A-Za-z_][\w.-]*+"
+    # Java looks up single characters in a table, but tries ranges one after the other.
+    special = "<>&" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n")
+    text = f"[^{special}]*+(?:(?:{'|'.join(_ENTITIES)})[^{special}]*+)*+"
+    attribute = f'(?: {name}="[^"{special}]*+")?+'
+    children = rf"(?:<(?<child>{name})(?:>{text}</\k<child>>|/>){space})*+"
+    listed = f"(?={_any_of(record_elements)})" if record_elements else ""
+    records = rf"(?:<{listed}(?<record>{name}){attribute}>{space}{children}</\k<record>>{space})*+"
+    prolog = r'\uFEFF?+(?:<\?xml version="1\.0"(?: encoding="[A-Za-z][\w.-]*+")?+ ?+\?>)?+'
+    flat = rf"\A{prolog}{space}<(?<root>{name}){attribute}>{space}{records}</\k<root>>{space}\z"
+    return document.rlike(flat) & ~document.contains("\ufffe") & ~document.contains("\uffff")
+
+
+def _flat_records(document: Column, record_elements: Sequence[str]) -> Column:
+    """The non-empty records of a flat document; null for all others."""
+
+    def unescaped(text: Column) -> Column:
+        plain = text
+        for entity, letter in _ENTITIES.items():
+            plain = F.replace(plain, F.lit(entity), F.lit(letter))
+        return F.when(text.contains("&"), plain).when(text != "", text)
+
+    def texts(raw: Column) -> Column:
+        return F.struct(*[unescaped(raw[name]).alias(name) for name in FIELD_ELEMENTS])
+
+    def last_texts(element: str) -> Column:
+        """The text of each record's last such child, empty if it has none. A match begins where the last ended."""
+        root = r"\A[^<]*+(?:<\?[^<]*+)?+<[^>]*+>"
+        child = f"{element}(?=[/>])>?+((?<=>)[^<]*+|)[^>]*+>|[^/>]++(?:/|>[^>]*+)>"
+        record = f"<[^/][^<]*+(?:<(?:{child})[^<]*+)*+</[^>]*+>"
+        return F.regexp_extract_all(document, F.lit(rf"(?:{root}|\G(?!\A))[^<]*+{record}"))
+
+    found = F.arrays_zip(*[last_texts(element).alias(name) for name, element in FIELD_ELEMENTS.items()])
+    return F.when(_is_flat(document, record_elements), F.filter(F.transform(found, texts), _has_text))
+
+
 @built_once
 def _ordinary_records(record_elements: tuple[str, ...]) -> Column:
     """The non-empty records of ``xml_text`` as an array of texts, or null unless the JVM is sure of them."""
@@ -85,21 +131,19 @@ def _ordinary_records(record_elements: tuple[str, ...]) -> Column:
             *[F.when(raw[element] != "", raw[element]).alias(name) for name, element in FIELD_ELEMENTS.items()]
         )
 
-    def has_text(raw: Column) -> Column:
-        return F.coalesce(*[raw[name] for name in FIELD_ELEMENTS]).isNotNull()
-
     def records(children: Column) -> Column:
         found = F.array_compact(F.concat(*[children[element] for element in fields]))
         is_sure = ~F.concat_ws("", found).contains("<")
         if not record_elements:
             is_sure &= F.size(found) == F.regexp_count(text, F.lit(f"<{_any_of(fields)}"))
-        return F.when(is_sure, F.filter(F.transform(children, texts), has_text))
+        return F.when(is_sure, F.filter(F.transform(children, texts), _has_text))
 
     def if_complete(root: Column) -> Column:
         children = F.flatten(F.array_compact(F.array(*[root[name] for name in names])))
         return F.when(root["corrupt"].isNull() & root["EndOfLog"].isNotNull(), bind(children, records))
 
-    return bind(F.from_xml(F.when(is_ordinary, _with_end_marker(document)), schema, _XML_OPTIONS), if_complete)
+    parsed = F.from_xml(F.when(is_ordinary, _with_end_marker(document)), schema, _XML_OPTIONS)
+    return F.coalesce(_flat_records(text, record_elements), bind(parsed, if_complete))
 
 
 def _read_records(document: str, record_elements: Sequence[str]) -> list[tuple] | None:

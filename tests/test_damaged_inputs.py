@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from servocast.functions.times import parse_time
 from servocast.operators.execution import small_table
 from servocast.sources.wire import decode_messages
-from servocast.sources.xml_logs import check_logs
+from servocast.sources.xml_logs import RECORD_ELEMENTS, _flat_records, check_logs
 from tests.support import brute_force as slow
 from tests.support.builders import SPEED, files, messages, xml_log
 from tests.support.compare import column_of, rows_of
@@ -40,6 +40,20 @@ def test_damaged_xml_logs(spark):
     assert mismatches(texts, found, [slow.only(slow.checked_log({"xml_text": text}), *columns) for text in texts]) == []
 
 
+def test_damaged_flat_logs_are_read_correctly_or_left_to_the_xml_readers(spark):
+    sound = (
+        '<?xml version="1.0"?><Log><Row a="b"><TagName>&amp;</TagName><Q>0</Q><TagValue/></Row>'
+        "<Sample><TagValue>1</TagValue><TimeStamp>t</TimeStamp></Sample></Log>"
+    )
+    splinters = [*"<>/&\"' \r\n\t1:é\x00\x0b\x85\uffff", "&lt;", "]]>", ' a="c"', "<TagValue/>", "<Row></Row>"]
+    texts = list(damaged(sound, splinters))
+    logs = files(spark, "tag_logs", texts).withColumn("found", _flat_records(F.col("xml_text"), RECORD_ELEMENTS))
+    read = {text: records for text, records in zip(texts, column_of(logs, "found")) if records is not None}
+    found = [[tuple(raw.values()) for raw in records] for records in read.values()]
+    assert len(read) > 20
+    assert mismatches(read, found, map(slow.log_records, read)) == []
+
+
 def decoded(text):
     try:
         record = json.loads(text, parse_constant=int)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from servocast.channels import CHANNELS
+from servocast.operators import execution
 from servocast.operators.execution import small_table
 from servocast.operators.messages import check_messages
 from servocast.sources.archive import ARCHIVE_SCHEMA, frame_archive
@@ -16,7 +17,7 @@ from servocast.sources.csv_history import data_lines, parse_lines
 from servocast.sources.files import XmlLogFolder, asset_from_path, read_csv_lines
 from servocast.sources.topic import FolderTopic, KafkaTopic
 from servocast.sources.wire import decode_messages
-from servocast.sources.xml_logs import LogFormat, check_logs, parse_logs
+from servocast.sources.xml_logs import LogFormat, _flat_records, check_logs, parse_logs
 from tests.support import brute_force as slow
 from tests.support.builders import POSITION, SPEED, START, at, files, messages, payload, xml_log
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -66,6 +67,33 @@ def test_unusual_but_sound_documents_are_read_as_the_standard_library_reads_them
     )
 
 
+@pytest.mark.parametrize("record_elements", [("Row", "Sample"), ()])
+def test_flat_documents_need_no_xml_reader(spark, record_elements):
+    children = [
+        "<TagValue> 1\n</TagValue><Quality>0</Quality><TagName>a/b &amp;lt; &gt;\N{ROBOT FACE}</TagName>",
+        "<TagValue>1</TagValue>\n<TagValue/> <TimeStamp>t</TimeStamp><TimeStamps>u</TimeStamps>",
+        "<TagName/><Flag/><TagName>/</TagName><Note></Note>",
+        " ",
+    ]
+    records = "\r\n".join(f'<Sample unit="m/s">{fields}</Sample>' for fields in children)
+    documents = [SOUND_LOG, "<Log></Log>", f'<?xml version="1.0" encoding="UTF-16"?>\n<Log v="1">{records}</Log>\n']
+    documents += [xml_log(*[(TIME, SPEED, str(number)) for number in range(20_000)])]
+    logs = files(spark, "tag_logs", documents).withColumn("found", _flat_records(F.col("xml_text"), record_elements))
+    found = [[tuple(raw.values()) for raw in records] for records in column_of(logs, "found")]
+    assert found == list(map(slow.log_records, documents))
+
+
+def test_many_small_logs_share_few_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.xml").write_text(SOUND_LOG)
+    settings = spark.conf.getAll
+    logs = XmlLogFolder(spark, str(tmp_path), F.lit(1)).read()
+    assert logs.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert column_of(logs, "xml_text") == [SOUND_LOG] * 400
+    assert logs.sparkSession is spark
+    assert spark.conf.getAll == settings
+
+
 def test_a_format_may_leave_record_names_open_and_add_time_patterns(spark):
     mixed = xml_log(("1/2/2024 10:00:00", SPEED, "1", "Rec"), ("2024-01-02T11:00:00+01:00", POSITION, "2"))
     logs = files(spark, "tag_logs", [mixed, xml_log(("yesterday", SPEED, "1")), "<Log/>"])
@@ -125,6 +153,27 @@ def test_quoted_fields_survive_the_borders_of_splits(spark, tmp_path, note):
     assert found == [*((n, note) for n in range(8)), (8, '12"'), (9, "")]
 
 
+def test_many_small_exports_share_few_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.csv").write_text(f"TimeStamp,{SPEED}\n{TIME},{number}")
+    lines = read_csv_lines(spark, str(tmp_path), F.lit(1))
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert sorted(parse_lines(lines).select("line_no", "speed").collect()) == [(2, number) for number in range(400)]
+
+
+def test_headers_too_many_to_broadcast_are_not_multiplied(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
+    records = "".join(f'"a\nb",{TIME},{number}\n' for number in range(200))
+    (tmp_path / "long.csv").write_text(f"note,TimeStamp,{SPEED}\n{records}")
+    (tmp_path / "short.csv").write_text(f'{SPEED},TimeStamp,note\n200,{TIME},"a\nb"')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1500"):
+        lines = read_csv_lines(spark, str(tmp_path), F.lit(1))
+    lines.explain()
+    assert "explode([0,1" not in capsys.readouterr().out
+    found = parse_lines(lines, extra_columns=["note"]).select("speed", "extra.note").collect()
+    assert sorted(found) == [(number, "a\nb") for number in range(201)]
+
+
 def test_log_files_get_their_robot_from_the_path_and_ids_by_age(spark, tmp_path):
     for modified_at, name in [(2000, "cell_7/a.xml"), (1000, "cell_8/b, c+d.xml"), (500, "cell_8/notes.txt")]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
