@@ -95,6 +95,20 @@ def _decode_documents(contents: pa.Array) -> pa.Array:
     return pa.array([content and _decode_document(content) for content in contents.to_pylist()], pa.string())
 
 
+def _common_text(content: Column) -> Column:
+    """The text of a document in UTF-8, Latin-1 or UTF-16, or null unless the JVM is sure to decode it."""
+    raw, latin = content.cast("string"), F.decode(content, "ISO-8859-1")
+    declared = F.upper(F.regexp_extract(F.substring_index(raw, ">", 1), _DECLARED_ENCODING, 1))
+    has_utf16_mark = F.hex(F.substring(content, 1, 4)).rlike(r"\A(?:FEFF|FFFE(?!0000))")
+    # Half a character or half a surrogate pair would make Spark's decoder fail the job.
+    is_whole = (F.octet_length(content) % 2 == 0) & latin.rlike(r"\A(?>[^\xD8-\xDF]*)\z")
+    return (
+        F.when(has_utf16_mark, F.when(is_whole, F.decode(content, "UTF-16")))
+        .when(declared == "ISO-8859-1", latin)
+        .when(declared.isin("", "UTF-8") & ~raw.contains("\0"), F.try_validate_utf8(raw))
+    )
+
+
 @dataclass(frozen=True, eq=False)
 class XmlLogFolder:
     """The files below ``path`` that match ``names``, one row each, shaped like the ``tag_logs`` table.
@@ -122,13 +136,12 @@ class XmlLogFolder:
         files = reader.load(
             self.path, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=self.names, recursiveFileLookup=True
         )
-        text = F.try_validate_utf8(F.col("content").cast("string"))
-        is_utf8 = F.upper(F.regexp_extract(text, _DECLARED_ENCODING, 1)).isin("", "UTF-8") & ~text.contains("\0")
-        files = evaluate_once(
-            files.select(*_file_columns(self.asset_id, self.file_id), "content"), utf8=F.when(is_utf8, text)
-        )
-        recoded = F.arrow_udf(_decode_documents, "string")(F.when(F.col("utf8").isNull(), F.col("content")))
-        return files.withColumn("xml_text", F.coalesce("utf8", recoded)).drop("content", "utf8")
+        files = files.select(*_file_columns(self.asset_id, self.file_id), "content")
+        files = evaluate_once(files, common=_common_text(F.col("content")))
+        # Rows wait in a queue while Python works, so the bytes that are decoded already are dropped before it.
+        files = evaluate_once(files, other=F.when(F.col("common").isNull(), F.col("content")))
+        recoded = F.arrow_udf(_decode_documents, "string")("other")
+        return files.withColumn("xml_text", F.coalesce("common", recoded)).drop("content", "common", "other")
 
 
 def _without_return(column: str) -> Column:

@@ -3,7 +3,7 @@
 A document is a single row, so it is parsed, checked and pivoted where it is read, with array
 functions. Turning logs into frames needs no shuffle.
 
-Ordinary documents are read once, in the JVM: flat lists of records by regular expressions, which is much
+Ordinary documents are read once, in the JVM: flat lists of records by a regular expression, which is much
 cheaper, and others by Spark's XML reader. That reader overlooks the case of names, turns nested markup into
 text and knows no entities, so a document that it refuses or could misread is parsed by the standard
 library instead.
@@ -42,6 +42,9 @@ _XML_OPTIONS = {
 # The ampersand comes last, so that nothing is unescaped twice.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
 
+# XML forbids this character, so it can stand between the texts of a document.
+_SEPARATOR = "\x01"
+
 
 @dataclass(frozen=True)
 class LogFormat:
@@ -76,42 +79,55 @@ def _has_text(raw: Column) -> Column:
     return F.coalesce(*[raw[name] for name in FIELD_ELEMENTS]).isNotNull()
 
 
-def _is_flat(document: Column, record_elements: Sequence[str]) -> Column:
-    """Whether a document is well-formed and holds only records, whose children hold only plain text."""
-    space, name = r"[ \t\r\n]*+", r"[A-Za-z_][\w.-]*+"
-    # Java looks up single characters in a table, but tries ranges one after the other.
+def _flat_texts(document: Column, record_elements: Sequence[str]) -> Column:
+    """The document with its root tag and its leading flat records each replaced by three separated texts.
+
+    Those of the root are its name and two empty ones, and those of a record its last field of each kind.
+    A record is flat if it is well-formed and its children hold only plain text. Each match begins where the
+    last ended, so one pass both checks the records and takes them apart.
+    """
+    # Java runs a greedy repeat of one character in a tight loop, but not a possessive one.
+    space, name = r"[ \t\r\n]*", r"[A-Za-z_][\w.-]*"
+    # It looks up single characters in a table, but tries ranges one after the other.
     special = "<>&" + "".join(rf"\x{code:02x}" for code in range(32) if chr(code) not in "\t\n")
-    text = f"[^{special}]*+(?:(?:{'|'.join(_ENTITIES)})[^{special}]*+)*+"
-    attribute = f'(?: {name}="[^"{special}]*+")?+'
-    children = rf"(?:<(?<child>{name})(?:>{text}</\k<child>>|/>){space})*+"
+    text = f"(?>[^{special}]*(?:&(?:{'|'.join(entity[1:] for entity in _ENTITIES)})[^{special}]*)*+)"
+    attribute = f'(?: {name}="[^"{special}]*")?+'
+    fields = "|".join(
+        f"{element}(?:>|(?=/>))((?<=>){text}|(?<!>))(?:</{element}>|/>)" for element in FIELD_ELEMENTS.values()
+    )
+    children = rf"(?:<(?:{fields}|(?<child>{name})(?:>{text}</\k<child>>|/>)){space})*+"
     listed = f"(?={_any_of(record_elements)})" if record_elements else ""
-    records = rf"(?:<{listed}(?<record>{name}){attribute}>{space}{children}</\k<record>>{space})*+"
+    record = rf"<{listed}(?<record>{name}){attribute}>{space}{children}</\k<record>>"
     prolog = r'\uFEFF?+(?:<\?xml version="1\.0"(?: encoding="[A-Za-z][\w.-]*+")?+ ?+\?>)?+'
-    flat = rf"\A{prolog}{space}<(?<root>{name}){attribute}>{space}{records}</\k<root>>{space}\z"
-    return document.rlike(flat) & ~document.contains("\ufffe") & ~document.contains("\uffff")
+    root = rf"{prolog}{space}<({name}){attribute}>"
+    texts = _SEPARATOR.join(["$1$3", "$4", "$5", ""])
+    return F.regexp_replace(document, rf"\G(?:\A{root}|(?!\A){record}){space}", texts)
 
 
 def _flat_records(document: Column, record_elements: Sequence[str]) -> Column:
-    """The non-empty records of a flat document; null for all others."""
+    """The non-empty records of a well-formed document that holds only flat ones; null for all others."""
 
     def unescaped(text: Column) -> Column:
         plain = text
         for entity, letter in _ENTITIES.items():
             plain = F.replace(plain, F.lit(entity), F.lit(letter))
-        return F.when(text.contains("&"), plain).when(text != "", text)
+        return F.when(text.contains("&"), plain).otherwise(text)
 
-    def texts(raw: Column) -> Column:
-        return F.struct(*[unescaped(raw[name]).alias(name) for name in FIELD_ELEMENTS])
+    def records(texts: Column) -> Column:
+        def record(first: Column) -> Column:
+            fields = {name: F.get(texts, first + place) for place, name in enumerate(FIELD_ELEMENTS)}
+            return F.struct(*[F.when(text != "", text).alias(name) for name, text in fields.items()])
+
+        firsts = F.sequence(F.lit(0), F.size(texts) - 2, F.lit(len(FIELD_ELEMENTS)))
+        return F.filter(F.transform(F.array_remove(firsts, 0), record), _has_text)
 
-    def last_texts(element: str) -> Column:
-        """The text of each record's last such child, empty if it has none. A match begins where the last ended."""
-        root = r"\A[^<]*+(?:<\?[^<]*+)?+<[^>]*+>"
-        child = f"{element}(?=[/>])>?+((?<=>)[^<]*+|)[^>]*+>|[^/>]++(?:/|>[^>]*+)>"
-        record = f"<[^/][^<]*+(?:<(?:{child})[^<]*+)*+</[^>]*+>"
-        return F.regexp_extract_all(document, F.lit(rf"(?:{root}|\G(?!\A))[^<]*+{record}"))
+    def if_closed(texts: Column) -> Column:
+        root, rest = F.substring_index(texts, _SEPARATOR, 1), F.substring_index(texts, _SEPARATOR, -1)
+        is_closed = F.rtrim(rest, F.lit(" \t\r\n")) == F.concat(F.lit("</"), root, F.lit(">"))
+        return F.when(is_closed, bind(F.split(unescaped(texts), _SEPARATOR), records))
 
-    found = F.arrays_zip(*[last_texts(element).alias(name) for name, element in FIELD_ELEMENTS.items()])
-    return F.when(_is_flat(document, record_elements), F.filter(F.transform(found, texts), _has_text))
+    is_forbidden = document.contains(_SEPARATOR) | document.contains("\ufffe") | document.contains("\uffff")
+    return F.when(~is_forbidden, bind(_flat_texts(document, record_elements), if_closed))
 
 
 @built_once
