@@ -29,9 +29,11 @@ def split_fields(line: Column, quoting: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
+        return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    # The match itself strips the quotes from a field that holds no further ones.
+    pattern = f'(?:"(?=[^"]*",))?+((?<=")[^"]*|{_QUOTED_FIELD}|[^,]*+)"?+,'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern))
     return F.when(quoting & line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 

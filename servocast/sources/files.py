@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from servocast.functions.arrays import bind
 from servocast.operators.execution import evaluate_once, join_lookup
 from servocast.operators.ordering import SLICE, with_earlier_max
 from servocast.sources.csv_history import header_layout
@@ -27,6 +28,10 @@ _PATH_HASH_BITS = 21
 _LAYOUT_BYTES = 2000
 _FILE_OPEN_COST = "16k"
 
+# An export is read in one piece if a task's share of bytes holds this many like it: up to 4 MB by default.
+_WHOLE_FILES_PER_TASK = 32
+_COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _DECLARED_ENCODING = r"""\A<\?xml\s[^>]*?encoding\s*=\s*["']([\w.-]+)"""
 # The first bytes that give an encoding away: byte order marks, and a "<" in two bytes.
@@ -149,6 +154,49 @@ def _without_return(column: str) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def _quote_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
+def _opens_quotes(line: Column) -> Column:
+    return line.startswith('"') | line.contains(',"')
+
+
+def _joined_records(lines: Column) -> Column:
+    """The ``line_no`` and ``line`` of each record, from all lines of a file."""
+
+    def continued(odd: Column) -> Column:
+        def inside(number: Column, i: Column) -> Column:
+            return F.when(i % 2 == 0, F.sequence(number + 1, F.coalesce(F.get(odd, i + 1), F.size(lines) + 1)))
+
+        return F.flatten(F.array_compact(F.transform(odd, inside)))
+
+    def cut_at(starts: Column) -> Column:
+        def record(start: Column, i: Column) -> Column:
+            end = F.coalesce(F.get(starts, i + 1), F.size(lines) + 1)
+            # In a lambda, slice would copy all lines of the file for every record.
+            line = F.concat_ws("\n", F.transform(F.sequence(start, end - 1), lambda number: F.get(lines, number - 1)))
+            return F.struct(start.cast("long").alias("line_no"), line.alias("line"))
+
+        return F.transform(starts, record)
+
+    numbers = F.sequence(F.lit(1), F.size(lines))
+    odd = F.filter(numbers, lambda number: _quote_count(F.get(lines, number - 1)) % 2 == 1)
+    starts = F.when(F.exists(lines, _opens_quotes), F.array_except(numbers, bind(odd, continued))).otherwise(numbers)
+    return bind(starts, cut_at)
+
+
+def _whole_file_records(files: DataFrame) -> DataFrame:
+    """One row per record of each file's ``content``, with the file's ``layout``, without a shuffle."""
+    content = F.col("content")
+    skipped = F.when(F.startswith(content, F.lit(codecs.BOM_UTF8)), len(codecs.BOM_UTF8)).otherwise(0)
+    length = F.octet_length(content) - skipped - F.endswith(content, F.lit(b"\n")).cast("int")
+    lines = F.split(F.substring(content, skipped + 1, length).cast("string"), "\n")
+    files = evaluate_once(files, records=bind(lines, _joined_records)).withColumn("header", F.col("records")[0]["line"])
+    files = evaluate_once(files, layout=header_layout(_without_return("header"), quoting=True))
+    return files.select("file_id", "asset_id", "layout", F.inline("records"))
+
+
 def _join_continued_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per record, with its file's ``layout``. A line after an odd number of quotes continues a field."""
     in_split = Window.partitionBy("file_name", SLICE).orderBy("line_no")
@@ -172,27 +220,14 @@ def _join_continued_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     return join_lookup(records, layouts, ["file_name", SLICE], salts=1, row_bytes=_LAYOUT_BYTES)
 
 
-def read_csv_lines(
-    spark: SparkSession, path: str, asset_id: Column, file_id: Column | None = None, names: str = "*.csv"
-) -> DataFrame:
-    """The data lines of the files below ``path`` that match ``names``, ready for ``parse_lines``.
+def _split_file_records(spark: SparkSession, read_lines: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """One row per record, with its file's ``layout``, from files that are read in parallel splits.
 
-    Large files are read in parallel splits. A first pass finds each file's header and counts the
-    lines and quotes of each split, which tells the second pass every line's number and whether it
-    begins inside a quoted field. A record of several lines has the number of its first. Lines are
-    shuffled only if there is such a record.
+    A first pass finds each file's header and counts the lines and quotes of each split, which tells
+    the second pass every line's number and whether it begins inside a quoted field. Lines are
+    shuffled only if a record has several.
     """
-
-    def scan(reader: DataFrameReader) -> DataFrame:
-        return reader.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
-            *_file_columns(asset_id, file_id),
-            F.col("_metadata.file_block_start").alias(SLICE),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-        )
-
-    lines = _packed_scan(spark, scan)
+    lines = _packed_scan(spark, read_lines)
     whole_file, split = Window.partitionBy("file_name"), ["file_name", SLICE]
     up_to_split = whole_file.orderBy(SLICE)
     splits = materialize(
@@ -203,7 +238,7 @@ def read_csv_lines(
             F.min_by("line", "position").alias("first_line"),
             F.sum("quotes").alias("all_quotes"),
             F.max(F.col("quotes") % 2 == 1).alias("unbalanced"),
-            F.max(F.col("line").startswith('"') | F.col("line").contains(',"')).alias("quoting"),
+            F.max(_opens_quotes(F.col("line"))).alias("quoting"),
         )
         .select(
             *split,
@@ -217,11 +252,47 @@ def read_csv_lines(
     line_no = F.col("position") + F.col("shift")
     if splits.where("quoting AND unbalanced").isEmpty():
         layouts = splits.select(*split, "shift", header_layout(_without_return("header"), quoting=True).alias("layout"))
-        records = join_lookup(lines, layouts, split, salts=1, row_bytes=_LAYOUT_BYTES).withColumn("line_no", line_no)
-    else:
-        numbered = join_lookup(lines, splits.drop("header"), split, salts=1).withColumn("line_no", line_no)
-        records = _join_continued_lines(numbered, splits)
-    return (
-        records.select("file_id", "line_no", "asset_id", "layout", _without_return("line").alias("line"))
-        .where((F.col("line_no") > 1) & (F.col("line") != ""))
-    )
+        return join_lookup(lines, layouts, split, salts=1, row_bytes=_LAYOUT_BYTES).withColumn("line_no", line_no)
+    numbered = join_lookup(lines, splits.drop("header"), split, salts=1).withColumn("line_no", line_no)
+    return _join_continued_lines(numbered, splits)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task is meant to read."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def read_csv_lines(
+    spark: SparkSession, path: str, asset_id: Column, file_id: Column | None = None, names: str = "*.csv"
+) -> DataFrame:
+    """The data lines of the files below ``path`` that match ``names``, ready for ``parse_lines``.
+
+    A small file is cut into records by the task that reads it. Large and compressed files are read
+    line by line, in parallel splits where possible. A record of several lines has the number of its first.
+    """
+    listing = {"pathGlobFilter": names, "recursiveFileLookup": True}
+    is_small = F.col("_metadata.file_size") <= _task_bytes(spark) // _WHOLE_FILES_PER_TASK
+    is_whole = is_small & ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+
+    def read_files(reader: DataFrameReader) -> DataFrame:
+        files = reader.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **listing)
+        return files.select(*_file_columns(asset_id, file_id), is_whole.alias("is_whole"), "content")
+
+    def read_lines(reader: DataFrameReader) -> DataFrame:
+        lines = reader.text(path, lineSep="\n", **listing).where(~is_whole)
+        return lines.select(
+            *_file_columns(asset_id, file_id),
+            F.col("_metadata.file_block_start").alias(SLICE),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+            _quote_count(F.col("value")).alias("quotes"),
+        )
+
+    columns = ["file_id", "line_no", "asset_id", "layout", _without_return("line").alias("line")]
+    files = _packed_scan(spark, read_files)
+    records = _whole_file_records(files.where("is_whole")).select(*columns)
+    if not files.where("NOT is_whole").isEmpty():
+        records = records.union(_split_file_records(spark, read_lines).select(*columns))
+    return records.where((F.col("line_no") > 1) & (F.col("line") != ""))
