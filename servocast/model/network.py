@@ -18,16 +18,33 @@ import numpy as np
 # Sequences handled at once, chosen so that the states stay in the processor's cache.
 _SLICE_ROWS = 96
 
+# Doubles in a cache line. Products are quickest over rows that begin and end with one.
+_LINE = 8
+
 # From this many sequences on, skipping the silent units saves more than it costs to find them.
-_SPARSE_FROM_ROWS = 128
-# The states of one position, units times sequences, that are handled at once when doing so.
-_SPARSE_STATES = 40_000
+_SPARSE_FROM_ROWS = 40
+# The multiplications in one product of such a step. Up to this many, OpenBLAS doesn't copy the factors first.
+_SMALL_PRODUCT = 1_000_000
 
 
 def _slices(sequences: np.ndarray) -> list[slice]:
     return [slice(start, start + _SLICE_ROWS) for start in range(0, len(sequences), _SLICE_ROWS)]
 
 
+def _whole_lines(doubles: int) -> int:
+    return -(-doubles // _LINE) * _LINE
+
+
+def _aligned(*shape: int, fill: np.ndarray | float | None = None) -> np.ndarray:
+    """A new array that begins with a cache line."""
+    size = math.prod(shape)
+    memory = np.empty(size + _LINE)
+    array = memory[-memory.ctypes.data // memory.itemsize % _LINE :][:size].reshape(shape)
+    if fill is not None:
+        array[:] = fill
+    return array
+
+
 def _alike_groups(sequences: np.ndarray, size: int) -> list[np.ndarray]:
     """The row numbers, in groups of at most ``size`` that are negative in similar places and so wake the same units."""
     peaks = np.maximum(np.abs(sequences).max(axis=1), np.finfo(float).tiny)
@@ -36,6 +53,48 @@ def _alike_groups(sequences: np.ndarray, size: int) -> list[np.ndarray]:
     return np.array_split(order, math.ceil(len(order) / size))
 
 
+def _run_forward(
+    cell: np.ndarray, inputs: np.ndarray, space: np.ndarray
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The states and outputs before every input and after the last, and at how many positions each column is awake.
+
+    A state has a row per sequence and is kept in ``space``. Its last columns are left out as far as they are 0
+    in all sequences, since they add nothing to any product.
+    """
+    count, length = inputs.shape
+    product, zeros = _aligned(2, count, len(cell), fill=0.0)
+    product[:, 1] = ones = np.ones(count)
+    states, outputs, activity = [], np.empty((length + 1, count)), np.empty((length + 1, len(cell)))
+    signal, width = product[:, 0], _LINE
+    for values, output, sums in zip([*inputs.T, 0.0], outputs, activity):
+        state, space = space[: count * width].reshape(count, width), space[count * width :]
+        signal[:] = values
+        state[:] = product[:, :width]
+        states.append(state)
+        np.matmul(state, cell[:width], out=product)
+        output[:] = signal
+        np.dot(ones, np.maximum(product, zeros, out=product), out=sums)
+        width = _whole_lines(sums.nonzero()[0].item(-1) + 1)
+    return states, outputs, np.count_nonzero(activity, axis=0)
+
+
+def _run_backward(cell: np.ndarray, states: list[np.ndarray], output_slopes: np.ndarray) -> np.ndarray:
+    """The gradient of the cell by backpropagation through time (Werbos, 1990)."""
+    count = len(states[0])
+    backward, gradient = _aligned(*cell.shape, fill=cell.T), _aligned(*cell.shape, fill=0.0)
+    backward[:, :2] = 0.0
+    product, spare, used = _aligned(cell.size), *_aligned(2, count * len(cell))
+    slopes = np.empty((count, 1))
+    for state, output_slope in zip(states[::-1], output_slopes[::-1]):
+        width, fed = state.shape[1], slopes.shape[1]
+        slopes[:, 0] = output_slope
+        gradient[:width, :fed] += np.matmul(state.T, slopes, out=product[: width * fed].reshape(width, fed))
+        slopes = np.matmul(slopes, backward[:fed, :width], out=spare[: state.size].reshape(state.shape))
+        slopes *= state > 0.0
+        spare, used = used, spare
+    return gradient
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """The weights of a network; ``wh[i, j]`` runs from unit ``i`` to unit ``j``."""
@@ -119,74 +178,37 @@ class Network:
 
         Both are sums over the sequences, so the results of different tasks simply add up.
         """
-        result = np.zeros(1 + len(self.vector()))
-        if len(inputs) < _SPARSE_FROM_ROWS:
-            for rows in _slices(inputs):
-                result += self._backpropagate(inputs[rows], labels[rows])
-        else:
-            for rows in _alike_groups(inputs, max(_SPARSE_STATES // self.hidden, _SPARSE_FROM_ROWS)):
-                result += self._backpropagate_sparsely(inputs[rows], labels[rows])
-        return result
+        loss, sums = self._backpropagate_sparsely(inputs, labels)
+        units = slice(2, self.hidden + 2)
+        gradient = Network(sums[0, units], sums[units, units], sums[1, units], sums[units, 0], sums[1, 0])
+        return np.concatenate([[loss], gradient.vector()])
 
-    def _backpropagate(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Backpropagation through time (Werbos, 1990) over a few sequences."""
-        count = len(inputs)
-        states = self.states(inputs)
-        flat_states = states.reshape(-1, self.hidden)
-        errors = flat_states @ self.wo + self.bo - labels.T.ravel()
-
-        slopes = np.outer(2.0 * errors, self.wo)
-        backward = np.ascontiguousarray(self.wh.T)
-        later = np.zeros((count, self.hidden))
-        for slope, state in zip(slopes.reshape(states.shape)[::-1], states[::-1]):
-            slope += later @ backward
-            later = np.multiply(slope, state > 0.0, out=slope)
-
-        gradient = Network(
-            wx=inputs.T.ravel() @ slopes,
-            wh=flat_states[:-count].T @ slopes[count:],
-            bh=slopes.sum(axis=0),
-            wo=2.0 * errors @ flat_states,
-            bo=2.0 * errors.sum(),
-        )
-        return np.concatenate([[errors @ errors], gradient.vector()])
-
-    def _active_states(self, inputs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Before every input and after the last: the units that are not 0 in all sequences, and their states.
-
-        A sequence is a column. The input and a constant 1 follow the units as two more of them.
+    def _backpropagate_sparsely(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss and the cell's gradient over many sequences, group by group in one piece of memory."""
+        cell, units = self._cell(), slice(2, self.hidden + 2)
+        groups = _alike_groups(inputs, max(_SMALL_PRODUCT // cell.size, _SPARSE_FROM_ROWS))
+        space = _aligned((inputs.shape[1] + 1) * len(groups[0]) * len(cell))
+        order, awake = np.arange(len(cell)), np.zeros(len(cell))
+        awake[units] = np.count_nonzero(self.states(inputs[groups[0][[0, -1]]]), axis=(0, 1))
+        loss, sums = 0.0, np.zeros_like(cell)
+        for rows in groups:
+            # Units that were silent most recently go last, where they are likely to be left out.
+            order[units] = 2 + np.argsort(-awake[units], kind="stable")
+            ordered, places = _aligned(*cell.shape, fill=cell[order][:, order]), np.argsort(order)
+            states, outputs, awake[order] = _run_forward(ordered, inputs[rows], space)
+            errors = np.vstack([np.zeros(len(rows)), outputs[1:] - labels[rows].T])
+            loss += np.vdot(errors, errors)
+            sums += _run_backward(ordered, states, 2.0 * errors)[places][:, places]
+        return loss, sums
+
+    def _cell(self) -> np.ndarray:
+        """All weights as one square matrix, padded with zeros to whole cache lines.
+
+        It takes a row of the input, a constant 1 and a state to that state's output, the 1 and the next state
+        before it is rectified.
         """
-        hidden, (count, length) = self.hidden, inputs.shape
-        cell = np.vstack([self.wh, self.wx, self.bh])
-        stacked, zeros = np.zeros((hidden + 2, count)), np.zeros((hidden, count))
-        stacked[-1] = 1.0
-        state, active, steps = stacked[:hidden], np.arange(hidden + 2) >= hidden, []
-        for values, space in zip(inputs.T, np.empty((length, hidden + 2, count))):
-            stacked[hidden] = values
-            (units,) = active.nonzero()
-            # In its default mode, take would copy through a buffer.
-            kept = stacked.take(units, axis=0, out=space[: len(units)], mode="clip")
-            steps.append((units, kept))
-            np.maximum(np.matmul(cell[units].T, kept, out=state), zeros, out=state)
-            active[:hidden] = state @ stacked[-1] != 0.0
-        return [*steps, (np.flatnonzero(active), stacked[active])]
-
-    def _backpropagate_sparsely(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The same over many sequences. A unit that is 0 in all of them adds nothing to a step and is left out."""
-        hidden, steps = self.hidden, self._active_states(inputs)
-        # The output is treated as one more unit that the state feeds, so its slope is the last row.
-        backward, head = np.column_stack([self.wh, self.wo]), np.append(self.wo, [0.0, self.bo])
-        fed, slopes = np.array([hidden]), np.empty((1, len(inputs)))
-        loss, sums = 0.0, np.zeros((hidden + 2, hidden + 1))
-        for position, (units, states) in reversed(list(enumerate(steps))):
-            errors = head[units] @ states - labels[:, position - 1] if position else np.zeros(len(inputs))
-            loss += errors @ errors
-            slopes[-1] = 2.0 * errors
-            np.add.at(sums.ravel(), np.add.outer(units * (hidden + 1), fed).ravel(), (states @ slopes.T).ravel())
-            earlier = np.empty((len(units) - 1, len(inputs)))
-            np.matmul(backward[units[:-2]].take(fed, axis=1), slopes, out=earlier[:-1])
-            earlier[:-1] *= states[:-2] > 0.0
-            fed, slopes = units[:-1], earlier
-
-        gradient = Network(wx=sums[-2, :-1], wh=sums[:-2, :-1], bh=sums[-1, :-1], wo=sums[:-2, -1], bo=sums[-1, -1])
-        return np.concatenate([[loss], gradient.vector()])
+        size, units = _whole_lines(self.hidden + 2), slice(2, self.hidden + 2)
+        cell = np.zeros((size, size))
+        cell[0, units], cell[1, units], cell[units, units] = self.wx, self.bh, self.wh
+        cell[units, 0], cell[1, :2] = self.wo, (self.bo, 1.0)
+        return cell
