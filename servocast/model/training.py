@@ -92,12 +92,14 @@ class TrainingSet:
 
     def __init__(self, blocks: DataFrame, per_asset: bool = False) -> None:
         spark, key = blocks.sparkSession, ["asset_id", "block_no"]
-        stored_in = compute_partitions(spark)
+        cores = spark.sparkContext.defaultParallelism
+        # Every update waits for its slowest task, so each core must get the same number of partitions.
+        stored_in = cores * math.ceil(compute_partitions(spark) / cores)
         rows = materialize(blocks.repartition(stored_in, *key).sortWithinPartitions(*key).select("asset_id", "x", "y"))
         self.blocks = rows.count()
         if self.blocks == 0:
             raise NoTrainingBlocksError("there is no complete training block: every series is too short")
-        share = math.ceil(self.blocks / spark.sparkContext.defaultParallelism)
+        share = math.ceil(self.blocks / cores)
         per_task = min(max(share, _MIN_BLOCKS_PER_TASK), _MAX_BLOCKS_PER_TASK)
         self._partitions = min(math.ceil(self.blocks / per_task), stored_in)
         self._per_asset = per_asset
