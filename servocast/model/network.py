@@ -95,6 +95,29 @@ def _run_backward(cell: np.ndarray, states: list[np.ndarray], output_slopes: np.
     return gradient
 
 
+def _backpropagate(cell: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss and the cell's gradient over a few sequences, with as few calls per position as possible."""
+    (count, length), size = inputs.shape, len(cell)
+    forward, backward = _aligned(size, size, fill=cell), _aligned(size, size, fill=cell.T)
+    backward[:, :2] = 0.0
+    (states, slopes), zeros = _aligned(2, length + 1, count, size), _aligned(count, size, fill=0.0)
+    states[0] = slopes[-1] = 0.0
+    states[0, :, 1] = 1.0
+    for values, signal, state, following in zip(inputs.T, states[:, :, 0], states, states[1:]):
+        signal[:] = values
+        np.maximum(np.matmul(state, forward, out=following), zeros, out=following)
+    states[-1, :, 0] = 0.0
+
+    errors = (states.reshape(-1, size) @ cell[:, 0].copy()).reshape(length + 1, count)
+    errors[0] = 0.0
+    errors[1:] -= labels.T
+    steps = zip(2.0 * errors[::-1], slopes[::-1, :, 0], slopes[::-1], slopes[-2::-1], (states > 0.0)[::-1])
+    for output_slope, signal, slope, earlier, awake in steps:
+        signal[:] = output_slope
+        np.multiply(np.matmul(slope, backward, out=earlier), awake, out=earlier)
+    return np.vdot(errors, errors), states.reshape(-1, size).T @ slopes.reshape(-1, size)
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """The weights of a network; ``wh[i, j]`` runs from unit ``i`` to unit ``j``."""
@@ -178,7 +201,10 @@ class Network:
 
         Both are sums over the sequences, so the results of different tasks simply add up.
         """
-        loss, sums = self._backpropagate_sparsely(inputs, labels)
+        if len(inputs) < _SPARSE_FROM_ROWS:
+            loss, sums = _backpropagate(self._cell(), inputs, labels)
+        else:
+            loss, sums = self._backpropagate_sparsely(inputs, labels)
         units = slice(2, self.hidden + 2)
         gradient = Network(sums[0, units], sums[units, units], sums[1, units], sums[units, 0], sums[1, 0])
         return np.concatenate([[loss], gradient.vector()])

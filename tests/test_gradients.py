@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from servocast.model.network import Network, _run_forward
+from servocast.model.network import Network, _backpropagate, _run_forward
 
 
 def test_silent_units_are_left_out_of_the_states():
@@ -30,3 +30,12 @@ def test_the_gradient_gives_the_slope_of_the_loss_in_any_direction(hidden, count
     assert summed[0] == pytest.approx(loss(weights), rel=1e-12)
     changes = [loss(weights + step) - loss(weights - step) for step in steps]
     assert 2 * steps @ summed[1:] == pytest.approx(changes, rel=1e-4)
+
+
+def test_a_few_sequences_get_the_same_gradient_with_all_units_as_without_the_silent_ones():
+    network = Network.random(100, seed=2)
+    inputs, labels = np.random.default_rng(0).normal(size=(2, 5, 100))
+    loss, gradient = _backpropagate(network._cell(), inputs, labels)
+    sparse_loss, sparse_gradient = network._backpropagate_sparsely(inputs, labels)
+    assert loss == pytest.approx(sparse_loss, rel=1e-12)
+    assert gradient == pytest.approx(sparse_gradient, abs=1e-9)
