@@ -29,6 +29,9 @@ _NEVER_ONE_TASK = 20_000
 # Bounds the weights that are sent out, and the gradients that are collected, in one update.
 ASSETS_PER_WAVE = 128
 
+# With several tasks each, the cores that got the largest robots take the lightest tasks afterwards.
+_TASKS_PER_CORE = 4
+
 
 def _result_row(asset_id: int, blocks: int, start: Model, state: TrainingState) -> pa.Table:
     row = replace(start, step=start.step + state.updates, network=state.network).to_arrow()
@@ -45,6 +48,8 @@ def _result_row(asset_id: int, blocks: int, start: Model, state: TrainingState)
 
 
 def _fit_in_tasks(blocks: DataFrame, start: Model, updates: int) -> DataFrame:
+    """Deal the robots out in turn by their ``size_rank``, so that all tasks get a like mix of sizes."""
+
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("block_no")
         inputs, labels = to_matrix(table["x"]), to_matrix(table["y"])
@@ -56,10 +61,12 @@ def _fit_in_tasks(blocks: DataFrame, start: Model, updates: int) -> DataFrame:
         return _result_row(table["asset_id"][0].as_py(), len(inputs), start, state)
 
     outcome = StructType.fromDDL("asset_id long, blocks long, start_sse double, sse double, diverged boolean")
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(compute_partitions(blocks.sparkSession) / cores), _TASKS_PER_CORE)
     return (
-        blocks.select("asset_id", "block_no", "x", "y")
-        .repartition(compute_partitions(blocks.sparkSession), "asset_id")
-        .groupBy("asset_id")
+        blocks.selectExpr("asset_id", "block_no", "x", "y", f"int(size_rank % {tasks}) AS task")
+        .repartitionById(tasks, "task")
+        .groupBy("task", "asset_id")
         .applyInArrow(fit, StructType([*MODEL_SCHEMA, *outcome]))
     )
 
@@ -92,15 +99,14 @@ def fit_per_asset(
     blocks = materialize(blocks.select("asset_id", "block_no", "x", "y"))
     is_large = F.col("count") > (max_blocks_in_one_task or _one_task_limit(blocks))
 
-    large, large_count = number_globally(blocks.groupBy("asset_id").count().where(is_large), ["asset_id"])
+    sizes, _ = number_globally(blocks.groupBy("asset_id").count(), [F.desc("count"), "asset_id"])
+    blocks = join_lookup(blocks, sizes.selectExpr("asset_id", "count", "seq - 1 AS size_rank"), ["asset_id"])
+    large_count = sizes.where(is_large).count()
     if large_count:
-        waves = large.selectExpr("asset_id", f"(seq - 1) div {ASSETS_PER_WAVE} AS wave")
-        blocks = join_lookup(blocks, waves, ["asset_id"], "left")
-        by_wave = blocks.where(F.col("wave").isNotNull()).repartitionByRange("asset_id", "block_no")
-        by_wave.write.partitionBy("wave").parquet(f"{scratch}/blocks")
-        blocks = blocks.where(F.col("wave").isNull())
+        by_wave = blocks.where(is_large).withColumn("wave", F.expr(f"size_rank div {ASSETS_PER_WAVE}"))
+        by_wave.repartitionByRange("asset_id", "block_no").write.partitionBy("wave").parquet(f"{scratch}/blocks")
 
-    _fit_in_tasks(blocks, start, updates).write.parquet(f"{scratch}/models")
+    _fit_in_tasks(blocks.where(~is_large), start, updates).write.parquet(f"{scratch}/models")
     for wave in range(math.ceil(large_count / ASSETS_PER_WAVE)):
         wave_blocks = spark.read.parquet(f"{scratch}/blocks/wave={wave}")
         _fit_wave(wave_blocks, start, updates).write.parquet(f"{scratch}/models", mode="append")
