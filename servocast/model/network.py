@@ -26,6 +26,9 @@ _SPARSE_FROM_ROWS = 40
 # The multiplications in one product of such a step. Up to this many, OpenBLAS doesn't copy the factors first.
 _SMALL_PRODUCT = 1_000_000
 
+# Over this many sequences it also pays to gather each position's weights. No power of two, or rows clash in the cache.
+_WIDE_GROUP_ROWS = 31 * _LINE
+
 
 def _slices(sequences: np.ndarray) -> list[slice]:
     return [slice(start, start + _SLICE_ROWS) for start in range(0, len(sequences), _SLICE_ROWS)]
@@ -45,12 +48,16 @@ def _aligned(*shape: int, fill: np.ndarray | float | None = None) -> np.ndarray:
     return array
 
 
-def _alike_groups(sequences: np.ndarray, size: int) -> list[np.ndarray]:
-    """The row numbers, in groups of at most ``size`` that are negative in similar places and so wake the same units."""
+def _alike_order(sequences: np.ndarray) -> np.ndarray:
+    """The row numbers, ordered so that neighbours are negative in similar places and so wake the same units."""
     peaks = np.maximum(np.abs(sequences).max(axis=1), np.finfo(float).tiny)
     signs = np.packbits(sequences < 0, axis=1)
-    order = np.lexsort((sequences.min(axis=1) / peaks, *signs.T[::-1]))
-    return np.array_split(order, math.ceil(len(order) / size))
+    return np.lexsort((sequences.min(axis=1) / peaks, *signs.T[::-1]))
+
+
+def _alike_groups(sequences: np.ndarray, size: int) -> list[np.ndarray]:
+    """The row numbers, in even groups of at most ``size`` that wake the same units."""
+    return np.array_split(_alike_order(sequences), math.ceil(len(sequences) / size))
 
 
 def _run_forward(
@@ -118,6 +125,50 @@ def _backpropagate(cell: np.ndarray, inputs: np.ndarray, labels: np.ndarray) ->
     return np.vdot(errors, errors), states.reshape(-1, size).T @ slopes.reshape(-1, size)
 
 
+def _run_awake_units(
+    cell: np.ndarray, inputs: np.ndarray, space: np.ndarray
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The awake units with their state, and the outputs, before every input and after the last.
+
+    A state has a row per unit that is not 0 in all sequences, and is kept in ``space``.
+    """
+    count, length = inputs.shape
+    product, zeros = _aligned(2, len(cell), count, fill=0.0)
+    steps, outputs = [], np.empty((length + 1, count))
+    for values, output in zip([*inputs.T, 0.0], outputs):
+        product[:2] = 1.0
+        # Asked this way round, a unit that has overflowed to NaN is kept and reaches the loss.
+        (units,) = (~(product <= 0.0).all(axis=1)).nonzero()
+        state, space = space[: len(units) * count].reshape(-1, count), space[len(units) * count :]
+        np.maximum(product.take(units, axis=0, out=state, mode="clip"), zeros[: len(units)], out=state)
+        state[0] = values
+        steps.append((units, state))
+        output[:] = np.matmul(cell.take(units, axis=0).T, state, out=product)[0]
+    return steps, outputs
+
+
+def _backpropagate_widely(cell: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The loss and the cell's gradient over very many sequences, using only the weights between awake units."""
+    space = _aligned((inputs.shape[1] + 1) * len(cell) * _WIDE_GROUP_ROWS)
+    spare, used = _aligned(2, len(cell) * _WIDE_GROUP_ROWS)
+    loss, gradient = 0.0, np.zeros(cell.size)
+    for rows in np.split(_alike_order(inputs), range(_WIDE_GROUP_ROWS, len(inputs), _WIDE_GROUP_ROWS)):
+        steps, errors = _run_awake_units(cell, inputs[rows], space)
+        errors[0] = 0.0
+        errors[1:] -= labels[rows].T
+        loss += np.vdot(errors, errors)
+        fed, slopes = [0], np.empty((1, len(rows)))
+        for (units, state), output_slope in zip(steps[::-1], 2.0 * errors[::-1]):
+            slopes[0] = output_slope
+            links = units[:, None] * len(cell) + fed
+            np.add.at(gradient, links.ravel(), (state @ slopes.T).ravel())
+            slopes = np.matmul(cell.take(links, mode="clip"), slopes, out=spare[: state.size].reshape(state.shape))
+            slopes *= state > 0.0
+            slopes[1] = 0.0
+            fed, spare, used = units, used, spare
+    return loss, gradient.reshape(cell.shape)
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """The weights of a network; ``wh[i, j]`` runs from unit ``i`` to unit ``j``."""
@@ -203,8 +254,10 @@ class Network:
         """
         if len(inputs) < _SPARSE_FROM_ROWS:
             loss, sums = _backpropagate(self._cell(), inputs, labels)
-        else:
+        elif len(inputs) < _WIDE_GROUP_ROWS:
             loss, sums = self._backpropagate_sparsely(inputs, labels)
+        else:
+            loss, sums = _backpropagate_widely(self._cell(), inputs, labels)
         units = slice(2, self.hidden + 2)
         gradient = Network(sums[0, units], sums[units, units], sums[1, units], sums[units, 0], sums[1, 0])
         return np.concatenate([[loss], gradient.vector()])

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from servocast.model.network import Network, _backpropagate, _run_forward
+from servocast.model.network import Network, _backpropagate, _backpropagate_widely, _run_awake_units, _run_forward
 
 
 def test_silent_units_are_left_out_of_the_states():
@@ -39,3 +39,26 @@ def test_a_few_sequences_get_the_same_gradient_with_all_units_as_without_the_sil
     sparse_loss, sparse_gradient = network._backpropagate_sparsely(inputs, labels)
     assert loss == pytest.approx(sparse_loss, rel=1e-12)
     assert gradient == pytest.approx(sparse_gradient, abs=1e-9)
+
+
+def test_wide_groups_keep_the_awake_units_only_wherever_they_lie():
+    wx = np.where(np.arange(100) % 10 == 0, 1.0, -1.0)
+    cell = Network(wx, np.zeros((100, 100)), np.zeros(100), np.ones(100), 0.5)._cell()
+    steps, outputs = _run_awake_units(cell, np.array([[1.0, -1.0, 2.0]]), np.empty(4 * len(cell)))
+    assert [len(state) for _, state in steps] == [2, 12, 92, 12]
+    assert outputs.ravel().tolist() == [0.5, 10.5, 90.5, 20.5]
+
+
+@pytest.mark.parametrize("count", [248, 249, 600])
+def test_wide_groups_get_the_same_gradient_as_with_all_units(count):
+    cell = Network.random(100, seed=2)._cell()
+    inputs, labels = np.random.default_rng(0).normal(3.0, 1.0, size=(2, count, 12))
+    loss, gradient = _backpropagate(cell, inputs, labels)
+    wide_loss, wide_gradient = _backpropagate_widely(cell, inputs, labels)
+    assert wide_loss == pytest.approx(loss, rel=1e-12)
+    assert wide_gradient == pytest.approx(gradient, abs=1e-9)
+
+
+def test_a_unit_that_is_not_a_number_is_not_taken_for_silent():
+    network = Network(np.array([1.0, np.nan]), np.zeros((2, 2)), np.zeros(2), np.ones(2), 0.0)
+    assert np.isnan(network.loss_and_gradient(*np.ones((2, 300, 3)))[0])
