@@ -16,7 +16,14 @@ from servocast.model.network import Network
 from servocast.model.scoring import forecast_holdout
 from servocast.model.store import Model, ModelStore
 from servocast.model.training import LEARNING_RATE, TrainingSet, TrainingState
-from servocast.operators.series import build_series, holdout_examples, training_blocks, without_holdout
+from servocast.operators.series import (
+    build_series,
+    holdout_examples,
+    number_points,
+    to_points,
+    training_blocks,
+    without_holdout,
+)
 from servocast.sources.archive import frame_archive
 from servocast.sources.csv_history import is_good_line
 from servocast.storage.scratch import materialize
@@ -114,8 +121,9 @@ def train_from_archive(
     spark: SparkSession, archive_dir: str, model_dir: str, settings: TrainingSettings
 ) -> TrainingReport:
     """Train on the CSV archive that a monitor has written."""
-    frames = frame_archive(spark, archive_dir).read()
-    return train_on_series(build_series(frames, settings.inputs, ["message_id"]), model_dir, settings)
+    # A range sort reads its input twice, so the narrow points are pinned and the text is parsed once.
+    points = materialize(to_points(frame_archive(spark, archive_dir).read(), settings.inputs, ["message_id"]))
+    return train_on_series(number_points(points, ["message_id"]), model_dir, settings)
 
 
 def _test_forecasts(tests: DataFrame, networks: dict[int, Network]) -> DataFrame:

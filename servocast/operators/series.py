@@ -24,11 +24,16 @@ def to_points(frames: DataFrame, inputs: Inputs, keep: Sequence[str] = ()) -> Da
     return active.select("asset_id", "ts", *keep, row_total(inputs.features).alias("total"))
 
 
+def number_points(points: DataFrame, tie_breakers: Sequence[str]) -> DataFrame:
+    """The rows of :func:`to_points` as series."""
+    return number_rows(points, ["asset_id"], ["ts", *tie_breakers])
+
+
 def build_series(
     frames: DataFrame, inputs: Inputs = TRAINING_INPUTS, tie_breakers: Sequence[str] = ("row_id",)
 ) -> DataFrame:
     """Each robot's series, numbered by time and then by the ``tie_breakers``."""
-    return number_rows(to_points(frames, inputs, tie_breakers), ["asset_id"], ["ts", *tie_breakers])
+    return number_points(to_points(frames, inputs, tie_breakers), tie_breakers)
 
 
 def series_tails(frames: DataFrame, length: int, inputs: Inputs = TRAINING_INPUTS) -> DataFrame:
