@@ -49,9 +49,11 @@ def continue_training(
     state = checkpoint.load() or TrainingState.starting_from(start.network)
     goal = updates if stop_after is None else min(updates, stop_after)
     with TrainingSet(training_blocks(series, start.periods, start.horizon)) as examples:
-        while state.updates < goal:
-            state = examples.fit(state, min(save_every, goal - state.updates))
-            checkpoint.save(state)
+        if state.updates < goal:
+            for made, states in enumerate(examples.progress({0: state}, goal - state.updates)):
+                state = states[0]
+                if made and (made % save_every == 0 or state.updates == goal):
+                    checkpoint.save(state)
     if state.updates == updates:
         ModelStore(spark, f"{folder}/models").save(replace(start, step=start.step + updates, network=state.network))
     return RetrainingReport(state, examples.blocks * start.periods)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -123,17 +124,24 @@ class TrainingSet:
 
         Raises ``TrainingDivergedError`` if the loss of a fleet's network stops being finite.
         """
+        return deque(self.progress(states, updates, rate), maxlen=1).pop()
+
+    def progress(
+        self, states: Mapping[int, TrainingState], updates: int, rate: float = LEARNING_RATE
+    ) -> Iterator[dict[int, TrainingState]]:
+        """Like :meth:`fit_many`, but give the states, with their losses, before every update and after the last."""
         states = dict(states)
         for made in range(updates + 1):
             sums = self._sum_over_blocks({key: state.network for key, state in states.items()}, made < updates)
             for key, summed in sums.items():
-                state = states[key].with_loss(summed[0])
+                state = states[key] = states[key].with_loss(summed[0])
                 if state.diverged and not self._per_asset:
                     raise TrainingDivergedError(f"the loss is {summed[0]} after {state.updates} updates")
                 if state.updates % REPORT_EVERY == 1:
                     log.info("network %d, epoch %d: summed squared error %.6g", key, state.updates - 1, summed[0])
-                states[key] = state.updated(summed[1:], rate) if made < updates else state
-        return states
+            yield dict(states)
+            if made < updates:
+                states |= {key: states[key].updated(summed[1:], rate) for key, summed in sums.items()}
 
     def _sum_over_blocks(self, networks: Mapping[int, Network], with_gradient: bool) -> dict[int, np.ndarray]:
         per_asset, measure = self._per_asset, Network.loss_and_gradient if with_gradient else Network.loss
