@@ -82,6 +82,15 @@ class TrainingState:
         return list(enumerate(self.losses[1:]))[::REPORT_EVERY]
 
 
+def _task_count(blocks: int, cores: int, stored_in: int) -> int:
+    """The tasks of one update. Where a core needs several, all cores get equally many, of equal size."""
+    share, stored = math.ceil(blocks / cores), stored_in // cores
+    if share <= _MAX_BLOCKS_PER_TASK:
+        return math.ceil(blocks / max(share, _MIN_BLOCKS_PER_TASK))
+    enough = range(math.ceil(share / _MAX_BLOCKS_PER_TASK), stored)
+    return cores * next((tasks for tasks in enough if stored % tasks == 0), stored)
+
+
 class TrainingSet:
     """Training blocks, cached across the cluster for as long as the ``with`` block lasts.
 
@@ -100,9 +109,7 @@ class TrainingSet:
         self.blocks = rows.count()
         if self.blocks == 0:
             raise NoTrainingBlocksError("there is no complete training block: every series is too short")
-        share = math.ceil(self.blocks / cores)
-        per_task = min(max(share, _MIN_BLOCKS_PER_TASK), _MAX_BLOCKS_PER_TASK)
-        self._partitions = min(math.ceil(self.blocks / per_task), stored_in)
+        self._partitions = _task_count(self.blocks, cores, stored_in)
         self._per_asset = per_asset
         self._rows = rows.coalesce(self._partitions)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from servocast.model import training
 from servocast.model.training import TrainingSet
 from tests.support.compare import column_of
 from tests.support.settings import setting
@@ -14,3 +15,13 @@ def test_cores_get_equal_shares_whatever_the_number_of_shuffle_partitions(spark)
         shares = column_of(examples._rows.groupBy(F.spark_partition_id()).count(), "count")
     assert len(shares) == cores
     assert max(shares) < 1.2 * min(shares)
+
+
+def test_no_core_waits_for_an_odd_task_when_a_share_is_too_large_for_one(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(training, "_MAX_BLOCKS_PER_TASK", 7900 // cores)
+    blocks = spark.range(8000).selectExpr("id % 7 AS asset_id", "id AS block_no", "array(1D) AS x", "array(2D) AS y")
+    with setting(spark, "spark.sql.shuffle.partitions", str(9 * cores)), TrainingSet(blocks) as examples:
+        shares = column_of(examples._rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) == 3 * cores
+    assert max(shares) < 1.2 * min(shares)
