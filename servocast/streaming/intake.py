@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servocast.channels import CHANNELS
+from servocast.channels import CHANNELS, Inputs
 from servocast.functions.values import row_total
 from servocast.jobs.ingest import BY_TIME, LEDGER_SCHEMA, ingest_logs
 from servocast.jobs.quarantine import Quarantine
@@ -50,11 +50,14 @@ class MessageJob(StreamJob):
         self.quarantine = Quarantine(spark, f"{folder}/quarantine", SCHEMAS["sensor_messages"])
         self.archive = frame_archive(spark, f"{folder}/archive") if archive else None
 
-    def take_frames(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Decode a micro-batch once, set invalid messages aside and return the frames of the rest."""
-        decoded = materialize(
-            decode_messages(messages).withColumn("payload", F.when(~is_valid_message(), F.col("payload")))
-        )
+    def take_frames(self, messages: DataFrame, batch_id: int, inputs: Inputs | None = None) -> DataFrame:
+        """Decode a micro-batch once, set invalid messages aside and return the frames of the rest.
+
+        Given a model's ``inputs``, only their channels are decoded, unless the archive needs all.
+        """
+        wanted = CHANNELS if self.archive or inputs is None else (*inputs.features, inputs.gate)
+        decoded = decode_messages(messages, [name for name in CHANNELS if name in wanted])
+        decoded = materialize(decoded.withColumn("payload", F.when(~is_valid_message(), F.col("payload"))))
         self.quarantine.add(decoded, ~is_valid_message(), batch_id)
         frames = decoded.where(is_valid_message())
         if self.archive:

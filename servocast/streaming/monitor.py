@@ -127,7 +127,8 @@ class Monitor(MessageJob):
         )
 
     def _advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        points = to_points(self.take_frames(batch, batch_id), self.model.inputs, ["message_id", *self.lineage])
+        frames = self.take_frames(batch, batch_id, self.model.inputs)
+        points = to_points(frames, self.model.inputs, ["message_id", *self.lineage])
         return self.state.advance(points, "message_id", batch_id)
 
     def _score(self, series: DataFrame, model: Model) -> DataFrame:
