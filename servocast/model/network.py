@@ -135,11 +135,12 @@ def _run_awake_units(
     count, length = inputs.shape
     product, zeros = _aligned(2, len(cell), count, fill=0.0)
     steps, outputs = [], np.empty((length + 1, count))
-    for values, output in zip([*inputs.T, 0.0], outputs):
+    space = space[: (length + 1) * product.size].reshape(-1, count)
+    for values, output in zip([*inputs.T.copy(), 0.0], outputs):
         product[:2] = 1.0
-        # Asked this way round, a unit that has overflowed to NaN is kept and reaches the loss.
-        (units,) = (~(product <= 0.0).all(axis=1)).nonzero()
-        state, space = space[: len(units) * count].reshape(-1, count), space[len(units) * count :]
+        # A unit that has overflowed has the maximum NaN, so it is kept and reaches the loss.
+        (units,) = np.maximum.reduce(product, axis=1, initial=0.0).nonzero()
+        state, space = space[: len(units)], space[len(units) :]
         np.maximum(product.take(units, axis=0, out=state, mode="clip"), zeros[: len(units)], out=state)
         state[0] = values
         steps.append((units, state))
@@ -150,21 +151,24 @@ def _run_awake_units(
 def _backpropagate_widely(cell: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
     """The loss and the cell's gradient over very many sequences, using only the weights between awake units."""
     space = _aligned((inputs.shape[1] + 1) * len(cell) * _WIDE_GROUP_ROWS)
-    spare, used = _aligned(2, len(cell) * _WIDE_GROUP_ROWS)
-    loss, gradient = 0.0, np.zeros(cell.size)
+    loss, gradient, per_link = 0.0, np.zeros(cell.size), _aligned(cell.size)
     for rows in np.split(_alike_order(inputs), range(_WIDE_GROUP_ROWS, len(inputs), _WIDE_GROUP_ROWS)):
         steps, errors = _run_awake_units(cell, inputs[rows], space)
         errors[0] = 0.0
         errors[1:] -= labels[rows].T
         loss += np.vdot(errors, errors)
-        fed, slopes = [0], np.empty((1, len(rows)))
+        fed, (spare, used) = [0], _aligned(2, len(cell), len(rows), fill=0.0)
         for (units, state), output_slope in zip(steps[::-1], 2.0 * errors[::-1]):
+            slopes, links = used[: len(fed)], (units[:, None] * len(cell) + fed).ravel()
+            flat = per_link[: len(links)]
+            matrix = flat.reshape(len(units), len(fed))
             slopes[0] = output_slope
-            links = units[:, None] * len(cell) + fed
-            np.add.at(gradient, links.ravel(), (state @ slopes.T).ravel())
-            slopes = np.matmul(cell.take(links, mode="clip"), slopes, out=spare[: state.size].reshape(state.shape))
-            slopes *= state > 0.0
-            slopes[1] = 0.0
+            np.matmul(state, slopes.T, out=matrix)
+            np.add.at(gradient, links, flat)
+            cell.take(links, out=flat, mode="clip")
+            # Nothing flows back through the input and the constant.
+            earlier = np.matmul(matrix[2:], slopes, out=spare[2 : len(units)])
+            earlier *= state[2:] > 0.0
             fed, spare, used = units, used, spare
     return loss, gradient.reshape(cell.shape)
 
@@ -252,13 +256,14 @@ class Network:
 
         Both are sums over the sequences, so the results of different tasks simply add up.
         """
+        units = slice(2, self.hidden + 2)
         if len(inputs) < _SPARSE_FROM_ROWS:
             loss, sums = _backpropagate(self._cell(), inputs, labels)
         elif len(inputs) < _WIDE_GROUP_ROWS:
             loss, sums = self._backpropagate_sparsely(inputs, labels)
         else:
-            loss, sums = _backpropagate_widely(self._cell(), inputs, labels)
-        units = slice(2, self.hidden + 2)
+            # Here the rows run along the sequences, so the cell's padding would only add work.
+            loss, sums = _backpropagate_widely(self._cell()[: units.stop, : units.stop].copy(), inputs, labels)
         gradient = Network(sums[0, units], sums[units, units], sums[1, units], sums[units, 0], sums[1, 0])
         return np.concatenate([[loss], gradient.vector()])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servocast.model.network import Network
 from servocast.operators.execution import compute_partitions
-from servocast.operators.matrices import sum_vectors, to_matrix
+from servocast.operators.matrices import packed, sum_vectors, unpack
 from servocast.storage.scratch import materialize
 from servocast.storage.tables import SnapshotTable
 
@@ -111,7 +111,7 @@ class TrainingSet:
             raise NoTrainingBlocksError("there is no complete training block: every series is too short")
         self._partitions = _task_count(self.blocks, cores, stored_in)
         self._per_asset = per_asset
-        self._rows = rows.coalesce(self._partitions)
+        self._rows = rows.coalesce(self._partitions).withColumns({"x": packed("x"), "y": packed("y")})
 
     def __enter__(self) -> TrainingSet:
         self._rows.persist()
@@ -154,7 +154,7 @@ class TrainingSet:
         per_asset, measure = self._per_asset, Network.loss_and_gradient if with_gradient else Network.loss
 
         def compute(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            inputs, labels, owners = to_matrix(batch["x"]), to_matrix(batch["y"]), batch["asset_id"].to_numpy()
+            inputs, labels, owners = unpack(batch["x"]), unpack(batch["y"]), batch["asset_id"].to_numpy()
             for key in np.unique(owners).tolist() if per_asset else networks:
                 own = owners == key if per_asset else slice(None)
                 yield key, np.atleast_1d(measure(networks[key], inputs[own], labels[own]))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most partial sums per key that are ever added in one place.
@@ -29,6 +29,25 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * length, matrix.ravel())
 
 
+def packed(lists: Column | str) -> Column:
+    """Equally long arrays of doubles as their bytes, for rows that are passed to NumPy many times.
+
+    Spark hands an array over element by element, but bytes in one piece.
+    """
+
+    def pack(column: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in to_matrix(column).astype(float, copy=False)], pa.binary())
+
+    return F.arrow_udf(pack, "binary")(lists)
+
+
+def unpack(column: pa.Array) -> np.ndarray:
+    """A :func:`packed` column as a matrix with one row each."""
+    width = len(column[0].as_py())
+    rows = column.cast(pa.binary(width))
+    return np.frombuffer(rows.buffers()[1].slice(rows.offset * width, len(rows) * width)).reshape(len(rows), -1)
+
+
 def _add_by_key(vectors: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for key, vector in vectors:
